@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from itertools import count, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from rosterdock.functions.text import as_column, matches
+from rosterdock.functions.text import as_column, once
 
 # The accepted spellings, in the order tried: an ambiguous 03/04/2020 is read month first.
 DATE_SPELLINGS = (
@@ -22,16 +24,17 @@ DATE_SPELLINGS = (
     "yyyyMMdd",
 )
 
-# What each part of a spelling may look like in a cell.
+_MONTHS = "january february march april may june july august september october november december".split()
+
+# What each part of a spelling looks like in a cell. Years, months and days capture one group each.
 _PART_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "yy": "[0-9]{2}",
-    "MMMM": "[A-Za-z]{3,9}",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "(?:0[1-9]|1[0-2])",
-    "M": "(?:1[0-2]|0?[1-9])",
-    "dd": "[0-3][0-9]",
-    "d": "[0-3]?[0-9]",
+    "yyyy": "(?!0000)([0-9]{4})",
+    "MMMM": f"(?=([A-Za-z]{{3}}))(?i:{'|'.join(_MONTHS)})",
+    "MMM": f"((?i:{'|'.join(month[:3] for month in _MONTHS)}))",
+    "MM": "(0[1-9]|1[0-2])",
+    "M": "(1[0-2]|0?[1-9])",
+    "dd": "(0[1-9]|[12][0-9]|3[01])",
+    "d": "([12][0-9]|3[01]|0?[1-9])",
     "HH": "(?:[01][0-9]|2[0-3])",
     "H": "(?:2[0-3]|[01]?[0-9])",
     "mm": "[0-5][0-9]",
@@ -41,30 +44,42 @@ _PART_SHAPES = {
 }
 
 
-def _shape(spelling: str) -> str:
-    """The regular expression for texts that look like ``spelling``."""
-    shape = ""
-    for run in re.finditer(r"(.)\1*", spelling):
-        part = run.group()
-        if part.isascii() and part.isalpha() and part not in _PART_SHAPES:
-            raise ValueError(f"date spelling {spelling!r} has the unsupported part {part!r}")
-        shape += _PART_SHAPES.get(part, re.escape(part))
-    return shape
+def _rewrite_to_iso(spellings: Sequence[str]) -> tuple[str, str]:
+    """A pattern and a replacement that turn any of ``spellings`` into year-month-day, and all else into ``--``.
+
+    The spellings are alternatives of one pattern. Only one of them matches and the others' groups stay empty,
+    so the replacement simply lists every year group, every month group and every day group.
+    """
+    shapes, groups, group_no = [], {"y": "", "M": "", "d": ""}, count(1)
+    for spelling in spellings:
+        parts = ["".join(run) for _, run in groupby(spelling)]
+        unsupported = any(part.isascii() and part.isalpha() and part not in _PART_SHAPES for part in parts)
+        fields = [part[0] for part in parts if part[0] in groups]
+        if unsupported or sorted(fields) != sorted(groups):
+            raise ValueError(f"{spelling!r} must have one year, month and day, out of {', '.join(_PART_SHAPES)}")
+        for field in fields:
+            groups[field] += f"${next(group_no)}"
+        shapes.append("".join(_PART_SHAPES.get(part, re.escape(part)) for part in parts))
+    return rf"\A(?: *+(?:{'|'.join(shapes)}) *+\z|(?s:.*))", "-".join(groups.values())
+
+
+def _iso_date(iso: Column) -> Column:
+    month_in_words = iso.like("____-___-%")
+    return F.when(month_in_words, F.try_to_date(iso, "yyyy-MMM-d")).when(iso != "--", iso.try_cast(DateType()))
 
 
 def parse_date(text: Column | str, spellings: Sequence[str] = DATE_SPELLINGS, strict: bool = False) -> Column:
-    """The date that the first fitting spelling gives, ignoring outer spaces and any time of day.
+    """The date by the first spelling that fits, ignoring outer spaces and any time of day.
 
-    Text that fits no spelling is junk: it gives null, or fails the job if ``strict``. Each spelling is
-    guarded by its shape, because Spark's parser accepts more digits than a spelling shows and pays for
-    an exception on every miss.
+    Text that fits no spelling, or names a day that does not exist, is junk: it gives null, or fails the job
+    if ``strict``. Trying ``try_to_date`` per spelling would cost an exception for every miss, and would
+    generate more code than the JVM is willing to compile.
     """
     text = as_column(text)
-    trimmed = F.trim(text)
-    attempts = [F.when(matches(trimmed, _shape(s)), F.try_to_date(trimmed, s)) for s in spellings]
+    date = once(F.regexp_replace(text, *_rewrite_to_iso(spellings)), _iso_date)
     if strict:
-        attempts.append(F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a date: "), text))))
-    return F.coalesce(*attempts)
+        return F.coalesce(date, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a date: "), text))))
+    return date
 
 
 def add_days(day: Column | str, days: Column | int) -> Column:

@@ -1,8 +1,10 @@
 """Blank values, column names and personal ids."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,10 +54,29 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    Spark generates no code for a lambda either. A wide row of such columns therefore does not grow into a
+    method that is too long for the JVM to compile, which would run ten times slower.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def not_null(*names: str) -> Column:
+    """Whether all of these columns have a value. Unlike ``dropna``, this condition reaches the scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+@cache
+def _token_array(tokens: tuple[str, ...]) -> Column:
+    return F.lit(np.array(tokens))
+
+
 def blank_to_null(text: Column | str, blanks: Collection[str] = BLANK_TOKENS) -> Column:
     """The text unchanged, or null if it is one of ``blanks``. White space alone is not blank."""
     text = as_column(text)
-    return F.when(~F.array_contains(constant(list(blanks), "array<string>"), text), text) if blanks else text
+    return F.when(~F.array_contains(_token_array(tuple(blanks)), text), text) if blanks else text
 
 
 def strip_white_space(text: Column | str) -> Column:

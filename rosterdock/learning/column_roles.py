@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from rosterdock.functions.dates import month_number, parse_date
 from rosterdock.functions.draws import draw
-from rosterdock.functions.text import constant, strip_white_space
+from rosterdock.functions.text import constant, not_null, strip_white_space
 from rosterdock.model import EMPLOYEE_SHEET, FIELDS, INT, LONG, schema_of
 from rosterdock.operators.headers import with_column_names
 from rosterdock.operators.inference import filled_cells
@@ -51,7 +51,7 @@ def _clue_shares(sheets: Sheets, sheet: str) -> DataFrame:
     counts = materialize(
         filled_cells(named.headed_rows, sheets.blanks)
         .withColumn("column_name", F.get("names", "column_index"))
-        .dropna(subset="column_name")
+        .where(not_null("column_name"))
         .withColumn("date", parse_date("text"))
         .withColumn("clue", F.explode(_clues(strip_white_space("text"), F.col("date"))))
         .groupBy(*_COLUMN, F.pmod(F.hash("clue"), F.lit(CLUE_RANGE)).alias("clue"))
@@ -72,7 +72,7 @@ def _fold() -> Column:
 
 def _train(shares: DataFrame) -> DataFrame:
     """A weight per field for each clue and ``held_out`` fold. Fold ``FOLDS`` holds nothing out."""
-    labelled = shares.withColumns({"field": _known_field(), "fold": _fold()}).dropna(subset="field")
+    labelled = shares.withColumns({"field": _known_field(), "fold": _fold()}).where(not_null("field"))
     sums = (
         labelled.groupBy("fold", "clue")
         .agg(*(F.sum(F.when(F.col("field") == field, F.col("share")).otherwise(0)).alias(field) for field in FIELDS))
@@ -114,7 +114,7 @@ class ColumnRoles:
     def accuracy(self) -> DataFrame:
         """Per field, the number of labelled columns and the share of them that was predicted right."""
         right = (F.col("predicted_field") == F.col("known_field")).cast("int")
-        labelled = self.predictions.dropna(subset="known_field").groupBy("known_field")
+        labelled = self.predictions.where(not_null("known_field")).groupBy("known_field")
         return labelled.agg(F.count("*").alias("columns"), F.avg(right).alias("accuracy"))
 
 

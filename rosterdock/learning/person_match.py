@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.draws import draw
-from rosterdock.functions.text import constant, real_id, strip_white_space
+from rosterdock.functions.text import constant, not_null, real_id, strip_white_space
 from rosterdock.operators.groups import attach
 from rosterdock.operators.staging import RAW_SOURCES, project_staging
 from rosterdock.session import materialize, run_together
@@ -103,7 +103,7 @@ class PersonMatch:
         """One row with the held-out accuracy, precision and recall over the labelled pairs."""
         label, predicted = F.col("same_person"), F.col("predicted")
         found = F.count_if(label & predicted)
-        return self.scores.dropna(subset="same_person").agg(
+        return self.scores.where(not_null("same_person")).agg(
             F.count("*").alias("labelled_pairs"),
             F.avg((label == predicted).cast("int")).alias("accuracy"),
             F.try_divide(found, F.count_if(predicted)).alias("precision"),
@@ -125,7 +125,7 @@ def learn_person_match(reviews: DataFrame, raw: DataFrame, model_folder: str) ->
     neutral = reviews.sparkSession.range(2, numPartitions=1).select(
         F.lit(-1), F.array_repeat(F.lit(0.0), _PATTERN_LENGTH), F.col("id") == 1, F.lit(1)
     )
-    counts = compared.dropna(subset="same_person").groupBy("fold", "pattern", "same_person").count()
+    counts = compared.where(not_null("same_person")).groupBy("fold", "pattern", "same_person").count()
     patterns = materialize(
         counts.union(neutral).select(
             "fold", "count", array_to_vector("pattern").alias("features"), F.col("same_person").cast("double").alias("label")

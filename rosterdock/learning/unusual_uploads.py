@@ -7,7 +7,7 @@ spread the median distance from that, so that a few bad uploads do not hide them
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import compact_id, names_where
+from rosterdock.functions.text import compact_id, names_where, not_null
 from rosterdock.model import FIELDS
 from rosterdock.operators.groups import attach
 from rosterdock.operators.members import compare_uploads
@@ -83,7 +83,7 @@ def unusual_uploads(staged: DataFrame, threshold: float = THRESHOLD) -> DataFram
             F.when(F.count(value) >= MIN_HISTORY, F.percentile_approx(value, 0.5)).alias(name)
             for name, value in values.items()
         )
-        by_client = rows.dropna(subset="client_code").groupBy("client_code").agg(*medians)
+        by_client = rows.where(not_null("client_code")).groupBy("client_code").agg(*medians)
         return attach(rows, by_client, ["client_code"], "left")
 
     centred = client_medians(uploads, {f"usual_{name}": F.col(name) for name in measures})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.dates import add_days, month_number, month_start
-from rosterdock.functions.text import person_id
+from rosterdock.functions.text import not_null, person_id
 from rosterdock.model import COVER_DAYS, EMPLOYEE_KEY, JOINING_AGE_DAYS
 from rosterdock.operators.validation import with_sender
 
@@ -47,7 +47,7 @@ def cover_term_check(staged: DataFrame) -> DataFrame:
 
 
 def _covering(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=list(keys)).where(F.col("ins_start_date") < F.col("ins_end_date"))
+    return rows.where(not_null(*keys)).where(F.col("ins_start_date") < F.col("ins_end_date"))
 
 
 def cover_periods(rows: DataFrame, keys: Sequence[str] = tuple(EMPLOYEE_KEY)) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import compact_id, matches, person_id, real_id
+from rosterdock.functions.text import compact_id, matches, not_null, person_id, real_id
 from rosterdock.model import EMPLOYEE_KEY, ROW_KEY
 from rosterdock.operators.components import connected_components
 from rosterdock.operators.groups import attach
@@ -11,13 +11,13 @@ from rosterdock.session import materialize
 
 
 def _by_person(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("person_id", person_id("cnic")).dropna(subset="person_id")
+    return staged.withColumn("person_id", person_id("cnic")).where(not_null("person_id"))
 
 
 def shared_cnics(staged: DataFrame) -> DataFrame:
     """The personal ids that two or more employees hold, in any uploads and under any clients."""
     return (
-        _by_person(staged.dropna(subset=EMPLOYEE_KEY))
+        _by_person(staged.where(not_null(*EMPLOYEE_KEY)))
         .groupBy("person_id")
         .agg(
             F.count_distinct(*EMPLOYEE_KEY).alias("employees"),
@@ -109,10 +109,10 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     """
     identifiers = F.array(*(F.concat(F.lit(f"{column}:"), real_id(column)) for column in ("cnic", "passport_no")))
     node = F.concat_ws(":", F.length("client_code"), *EMPLOYEE_KEY).alias("node")
-    rows = staged.dropna(subset=EMPLOYEE_KEY)
+    rows = staged.where(not_null(*EMPLOYEE_KEY))
     holdings = (
         rows.select(node, F.explode(identifiers).alias("identifier"))
-        .dropna(subset="identifier")
+        .where(not_null("identifier"))
         .distinct()
     )
     shared = holdings.groupBy("identifier").agg(F.min("node").alias("a"), F.count("*").alias("holders"))
@@ -122,7 +122,7 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     employees = materialize(
         rows.select(*EMPLOYEE_KEY).distinct().select("*", node).join(components, "node", "left").drop("node")
     )
-    linked = employees.dropna(subset="component")
+    linked = employees.where(not_null("component"))
     itself = F.struct(*EMPLOYEE_KEY)
     clusters = linked.groupBy("component").agg(F.min(itself).alias("root"), F.count("*").alias("cluster_size"))
     alone = employees.where(F.col("component").isNull()).withColumns({"root": itself, "cluster_size": F.lit(1)})

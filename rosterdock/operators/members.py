@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import names_where
+from rosterdock.functions.text import names_where, not_null
 from rosterdock.model import EMPLOYEE_KEY, FIELDS, MEMBERS, ROW_KEY
 from rosterdock.operators.groups import attach
 from rosterdock.operators.ordering import with_neighbours
@@ -64,7 +64,7 @@ def compare_uploads(staged: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     ``now`` and ``before`` hold an employee's ``fields`` on either side, and are null where they are absent.
     Each row is sent to its own upload and to the following one, so one aggregation replaces a self-join.
     """
-    uploads = first_row_value(staged, per="upload_id").dropna(subset="client_code")
+    uploads = first_row_value(staged, per="upload_id").where(not_null("client_code"))
     sequence = with_neighbours(uploads, ["client_code"], F.col("upload_id"), _upload_bucket())
 
     def role(upload: str, previous: str, is_now: bool) -> Column:
@@ -74,9 +74,9 @@ def compare_uploads(staged: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     roles = F.array(role("upload_id", "previous", True), role("following", "upload_id", False))
     row_no, is_now = F.col("row_no"), F.col("is_now")
     return (
-        attach(staged.dropna(subset="emp_code"), sequence.select("upload_id", "previous", "following"), ["upload_id"])
+        attach(staged.where(not_null("emp_code")), sequence.select("upload_id", "previous", "following"), ["upload_id"])
         .select(F.inline(roles), "emp_code", "row_no", F.struct(*fields).alias("values"))
-        .dropna(subset=["upload_id", "previous_upload_id"])
+        .where(not_null("upload_id", "previous_upload_id"))
         .groupBy("upload_id", "previous_upload_id", "emp_code")
         .agg(
             F.max_by("values", F.when(is_now, row_no)).alias("now"),

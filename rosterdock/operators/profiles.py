@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import blank_to_null, strip_white_space
+from rosterdock.functions.text import blank_to_null, not_null, strip_white_space
 from rosterdock.operators.staging import without_blanks
 
 IDENTIFIER_COLUMNS = ("cnic", "passport_no", "mobile_no", "email")
@@ -58,7 +58,7 @@ def frequent_identifiers(
     """
     values = (
         _values(raw, columns)
-        .dropna(subset="value")
+        .where(not_null("value"))
         .withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(HASH_BUCKETS)))
     )
     frequent = F.col("count") * one_in >= F.col("filled_rows")
@@ -80,7 +80,7 @@ def frequent_identifiers(
 
 def people_sketches(raw: DataFrame) -> DataFrame:
     """Per client, the number of rows with a personal id and a bounded-size Theta sketch of those ids."""
-    rows = without_blanks(raw, ["client_code", "cnic"]).dropna(subset="cnic")
+    rows = without_blanks(raw, ["client_code", "cnic"]).where(not_null("cnic"))
     sketch = F.theta_sketch_agg("cnic", SKETCH_BITS)
     return rows.groupBy("client_code").agg(F.count("*").alias("id_rows"), sketch.alias("sketch"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.text import not_null
 from rosterdock.model import EMPLOYEE_KEY
 from rosterdock.operators.groups import attach, with_group_values
 from rosterdock.operators.ordering import number_rows
@@ -11,7 +12,7 @@ from rosterdock.session import materialize
 
 def open_rejections(judged: DataFrame) -> DataFrame:
     """One row per employee who was ever rejected: ``FIXED`` by a later upload, ``NEVER_ACCEPTED`` or ``OPEN``."""
-    verdicts = materialize(judged.dropna(subset=EMPLOYEE_KEY).select(*EMPLOYEE_KEY, "upload_id", "rejected"))
+    verdicts = materialize(judged.where(not_null(*EMPLOYEE_KEY)).select(*EMPLOYEE_KEY, "upload_id", "rejected"))
     rejections = (
         verdicts.where("rejected")
         .groupBy(*EMPLOYEE_KEY)
@@ -33,7 +34,7 @@ def open_rejections(judged: DataFrame) -> DataFrame:
 def client_quality_ranking(audit: DataFrame) -> DataFrame:
     """Rank the clients of ``upload_audit`` by their share of rejected rows, worst first. Ties share a rank."""
     clients = (
-        audit.dropna(subset="client_code")
+        audit.where(not_null("client_code"))
         .groupBy("client_code")
         .agg(
             F.count("*").alias("uploads"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.dates import add_days
 from rosterdock.functions.draws import draw, random_code, random_date, sequence_code, shuffled_digits
+from rosterdock.functions.text import not_null
 from rosterdock.model import COVER_DAYS, EMPLOYEE_KEY, JOINING_AGE_DAYS
 from rosterdock.operators.groups import attach
 from rosterdock.operators.ordering import number_rows
@@ -72,7 +73,7 @@ def mask_staging(staged: DataFrame, seed: int) -> DataFrame:
     numbered in a random order and that number is scrambled, so a stand-in says nothing about the original.
     """
     employees = number_rows(
-        staged.dropna(subset="emp_code").select(*EMPLOYEE_KEY).distinct(), EMPLOYEE_KEY, "number"
+        staged.where(not_null("emp_code")).select(*EMPLOYEE_KEY).distinct(), EMPLOYEE_KEY, "number"
     )
     ids = number_rows(staged.select("cnic").dropna().distinct(), [draw(seed, "order", "cnic"), "cnic"], "number")
     stand_ins = ids.select("cnic", shuffled_digits(F.col("number"), 13, seed).alias("stand_in"))

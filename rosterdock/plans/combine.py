@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rosterdock.functions import cells
-from rosterdock.functions.text import quoted, safe_name
+from rosterdock.functions.text import not_null, quoted, safe_name
 from rosterdock.model import LONG, TEXT, schema_of
 from rosterdock.operators.groups import attach
 from rosterdock.operators.headers import usable_sheets
@@ -86,7 +86,7 @@ def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combin
     unfit = (
         filled_cells(split, sheets.blanks)
         .withColumns({"column_name": F.get("names", "column_index"), "storage_type": F.get("types", "column_index")})
-        .dropna(subset="column_name")
+        .where(not_null("column_name"))
         .where(~cells.fits(F.col("kind"), F.col("text"), F.col("storage_type")))
         .select("sheet_group", "column_name", "storage_type", "sheet_id", "row_no", F.col("text").alias("cell_text"))
     )

@@ -4,3 +4,22 @@ The data folder is only read. A job that writes gets a new place in the shared f
 wrote, as read back. Where plain SQL can state a result, a ``*_SQL`` constant beside the function does so for
 DuckDB, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules that turn ``(spark, data_dir)`` into a DataFrame."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            signature = inspect.signature(function)
+            is_query = list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+            if is_query and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

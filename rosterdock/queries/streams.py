@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterdock.plans.importer import Import, import_ledger
+from rosterdock.plans.importer import all_imports
 from rosterdock.plans.upload import file_report
 from rosterdock.queries.members import MERGE_MEMBERS_SQL
 from rosterdock.queries.sql_terms import filled
@@ -33,10 +33,10 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import workbooks as they land in a folder; one row per table and file with what was stored."""
     landing, checkpoint = _landing_and_checkpoint(spark)
-    warehouse, tables = new_warehouse(spark), {}
+    warehouse = new_warehouse(spark)
     for _ in deliver_workbooks(load(spark, data_dir, "import_files"), landing):
-        tables |= workbooks.import_new_files(landing, warehouse, checkpoint, id_pattern=FILE_ID_PATTERN)
-    return Import(import_ledger(warehouse).read(), tables).rows_per_file()
+        workbooks.import_new_files(landing, warehouse, checkpoint, id_pattern=FILE_ID_PATTERN)
+    return all_imports(warehouse).rows_per_file()
 
 
 def stream_merge_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Operators work out what they need from the headers once per sheet, with ``per_sh
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import BLANK_TOKENS
@@ -72,4 +72,9 @@ class WorkbookSheets:
         return failed.select("file_id", "file_name", "problem", "reason")
 
 
+def opening_problem() -> Column:
+    """For a block: the ``status`` and ``reason`` with which its file failed to open, or null."""
+    return F.when(F.col("problem").isNotNull(), F.struct(F.col("problem").alias("status"), "reason"))
+
+
 Sheets = OpenedSheets | WorkbookSheets

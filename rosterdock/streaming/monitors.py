@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.text import not_null
 from rosterdock.model import DATE, EMPLOYEE_KEY, LONG, TEXT, TIME, schema_of
 from rosterdock.operators.groups import attach
 from rosterdock.operators.logs import audit_events, unanswered_starts
@@ -42,7 +43,7 @@ def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str)
     even if millions share it.
     """
     claim = ["cnic", *EMPLOYEE_KEY]
-    rows = without_blanks(raw, claim).dropna(subset=claim)
+    rows = without_blanks(raw, claim).where(not_null(*claim))
     first_sightings = rows.select(*claim).dropDuplicates().select("cnic", F.lit(1).alias("employee"))
     totals = (
         first_sightings.unionByName(rows.select("cnic", "file_id"), allowMissingColumns=True)

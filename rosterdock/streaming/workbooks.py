@@ -71,13 +71,11 @@ def import_new_files(
     base: str = BASE_TABLE,
     id_pattern: str | None = None,
     files_per_batch: int | None = None,
-) -> dict[str, Table]:
-    """Import the workbooks that are new in ``folder``, then stop; returns the tables that they belong to."""
-    tables: dict[str, Table] = {}
+) -> None:
+    """Import the workbooks that are new in ``folder``, then stop. ``all_imports`` tells what became of them."""
 
     def load(workbooks: DataFrame, run: Run) -> None:
-        tables.update(import_workbooks(workbooks, warehouse, base, run).tables)
+        import_workbooks(workbooks, warehouse, base, run)
 
     ledger = import_ledger(warehouse, base)
     _load_new_files(warehouse.spark, folder, checkpoint, ledger, load, id_pattern, files_per_batch)
-    return tables
