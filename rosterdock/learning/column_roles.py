@@ -41,7 +41,7 @@ def _clues(text: Column, date: Column) -> Column:
     outline = F.regexp_replace(shape, "9+", "9")
     month = month_number(date)
     of_date = [F.concat(F.lit(f"date {span}:"), F.floor(month / span)) for span in (3, 12, 48)]
-    of_text = [F.concat(F.lit("shape:"), shape), F.concat(F.lit("outline:"), outline), F.concat(outline, F.length(text))]
+    of_text = [F.concat(F.lit("="), shape), F.concat(F.lit("~"), outline), F.concat(F.length(text), outline)]
     return F.when(date.isNotNull(), F.array(*of_date)).otherwise(F.array(*of_text))
 
 

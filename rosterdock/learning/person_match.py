@@ -23,7 +23,7 @@ FOLDS = 4
 # Edits by which two names, or two personal ids, may differ and still count as close.
 NAME_EDITS, ID_EDITS = 3, 2
 
-_COMPARED = ("client_code", "emp_code", "emp_name", "cnic", "passport_no", "dob", "gender", "mobile_no", "email", "join_date")
+_COMPARED = [field for field in RAW_SOURCES if not field.startswith("ins_")]
 _SIDES = ("left", "right")
 _PATTERN_LENGTH = 26
 
@@ -128,7 +128,10 @@ def learn_person_match(reviews: DataFrame, raw: DataFrame, model_folder: str) ->
     counts = compared.where(not_null("same_person")).groupBy("fold", "pattern", "same_person").count()
     patterns = materialize(
         counts.union(neutral).select(
-            "fold", "count", array_to_vector("pattern").alias("features"), F.col("same_person").cast("double").alias("label")
+            "fold",
+            "count",
+            array_to_vector("pattern").alias("features"),
+            F.col("same_person").cast("double").alias("label"),
         )
     )
     fits = [partial(_fit, patterns.where(F.col("fold") != held_out)) for held_out in range(FOLDS + 1)]

@@ -4,10 +4,12 @@ Each upload is reduced to a few measures. A client's usual value of a measure is
 spread the median distance from that, so that a few bad uploads do not hide themselves by moving the norm.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import compact_id, names_where, not_null
+from rosterdock.functions.text import compact_id, not_null
 from rosterdock.model import FIELDS
 from rosterdock.operators.groups import attach
 from rosterdock.operators.members import compare_uploads
@@ -21,52 +23,62 @@ _TO_DEVIATION = 1.4826
 _ID_FIELDS = ("cnic", "passport_no")
 
 
+@dataclass(frozen=True)
+class Measure:
+    """Something to judge an upload by, with the reasons to give when it is too high or too low.
+
+    ``value`` and ``least_spread`` are SQL over ``upload_measures``. The least spread keeps a very regular
+    client from being flagged for trifles, and grows for small uploads, whose shares vary by chance.
+    """
+
+    value: str
+    least_spread: str
+    too_high: str
+    too_low: str = ""
+
+
+MEASURES = (
+    Measure("ln(total_rows)", "0.08 + 0.15 / sqrt(total_rows)", "MORE_ROWS", "FEWER_ROWS"),
+    Measure("turnover", "0.06 + 0.2 / sqrt(total_rows)", "HIGH_TURNOVER"),
+    Measure("changed_id_share", "0.02 + 0.25 / sqrt(greatest(stayers, 1))", "IDS_CHANGED"),
+    Measure("log1p(date_spread_days)", "0.1 + 0.7 / sqrt(total_rows)", "DATES_SCATTERED", "DATES_BUNCHED"),
+    *(Measure(f"blank_shares.{field}", "0.05 + 0.5 / sqrt(total_rows)", "MORE_BLANKS") for field in FIELDS),
+)
+
+
 def upload_measures(staged: DataFrame) -> DataFrame:
     """One row per upload with its client and what it looks like.
 
-    ``blank_share`` is the share of null fields. ``turnover`` is the share of employees who came or went since
-    the client's previous upload, and ``changed_id_share`` that of the ``returning`` ones whose personal id or
+    ``blank_shares`` has each field's share of nulls. ``turnover`` is the share of employees who came or went
+    since the client's previous upload, and ``changed_id_share`` that of the ``stayers`` whose personal id or
     passport is different. ``date_spread_days`` is the standard deviation of the birth dates.
     """
-    filled = sum(F.count(field) for field in FIELDS)
+    blank_shares = ", ".join(f"1 - count({field}) / count(*) AS {field}" for field in FIELDS)
     own = staged.groupBy("upload_id").agg(
         F.min_by("client_code", "row_no").alias("client_code"),
         F.count("*").alias("total_rows"),
-        (1 - filled / (F.count("*") * len(FIELDS))).alias("blank_share"),
+        F.expr(f"struct({blank_shares})").alias("blank_shares"),
         F.round(F.stddev(F.unix_date("dob")), 3).alias("date_spread_days"),
     )
     now, before = F.col("now"), F.col("before")
-    returning = F.count_if(now.isNotNull() & before.isNotNull())
+    stayers = F.count_if(now.isNotNull() & before.isNotNull())
     other_id = F.greatest(*(compact_id(now[field]) != compact_id(before[field]) for field in _ID_FIELDS))
     since_previous = (
         compare_uploads(staged, _ID_FIELDS)
         .groupBy("upload_id")
         .agg(
-            returning.alias("returning"),
-            (1 - returning / F.count("*")).alias("turnover"),
-            F.try_divide(F.count_if(other_id), returning).alias("changed_id_share"),
+            stayers.alias("stayers"),
+            (1 - stayers / F.count("*")).alias("turnover"),
+            F.try_divide(F.count_if(other_id), stayers).alias("changed_id_share"),
         )
     )
     return own.join(since_previous, "upload_id", "left")
 
 
-def _judged_measures() -> dict[str, tuple[Column, Column, str | None, str]]:
-    """Per measure: its value, the least spread to assume, and the reasons for being too low and too high.
-
-    The least spread keeps a very regular client from being flagged for trifles, and grows for small uploads,
-    whose shares vary by chance.
-    """
-
-    def chance(rows: str, scale: float) -> Column:
-        return scale / F.sqrt(F.greatest(rows, F.lit(1)))
-
-    return {
-        "size": (F.log("total_rows"), 0.08 + chance("total_rows", 0.15), "FEWER_ROWS", "MORE_ROWS"),
-        "blanks": (F.col("blank_share"), 0.02 + chance("total_rows", 0.06), None, "MORE_BLANKS"),
-        "churn": (F.col("turnover"), 0.06 + chance("total_rows", 0.2), None, "HIGH_TURNOVER"),
-        "ids": (F.col("changed_id_share"), 0.02 + chance("returning", 0.25), None, "IDS_CHANGED"),
-        "dates": (F.log1p("date_spread_days"), 0.1 + chance("total_rows", 0.7), "DATES_BUNCHED", "DATES_SCATTERED"),
-    }
+def _with_client_median(readings: DataFrame, value: Column, name: str) -> DataFrame:
+    keys = ["client_code", "measure"]
+    medians = readings.groupBy(*keys).agg(F.percentile_approx(value, 0.5).alias(name), F.count("*").alias("count"))
+    return attach(readings, medians.where(F.col("count") >= MIN_HISTORY).drop("count"), keys)
 
 
 def unusual_uploads(staged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -75,36 +87,37 @@ def unusual_uploads(staged: DataFrame, threshold: float = THRESHOLD) -> DataFram
     The score is the largest departure in a worrying direction, in units of the client's usual spread. It is
     null for an upload without a client, or of a client with too short a history.
     """
-    measures = _judged_measures()
-    uploads = materialize(upload_measures(staged).withColumns({name: m[0] for name, m in measures.items()}))
-
-    def client_medians(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-        medians = (
-            F.when(F.count(value) >= MIN_HISTORY, F.percentile_approx(value, 0.5)).alias(name)
-            for name, value in values.items()
+    uploads = materialize(upload_measures(staged))
+    measures = ", ".join(
+        f"struct({number} AS measure, {m.value} AS value, {m.least_spread} AS least_spread, "
+        f"'{m.too_high}' AS too_high, '{m.too_low}' AS too_low)"
+        for number, m in enumerate(MEASURES)
+    )
+    readings = uploads.selectExpr("upload_id", "client_code", f"inline(array({measures}))")
+    readings = _with_client_median(readings.where(not_null("client_code", "value")), F.col("value"), "usual")
+    departure = F.col("value") - F.col("usual")
+    readings = _with_client_median(readings, F.abs(departure), "spread")
+
+    reason = F.when(departure > 0, F.col("too_high")).otherwise(F.col("too_low"))
+    steps = F.when(reason != "", F.abs(departure) / F.greatest(F.col("spread") * _TO_DEVIATION, "least_spread"))
+    verdicts = readings.groupBy("upload_id").agg(
+        F.round(F.max(steps), 3).alias("score"),
+        F.concat_ws(",", F.sort_array(F.collect_set(F.when(steps > threshold, reason)))).alias("reasons"),
+    )
+    blank_share = F.expr(" + ".join(f"blank_shares.{field}" for field in FIELDS)) / len(FIELDS)
+    return (
+        uploads.join(verdicts, "upload_id", "left")
+        .fillna("", "reasons")
+        .select(
+            "upload_id",
+            "client_code",
+            "total_rows",
+            blank_share.alias("blank_share"),
+            "turnover",
+            "changed_id_share",
+            "date_spread_days",
+            "score",
+            (F.col("reasons") != "").alias("unusual"),
+            "reasons",
         )
-        by_client = rows.where(not_null("client_code")).groupBy("client_code").agg(*medians)
-        return attach(rows, by_client, ["client_code"], "left")
-
-    centred = client_medians(uploads, {f"usual_{name}": F.col(name) for name in measures})
-    departures = {name: F.col(name) - F.col(f"usual_{name}") for name in measures}
-    scaled = client_medians(centred, {f"spread_{name}": F.abs(away) for name, away in departures.items()})
-
-    scores = {}
-    for name, (_, least_spread, too_low, too_high) in measures.items():
-        steps = departures[name] / F.greatest(F.col(f"spread_{name}") * _TO_DEVIATION, least_spread)
-        scores |= {reason: sign * steps for reason, sign in ((too_low, -1), (too_high, 1)) if reason}
-    reasons = names_where({reason: score > threshold for reason, score in scores.items()})
-    return scaled.select(
-        "upload_id",
-        "client_code",
-        "total_rows",
-        F.round(F.exp("usual_size")).cast("long").alias("usual_rows"),
-        "blank_share",
-        "turnover",
-        "changed_id_share",
-        "date_spread_days",
-        F.round(F.abs(F.greatest(*scores.values())), 3).alias("score"),
-        (reasons != "").alias("unusual"),
-        reasons.alias("reasons"),
     )

@@ -58,6 +58,16 @@ def best_person_records(staged: DataFrame) -> DataFrame:
     )
 
 
+def _with_a_near_id(ids: DataFrame) -> DataFrame:
+    """The ids that share a birth date and their first six or last five digits with another id.
+
+    One slip cannot change both ends of twelve or more digits, so no pair is lost by looking only at these.
+    """
+    ends = ids.withColumn("end", F.explode(F.array(F.substring("id", 1, 6), F.substring("id", -5, 5))))
+    shared = ends.groupBy("dob", "end").agg(F.count("*").alias("ids")).where("ids > 1")
+    return attach(ends, shared, ["dob", "end"], "left_semi").drop("end").distinct()
+
+
 def mistyped_cnics(staged: DataFrame) -> DataFrame:
     """The pairs of ids with one birth date that differ by one replaced, added, dropped or swapped digit.
 
@@ -65,7 +75,7 @@ def mistyped_cnics(staged: DataFrame) -> DataFrame:
     under itself and under every form with one digit masked, and looks up its masked, shortened and swapped
     forms. At most ten ids share a form, and every match is a result.
     """
-    ids = (
+    ids = materialize(
         staged.select("dob", compact_id("cnic").alias("id"))
         .where(F.col("dob").isNotNull() & matches("id", "[0-9]{12,14}"))
         .groupBy("dob", "id")
@@ -79,7 +89,7 @@ def mistyped_cnics(staged: DataFrame) -> DataFrame:
     ends_run = F.substring(digits, at, 1) != F.substring(digits, at + 1, 1)
     forms = F.array(masked, F.when(ends_run, shortened), F.when(digits < swapped, swapped))
 
-    places = ids.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(digits))))
+    places = materialize(_with_a_near_id(ids)).withColumn("at", F.explode(F.sequence(F.lit(1), F.length(digits))))
     sought = places.select("dob", F.explode(forms).alias("form"), F.struct("id", "count").alias("one"))
     filed = places.select(
         "dob",

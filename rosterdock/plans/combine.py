@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rosterdock.functions import cells
-from rosterdock.functions.text import not_null, quoted, safe_name
+from rosterdock.functions.text import constant, not_null, quoted, safe_name
 from rosterdock.model import LONG, TEXT, schema_of
 from rosterdock.operators.groups import attach
 from rosterdock.operators.headers import usable_sheets
 from rosterdock.operators.inference import filled_cells, sheet_columns
-from rosterdock.operators.routing import sheet_fields, sheet_group, stored_columns, with_lineage, with_positions
+from rosterdock.operators.routing import sheet_fields, sheet_group, stored_rows, with_lineage, with_positions
 from rosterdock.session import materialize, run_together, scratch_folder
 from rosterdock.sources.folders import FolderTable, FolderWarehouse
 from rosterdock.sources.sheets import Sheets
 from rosterdock.sources.tables import no_rows
 
-_COUNTS = schema_of(sheet_group=TEXT, column_name=TEXT, table_rows=LONG, filled_rows=LONG)
+_COUNTS = schema_of(sheet_group=TEXT, table_rows=LONG, column_name=TEXT, filled_rows=LONG)
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,11 @@ class Combined:
         keys = ["sheet_group", "column_name"]
         parts = []
         for group, table in self.tables.items():
-            counts = [
-                F.struct(F.lit(group), F.lit(column.name), F.count("*"), F.count(quoted(column.name)))
-                for column in sheet_fields(table.schema)
-            ]
-            parts.append(table.read().agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+            names = [column.name for column in sheet_fields(table.schema)]
+            filled = F.expr("array(" + ", ".join(f"count({quoted(name)})" for name in names) + ")")
+            counts = table.read().agg(F.count("*").alias("rows"), filled.alias("filled"))
+            by_name = F.map_from_arrays(constant(names, "array<string>"), "filled")
+            parts.append(counts.select(F.lit(group), "rows", F.explode(by_name)))
         stored = reduce(DataFrame.union, parts, no_rows(self.columns.sparkSession, _COUNTS))
         unfit = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("unfit_cells"))
         return self.columns.join(stored, keys).join(unfit, keys, "left").fillna(0, "unfit_cells")
@@ -80,7 +80,7 @@ def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combin
         schema = with_lineage(fields, sheet_id=rows.schema["sheet_id"].dataType, row_no=LONG)
         table = warehouse.table(group.table_name, schema)
         own_rows = split.where(F.col("table_name") == group.table_name)
-        table.overwrite(own_rows.select(*stored_columns(schema, sheets.blanks)))
+        table.overwrite(stored_rows(own_rows, schema, sheets.blanks))
         return group.sheet_group, table
 
     unfit = (

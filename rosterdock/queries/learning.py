@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.learning import column_roles, person_match
 from rosterdock.learning import unusual_uploads as usual_patterns
+from rosterdock.queries.workspace import raw_rows
 from rosterdock.session import scratch_folder
 from rosterdock.sources.datasets import load, load_sheets
 
@@ -21,7 +22,7 @@ def column_role_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the two rows of each look-alike pair are the same person."""
-    reviews, raw = load(spark, data_dir, "match_reviews"), load(spark, data_dir, "employee_rows")
+    reviews, raw = load(spark, data_dir, "match_reviews"), raw_rows(spark, data_dir)
     return person_match.learn_person_match(reviews, raw, scratch_folder(spark, "person-match")).scores
 
 

@@ -60,7 +60,8 @@ def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DIFFERING = ", ".join(
-    f"CASE WHEN new.{field} IS DISTINCT FROM old.{field} THEN '{field}' END" for field in map(str.strip, FIELDS.split(","))
+    f"CASE WHEN new.{field} IS DISTINCT FROM old.{field} THEN '{field}' END"
+    for field in map(str.strip, FIELDS.split(","))
 )
 UPLOAD_CHANGES_SQL = f"""
 WITH {JUDGED},
@@ -138,7 +139,8 @@ MONTHLY_COVERED_HEADCOUNT_SQL = f"""
 WITH {_COVERS},
 months AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(ins_start_date)), max(ins_start_date)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month_start
+        date_trunc('month', min(ins_start_date)), max(ins_start_date)::TIMESTAMP, INTERVAL 1 MONTH
+    ))::DATE AS month_start
     FROM covers),
 counted AS (
     SELECT client_code, month_start, count(DISTINCT emp_code) AS headcount

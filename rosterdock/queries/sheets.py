@@ -4,9 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from rosterdock.functions.cells import FRACTION, HUGE_WHOLE, MOMENT, STRING, WHOLE
+from rosterdock.model import schema_of
 from rosterdock.operators import headers, inference, layout, routing
 from rosterdock.plans import combine, importer
 from rosterdock.queries.sql_terms import FITS, SHEETS, STORAGE_TYPE, upper
@@ -171,7 +171,7 @@ QUALIFY rank() OVER (PARTITION BY sheet_index ORDER BY file_id, sheet_id) = 1"""
 
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sheets in the premiums' position to a table with a declared schema, and read it back."""
-    schema = routing.with_lineage(map(StructField, PREMIUM_COLUMNS, PREMIUM_COLUMNS.values()), sheet_id=WHOLE, row_no=WHOLE)
+    schema = routing.with_lineage(schema_of(**PREMIUM_COLUMNS), sheet_id=WHOLE, row_no=WHOLE)
     table = _new_namespace(spark).table("premiums", schema)
     sheets = load_sheets(spark, data_dir)
     importer.append_sheets(sheets.per_sheet(lambda heads: heads.where(F.col("sheet_index") == PREMIUM_POSITION)), table)

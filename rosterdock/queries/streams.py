@@ -95,6 +95,7 @@ STREAM_STALLED_UPLOADS_SQL = """
 SELECT * FROM (
     SELECT DISTINCT upload_id, logged_at AS started_at, logged_at + INTERVAL 1 HOUR AS deadline,
         (SELECT min(logged_at) FROM audit_history e
-            WHERE e.upload_id = s.upload_id AND e.status IN ('DONE', 'FAILED') AND e.logged_at >= s.logged_at) AS ended_at
+            WHERE e.upload_id = s.upload_id AND e.status IN ('DONE', 'FAILED') AND e.logged_at >= s.logged_at
+        ) AS ended_at
     FROM audit_history s WHERE status = 'STARTED')
 WHERE deadline < (SELECT max(logged_at) FROM audit_history) AND (ended_at IS NULL OR ended_at > deadline)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rosterdock.functions.text import quoted
-from rosterdock.sources.tables import align_by_name, no_rows
+from rosterdock.sources.tables import align_by_name, highest_in, no_rows
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,10 @@ class CatalogTable:
         spark = self.warehouse.spark
         return spark.table(self.name) if self.exists() else no_rows(spark, self.schema)
 
+    def highest(self, column: str, at_least: int | None = None) -> int | None:
+        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
+        return highest_in(self.read(), column, at_least)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self.create()

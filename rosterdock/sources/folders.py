@@ -10,14 +10,14 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.operators.groups import attach
-from rosterdock.sources.tables import align_by_name, no_rows
+from rosterdock.sources import files
+from rosterdock.sources.tables import align_by_name, highest_in, no_rows
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,11 @@ class FolderTable:
         """The table's rows; none if it has not been written yet."""
         return self._read(self.paths())
 
+    def highest(self, column: str, at_least: int | None = None) -> int | None:
+        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
+        paths = self.paths()
+        return highest_in(self._read(paths), column, at_least) if paths else at_least
+
     def create(self) -> bool:
         """Create the table without rows, and say whether it was absent."""
         latest = self._latest()
@@ -56,7 +61,7 @@ class FolderTable:
     def adopt(self, path: str) -> "FolderTable":
         """Make existing files part of the table where they lie. They are never copied or changed."""
         latest = self._latest()
-        self._publish(latest, list(dict.fromkeys([*latest["paths"], self._locate(path)[1].toString()])))
+        self._publish(latest, list(dict.fromkeys([*latest["paths"], files.full_path(self.spark, path)])))
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -76,7 +81,7 @@ class FolderTable:
         if touched:
             kept = attach(self._read(sorted(touched)), keys, keys.columns, "left_anti")
             rewritten = kept if rows is None else kept.unionByName(align_by_name(rows, self.schema))
-            untouched = [path for path in map(unquote, current.inputFiles()) if path not in touched]
+            untouched = [path for path in files.input_paths(current) if path not in touched]
             self._publish(latest, [*untouched, self._write(rewritten)])
         elif rows is not None:
             self.append(rows)
@@ -91,13 +96,13 @@ class FolderTable:
         if self._latest()["number"] == 0:
             return []
         everything = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
-        return sorted(map(unquote, set(everything.inputFiles()) - set(self.read().inputFiles())))
+        return sorted(set(files.input_paths(everything)) - set(files.input_paths(self.read())))
 
     @staticmethod
     def _files_holding(rows: DataFrame, keys: DataFrame) -> set[str]:
         located = rows.select(*keys.columns, F.input_file_name().alias("_file")).distinct()
-        files = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        return {unquote(uri) for (uri,) in files.collect()}
+        holding = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
+        return {files.path_of(uri) for (uri,) in holding.collect()}
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -105,42 +110,22 @@ class FolderTable:
         return self.spark.read.load(paths, self.format, self.schema, **self.read_options)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = self._locate(f"{self.root}/rows-{uuid.uuid4().hex}")[1].toString()
+        folder = files.full_path(self.spark, f"{self.root}/rows-{uuid.uuid4().hex}")
         rows = align_by_name(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **self.write_options)
         return folder
 
-    def _locate(self, location: str):
-        """The Hadoop file system of a location, and its fully qualified path there."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return files, files.makeQualified(path)
-
     def _latest(self) -> dict:
-        files, pattern = self._locate(f"{self.root}/_listings/[0-9]*.json")
-        listings = files.globStatus(pattern)
-        if not listings:
-            return {"number": 0, "paths": []}
-        stream = files.open(listings[len(listings) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        listing = files.read_last(self.spark, f"{self.root}/_listings/*.json")
+        return {"number": 0, "paths": []} if listing is None else json.loads(listing)
 
     def _publish(self, based_on: dict, paths: list[str]) -> None:
+        """Make ``paths`` the table. This fails if another job has published since ``based_on`` was read."""
         number = based_on["number"] + 1
-        files, draft = self._locate(f"{self.root}/_listings/draft-{uuid.uuid4().hex}")
-        stream = files.create(draft, False)
-        try:
-            listing = {"number": number, "schema": self.schema.jsonValue(), "paths": paths}
-            stream.write(json.dumps(listing, indent=1).encode())
-        finally:
-            stream.close()
-        target = self._locate(f"{self.root}/_listings/{number:012d}.json")[1]
-        if files.exists(target) or not files.rename(draft, target):
-            raise RuntimeError(f"another job changed {self.root} meanwhile; this write was not published")
+        listing = json.dumps({"number": number, "schema": self.schema.jsonValue(), "paths": paths}, indent=1)
+        files.write_new(self.spark, f"{self.root}/_listings/{number:012d}.json", listing.encode())
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,10 @@ class UploadStore:
         """The staged rows of the archived uploads that were finished in ``year``."""
         return self.warehouse.table(f"archive_{year}", model.STAGING)
 
+    def next_upload_id(self) -> int:
+        """The id after the highest staged one, or 1. Ids that were reserved but never staged are skipped."""
+        return (self.staging.highest("upload_id", at_least=self.intake.highest("upload_id")) or 0) + 1
+
     def audit_for_upload(self, upload_id: int) -> DataFrame:
         """Every audit row of one upload. The filter reaches the files' statistics, or the database."""
         return self.audit.read().where(F.col("upload_id") == upload_id)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterdock.functions.text import quoted
-
 
 class Table(Protocol):
     """A table with a declared schema. It is created by its first write and reads as empty until then."""
@@ -20,6 +18,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def highest(self, column: str, at_least: int | None = None) -> int | None:
+        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name: omitted columns are null, and an unknown one is an error."""
 
@@ -44,11 +45,16 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"the table has no column {', '.join(unknown)}")
-    given = set(rows.columns)
-    values = (F.col(quoted(name)) if name in given else F.lit(None) for name in schema.names)
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+    return rows.to(schema.toNullable())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return align_by_name(spark.range(1).select(), schema).where(F.lit(False))
+
+
+def highest_in(rows: DataFrame, column: str, at_least: int | None = None) -> int | None:
+    """``Table.highest`` for Parquet. With ``at_least``, the files' statistics rule out nearly all of them."""
+    higher = rows if at_least is None else rows.where(F.col(column) > at_least)
+    [(found,)] = higher.agg(F.max(column)).collect()
+    return at_least if found is None else found

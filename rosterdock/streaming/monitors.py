@@ -5,10 +5,11 @@ with the distinct keys; on a cluster use the RocksDB state store. Every write re
 totals, never adds to them, so a replayed batch changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,20 @@ def _keep_current(updates: DataFrame, table: Table, keys: Sequence[str], checkpo
     catch_up(updates, checkpoint, upsert, output_mode="update")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    Streaming deduplication does not combine before its shuffle, so all copies of a row would meet in one task.
+    Each task therefore drops the copies within its own Arrow batches first.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable()).dropDuplicates()
+
+
 def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str) -> Table:
     """Keep the table ``duplicate_cnics``: the personal ids that different employees claim in any files.
 
@@ -44,7 +59,7 @@ def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str)
     """
     claim = ["cnic", *EMPLOYEE_KEY]
     rows = without_blanks(raw, claim).where(not_null(*claim))
-    first_sightings = rows.select(*claim).dropDuplicates().select("cnic", F.lit(1).alias("employee"))
+    first_sightings = _first_sightings(rows.select(*claim)).select("cnic", F.lit(1).alias("employee"))
     totals = (
         first_sightings.unionByName(rows.select("cnic", "file_id"), allowMissingColumns=True)
         .groupBy("cnic")
@@ -68,10 +83,9 @@ def watch_error_counts(errors: DataFrame, warehouse: Warehouse, checkpoint: str,
     """
     timed = F.col("logged_at").isNotNull()
     as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in errors.columns)))
+    digest = F.unhex(F.sha2(as_text, 256)).alias("digest")
     totals = (
-        errors.where(timed)
-        .select("logged_at", "error_code", "row_no", F.unhex(F.sha2(as_text, 256)).alias("digest"))
-        .dropDuplicates(["digest"])
+        _first_sightings(errors.where(timed).select("logged_at", "error_code", "row_no", digest))
         .groupBy(F.to_date("logged_at").alias("log_date"), "error_code")
         .agg(
             F.count("*").alias("errors"),

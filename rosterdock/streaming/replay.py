@@ -19,8 +19,8 @@ def deliver_rows(rows: DataFrame, folder: str, unit: Column, deliveries: int = D
 
     Rows with the same ``unit`` arrive together.
     """
-    delivery = F.pmod(F.xxhash64(unit), F.lit(deliveries))
-    for number in range(deliveries):
+    delivery = F.width_bucket(F.hash(unit), F.lit(-(2**31)), F.lit(2**31), deliveries)
+    for number in range(1, deliveries + 1):
         rows.where(delivery == number).write.parquet(f"{folder}/delivery-{number}")
         yield read_stream(rows.sparkSession, folder, rows.schema)
 

@@ -70,10 +70,13 @@ def read_workbook(content):
         return "".join(text.data for child in node.getElementsByTagName(tag) for text in child.childNodes)
 
     links = find("_rels/workbook.xml.rels", "Relationship")
-    target = {link.getAttribute(key).split("/")[-1]: link.getAttribute("Target") for link in links for key in ("Id", "Type")}
+    target = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    target |= {link.getAttribute("Type").split("/")[-1]: link.getAttribute("Target") for link in links}
     strings = [text_of(item, "t") for item in find(target["sharedStrings"], "si")] if "sharedStrings" in target else []
     date_formats = ["14", "22"]
-    date_formats += [f.getAttribute("numFmtId") for f in find("styles.xml", "numFmt") if "yy" in f.getAttribute("formatCode")]
+    for custom in find("styles.xml", "numFmt"):
+        if "yy" in custom.getAttribute("formatCode"):
+            date_formats.append(custom.getAttribute("numFmtId"))
     styles = [style.getAttribute("numFmtId") for style in find("styles.xml", "cellXfs")[0].getElementsByTagName("xf")]
     from_1904 = find("workbook.xml", "workbookPr")[0].getAttribute("date1904") in ("1", "true")
 
@@ -131,7 +134,9 @@ def row_faults(rows):
         faults["DUPLICATE_CNIC"] = cnic is not None and repeats[cnic] > 1
         faults["CLIENT_MISMATCH"] = None not in (client, rows[0][0]) and client != rows[0][0]
         faults["DATE_ORDER"] = (
-            (born and joined and born >= joined) or (joined and start and joined > start) or (start and end and start >= end)
+            (born and joined and born >= joined)
+            or (joined and start and joined > start)
+            or (start and end and start >= end)
         )
         yield [fault for fault, applies in faults.items() if applies]
 
@@ -189,7 +194,11 @@ def import_files(files):
         for table, sheet in sheets.items():
             if table not in types and not sheet.clashes:
                 types[table], stored[table] = {name: _storage_type(sheet.column(name)) for name in sheet.names}, []
-        columns = [(types.get(t, {}).get(name), sheet.column(name)) for t, sheet in sheets.items() for name in sheet.names]
+        columns = [
+            (types.get(table, {}).get(name), sheet.column(name))
+            for table, sheet in sheets.items()
+            for name in sheet.names
+        ]
         problems = {
             "UNREADABLE": workbook is None,
             "HEADER_CLASH": any(sheet.clashes for sheet in sheets.values()),
@@ -200,7 +209,7 @@ def import_files(files):
         loaded = sheets if status == "LOADED" else {}
         outcomes.append((file["file_id"], status, len(loaded), sum(len(sheet.rows) for sheet in loaded.values())))
         for table, sheet in loaded.items():
-            typed = ([cell and _stored(cell, kind) for cell in sheet.column(name)] for name, kind in types[table].items())
+            typed = ([c and _stored(c, kind) for c in sheet.column(name)] for name, kind in types[table].items())
             stored[table] += [(file["file_id"], row) for row in zip(*typed)]
     return outcomes, types, stored
 

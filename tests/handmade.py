@@ -56,7 +56,10 @@ def workbook(sheets, shared_strings="", from_1904=False):
         links.append(("worksheet", part))
 
     def relationships(targets):
-        lines = (f'<Relationship Id="r{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        lines = (
+            f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(lines)}</Relationships>'
 
     parts["_rels/.rels"] = relationships([("officeDocument", "xl/workbook.xml")])

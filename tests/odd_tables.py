@@ -48,7 +48,7 @@ HEADER_SETS = [
     ["EMP_CODE", "policy_no", "PAID_AT", "Amount\n", "rate (%)", "REF. NO"],
     ["a.b", "`x`", "ROW_NO", "sheet_id", None, " ", "UNNAMED: 4"],
 ]
-PREMIUM_KINDS = {"policy_no": "whole", "PAID_AT": "date", "Amount\n": "fraction", "rate (%)": "fraction", "REF. NO": "huge"}
+PREMIUM_KINDS = dict(zip(HEADER_SETS[1][1:], ["whole", "date", "fraction", "fraction", "huge"]))
 
 
 def _person(rng, client):
@@ -137,7 +137,8 @@ def _workbooks(rng):
         pools = [["A"] * 6 + ["B", None], CODES, ["Ann", True, None], [1234567890100, *CNICS], dates, dates]
         staff = sheet([*HEADERS, " dob", "Join_Date"], pools)
         amounts = [1, 2.00005, None, *rng.choice([[]] * 5 + [["text", 10**14]])]
-        notes = sheet(["File_Id", 'a"b.`c`', rng.choice([2025] * 9 + ["new"])], [amounts, [10**37, 5], [date(2020, 1, 1)]])
+        note_headers = ["File_Id", 'a"b.`c`', rng.choice([2025] * 9 + ["new"])]
+        notes = sheet(note_headers, [amounts, [10**37, 5], [date(2020, 1, 1)]])
         return workbook({rng.choice(["EMPLOYEES"] * 9 + ["Employees"]): staff, "Blank": [], "Notes": notes})
 
     contents = [content() for _ in range(24)]
@@ -156,7 +157,8 @@ def _moment(rng, choices=8):
 def _log(rng, upload_ids, size, **columns):
     def entry():
         moment = _moment(rng, rng.choice([6, 6, 8])) if rng.random() < 0.9 else None
-        return {"upload_id": rng.choice(upload_ids), "logged_at": moment} | {n: rng.choice(c) for n, c in columns.items()}
+        place = {"upload_id": rng.choice(upload_ids), "logged_at": moment}
+        return place | {name: rng.choice(choices) for name, choices in columns.items()}
 
     entries = [entry() for _ in range(size)]
     return entries + rng.sample(entries, size // 5)
