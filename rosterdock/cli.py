@@ -19,16 +19,21 @@ from rosterdock.sources.database import Database
 from rosterdock.sources.folders import FolderWarehouse
 from rosterdock.sources.store import UploadStore
 from rosterdock.sources.tables import Warehouse
+from rosterdock.sources.workbooks import read_workbooks, scan_sheet, scan_workbooks
 from rosterdock.streaming.workbooks import import_new_files, ingest_new_files
 
 Results = dict[str, DataFrame]
 
 
+def _database(spark: SparkSession, options_file: Path) -> Database:
+    return Database(spark, **json.loads(options_file.read_text()))
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if args.store:
         return FolderWarehouse(spark, args.store)
     if args.database:
-        return Database(spark, **json.loads(args.database.read_text()))
+        return _database(spark, args.database)
     return CatalogWarehouse(spark, args.namespace)
 
 
@@ -36,6 +41,13 @@ def _store(spark: SparkSession, args: Namespace) -> UploadStore:
     return UploadStore(_warehouse(spark, args))
 
 
+def _scan(spark: SparkSession, args: Namespace) -> Results:
+    """Read a folder's workbooks without loading them: all cells, or with --sheet the rows of that sheet."""
+    workbooks = read_workbooks(spark, args.folder)
+    rows, errors = scan_workbooks(workbooks) if args.sheet is None else scan_sheet(workbooks, args.sheet)
+    return {"rows": rows, "errors": errors}
+
+
 def _upload(spark: SparkSession, args: Namespace) -> Results:
     """Load every workbook of a folder as an upload."""
     store = _store(spark, args)
@@ -99,6 +111,12 @@ def _archive(spark: SparkSession, args: Namespace) -> Results:
     return {"archived": housekeeping.archive_staging(_store(spark, args), args.retention_days)}
 
 
+def _copy_out(spark: SparkSession, args: Namespace) -> Results:
+    """Copy a table or a query's result out of a database, over several connections."""
+    source = {"table": args.table, "query": args.query, "split_by": args.split_by, "upload_id": args.upload_id}
+    return {"copy": export.copy_from_database(_database(spark, args.database), args.folder, **source)}
+
+
 def _generate(spark: SparkSession, args: Namespace) -> Results:
     """Generate employees for load tests, as a table or with --workbooks as .xlsx files."""
     if args.workbooks:
@@ -147,6 +165,19 @@ def _parser() -> ArgumentParser:
     command("withdraw", _withdraw)
     command("archive", _archive).add_argument("--retention-days", type=int, default=housekeeping.RETENTION_DAYS)
 
+    scan = command("scan", _scan, tables=False)
+    scan.add_argument("folder", help="folder of .xlsx files")
+    scan.add_argument("--sheet", help="exact name of the one sheet to read")
+
+    copy_out = command("copy-out", _copy_out, tables=False)
+    copy_out.add_argument("database", type=Path, help="JSON file with the url and properties of the database")
+    copy_out.add_argument("folder", help="folder for the copy")
+    source = copy_out.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table")
+    source.add_argument("--query")
+    copy_out.add_argument("--split-by", nargs="+", default=[], help="one or two whole-number columns")
+    copy_out.add_argument("--upload-id", type=int, help="copy only this upload's rows")
+
     generate = command("generate", _generate, tables=False)
     generate.add_argument("--rows", type=int, default=synthetic.DEFAULT_EMPLOYEES)
     generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)

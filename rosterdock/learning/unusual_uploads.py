@@ -18,6 +18,8 @@ from rosterdock.session import materialize
 # A client needs this many values of a measure before any of them is judged.
 MIN_HISTORY = 3
 THRESHOLD = 3.5
+# A departure is common if this share of all uploads departs at least as far.
+COMMON_SHARE = 0.05
 # Scales a median distance to the standard deviation of normally distributed values.
 _TO_DEVIATION = 1.4826
 _ID_FIELDS = ("cnic", "passport_no")
@@ -29,12 +31,15 @@ class Measure:
 
     ``value`` and ``least_spread`` are SQL over ``upload_measures``. The least spread keeps a very regular
     client from being flagged for trifles, and grows for small uploads, whose shares vary by chance.
+    ``forgivable`` departures are let pass once they are common among all clients, as leaving out an optional
+    column may be.
     """
 
     value: str
     least_spread: str
     too_high: str
     too_low: str = ""
+    forgivable: bool = False
 
 
 MEASURES = (
@@ -42,16 +47,17 @@ MEASURES = (
     Measure("turnover", "0.06 + 0.2 / sqrt(total_rows)", "HIGH_TURNOVER"),
     Measure("changed_id_share", "0.02 + 0.25 / sqrt(greatest(stayers, 1))", "IDS_CHANGED"),
     Measure("log1p(date_spread_days)", "0.1 + 0.7 / sqrt(total_rows)", "DATES_SCATTERED", "DATES_BUNCHED"),
-    *(Measure(f"blank_shares.{field}", "0.05 + 0.5 / sqrt(total_rows)", "MORE_BLANKS") for field in FIELDS),
+    *(Measure(f"blank_shares.{f}", "0.05 + 0.5 / sqrt(total_rows)", "MORE_BLANKS", forgivable=True) for f in FIELDS),
 )
 
 
 def upload_measures(staged: DataFrame) -> DataFrame:
     """One row per upload with its client and what it looks like.
 
-    ``blank_shares`` has each field's share of nulls. ``turnover`` is the share of employees who came or went
-    since the client's previous upload, and ``changed_id_share`` that of the ``stayers`` whose personal id or
-    passport is different. ``date_spread_days`` is the standard deviation of the birth dates.
+    ``blank_shares`` has each field's share of nulls. ``turnover`` compares the upload with the client's previous
+    one: it is the share of the shorter list that the other lacks. ``changed_id_share`` is the share of the
+    ``stayers`` whose personal id or passport is different.
+    ``date_spread_days`` is the standard deviation of the birth dates.
     """
     blank_shares = ", ".join(f"1 - count({field}) / count(*) AS {field}" for field in FIELDS)
     own = staged.groupBy("upload_id").agg(
@@ -68,7 +74,7 @@ def upload_measures(staged: DataFrame) -> DataFrame:
         .groupBy("upload_id")
         .agg(
             stayers.alias("stayers"),
-            (1 - stayers / F.count("*")).alias("turnover"),
+            (1 - F.try_divide(stayers, F.least(F.count(now), F.count(before)))).alias("turnover"),
             F.try_divide(F.count_if(other_id), stayers).alias("changed_id_share"),
         )
     )
@@ -90,16 +96,19 @@ def unusual_uploads(staged: DataFrame, threshold: float = THRESHOLD) -> DataFram
     uploads = materialize(upload_measures(staged))
     measures = ", ".join(
         f"struct({number} AS measure, {m.value} AS value, {m.least_spread} AS least_spread, "
-        f"'{m.too_high}' AS too_high, '{m.too_low}' AS too_low)"
+        f"'{m.too_high}' AS too_high, '{m.too_low}' AS too_low, {m.forgivable} AS forgivable)"
         for number, m in enumerate(MEASURES)
     )
     readings = uploads.selectExpr("upload_id", "client_code", f"inline(array({measures}))")
     readings = _with_client_median(readings.where(not_null("client_code", "value")), F.col("value"), "usual")
     departure = F.col("value") - F.col("usual")
-    readings = _with_client_median(readings, F.abs(departure), "spread")
+    common = F.percentile_approx(F.abs(departure), 1 - COMMON_SHARE).alias("common")
+    common_departures = readings.where("forgivable").groupBy("measure").agg(common)
+    readings = attach(_with_client_median(readings, F.abs(departure), "spread"), common_departures, ["measure"], "left")
 
     reason = F.when(departure > 0, F.col("too_high")).otherwise(F.col("too_low"))
-    steps = F.when(reason != "", F.abs(departure) / F.greatest(F.col("spread") * _TO_DEVIATION, "least_spread"))
+    spread = F.greatest(F.col("spread") * _TO_DEVIATION, "least_spread", "common")
+    steps = F.when(reason != "", F.abs(departure) / spread)
     verdicts = readings.groupBy("upload_id").agg(
         F.round(F.max(steps), 3).alias("score"),
         F.concat_ws(",", F.sort_array(F.collect_set(F.when(steps > threshold, reason)))).alias("reasons"),

@@ -11,7 +11,10 @@ from rosterdock.operators.groups import attach, fingerprints, with_group_values
 from rosterdock.operators.ordering import lowest_rows
 from rosterdock.session import materialize
 
+# Where many files must meet, they do so in blocks of this many, each of which can be its own task.
 COPIES_PER_BLOCK = 256
+# A file's sketch holds all of its ids up to 2 ** 16, and beyond that estimates an overlap to about 0.4%.
+SKETCH_BITS = 16
 
 
 def resent_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -68,14 +71,16 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
             quota=lambda rows: rows - _share_of(rows, threshold) + 1,
         )
         .where("sets > 1")
-        .select("cnic", position, size, F.struct(size.alias("size"), "file_id").alias("file"))
+        .select("cnic", "sets", position, size, F.struct(size.alias("size"), "file_id").alias("file"))
     )
     # The smaller set of a pair must overlap by more of itself, so a shorter start suffices for it.
     short_start = position <= size - _share_of(size, 2 * threshold / (1 + threshold)) + 1
-    smaller = starts.where(short_start).select("cnic", F.col("file").alias("smaller"))
-    larger = starts.select("cnic", F.col("file").alias("larger"))
+    blocks = F.ceil(F.col("sets") / COPIES_PER_BLOCK)
+    every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("file"), blocks)
+    smaller = starts.where(short_start).select("cnic", every_block.alias("block"), F.col("file").alias("smaller"))
+    larger = starts.select("cnic", own_block.alias("block"), F.col("file").alias("larger"))
     return (
-        larger.join(smaller, "cnic")
+        larger.join(smaller.hint("merge"), ["cnic", "block"])
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.size") >= _share_of(F.col("larger.size"), threshold))
         .select("smaller", "larger")
@@ -84,26 +89,25 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``one``, ``other`` of different sets with their exact ``similarity``, from ``threshold`` up."""
-    candidates = _candidate_pairs(members, threshold).select(
-        "smaller.file_id",
-        F.col("larger.file_id").alias("other"),
-        (F.col("smaller.size") + F.col("larger.size")).alias("sizes"),
-    )
-    common, union = F.col("count"), F.col("sizes") - F.col("count")
-    return (
-        members.join(candidates, "file_id")
-        .join(members.withColumnRenamed("file_id", "other"), ["other", "cnic"], "left_semi")
-        .groupBy(F.col("file_id").alias("one"), "other", "sizes")
-        .count()
-        .where(common >= _share_of(union, threshold))
-        .select("one", "other", (common / union).alias("similarity"))
+    """The pairs ``one``, ``other`` of different sets with their ``similarity``, from ``threshold`` up.
+
+    A candidate pair is checked on two Theta sketches, so it costs one row however many ids the files list.
+    """
+    sketches = members.groupBy("file_id").agg(F.theta_sketch_agg("cnic", SKETCH_BITS))
+    pairs = _candidate_pairs(members, threshold).withColumns(
+        {"one": F.col("smaller.file_id"), "other": F.col("larger.file_id")}
     )
+    for side in ("one", "other"):
+        pairs = attach(pairs, sketches.toDF(side, f"{side}_ids").hint("merge"), [side])
+    common = F.least(F.theta_sketch_estimate(F.theta_intersection("one_ids", "other_ids")), "smaller.size")
+    similarity = common / (F.col("smaller.size") + F.col("larger.size") - common)
+    return pairs.select("one", "other", similarity.alias("similarity")).where(F.col("similarity") >= float(threshold))
 
 
 def similar_files(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Exactly the pairs of files whose sets of personal ids have a Jaccard similarity of ``threshold`` or more.
+    """The pairs of files whose sets of personal ids have a Jaccard similarity of ``threshold`` or more.
 
+    The answer is exact for files of up to 65,536 ids; for larger ones the similarity is a close estimate.
     Files with equal sets are compared only once, through the first of them. The pairs among and between such
     copies are part of the answer; they are listed last, block by block, so that no task lists a large group.
     """

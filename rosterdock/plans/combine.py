@@ -1,5 +1,6 @@
 """Combining like-named sheets of all workbooks into one table each, with united columns and widened types."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,8 +15,9 @@ from rosterdock.operators.groups import attach
 from rosterdock.operators.headers import usable_sheets
 from rosterdock.operators.inference import filled_cells, sheet_columns
 from rosterdock.operators.routing import sheet_fields, sheet_group, stored_rows, with_lineage, with_positions
-from rosterdock.session import materialize, run_together, scratch_folder
+from rosterdock.session import materialize, run_together
 from rosterdock.sources.folders import FolderTable, FolderWarehouse
+from rosterdock.sources.scratch import split_by
 from rosterdock.sources.sheets import Sheets
 from rosterdock.sources.tables import no_rows
 
@@ -45,13 +47,36 @@ class Combined:
         return self.columns.join(stored, keys).join(unfit, keys, "left").fillna(0, "unfit_cells")
 
 
+def _laid_out(heads: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add each sheet's ``table_name``, the ``positions`` of the table's columns and the ``types`` of its own."""
+    placed = with_positions(attach(heads, layouts, ["sheet_group"]), F.col("layout.column_name"))
+    return placed.withColumn("types", F.transform("names", lambda name: F.map_from_entries("layout")[name]))
+
+
+def _unfit_cells(rows: DataFrame, blanks: Collection[str]) -> DataFrame:
+    return (
+        filled_cells(rows, blanks)
+        .withColumns({"column_name": F.get("names", "column_index"), "storage_type": F.get("types", "column_index")})
+        .where(not_null("column_name"))
+        .where(~cells.fits(F.col("kind"), F.col("text"), F.col("storage_type")))
+        .select("sheet_group", "column_name", "storage_type", "sheet_id", "row_no", F.col("text").alias("cell_text"))
+    )
+
+
+def _write_group(group: Row, rows: DataFrame, blanks: Collection[str], warehouse: FolderWarehouse) -> FolderTable:
+    fields = (StructField(name, cells.STORAGE_TYPE_NAMED[type_name]) for name, type_name in group.layout)
+    schema = with_lineage(fields, sheet_id=rows.schema["sheet_id"].dataType, row_no=LONG)
+    table = warehouse.table(group.table_name, schema)
+    table.overwrite(stored_rows(rows.where(F.col("table_name") == group.table_name), schema, blanks))
+    return table
+
+
 def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combined:
     """Write one typed table per sheet name, ignoring outer spaces and case. A rerun replaces the tables.
 
-    Each table has its own schema and so needs its own write. The rows are first split by group in one pass,
-    so that every write reads only its own share, however many groups there are.
+    Each table has its own schema and so needs its own write; one row per table is collected to plan them. The
+    rows are first split by table in one pass, so that every write reads only its own share.
     """
-    spark = warehouse.spark
     grouped = sheets.per_sheet(lambda heads: usable_sheets(heads).withColumn("sheet_group", sheet_group("sheet_name")))
     columns = materialize(
         sheet_columns(grouped.heads, sheets)
@@ -62,35 +87,12 @@ def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combin
         F.concat(F.lit("sheets_"), safe_name("sheet_group")).alias("table_name"),
         F.sort_array(F.collect_list(F.struct("column_name", "storage_type"))).alias("layout"),
     )
-
-    def placed(heads: DataFrame) -> DataFrame:
-        type_of = F.map_from_entries("layout")
-        laid_out = with_positions(attach(heads, layouts, ["sheet_group"]), F.col("layout.column_name"))
-        return laid_out.withColumn("types", F.transform("names", lambda name: type_of[name]))
-
-    rows = grouped.per_sheet(placed).headed_rows.select(
-        "sheet_group", "sheet_id", "row_no", "names", "types", "positions", "cells", "table_name"
-    )
-    split_folder = scratch_folder(spark, "sheets-by-name")
-    rows.write.partitionBy("table_name").parquet(split_folder)
-    split = spark.read.schema(rows.schema).parquet(split_folder)
-
-    def write_table(group: Row) -> tuple[str, FolderTable]:
-        fields = (StructField(name, cells.STORAGE_TYPE_NAMED[type_name]) for name, type_name in group.layout)
-        schema = with_lineage(fields, sheet_id=rows.schema["sheet_id"].dataType, row_no=LONG)
-        table = warehouse.table(group.table_name, schema)
-        own_rows = split.where(F.col("table_name") == group.table_name)
-        table.overwrite(stored_rows(own_rows, schema, sheets.blanks))
-        return group.sheet_group, table
-
-    unfit = (
-        filled_cells(split, sheets.blanks)
-        .withColumns({"column_name": F.get("names", "column_index"), "storage_type": F.get("types", "column_index")})
-        .where(not_null("column_name"))
-        .where(~cells.fits(F.col("kind"), F.col("text"), F.col("storage_type")))
-        .select("sheet_group", "column_name", "storage_type", "sheet_id", "row_no", F.col("text").alias("cell_text"))
-    )
-    quarantine = warehouse.table("unfit_cells", unfit.schema)
-    writes = [partial(write_table, group) for group in layouts.collect()]
-    _, *tables = run_together(spark, [partial(quarantine.overwrite, unfit), *writes])
-    return Combined(columns, dict(tables), quarantine)
+    groups = layouts.collect()
+    headed = grouped.per_sheet(lambda heads: _laid_out(heads, layouts)).headed_rows
+    needed = headed.select("sheet_group", "sheet_id", "row_no", "names", "types", "positions", "cells", "table_name")
+    with split_by(needed, "table_name") as rows:
+        unfit = _unfit_cells(rows, sheets.blanks)
+        quarantine = warehouse.table("unfit_cells", unfit.schema)
+        writes = [partial(_write_group, group, rows, sheets.blanks, warehouse) for group in groups]
+        _, *tables = run_together(warehouse.spark, [partial(quarantine.overwrite, unfit), *writes])
+    return Combined(columns, {group.sheet_group: table for group, table in zip(groups, tables)}, quarantine)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rosterdock.model import DATE, EMPLOYEE_KEY, INT, LONG, MEMBERS, REJECTED, TEXT, schema_of
+from rosterdock.model import DATE, EMPLOYEE_KEY, INT, LONG, MEMBERS, REJECTED, ROW_KEY, TEXT, schema_of
 from rosterdock.operators.members import member_changes, member_history
 from rosterdock.operators.validation import ROW_FAULTS, Faults, accepted_rows, judge, rejected_rows
 from rosterdock.session import materialize
@@ -26,8 +26,8 @@ class MemberTables:
     """The insured ``members``, one row per employee, and the ``quarantine`` of rows that were kept out."""
 
     def __init__(self, warehouse: Warehouse):
-        self.members = warehouse.table("members", MEMBERS)
-        self.quarantine = warehouse.table("rejected_members", REJECTED)
+        self.members = warehouse.table("members", MEMBERS, EMPLOYEE_KEY)
+        self.quarantine = warehouse.table("rejected_members", REJECTED, ROW_KEY)
 
 
 def merge_members(staged: DataFrame, tables: MemberTables, faults: Faults = ROW_FAULTS) -> DataFrame:
@@ -45,6 +45,6 @@ def merge_members(staged: DataFrame, tables: MemberTables, faults: Faults = ROW_
 
 def write_member_history(staged: DataFrame, warehouse: FolderWarehouse, faults: Faults = ROW_FAULTS) -> DataFrame:
     """Rebuild the table ``member_history`` from the accepted rows of all uploads, and return it."""
-    table = warehouse.table("member_history", HISTORY)
+    table = warehouse.table("member_history", HISTORY, EMPLOYEE_KEY)
     table.overwrite(member_history(accepted_rows(judge(staged, faults))))
     return table.read()

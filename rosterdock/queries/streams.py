@@ -1,5 +1,7 @@
 """Queries that replay a whole table through a streaming job, restarting the job after every delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,13 @@ from rosterdock.session import scratch_folder
 from rosterdock.sources.datasets import load
 from rosterdock.streaming import monitors, workbooks
 from rosterdock.streaming.members import merge_new_uploads
-from rosterdock.streaming.replay import FILE_ID_PATTERN, deliver_rows, deliver_workbooks
-
-
-def _landing_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+from rosterdock.streaming.replay import replay_rows, replay_workbooks
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded workbooks as they land in a folder; one row per file with its outcome."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
     store = new_store(spark, data_dir)
-    for _ in deliver_workbooks(load(spark, data_dir, "upload_files"), landing):
-        workbooks.ingest_new_files(landing, store, checkpoint, id_pattern=FILE_ID_PATTERN)
+    replay_workbooks(load(spark, data_dir, "upload_files"), partial(workbooks.ingest_new_files, store=store))
     return file_report(store.intake.read(), store.audit.read(), store.duplicates.read()).select(
         "file_id", "status", "upload_id", "client_code", "total_rows", "accepted_rows", "rejected_rows"
     )
@@ -32,19 +28,15 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import workbooks as they land in a folder; one row per table and file with what was stored."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
     warehouse = new_warehouse(spark)
-    for _ in deliver_workbooks(load(spark, data_dir, "import_files"), landing):
-        workbooks.import_new_files(landing, warehouse, checkpoint, id_pattern=FILE_ID_PATTERN)
+    replay_workbooks(load(spark, data_dir, "import_files"), partial(workbooks.import_new_files, warehouse=warehouse))
     return all_imports(warehouse).rows_per_file()
 
 
 def stream_merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploads into the insured members as they stream in, out of order; the final members table."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
     tables = new_member_tables(spark, data_dir)
-    for stream in deliver_rows(load(spark, data_dir, "staging_rows"), landing, unit=F.col("upload_id")):
-        merge_new_uploads(stream, tables, checkpoint)
+    replay_rows(load(spark, data_dir, "staging_rows"), F.col("upload_id"), partial(merge_new_uploads, tables=tables))
     return tables.members.read()
 
 
@@ -53,11 +45,8 @@ STREAM_MERGE_MEMBERS_SQL = f"SELECT * EXCLUDE (merge_action) FROM ({MERGE_MEMBER
 
 def stream_duplicate_cnics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch raw rows stream in; the final list of personal ids that different employees claim."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
-    warehouse = new_warehouse(spark)
-    for stream in deliver_rows(load(spark, data_dir, "employee_rows"), landing, unit=F.struct("file_id", "row_no")):
-        table = monitors.watch_duplicate_cnics(stream, warehouse, checkpoint)
-    return table.read()
+    watch = partial(monitors.watch_duplicate_cnics, warehouse=new_warehouse(spark))
+    return replay_rows(load(spark, data_dir, "employee_rows"), F.struct("file_id", "row_no"), watch).read()
 
 
 STREAM_DUPLICATE_CNICS_SQL = f"""
@@ -69,11 +58,9 @@ GROUP BY cnic HAVING employees > 1"""
 
 def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the error log stream in; the final counts per day and error code."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
-    warehouse, quarantine = new_warehouse(spark), scratch_folder(spark, "untimed-errors")
-    for stream in deliver_rows(load(spark, data_dir, "error_history"), landing, unit=F.struct("upload_id", "row_no")):
-        table = monitors.watch_error_counts(stream, warehouse, checkpoint, quarantine)
-    return table.read()
+    quarantine = scratch_folder(spark, "untimed-errors")
+    watch = partial(monitors.watch_error_counts, warehouse=new_warehouse(spark), quarantine=quarantine)
+    return replay_rows(load(spark, data_dir, "error_history"), F.struct("upload_id", "row_no"), watch).read()
 
 
 STREAM_ERROR_COUNTS_SQL = """
@@ -84,11 +71,8 @@ FROM (SELECT DISTINCT * FROM error_history WHERE logged_at IS NOT NULL) GROUP BY
 
 def stream_stalled_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the audit log stream in; the final alerts on starts without an ending within the hour."""
-    landing, checkpoint = _landing_and_checkpoint(spark)
-    warehouse = new_warehouse(spark)
-    for stream in deliver_rows(load(spark, data_dir, "audit_history"), landing, unit=F.col("logged_at")):
-        table = monitors.watch_stalled_uploads(stream, warehouse, checkpoint)
-    return table.read()
+    watch = partial(monitors.watch_stalled_uploads, warehouse=new_warehouse(spark))
+    return replay_rows(load(spark, data_dir, "audit_history"), F.col("logged_at"), watch).read()
 
 
 STREAM_STALLED_UPLOADS_SQL = """

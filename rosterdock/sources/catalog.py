@@ -1,5 +1,6 @@
 """Tables in the Spark catalog, for imports that analysts then query by name with SQL."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ class CatalogWarehouse:
     namespace: str
     location: str | None = None
 
-    def table(self, name: str, schema: StructType) -> "CatalogTable":
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> "CatalogTable":
         """The table ``name``, whether or not it exists yet."""
-        return CatalogTable(self, f"{quoted(self.namespace)}.{quoted(name)}", schema)
+        return CatalogTable(self, f"{quoted(self.namespace)}.{quoted(name)}", schema, key)
 
     def existing_schema(self, name: str) -> StructType | None:
         """The schema of the table ``name``, or ``None`` if there is no such table."""
@@ -34,6 +35,7 @@ class CatalogTable:
     warehouse: CatalogWarehouse
     name: str
     schema: StructType
+    key: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -61,7 +63,8 @@ class CatalogTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self.create()
-        align_by_name(rows, self.read().schema).write.insertInto(self.name)
+        rows = align_by_name(rows, self.read().schema)
+        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.insertInto(self.name)
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Not available: jobs that redo a batch need a ``FolderWarehouse`` or a ``Database``."""

@@ -7,7 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location's full path on it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -16,12 +16,12 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 
 def full_path(spark: SparkSession, location: str) -> str:
     """A location with its scheme and from the root, so that it means the same to every process."""
-    return _locate(spark, location)[1].toString()
+    return locate(spark, location)[1].toString()
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder unless it exists, and return its URI."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     file_system.mkdirs(path)
     return path.toUri().toASCIIString()
 
@@ -38,7 +38,7 @@ def input_paths(rows: DataFrame) -> list[str]:
 
 def read_last(spark: SparkSession, pattern: str) -> bytes | None:
     """The content of the small file that sorts last among those matching a glob, if any does."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     found = file_system.globStatus(path)
     if not found:
         return None
@@ -51,7 +51,7 @@ def read_last(spark: SparkSession, pattern: str) -> bytes | None:
 
 def write_new(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file that appears whole or not at all. An existing file is an error, and stays."""
-    file_system, target = _locate(spark, location)
+    file_system, target = locate(spark, location)
     draft = target.suffix(f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:

@@ -22,12 +22,15 @@ from rosterdock.sources.tables import align_by_name, highest_in, no_rows
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table in the folder ``root``. A frame from ``read`` keeps showing the table as it was then."""
+    """A table in the folder ``root``. A frame from ``read`` keeps showing the table as it was then.
+
+    Files are sorted by ``key``, so a lookup skips to its row groups.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
-    sort_by: Sequence[str] = ()
+    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -74,7 +77,10 @@ class FolderTable:
         self._publish(self._latest(), [self._write(rows)])
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Take out the rows that match ``keys`` and add ``rows``, rewriting only the files that have a match."""
+        """Take out the rows that match ``keys`` and add ``rows``, rewriting only the files that have a match.
+
+        Each rewritten file holds one range of ``key``, so that the next change to a few keys touches few files.
+        """
         latest = self._latest()
         current = self._read(latest["paths"])
         touched = self._files_holding(current, keys) if latest["paths"] else set()
@@ -82,14 +88,13 @@ class FolderTable:
             kept = attach(self._read(sorted(touched)), keys, keys.columns, "left_anti")
             rewritten = kept if rows is None else kept.unionByName(align_by_name(rows, self.schema))
             untouched = [path for path in files.input_paths(current) if path not in touched]
-            self._publish(latest, [*untouched, self._write(rewritten)])
+            self._publish(latest, [*untouched, self._write(self._in_ranges(rewritten))])
         elif rows is not None:
             self.append(rows)
 
     def compact(self) -> None:
-        """Rewrite the many small files of frequent appends into few, each holding a range of ``sort_by``."""
-        rows = self.read()
-        self.overwrite(rows.repartitionByRange(*self.sort_by) if self.sort_by else rows.hint("rebalance"))
+        """Rewrite the many small files of frequent appends into few, each holding a range of ``key``."""
+        self.overwrite(self._in_ranges(self.read()))
 
     def unused_files(self) -> list[str]:
         """Data files below ``root`` that a later write superseded, or that a stopped job left behind."""
@@ -104,6 +109,9 @@ class FolderTable:
         holding = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
         return {files.path_of(uri) for (uri,) in holding.collect()}
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
@@ -112,8 +120,8 @@ class FolderTable:
     def _write(self, rows: DataFrame) -> str:
         folder = files.full_path(self.spark, f"{self.root}/rows-{uuid.uuid4().hex}")
         rows = align_by_name(rows, self.schema)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
         rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **self.write_options)
         return folder
 
@@ -135,10 +143,9 @@ class FolderWarehouse:
     spark: SparkSession
     root: str
 
-    def table(self, name: str, schema: StructType) -> FolderTable:
-        """The table ``name``. Rows of uploads are stored sorted, so a lookup skips to its row groups."""
-        sort_by = [key for key in ("upload_id", "row_no") if {"upload_id", key} <= set(schema.names)]
-        return FolderTable(self.spark, f"{str(self.root).rstrip('/')}/{name}", schema, sort_by)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> FolderTable:
+        """The table ``name``, whether or not it exists yet."""
+        return FolderTable(self.spark, f"{str(self.root).rstrip('/')}/{name}", schema, key)
 
     def existing_schema(self, name: str) -> StructType | None:
         """The schema of the table ``name``, or ``None`` if there is no such table."""

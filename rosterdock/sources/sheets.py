@@ -34,6 +34,7 @@ class OpenedSheets:
 
     @property
     def headed_rows(self) -> DataFrame:
+        """The data rows, each with the columns of its sheet."""
         return attach(self.rows, self.heads, ["sheet_id"])
 
 
@@ -54,15 +55,18 @@ class WorkbookSheets:
 
     @property
     def heads(self) -> DataFrame:
+        """One row per sheet."""
         return self.blocks.where(F.col("first_row_no") == FIRST_DATA_ROW).drop("first_row_no", "block")
 
     @property
     def headed_rows(self) -> DataFrame:
+        """The data rows, each with the columns of its sheet."""
         rows = self.blocks.select("*", F.posexplode("block").alias("row_no", "cells"))
         return rows.withColumn("row_no", F.col("first_row_no") + F.col("row_no")).drop("first_row_no", "block")
 
     @property
     def rows(self) -> DataFrame:
+        """One row per data row."""
         return self.headed_rows.select("sheet_id", "row_no", "cells")
 
     @property

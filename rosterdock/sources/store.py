@@ -1,7 +1,10 @@
 """The tables of the upload process, kept together in a folder or in an SQL database."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterdock import model
 from rosterdock.model import INT, LONG, TEXT, schema_of
@@ -29,19 +32,25 @@ class UploadStore:
     ``duplicates`` reports their repeated personal ids. Validation fills ``accepted`` and ``errors``, and a
     ``DONE`` row in ``audit`` marks an upload as complete. ``withdrawals`` and ``archived`` record the
     uploads that were taken out of staging again, and where they went.
+
+    ``names`` gives tables other names than their usual ones, for a database that has its own conventions.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, names: Mapping[str, str] | None = None):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.intake = warehouse.table("intake", INTAKE)
-        self.staging = warehouse.table("staging", model.STAGING)
-        self.duplicates = warehouse.table("duplicates", DUPLICATES)
-        self.accepted = warehouse.table("accepted", model.STAGING)
-        self.errors = warehouse.table("error_log", model.ERRORS)
-        self.audit = warehouse.table("upload_audit", model.AUDIT)
-        self.withdrawals = warehouse.table("withdrawals", WITHDRAWALS)
-        self.archived = warehouse.table("archived", ARCHIVED)
+        self._names = dict(names or {})
+        self.intake = self._table("intake", INTAKE, ["file_id"])
+        self.staging = self._table("staging", model.STAGING, model.ROW_KEY)
+        self.duplicates = self._table("duplicates", DUPLICATES, model.ROW_KEY)
+        self.accepted = self._table("accepted", model.STAGING, model.ROW_KEY)
+        self.errors = self._table("error_log", model.ERRORS, model.ROW_KEY)
+        self.audit = self._table("upload_audit", model.AUDIT, ["upload_id"])
+        self.withdrawals = self._table("withdrawals", WITHDRAWALS, ["upload_id"])
+        self.archived = self._table("archived", ARCHIVED, ["upload_id"])
+
+    def _table(self, usual_name: str, schema: StructType, key: list[str]) -> Table:
+        return self.warehouse.table(self._names.get(usual_name, usual_name), schema, key)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "UploadStore":
@@ -50,7 +59,7 @@ class UploadStore:
 
     def archive(self, year: int) -> Table:
         """The staged rows of the archived uploads that were finished in ``year``."""
-        return self.warehouse.table(f"archive_{year}", model.STAGING)
+        return self._table(f"archive_{year}", model.STAGING, model.ROW_KEY)
 
     def next_upload_id(self) -> int:
         """The id after the highest staged one, or 1. Ids that were reserved but never staged are skipped."""

@@ -1,5 +1,6 @@
 """What jobs need from a place that holds tables, be it a folder, the Spark catalog or an SQL database."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ class Table(Protocol):
     """A table with a declared schema. It is created by its first write and reads as empty until then."""
 
     schema: StructType
+    key: Sequence[str]
 
     def create(self) -> bool:
         """Create the table without rows, and say whether it was absent. An existing one is left alone."""
@@ -33,8 +35,12 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str, schema: StructType) -> Table:
-        """The table ``name``, whether or not it exists yet."""
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+        """The table ``name``, whether or not it exists yet.
+
+        ``key`` names the columns by which rows are usually looked up or replaced. It need not be unique, and
+        affects only speed.
+        """
 
     def existing_schema(self, name: str) -> StructType | None:
         """The schema of the table ``name``, or ``None`` if there is no such table."""

@@ -5,7 +5,7 @@ with the distinct keys; on a cluster use the RocksDB state store. Every write re
 totals, never adds to them, so a replayed batch changes nothing.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 
@@ -29,10 +29,12 @@ EVENTS = schema_of(upload_id=LONG, status=TEXT, logged_at=TIME)
 STARTS = schema_of(upload_id=LONG, started_at=TIME, deadline=TIME, ended_at=TIME)
 
 
-def _keep_current(updates: DataFrame, table: Table, keys: Sequence[str], checkpoint: str) -> None:
+def _keep_current(updates: DataFrame, table: Table, checkpoint: str) -> None:
+    """Write the totals that each batch changes over the table's rows with the same key."""
+
     def upsert(batch: DataFrame, _: str) -> None:
         changed = materialize(batch)
-        table.replace(changed.select(*keys), changed)
+        table.replace(changed.select(*table.key), changed)
 
     catch_up(updates, checkpoint, upsert, output_mode="update")
 
@@ -70,8 +72,8 @@ def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str)
             F.max("file_id").alias("last_file_id"),
         )
     )
-    table = warehouse.table("duplicate_cnics", SHARED_IDS)
-    _keep_current(totals.where("employees > 1"), table, ["cnic"], checkpoint)
+    table = warehouse.table("duplicate_cnics", SHARED_IDS, ["cnic"])
+    _keep_current(totals.where("employees > 1"), table, checkpoint)
     return table
 
 
@@ -99,8 +101,8 @@ def watch_error_counts(errors: DataFrame, warehouse: Warehouse, checkpoint: str,
         writer = errors.where(~timed).writeStream.trigger(availableNow=True)
         writer.start(str(quarantine), "parquet", checkpointLocation=f"{checkpoint}/untimed").awaitTermination()
 
-    table = warehouse.table("daily_errors", DAILY_ERRORS)
-    count = partial(_keep_current, totals, table, ["log_date", "error_code"], f"{checkpoint}/counts")
+    table = warehouse.table("daily_errors", DAILY_ERRORS, ["log_date", "error_code"])
+    count = partial(_keep_current, totals, table, f"{checkpoint}/counts")
     run_together(warehouse.spark, [count, set_aside])
     return table
 
@@ -113,9 +115,9 @@ def watch_stalled_uploads(
     The clock is the latest time logged so far. A late ending withdraws an alert, and a late start may need
     any earlier ending, so events are kept in a table and only the uploads of a batch are looked at again.
     """
-    events = warehouse.table("audit_events", EVENTS)
+    events = warehouse.table("audit_events", EVENTS, ["upload_id"])
     clock = warehouse.table("audit_clock", schema_of(logged_at=TIME))
-    open_starts = warehouse.table("open_starts", STARTS)
+    open_starts = warehouse.table("open_starts", STARTS, ["upload_id", "started_at"])
     alerts = warehouse.table("stalled_uploads", STARTS)
 
     def update_starts(batch: DataFrame) -> None:

@@ -1,35 +1,54 @@
 """Feeding a stored table to a streaming job in several deliveries, to backfill it or to rehearse restarts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterdock.session import Result, scratch_folder
 from rosterdock.sources.workbooks import save_workbooks
 from rosterdock.streaming.base import read_stream
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DELIVERIES = 3
-# Finds the id again in the name of a delivered workbook.
-FILE_ID_PATTERN = r"^(-?\d+)\.xlsx$"
 
 
-def deliver_rows(rows: DataFrame, folder: str, unit: Column, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Land all of ``rows`` in ``folder`` in no particular order, yielding the stream after each delivery.
+@contextmanager
+def _state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream commits one state store per shuffle partition in every batch, and never coalesces them."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def replay_rows(rows: DataFrame, unit: Column, job: Callable[..., Result], deliveries: int = DELIVERIES) -> Result:
+    """Land all of ``rows`` in no particular order, and run ``job(stream, checkpoint)`` after each delivery.
 
-    Rows with the same ``unit`` arrive together.
+    Rows with the same ``unit`` arrive together. Returns what the last run of the job returned.
     """
+    spark = rows.sparkSession
+    landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     delivery = F.width_bucket(F.hash(unit), F.lit(-(2**31)), F.lit(2**31), deliveries)
     for number in range(1, deliveries + 1):
-        rows.where(delivery == number).write.parquet(f"{folder}/delivery-{number}")
-        yield read_stream(rows.sparkSession, folder, rows.schema)
+        rows.where(delivery == number).write.parquet(f"{landing}/delivery-{number}")
+        with _state_store_per_core(spark):
+            result = job(read_stream(spark, landing, rows.schema), checkpoint=checkpoint)
+    return result
 
 
-def deliver_workbooks(workbooks: DataFrame, folder: str, deliveries: int = DELIVERIES) -> Iterator[int]:
-    """Land all workbooks in ``folder`` as ``<file_id>.xlsx`` in id order, yielding each delivery's file count."""
-    file_id = F.col("file_id")
+def replay_workbooks(workbooks: DataFrame, job: Callable[..., object], deliveries: int = DELIVERIES) -> None:
+    """Land all workbooks as files in id order, and run a job of ``streaming.workbooks`` after each delivery."""
+    spark, file_id = workbooks.sparkSession, F.col("file_id")
+    landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     low, high = (bound or 0 for bound in workbooks.agg(F.min(file_id), F.max(file_id)).first())
     cuts = [low + (high - low + 1) * number // deliveries for number in range(deliveries + 1)]
     named = workbooks.withColumn("file_name", F.concat(file_id, F.lit(".xlsx")))
     for start, end in pairwise(cuts):
-        yield save_workbooks(named.where(file_id.between(start, end - 1)), folder)
+        save_workbooks(named.where(file_id.between(start, end - 1)), landing)
+        job(folder=landing, checkpoint=checkpoint, id_pattern=r"(-?\d+)\.xlsx")

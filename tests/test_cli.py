@@ -33,6 +33,11 @@ def test_workbooks_are_imported_into_the_database_that_a_file_names(spark, inbox
         (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "connections": 2}))
         main(["import", str(inbox), "--base", "STAFF", "--database", str(tmp_path / "database.json")])
         assert values(database.scan("STAFF"), "CNIC") == ["007"]
+        copy = ["copy-out", str(tmp_path / "database.json"), str(tmp_path / "copy"), "--table", "STAFF"]
+        main([*copy, "--split-by", "file_id", "--output", str(tmp_path / "out")])
+    main(["scan", str(inbox), "--sheet", "EMPLOYEES", "--output", str(tmp_path / "out")])
+    assert values(spark.read.parquet(str(tmp_path / "out/copy")), "CNIC") == ["007"]
+    assert values(spark.read.parquet(str(tmp_path / "out/rows")), "cells") == [["A", "E1", "Name", "007"]]
 
 
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):

@@ -66,7 +66,8 @@ def test_partial_lists_slid_columns_blanks_and_stand_in_dates_are_flagged(spark)
 
     faults = {
         "": {"staff": range(3, 106)},
-        "FEWER_ROWS,HIGH_TURNOVER": {"staff": range(0, 100, 5)},
+        "FEWER_ROWS": {"staff": range(0, 100, 5)},
+        "HIGH_TURNOVER": {"staff": range(70, 170)},
         "IDS_CHANGED": {"slide": 1},
         "MORE_BLANKS": {"email": None},
         "DATES_BUNCHED": {"dob": date(1950, 1, 1)},
