@@ -15,6 +15,11 @@ def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys)
 
 
+def leading_bits(bits: Column, count: int) -> Column:
+    """The first ``count`` of 64 bits: a coarse version that sorts the same way."""
+    return F.shiftright(bits, 64 - count)
+
+
 def random_integer(low: Column | int, high: Column | int, bits: Column) -> Column:
     """A uniform whole number from ``low`` to ``high``, both included, made from a ``draw``."""
     return F.pmod(bits, F.lit(high - low + 1)) + low

@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 from rosterdock.functions.draws import draw
 from rosterdock.functions.text import constant, not_null, real_id, strip_white_space
 from rosterdock.operators.groups import attach
-from rosterdock.operators.staging import RAW_SOURCES, project_staging
+from rosterdock.operators.staging import project_staging
 from rosterdock.session import materialize, run_together
 
 FOLDS = 4
 # Edits by which two names, or two personal ids, may differ and still count as close.
-NAME_EDITS, ID_EDITS = 3, 2
+CLOSE_WITHIN = {"name": 3, "cnic": 2}
 
-_COMPARED = [field for field in RAW_SOURCES if not field.startswith("ins_")]
 _SIDES = ("left", "right")
-_PATTERN_LENGTH = 26
 
 
 def _places() -> list[Column]:
@@ -33,51 +31,49 @@ def _places() -> list[Column]:
     return [F.struct(*(F.col(f"{side}_{key}").alias(key) for key in ("file_id", "row_no"))) for side in _SIDES]
 
 
-def _tidy(raw: DataFrame) -> DataFrame:
-    """Each row's compared values as one ``record``, freed of case, padding, punctuation and placeholders."""
+def _record() -> dict[str, Column]:
+    """The compared values of a typed row, freed of case, padding, punctuation and placeholders."""
 
     def plain(field: str) -> Column:
         return F.nullif(F.lower(strip_white_space(field)), F.lit(""))
 
-    def identifier(field: str) -> Column:
-        return real_id(plain(field))
-
     words = F.split(F.regexp_replace(plain("emp_name"), r"\p{M}", ""), r"(?U)[\s,]+")
-    values = {
+    return {
         "client": plain("client_code"),
         "staff_no": F.concat(plain("client_code"), F.lit("/"), plain("emp_code")),
         "name": F.array_join(F.sort_array(words), " "),
         "given_name": F.get(words, 0),
         "family_name": F.try_element_at(words, F.lit(-1)),
-        "cnic": identifier("cnic"),
-        "passport": identifier("passport_no"),
+        "cnic": real_id(plain("cnic")),
+        "passport": real_id(plain("passport_no")),
         "dob": F.col("dob"),
         "gender": F.regexp_replace(plain("gender"), "(?<=^f)emale$|(?<=^m)ale$", ""),
-        "mobile": F.ltrim(identifier("mobile_no"), F.lit("0")),
+        "mobile": F.ltrim(real_id(plain("mobile_no")), F.lit("0")),
         "email": plain("email"),
         "joined": F.col("join_date"),
     }
-    typed = project_staging(raw, {field: RAW_SOURCES[field] for field in _COMPARED})
-    return typed.select("file_id", "row_no", F.struct(*(v.alias(n) for n, v in values.items())).alias("record"))
+
+
+def _answers() -> list[Column]:
+    """Yes-or-no questions about the records ``left`` and ``right``. A missing value answers neither way."""
+    left, right = map(F.col, _SIDES)
+    agreements = [left[name] == right[name] for name in _record()]
+    close = [F.levenshtein(left[name], right[name], edits) >= 0 for name, edits in CLOSE_WITHIN.items()]
+    return [*agreements, *(~agreement for agreement in agreements), *close]
 
 
 def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     """Add the ``pattern`` of agreements to the pairs whose two rows both exist."""
     wanted = pairs.select(F.inline(F.array(*_places()))).distinct()
-    records = materialize(_tidy(raw.join(wanted, ["file_id", "row_no"], "left_semi")))
+    record = F.struct(*(value.alias(name) for name, value in _record().items()))
+    records = materialize(
+        project_staging(raw.join(wanted, ["file_id", "row_no"], "left_semi")).select("file_id", "row_no", record)
+    )
     compared = pairs
     for side in _SIDES:
         keys = [f"{side}_file_id", f"{side}_row_no"]
         compared = attach(compared, records.toDF(*keys, side), keys)
-
-    left, right = map(F.col, _SIDES)
-    answers = [
-        answer
-        for name in records.schema["record"].dataType.names
-        for answer in (left[name] == right[name], left[name] != right[name])
-    ]
-    answers += [F.levenshtein(left[n], right[n], edits) >= 0 for n, edits in (("name", NAME_EDITS), ("cnic", ID_EDITS))]
-    pattern = F.array(*(answer.eqNullSafe(True).cast("double") for answer in answers))
+    pattern = F.transform(F.array(*_answers()), lambda answer: answer.eqNullSafe(True).cast("double"))
     return compared.select(*pairs.columns, pattern.alias("pattern"))
 
 
@@ -123,7 +119,7 @@ def learn_person_match(reviews: DataFrame, raw: DataFrame, model_folder: str) ->
 
     # One example of each verdict, with nothing to compare, keeps the fit defined when labels are few or none.
     neutral = reviews.sparkSession.range(2, numPartitions=1).select(
-        F.lit(-1), F.array_repeat(F.lit(0.0), _PATTERN_LENGTH), F.col("id") == 1, F.lit(1)
+        F.lit(-1), F.array_repeat(F.lit(0.0), len(_answers())), F.col("id") == 1, F.lit(1)
     )
     counts = compared.where(not_null("same_person")).groupBy("fold", "pattern", "same_person").count()
     patterns = materialize(

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.draws import leading_bits
 from rosterdock.functions.text import blank_to_null
 from rosterdock.model import FIELDS
 from rosterdock.operators.groups import attach, fingerprints, with_group_values
@@ -67,7 +68,7 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
             ranked,
             ["file_id"],
             order=["sets", F.xxhash64("cnic"), "cnic"],
-            bucket=F.col("sets") * 16 + F.shiftright(F.xxhash64("cnic"), 60),
+            bucket=F.shiftleft("sets", 8) + leading_bits(F.xxhash64("cnic"), 8),
             quota=lambda rows: rows - _share_of(rows, threshold) + 1,
         )
         .where("sets > 1")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.text import quoted
+
 SLICES = 64
 _NEIGHBOUR_BITS = 10
 
@@ -18,11 +20,19 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a skewed partition only when both sides of a join come straight from a
     shuffle, and an aggregate that is already partitioned by the key does not. Null-safe keys give both
-    sides a shuffle of their own, so the split applies. Spark still broadcasts facts that it finds small.
+    sides a shuffle of their own, so the split applies.
+
+    Spark may broadcast ``facts`` if it finds them small, but never ``rows``: it takes an aggregate to be as
+    large as its input, and would often pick the wrong side. That is why an inner join runs as a left join.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
+    facts = facts.withColumnsRenamed(renamed)
+    if how != "inner":
+        return rows.join(facts, same_key, how).drop(*renamed.values())
+    joined = rows.join(facts.withColumn("_found", F.lit(True)), same_key, "left")
+    # The optimizer would turn a filter on the facts' side alone back into an inner join.
+    return joined.where(F.coalesce(F.col("_found") & same_key, F.lit(False))).drop("_found", *renamed.values())
 
 
 def with_group_values(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.draws import draw
+from rosterdock.functions.draws import draw, leading_bits
 from rosterdock.model import ROW_KEY
 from rosterdock.operators.ordering import lowest_rows
 
@@ -18,7 +18,7 @@ def review_sample(staged: DataFrame, seed: int, one_in: int = 50) -> DataFrame:
         staged,
         ["upload_id"],
         order=[lot, "row_no"],
-        bucket=F.shiftright(lot, 54),
+        bucket=leading_bits(lot, 12),
         quota=lambda rows: F.call_function("div", rows + one_in - 1, F.lit(one_in)),
     )
     return sample.withColumnRenamed("group_rows", "upload_rows").drop("position")

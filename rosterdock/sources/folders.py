@@ -87,8 +87,10 @@ class FolderTable:
         if touched:
             kept = attach(self._read(sorted(touched)), keys, keys.columns, "left_anti")
             rewritten = kept if rows is None else kept.unionByName(align_by_name(rows, self.schema))
-            untouched = [path for path in files.input_paths(current) if path not in touched]
-            self._publish(latest, [*untouched, self._write(self._in_ranges(rewritten))])
+            listed = set(files.input_paths(current))
+            if not touched <= listed:
+                raise RuntimeError(f"cannot tell which file of {self.root} is meant by {min(touched - listed)}")
+            self._publish(latest, [*sorted(listed - touched), self._write(self._in_ranges(rewritten))])
         elif rows is not None:
             self.append(rows)
 
