@@ -91,3 +91,17 @@ def storage_type(needed: Column) -> Column:
         .when(needed == _BIT[MOMENT], MOMENT.simpleString())
         .otherwise(STRING.simpleString())
     )
+
+
+def storage_type_for(data_type: T.DataType) -> T.DataType:
+    """The storage type for a column that already has a Spark type. Booleans and all else become text."""
+    match data_type:
+        case T.IntegralType():
+            return WHOLE
+        case T.DecimalType(scale=0):
+            return HUGE_WHOLE
+        case T.FractionalType():
+            return FRACTION
+        case T.TimestampNTZType() | T.TimestampType() | T.DateType():
+            return MOMENT
+    return STRING

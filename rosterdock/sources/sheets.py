@@ -1,7 +1,9 @@
 """A collection of sheets with any columns, held in frames of one fixed shape.
 
 ``heads`` has a row per sheet: ``sheet_id``, ``file_id``, ``sheet_index``, ``sheet_name`` and ``headers``.
-``rows`` has a row per data row: ``sheet_id``, ``row_no`` and ``cells``, which match the headers by position.
+``rows`` has a row per data row: ``sheet_id``, ``row_no`` and ``cells``, which match the headers by position
+and may be fewer or more than those.
+
 Operators work out what they need from the headers once per sheet, with ``per_sheet``, and then read
 ``headed_rows``, where each data row has its sheet's columns beside it.
 """

@@ -8,6 +8,7 @@ overwritten under the same path is not loaded again.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterdock.model import EMPLOYEE_SHEET
 from rosterdock.operators.routing import BASE_TABLE
@@ -44,7 +45,8 @@ def _load_new_files(
     unrecorded = materialize(zero_byte_files(spark, folder).join(ledger.read(), "path", "left_anti"))
     if not unrecorded.isEmpty():
         run = Run.start(ledger)
-        run.refuse(run.identify(unrecorded, id_pattern), "UNREADABLE", "the file is empty")
+        refusal = {"status": F.lit("UNREADABLE"), "reason": F.lit("the file is empty")}
+        run.record(run.identify(unrecorded, id_pattern).drop("content").withColumns(refusal))
 
 
 def ingest_new_files(

@@ -10,7 +10,7 @@ from rosterdock.model import SHEET_HEADS, SHEET_ROWS
 from rosterdock.operators.inference import cast_to_storage, infer_schema
 from rosterdock.operators.layout import Layout, conform_columns
 from rosterdock.plans.combine import combine_sheets_by_name
-from rosterdock.plans.importer import append_sheets, import_folder
+from rosterdock.plans.importer import append_sheets, import_folder, import_frame
 from rosterdock.sources.database import embedded_database
 from rosterdock.sources.sheets import OpenedSheets
 from rosterdock.sources.workbooks import open_workbooks, read_workbooks
@@ -75,6 +75,16 @@ def test_sheets_that_do_not_fit_a_declared_table_are_reported(spark, warehouse):
     assert values(table.read(), "A", "B") == [(1, "x")]
 
 
+def test_a_typed_frame_is_imported_in_the_storage_types(spark, warehouse):
+    schema = "` n` int, rate double, day date, ok boolean"
+    rows = frame(spark, [(1, 1.00005, date(2024, 1, 1), True), (2, float("nan"), None, None)], schema)
+    table = import_frame(rows, warehouse, "T")
+    stored = [(1, Decimal("1.0001"), datetime(2024, 1, 1), "true"), (2, None, None, None)]
+    with pytest.raises(Exception, match=r"RATE does not fit decimal\(18,4\)"):
+        import_frame(frame(spark, [(1e14,)], "rate double"), warehouse, "T")
+    assert values(table.read(), "N", "RATE", "DAY", "OK") == stored
+
+
 def test_blanks_never_change_a_type_but_one_odd_cell_does(spark):
     sheets = opened(spark, [list("abcde"), [1, 1, 1, 1, None], [None, 2.5, "2", 2**63, "NA"], [3]])
     types = [name for _, name in values(infer_schema(sheets), "column_index", "storage_type")]

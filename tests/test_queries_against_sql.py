@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement gives the same rows as that statement."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -17,16 +18,32 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' columns and rows. They run a few at a time, since each leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, bag(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_agrees_with_its_statement(results, request, name, tables):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(table_path(data_dir, table)).create_view(table)
+            database.read_parquet(table_path(request.getfixturevalue(tables), table)).create_view(table)
         expected = database.sql(STATEMENTS[name])
-        result = QUERIES[name](spark, data_dir)
-        assert result.columns == expected.columns
-        expected_rows = bag(expected.fetchall())
-    assert bag(result) == expected_rows
-    assert expected_rows or tables == "small_dir", "the odd tables should give every query something to find"
+        expected_columns, expected_rows = expected.columns, bag(expected.fetchall())
+    columns, rows = results[name, tables].result()
+    assert columns == expected_columns
+    assert rows == expected_rows
+    assert rows or tables == "small_dir", "the odd tables should give every query something to find"

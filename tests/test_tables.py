@@ -136,6 +136,13 @@ def test_a_database_error_fails_the_append_and_adds_nothing(spark, database):
     assert values(table.read(), "upload_id", "name") == [(1, None)]
 
 
+def test_the_type_of_new_text_columns_can_be_chosen(spark):
+    with embedded_database(spark, text_type="varchar(4000)") as database:
+        pairs_table(database, [(1, "a")])
+        columns = "SELECT CAST(columndatatype AS VARCHAR(20)) AS kind FROM sys.syscolumns WHERE columnname = 'name'"
+        assert values(database.scan_query(columns), "kind") == ["VARCHAR(4000)"]
+
+
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark, database):
     with pytest.raises(Py4JJavaError, match="not found"):
         Database(spark, "jdbc:derby:memory:never-created").existing_schema("pairs")
