@@ -11,7 +11,7 @@ from rosterdock.model import EMPLOYEE_SHEET
 from rosterdock.operators import synthetic
 from rosterdock.operators.routing import BASE_TABLE
 from rosterdock.plans import export, housekeeping, importer, load_test, members, processing
-from rosterdock.plans.upload import upload_folder
+from rosterdock.plans.upload import check_workbooks, upload_folder
 from rosterdock.queries import all_queries
 from rosterdock.session import build_session
 from rosterdock.sources.catalog import CatalogWarehouse
@@ -48,6 +48,11 @@ def _scan(spark: SparkSession, args: Namespace) -> Results:
     return {"rows": rows, "errors": errors}
 
 
+def _check(spark: SparkSession, args: Namespace) -> Results:
+    """Say whether each workbook of a folder would load, without writing anything."""
+    return {"files": check_workbooks(read_workbooks(spark, args.folder), args.sheet)}
+
+
 def _upload(spark: SparkSession, args: Namespace) -> Results:
     """Load every workbook of a folder as an upload."""
     store = _store(spark, args)
@@ -146,10 +151,11 @@ def _parser() -> ArgumentParser:
                 place.add_argument("--namespace", help="namespace of the Spark catalog")
         return options
 
-    upload, ingest, imports = command("upload", _upload), command("ingest", _ingest), command("import", _import)
-    for options in (upload, ingest, imports):
+    check, upload = command("check", _check, tables=False), command("upload", _upload)
+    ingest, imports = command("ingest", _ingest), command("import", _import)
+    for options in (check, upload, ingest, imports):
         options.add_argument("folder", help="folder of .xlsx files")
-    for options in (upload, ingest):
+    for options in (check, upload, ingest):
         options.add_argument("--sheet", default=EMPLOYEE_SHEET, help="exact name of the sheet to load")
     for options in (upload, imports):
         options.add_argument("--run-id", help="name of the run; repeating it redoes that run instead of adding one")

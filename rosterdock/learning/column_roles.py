@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from rosterdock.functions.dates import month_number, parse_date
 from rosterdock.functions.draws import draw
-from rosterdock.functions.text import constant, not_null, strip_white_space
+from rosterdock.functions.text import UNNAMED, constant, not_null, strip_white_space
 from rosterdock.model import EMPLOYEE_SHEET, FIELDS, INT, LONG, schema_of
 from rosterdock.operators.headers import with_column_names
 from rosterdock.operators.inference import filled_cells
@@ -29,6 +29,8 @@ CLUE_RANGE = 1 << 16
 UNSEEN_SHARE = 0.001
 # Shares and weights are whole millionths, so that sums do not depend on the order of addition.
 UNIT = 1_000_000
+# The cells of a column are far from independent, so its confidence counts them as only this many clues.
+EVIDENCE = 3
 
 MODEL = schema_of(clue=INT, weights=ArrayType(LONG))
 _COLUMN = ["sheet_id", "column_index", "column_name"]
@@ -88,9 +90,10 @@ def _train(shares: DataFrame) -> DataFrame:
 
 
 def _predict(shares: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
+    """Score each column. The broadcast model has at most ``CLUE_RANGE`` rows per fold, whatever the data."""
     evidence = [F.sum(F.col("share") * F.coalesce(F.col("weights")[i], F.lit(0))) for i in range(len(FIELDS))]
     best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(3 * (score - best) / UNIT**2))
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(EVIDENCE * (score - best) / UNIT**2))
     predicted = F.get(constant(list(FIELDS), "array<string>"), (F.array_position("scores", best) - 1).cast("int"))
     return (
         shares.join(F.broadcast(model), keys, "left")
@@ -117,6 +120,26 @@ class ColumnRoles:
         labelled = self.predictions.where(not_null("known_field")).groupBy("known_field")
         return labelled.agg(F.count("*").alias("columns"), F.avg(right).alias("accuracy"))
 
+    def proposals(self, min_confidence: float = 0.5) -> DataFrame:
+        """Per unknown column name, the field that most of its columns confidently seem to hold.
+
+        Once a person has confirmed them, the proposals can go into ``Layout.also_accepting``.
+        """
+        field = F.when(F.col("confidence") >= min_confidence, F.col("predicted_field"))
+        votes = F.when(not_null("field"), F.col("count"))
+        return (
+            self.predictions.where(F.col("known_field").isNull() & ~F.col("column_name").startswith(UNNAMED))
+            .groupBy("column_name", field.alias("field"))
+            .count()
+            .groupBy("column_name")
+            .agg(
+                F.max_by("field", F.struct(votes, "field")).alias("proposed_field"),
+                F.max(votes).alias("agreeing_columns"),
+                F.sum("count").alias("columns"),
+            )
+            .where("2 * agreeing_columns > columns")
+        )
+
 
 def _model_table(spark: SparkSession, folder: str) -> FolderTable:
     return FolderTable(spark, folder, MODEL)

@@ -20,6 +20,11 @@ def column_role_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_roles.ColumnRoles(learn_column_roles(spark, data_dir)).accuracy()
 
 
+def propose_header_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field that each unknown header seems to stand for, over all the sheets that use it."""
+    return column_roles.ColumnRoles(learn_column_roles(spark, data_dir)).proposals()
+
+
 def learn_person_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the two rows of each look-alike pair are the same person."""
     reviews, raw = load(spark, data_dir, "match_reviews"), raw_rows(spark, data_dir)

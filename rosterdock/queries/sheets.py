@@ -39,10 +39,6 @@ field_names(place, field, long_name) AS (VALUES
     (12, 'ins_end_date', 'INSURANCE_END_DATE'))"""
 
 
-def _new_namespace(spark: SparkSession) -> CatalogWarehouse:
-    return CatalogWarehouse(spark, f"sheets_{uuid.uuid4().hex}", scratch_folder(spark, "namespace"))
-
-
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header with its column name, and whether that name clashes within the sheet."""
     return headers.normalize_headers(load(spark, data_dir, "sheet_heads"))
@@ -151,7 +147,8 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sheets`` counts the usable sheets at that position which have the column.
     """
     sheets = load_sheets(spark, data_dir)
-    tables = importer.create_tables(sheets, _new_namespace(spark))
+    namespace = CatalogWarehouse(spark, f"sheets_{uuid.uuid4().hex}", scratch_folder(spark, "namespace"))
+    tables = importer.create_tables(sheets, namespace)
     supplied = (
         headers.usable_sheets(sheets.heads)
         .select(routing.table_name().alias("table_name"), F.explode("names").alias("column_name"))
@@ -172,7 +169,7 @@ QUALIFY rank() OVER (PARTITION BY sheet_index ORDER BY file_id, sheet_id) = 1"""
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sheets in the premiums' position to a table with a declared schema, and read it back."""
     schema = routing.with_lineage(schema_of(**PREMIUM_COLUMNS), sheet_id=WHOLE, row_no=WHOLE)
-    table = _new_namespace(spark).table("premiums", schema)
+    table = new_warehouse(spark).table("premiums", schema)
     sheets = load_sheets(spark, data_dir)
     importer.append_sheets(sheets.per_sheet(lambda heads: heads.where(F.col("sheet_index") == PREMIUM_POSITION)), table)
     plain_names = ["emp_code", "policy_no", "paid_at", "amount", "rate_pct", "ref_no"]

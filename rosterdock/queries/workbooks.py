@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.operators import copies
-from rosterdock.plans import importer
-from rosterdock.plans.upload import upload_workbooks
+from rosterdock.plans import importer, upload
 from rosterdock.queries.workspace import new_store, new_warehouse, workbooks
 from rosterdock.sources import workbooks as scans
 from rosterdock.sources.datasets import load
@@ -22,10 +21,16 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells
 
 
+def check_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the upload: whether each workbook would load, and what its sender must correct."""
+    return upload.check_workbooks(workbooks(spark, data_dir, "upload_files"))
+
+
 def run_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded workbooks into a store that holds the earlier uploads; one row per file."""
     store = new_store(spark, data_dir, staging="staging_rows")
-    return upload_workbooks(workbooks(spark, data_dir, "upload_files"), store).report().drop("path", "reason")
+    uploads = upload.upload_workbooks(workbooks(spark, data_dir, "upload_files"), store)
+    return uploads.report().drop("path", "reason")
 
 
 def import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from rosterdock.model import EMPLOYEE_SHEET
 from rosterdock.operators.routing import BASE_TABLE
-from rosterdock.operators.validation import ROW_FAULTS, Faults
 from rosterdock.plans.importer import import_ledger, import_workbooks
 from rosterdock.plans.runs import Run
-from rosterdock.plans.upload import upload_workbooks
+from rosterdock.plans.upload import STANDARD, Conventions, upload_workbooks
 from rosterdock.session import materialize
 from rosterdock.sources.store import UploadStore
 from rosterdock.sources.tables import Table, Warehouse
@@ -54,14 +53,14 @@ def ingest_new_files(
     store: UploadStore,
     checkpoint: str,
     sheet: str = EMPLOYEE_SHEET,
-    faults: Faults = ROW_FAULTS,
+    conventions: Conventions = STANDARD,
     id_pattern: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
     """Upload the workbooks that are new in ``folder``, then stop. ``store.intake`` gets every file's outcome."""
 
     def load(workbooks: DataFrame, run: Run) -> None:
-        upload_workbooks(workbooks, store, sheet, faults, run)
+        upload_workbooks(workbooks, store, sheet, conventions, run)
 
     _load_new_files(store.spark, folder, checkpoint, store.intake, load, id_pattern, files_per_batch)
 

@@ -15,6 +15,8 @@ from tests.helpers import values
 def test_workbooks_are_generated_uploaded_twice_and_withdrawn_once(store, warehouse, inbox, capsys):
     place = ["--store", warehouse.root]
     main(["generate", "--rows", "5", "--client", "ACME", "--workbooks", str(inbox)])
+    main(["check", str(inbox)])
+    assert "READY" in capsys.readouterr().out
     main(["upload", str(inbox), *place])
     main(["ingest", str(inbox), "--checkpoint", str(inbox.parent / "checkpoint"), *place])
     capsys.readouterr()

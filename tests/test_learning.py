@@ -18,6 +18,8 @@ def test_column_roles_are_recognised_without_their_headers(spark, data_dir, smal
     accuracy = roles.accuracy().collect()
     assert {row.known_field for row in accuracy} == set(FIELDS)
     assert sum(row.columns * row.accuracy for row in accuracy) / sum(row.columns for row in accuracy) > 0.88
+    proposed = dict(values(roles.proposals(), "column_name", "proposed_field"))
+    assert proposed["PASSPORT #"] == "passport_no" and not {"PREMIUM", "CNIC"} & set(proposed)
 
     new = load_sheets(spark, small_dir)
     unheaded = new.per_sheet(lambda heads: heads.withColumn("headers", F.transform("headers", lambda _: F.lit("?"))))

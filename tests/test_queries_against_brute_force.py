@@ -42,6 +42,13 @@ def test_scan_workbooks(spark, tables):
     assert bag(workbooks.scan_workbooks(spark, tables)) == bag(expected)
 
 
+def test_check_workbooks(spark, tables):
+    report, _ = brute_force.upload(records(tables, "upload_files"), first_id=1)
+    expected = [(file_id, status.replace("LOADED", "READY"), status == "LOADED") for file_id, _, status, *_ in report]
+    checked = workbooks.check_workbooks(spark, tables)
+    assert bag(checked.selectExpr("file_id", "status", "reason IS NULL")) == bag(expected)
+
+
 def test_run_upload(spark, tables):
     first_id = max(row["upload_id"] for row in records(tables, "staging_rows")) + 1
     report, _ = brute_force.upload(records(tables, "upload_files"), first_id)

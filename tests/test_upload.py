@@ -7,9 +7,10 @@ from pyspark.errors import SparkRuntimeException
 
 from rosterdock.model import AUDIT_EVENTS, RAW_FILES, RAW_ROWS
 from rosterdock.operators import staging
+from rosterdock.operators.layout import EMPLOYEE_LAYOUT
 from rosterdock.operators.validation import ROW_FAULTS
 from rosterdock.plans.processing import process_uploads, resume_uploads
-from rosterdock.plans.upload import stage_upload, upload_folder
+from rosterdock.plans.upload import Conventions, stage_upload, upload_folder
 from rosterdock.sources.database import embedded_database
 from rosterdock.sources.store import UploadStore
 from tests.handmade import HEADERS, staff_list, workbook
@@ -73,10 +74,21 @@ def test_a_loaded_file_is_staged_whole_and_then_judged(spark, store, inbox):
     assert audit == [("B", "staff.xlsx", "DONE", 1, 2)]
 
 
+def test_a_sender_can_have_its_own_headers_blanks_and_date_spelling(store, inbox):
+    sheet = [[*HEADERS[:3], "National Id", "DOB", "EMAIL"], ["A", "E1", "NA", "7", "03/04/1990", "-"]]
+    (inbox / "a.xlsx").write_bytes(workbook({"EMPLOYEES": sheet}))
+    own = Conventions(EMPLOYEE_LAYOUT.also_accepting({"NATIONAL ID": "cnic"}), blanks=["-"], spellings=["d/M/yyyy"])
+    upload_folder(str(inbox), store, conventions=own)
+    assert values(store.accepted.read(), "emp_name", "cnic", "dob", "email") == [("NA", "7", date(1990, 4, 3), None)]
+    with pytest.raises(ValueError, match="no field national_id"):
+        EMPLOYEE_LAYOUT.also_accepting({"ID": "national_id"})
+
+
 def test_staged_rows_outlast_a_failed_validation_and_can_be_resumed(store, inbox):
     (inbox / "a.xlsx").write_bytes(staff_list("1", "2"))
+    broken = Conventions(faults={"BROKEN": "boolean(raise_error(concat('broken rule', cnic)))"})
     with pytest.raises(SparkRuntimeException, match="broken rule"):
-        upload_folder(str(inbox), store, faults={"BROKEN": "boolean(raise_error(concat('broken rule', cnic)))"})
+        upload_folder(str(inbox), store, conventions=broken)
     assert store.staging.read().count() == 2 and store.audit.read().isEmpty()
     assert values(resume_uploads(store), "upload_id", "accepted_rows") == [(1, 2)]
 
