@@ -4,16 +4,19 @@ A window over the group would send all of its rows to one task. These helpers ag
 combines on the map side, and join the result back in a way that spreads a hot group over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import quoted
+from rosterdock.functions.text import not_null, quoted
 
 SLICES = 64
 _NEIGHBOUR_BITS = 10
 
+# A group is hot if it has more rows than this, and would fill over a quarter of an average shuffle partition.
+HOT_ROWS = 4096
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has one row per key, onto ``rows``. Null keys match each other.
@@ -67,6 +70,32 @@ def with_group_values(
     return attach(rows.withColumn("_slice", slice_no), copies, [*keys, "_slice"], how).drop("_slice")
 
 
+def hot_ids(rows: DataFrame, key: str) -> list[int]:
+    """The values of a whole-number ``key`` that have too many rows for one task. This runs a counting job.
+
+    By the definition of a hot group there are fewer than four per shuffle partition, so none is missed.
+    """
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = rows.where(not_null(key)).groupBy(key).count().where(F.col("count") > HOT_ROWS)
+    largest = large.orderBy(F.desc("count")).take(most)
+    total = rows.count() if largest else 0
+    return [value for value, size in largest if size * most > total]
+
+
+def split_hot(
+    rows: DataFrame, key: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply one step to the rows of ordinary groups and an equivalent one to those of ``hot_ids``.
+
+    The ordinary step may use a window over ``key``, which needs fewer shuffles than the salted helpers do.
+    """
+    ids = hot_ids(rows, key)
+    if not ids:
+        return ordinary(rows)
+    is_hot = F.expr(f"{quoted(key)} IN ({', '.join(map(str, ids))})")
+    return ordinary(rows.where(~is_hot | F.col(key).isNull())).unionByName(hot(rows.where(is_hot)))
+
+
 def fingerprints(rows: DataFrame, key: str, content: Column) -> DataFrame:
     """Per ``key``, a ``fingerprint`` of its rows' ``content`` in any order, and their number as ``size``.
 

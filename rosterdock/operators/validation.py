@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import names_where
 from rosterdock.model import REQUIRED_FIELDS
-from rosterdock.operators.groups import with_group_values
+from rosterdock.operators.groups import split_hot, with_group_values
 
 Faults = Mapping[str, str]
 
 # Error codes and the SQL conditions under which a row has them; a condition that is null is no fault.
 # Besides the staged columns, a condition can use ``sender``, the client in the upload's first row, and
-# ``cnic_rows``, the number of rows in the upload with the same personal id if there are several.
+# ``cnic_rows``, the number of rows in the upload with the same personal id, which is 0 without one.
 ROW_FAULTS: Faults = {
     **{f"MISSING_{field.upper()}": f"{field} IS NULL" for field in REQUIRED_FIELDS},
     "DUPLICATE_CNIC": "cnic_rows > 1",
@@ -28,22 +28,43 @@ def duplicate_rows(rows: DataFrame, keys: Sequence[str] = ("cnic",), within: str
     return with_group_values(rows, [within, *keys], values, having=F.col("occurrences") > 1, how="inner")
 
 
+def _sender() -> Column:
+    return F.min_by("client_code", "row_no")
+
+
 def with_sender(staged: DataFrame) -> DataFrame:
     """Add ``sender``: the client in the first row of the row's upload, possibly null."""
-    return with_group_values(staged, ["upload_id"], [F.min_by("client_code", "row_no").alias("sender")])
+    return with_group_values(staged, ["upload_id"], [_sender().alias("sender")])
 
 
-def judge(staged: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
-    """Add ``sender``, ``error_codes`` (sorted and joined by commas) and ``rejected`` to whole uploads."""
-    if any(not code or "," in code for code in faults):
-        raise ValueError("an error code must not be empty or hold a comma")
-    counted = with_group_values(
+def _context_of_ordinary_uploads(staged: DataFrame) -> DataFrame:
+    """``sender`` and ``cnic_rows`` from one shuffle and one sort, for uploads that were counted and found small."""
+    by_cnic = Window.partitionBy("upload_id").orderBy("cnic")
+    whole_upload = by_cnic.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_cnic = F.count("cnic").over(by_cnic.rangeBetween(Window.currentRow, Window.currentRow))
+    return staged.withColumns({"sender": _sender().over(whole_upload), "cnic_rows": same_cnic})
+
+
+def _context_of_hot_uploads(staged: DataFrame) -> DataFrame:
+    """``sender`` and ``cnic_rows`` from salted joins, for uploads of any size."""
+    repeats = with_group_values(
         with_sender(staged),
         ["upload_id", "cnic"],
-        [F.count("*").alias("cnic_rows")],
-        having=F.col("cnic_rows") > 1,
-        among=staged.where(F.col("cnic").isNotNull()),
+        [F.count("cnic").alias("cnic_rows")],
+        having=F.col("cnic_rows") != 1,
+        among=staged,
     )
+    return repeats.fillna(1, "cnic_rows")
+
+
+def judge(staged: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
+    """Add ``sender``, ``error_codes`` (sorted and joined by commas) and ``rejected`` to whole uploads.
+
+    The uploads are counted first, so that only those too large for one task pay for being split.
+    """
+    if any(not code or "," in code for code in faults):
+        raise ValueError("an error code must not be empty or hold a comma")
+    counted = split_hot(staged, "upload_id", _context_of_ordinary_uploads, _context_of_hot_uploads)
     return (
         counted.withColumn("error_codes", names_where({code: F.expr(faults[code]) for code in sorted(faults)}))
         .withColumn("rejected", F.col("error_codes") != "")
@@ -70,7 +91,7 @@ def error_log(judged: DataFrame) -> DataFrame:
 def upload_audit(judged: DataFrame) -> DataFrame:
     """One row per upload with its client, file and counts. A row is rejected once, however many rules fail."""
     return judged.groupBy("upload_id").agg(
-        F.min_by("client_code", "row_no").alias("client_code"),
+        _sender().alias("client_code"),
         F.min_by("file_name", "row_no").alias("file_name"),
         F.count("*").alias("total_rows"),
         F.count_if(~F.col("rejected")).alias("accepted_rows"),
