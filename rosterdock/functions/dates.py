@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from rosterdock.functions.text import as_column, once
+from rosterdock.functions.text import as_column, matches, once
 
 # The accepted spellings, in the order tried: an ambiguous 03/04/2020 is read month first.
 DATE_SPELLINGS = (
@@ -24,6 +24,7 @@ DATE_SPELLINGS = (
     "yyyyMMdd",
 )
 
+_DATE_CELL_TEXT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?"
 _MONTHS = "january february march april may june july august september october november december".split()
 
 # What each part of a spelling looks like in a cell. Years, months and days capture one group each.
@@ -64,7 +65,7 @@ def _rewrite_to_iso(spellings: Sequence[str]) -> tuple[str, str]:
 
 
 def _iso_date(iso: Column) -> Column:
-    month_in_words = iso.like("____-___-%")
+    month_in_words = F.substring(iso, 6, 1) >= "A"
     return F.when(month_in_words, F.try_to_date(iso, "yyyy-MMM-d")).when(iso != "--", iso.try_cast(DateType()))
 
 
@@ -76,7 +77,11 @@ def parse_date(text: Column | str, spellings: Sequence[str] = DATE_SPELLINGS, st
     generate more code than the JVM is willing to compile.
     """
     text = as_column(text)
-    date = once(F.regexp_replace(text, *_rewrite_to_iso(spellings)), _iso_date)
+    iso = F.regexp_replace(text, *_rewrite_to_iso(spellings))
+    if tuple(spellings[:2]) == DATE_SPELLINGS[:2]:
+        # Most cells are real date cells, whose text needs no rewriting.
+        iso = F.when(matches(text, _DATE_CELL_TEXT), F.substring(text, 1, 10)).otherwise(iso)
+    date = once(iso, _iso_date)
     if strict:
         return F.coalesce(date, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a date: "), text))))
     return date

@@ -9,7 +9,7 @@ from rosterdock.functions.draws import leading_bits
 from rosterdock.functions.text import blank_to_null
 from rosterdock.model import FIELDS
 from rosterdock.operators.groups import attach, fingerprints, with_group_values
-from rosterdock.operators.ordering import lowest_rows
+from rosterdock.operators.ordering import bucketed_if_hot, lowest_rows
 from rosterdock.session import materialize
 
 # Where many files must meet, they do so in blocks of this many, each of which can be its own task.
@@ -39,7 +39,7 @@ def resent_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def reloaded_uploads(staged: DataFrame) -> DataFrame:
     """The uploads whose rows, in any order, are exactly those of a later one: the ``kept_upload_id``."""
-    uploads = fingerprints(staged, "upload_id", F.to_json(F.struct(*FIELDS)))
+    uploads = materialize(fingerprints(staged, "upload_id", F.to_json(F.struct(*FIELDS))))
     latest = F.max("upload_id").alias("kept_upload_id")
     return (
         with_group_values(uploads, ["fingerprint"], [latest], position="upload_id")
@@ -61,14 +61,14 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     # An id that only one set has fills a place at the start, but can never be shared.
     shared_ids = members.groupBy("cnic").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = attach(members, shared_ids, ["cnic"], "left").fillna(1, "sets")
     size, position = F.col("group_rows"), F.col("position")
     starts = materialize(
-        lowest_rows(
-            ranked,
+        bucketed_if_hot(
+            lowest_rows,
+            materialize(attach(members, shared_ids, ["cnic"], "left").fillna(1, "sets")),
             ["file_id"],
-            order=["sets", F.xxhash64("cnic"), "cnic"],
             bucket=F.shiftleft("sets", 8) + leading_bits(F.xxhash64("cnic"), 8),
+            order=["sets", F.xxhash64("cnic"), "cnic"],
             quota=lambda rows: rows - _share_of(rows, threshold) + 1,
         )
         .where("sets > 1")
@@ -89,13 +89,13 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``one``, ``other`` of different sets with their ``similarity``, from ``threshold`` up.
+def _similar_sets(members: DataFrame, skipped: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``one``, ``other`` of files that are not ``skipped``, with their ``similarity``, from ``threshold`` up.
 
     A candidate pair is checked on two Theta sketches, so it costs one row however many ids the files list.
     """
     sketches = members.groupBy("file_id").agg(F.theta_sketch_agg("cnic", SKETCH_BITS))
-    pairs = _candidate_pairs(members, threshold).withColumns(
+    pairs = _candidate_pairs(attach(members, skipped, ["file_id"], "left_anti"), threshold).withColumns(
         {"one": F.col("smaller.file_id"), "other": F.col("larger.file_id")}
     )
     for side in ("one", "other"):
@@ -122,11 +122,9 @@ def similar_files(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
         ).select("file_id", "first", "blocks")
     )
     later_copies = files.where(F.col("file_id") != F.col("first"))
-    distinct_sets = attach(members, later_copies.select("file_id"), ["file_id"], "left_anti")
+    different = _similar_sets(members, later_copies.select("file_id"), Fraction(threshold).limit_denominator(10_000))
     equal = later_copies.select(F.col("first").alias("one"), F.col("first").alias("other")).distinct()
-    set_pairs = _similar_sets(distinct_sets, Fraction(threshold).limit_denominator(10_000)).unionByName(
-        equal.withColumn("similarity", F.lit(1.0))
-    )
+    set_pairs = different.unionByName(equal.withColumn("similarity", F.lit(1.0)))
 
     left = files.select(F.col("first").alias("one"), F.col("file_id").alias("left"))
     right = files.select(

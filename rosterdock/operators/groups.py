@@ -2,6 +2,7 @@
 
 A window over the group would send all of its rows to one task. These helpers aggregate first, which
 combines on the map side, and join the result back in a way that spreads a hot group over many tasks.
+Where that costs much more than the window, ``split_hot`` reserves it for the groups that need it.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import not_null, quoted
+from rosterdock.functions.text import quoted
+
+Step = Callable[[DataFrame], DataFrame]
 
 SLICES = 64
 _NEIGHBOUR_BITS = 10
@@ -70,40 +73,40 @@ def with_group_values(
     return attach(rows.withColumn("_slice", slice_no), copies, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_ids(rows: DataFrame, key: str) -> list[int]:
-    """The values of a whole-number ``key`` that have too many rows for one task. This runs a counting job.
+def hot_groups(rows: DataFrame, group: Column | str) -> list:
+    """The values of ``group`` that have too many rows for one task. This runs a counting job.
 
     By the definition of a hot group there are fewer than four per shuffle partition, so none is missed.
     """
     most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = rows.where(not_null(key)).groupBy(key).count().where(F.col("count") > HOT_ROWS)
-    largest = large.orderBy(F.desc("count")).take(most)
+    largest = rows.groupBy(group).count().where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(most)
     total = rows.count() if largest else 0
     return [value for value, size in largest if size * most > total]
 
 
-def split_hot(
-    rows: DataFrame, key: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply one step to the rows of ordinary groups and an equivalent one to those of ``hot_ids``.
+def split_hot(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Apply one step to the rows of ordinary groups, and an equivalent one to the rows of ``hot_groups``.
 
-    The ordinary step may use a window over ``key``, which needs fewer shuffles than the salted helpers do.
+    The ordinary step may use a window over ``keys``, which needs fewer shuffles than splitting a group does.
     """
-    ids = hot_ids(rows, key)
-    if not ids:
+    # A single key is compared as it is, so that the filter can reach the scan.
+    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    found = hot_groups(rows, group)
+    if not found:
         return ordinary(rows)
-    is_hot = F.expr(f"{quoted(key)} IN ({', '.join(map(str, ids))})")
-    return ordinary(rows.where(~is_hot | F.col(key).isNull())).unionByName(hot(rows.where(is_hot)))
+    is_hot = group.isin(found) | (group.isNull() & F.lit(None in found))
+    return ordinary(rows.where(~is_hot.eqNullSafe(True))).unionByName(hot(rows.where(is_hot)))
 
 
 def fingerprints(rows: DataFrame, key: str, content: Column) -> DataFrame:
     """Per ``key``, a ``fingerprint`` of its rows' ``content`` in any order, and their number as ``size``.
 
-    The fingerprint adds up 180 bits of each row's SHA-256, so it is computed by partial aggregation and no
-    group is ever gathered or sorted. Repeated rows count as often as they occur.
+    The fingerprint adds up six independent 24-bit hashes of each row, so it is computed by partial aggregation
+    and no group is ever gathered or sorted. Repeated rows count as often as they occur.
     """
-    digests = rows.select(key, F.sha2(content, 256).alias("digest"))
-    words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31)]
-    sums = [F.sum(word.cast("decimal(28,0)")) for word in words]
-    size = F.count("*")
-    return digests.groupBy(key).agg(size.alias("size"), F.concat_ws(":", size, *sums).alias("fingerprint"))
+    sums = ", ".join(f"sum(shiftright(xxhash64({seed}, content), 40))" for seed in range(6))
+    return (
+        rows.select(key, content.alias("content"))
+        .groupBy(key)
+        .agg(F.count("*").alias("size"), F.expr(f"concat_ws(':', count(*), {sums})").alias("fingerprint"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions.text import names_where, not_null
 from rosterdock.model import EMPLOYEE_KEY, FIELDS, MEMBERS, ROW_KEY
 from rosterdock.operators.groups import attach
-from rosterdock.operators.ordering import with_neighbours
+from rosterdock.operators.ordering import bucketed_if_hot, with_neighbours
 from rosterdock.operators.staging import first_row_value
 from rosterdock.session import materialize
 
@@ -16,7 +16,7 @@ VERSIONED_FIELDS = ("emp_name", "cnic", "ins_start_date", "ins_end_date")
 
 
 def _upload_bucket() -> Column:
-    """Runs of 4,096 upload ids: the most rows of one employee or client that are ever sorted together."""
+    """Runs of 4,096 upload ids: the most rows of a hot employee or client that are ever sorted together."""
     return F.shiftright("upload_id", 12)
 
 
@@ -40,16 +40,17 @@ def member_changes(members: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def _versions(sightings: DataFrame, keys: Sequence[str], bucket: Column | None, values: Column) -> DataFrame:
+    """The sightings whose ``values`` differ from the previous one's, each placed among its kind."""
+    compared = with_neighbours(sightings, keys, bucket, F.struct("upload_id", values.alias("values")))
+    openings = compared.where(~F.col("previous.values").eqNullSafe(values)).select(*sightings.columns)
+    return with_neighbours(openings, keys, bucket, F.col("upload_id"))
+
+
 def member_history(accepted: DataFrame, fields: Sequence[str] = VERSIONED_FIELDS) -> DataFrame:
     """One row per version of each employee's ``fields``, valid from one upload until the next change."""
-    sightings = materialize(latest_rows(accepted, [*EMPLOYEE_KEY, "upload_id"], fields))
-    values = F.struct(*fields)
-    openings = materialize(
-        with_neighbours(sightings, EMPLOYEE_KEY, F.struct("upload_id", values.alias("values")), _upload_bucket())
-        .where(~F.col("previous.values").eqNullSafe(values))
-        .select(*sightings.columns)
-    )
-    return with_neighbours(openings, EMPLOYEE_KEY, F.col("upload_id"), _upload_bucket()).select(
+    sightings = materialize(latest_rows(accepted, ["upload_id", *EMPLOYEE_KEY], fields))
+    return bucketed_if_hot(_versions, sightings, EMPLOYEE_KEY, _upload_bucket(), values=F.struct(*fields)).select(
         *EMPLOYEE_KEY,
         F.col("position").cast("int").alias("version_no"),
         F.col("upload_id").alias("from_upload_id"),
@@ -64,8 +65,8 @@ def compare_uploads(staged: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     ``now`` and ``before`` hold an employee's ``fields`` on either side, and are null where they are absent.
     Each row is sent to its own upload and to the following one, so one aggregation replaces a self-join.
     """
-    uploads = first_row_value(staged, per="upload_id").where(not_null("client_code"))
-    sequence = with_neighbours(uploads, ["client_code"], F.col("upload_id"), _upload_bucket())
+    uploads = materialize(first_row_value(staged, per="upload_id").where(not_null("client_code")))
+    sequence = bucketed_if_hot(with_neighbours, uploads, ["client_code"], _upload_bucket(), entry=F.col("upload_id"))
 
     def role(upload: str, previous: str, is_now: bool) -> Column:
         columns = {"upload_id": F.col(upload), "previous_upload_id": F.col(previous), "is_now": F.lit(is_now)}

@@ -2,6 +2,7 @@
 
 The grouped helpers take a ``bucket``: a coarse version of the order, which never decreases along it. Rows
 are sorted only within a bucket, and a summary with one row per bucket carries what comes before and after.
+Without a bucket they are plain windows; ``bucketed_if_hot`` picks the right form for each group.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import constant
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import attach, split_hot
 from rosterdock.session import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits of position within the partition.
@@ -36,8 +37,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     return placed.withColumn(name, F.get(constant(list(offsets), "array<bigint>"), partition) + position)
 
 
+def bucketed_if_hot(
+    step: Callable[..., DataFrame], rows: DataFrame, keys: Sequence[str], bucket: Column, **options
+) -> DataFrame:
+    """``step(rows, keys, bucket, **options)`` for the hot groups, and the same without a bucket for the rest."""
+    return split_hot(
+        rows, keys, lambda part: step(part, keys, None, **options), lambda part: step(part, keys, bucket, **options)
+    )
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], entry: Column, bucket: Column, counted: Column | None = None
+    rows: DataFrame, keys: Sequence[str], bucket: Column | None, entry: Column, counted: Column | None = None
 ) -> DataFrame:
     """Place each row in its group's sequence, which is ordered by ``entry``, unique within the group.
 
@@ -46,63 +56,60 @@ def with_neighbours(
     order, make ``entry`` a struct that starts with the order.
     """
     weight = F.lit(1) if counted is None else counted.cast("int")
-    placed = rows.withColumns({"_entry": entry, "_bucket": bucket, "_weight": weight})
+    if bucket is None:
+        in_order = Window.partitionBy(*keys).orderBy("_entry")
+        return rows.withColumn("_entry", entry).select(
+            *rows.columns,
+            F.lag("_entry").over(in_order).alias("previous"),
+            F.lead("_entry").over(in_order).alias("following"),
+            F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("position"),
+        )
 
+    placed, bucket_keys = rows.withColumn("_bucket", bucket), [*keys, "_bucket"]
     across = Window.partitionBy(*keys).orderBy("_bucket")
     carried = (
-        placed.groupBy(*keys, "_bucket")
-        .agg(F.min("_entry").alias("first"), F.max("_entry").alias("last"), F.sum("_weight").alias("weight"))
+        placed.groupBy(*bucket_keys)
+        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.sum(weight).alias("weight"))
         .select(
-            *keys,
-            "_bucket",
+            *bucket_keys,
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
-            F.sum("weight").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+            (F.sum("weight").over(across) - F.col("weight")).alias("_offset"),
         )
-        .where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
     )
-
-    within = Window.partitionBy(*keys, "_bucket").orderBy("_entry")
-    so_far = F.sum("_weight").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    return attach(placed, carried, [*keys, "_bucket"], "left").select(
+    return attach(with_neighbours(placed, bucket_keys, None, entry, counted), carried, bucket_keys, "left").select(
         *rows.columns,
-        F.coalesce(F.lag("_entry").over(within), "_before").alias("previous"),
-        F.coalesce(F.lead("_entry").over(within), "_after").alias("following"),
-        (so_far + F.coalesce("_offset", F.lit(0))).alias("position"),
+        F.coalesce("previous", "_before").alias("previous"),
+        F.coalesce("following", "_after").alias("following"),
+        (F.col("position") + F.col("_offset")).alias("position"),
     )
 
 
 def lowest_rows(
     rows: DataFrame,
     keys: Sequence[str],
+    bucket: Column | None,
     order: Sequence[Column | str],
-    bucket: Column,
     quota: Callable[[Column], Column],
 ) -> DataFrame:
-    """The first ``quota(group size)`` rows of each group, with their ``position`` and the ``group_rows``.
+    """The first ``quota(group size)`` rows of each group, with the ``group_rows`` and their ``position``.
 
-    Buckets that start beyond the quota are dropped on their counts alone, so only about the wanted share
-    of the rows is ever sorted.
+    Buckets that start beyond the quota are dropped on their counts alone, so of a bucketed group only about
+    the wanted share is ever sorted.
     """
-    placed = rows.withColumn("_bucket", bucket)
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = quota(F.col("group_rows"))
-    needed = (
-        placed.groupBy(*keys, "_bucket")
-        .count()
-        .select(
-            *keys,
-            "_bucket",
-            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"),
-            F.sum("count").over(group).alias("group_rows"),
+    group, wanted = Window.partitionBy(*keys), quota(F.col("group_rows"))
+    if bucket is None:
+        ranked = rows.withColumn("position", F.row_number().over(group.orderBy(*order)).cast("long"))
+        ranked = ranked.withColumn("group_rows", F.count("*").over(group))
+    else:
+        placed, bucket_keys = rows.withColumn("_bucket", bucket), [*keys, "_bucket"]
+        offset = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+        needed = (
+            placed.groupBy(*bucket_keys)
+            .count()
+            .select(*bucket_keys, offset.alias("_offset"), F.sum("count").over(group).alias("group_rows"))
+            .where(F.col("_offset") < wanted)
         )
-        .where(F.col("_offset") < wanted)
-    )
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (
-        attach(placed, needed, [*keys, "_bucket"])
-        .withColumn("position", F.col("_offset") + F.row_number().over(within))
-        .where(F.col("position") <= wanted)
-        .drop("_bucket", "_offset")
-    )
+        within = F.row_number().over(Window.partitionBy(*bucket_keys).orderBy(*order))
+        ranked = attach(placed, needed, bucket_keys).withColumn("position", F.col("_offset") + within)
+    return ranked.where(F.col("position") <= wanted).select(*rows.columns, "group_rows", "position")

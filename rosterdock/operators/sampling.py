@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.draws import draw, leading_bits
 from rosterdock.model import ROW_KEY
-from rosterdock.operators.ordering import lowest_rows
+from rosterdock.operators.ordering import bucketed_if_hot, lowest_rows
 
 
 def review_sample(staged: DataFrame, seed: int, one_in: int = 50) -> DataFrame:
@@ -14,11 +14,12 @@ def review_sample(staged: DataFrame, seed: int, one_in: int = 50) -> DataFrame:
     The rows with the lowest draws are taken, so an upload's sample depends only on the seed and on the upload.
     """
     lot = draw(seed, "review", *ROW_KEY)
-    sample = lowest_rows(
+    sample = bucketed_if_hot(
+        lowest_rows,
         staged,
         ["upload_id"],
-        order=[lot, "row_no"],
         bucket=leading_bits(lot, 12),
+        order=[lot, "row_no"],
         quota=lambda rows: F.call_function("div", rows + one_in - 1, F.lit(one_in)),
     )
     return sample.withColumnRenamed("group_rows", "upload_rows").drop("position")

@@ -64,7 +64,7 @@ def judge(staged: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
     """
     if any(not code or "," in code for code in faults):
         raise ValueError("an error code must not be empty or hold a comma")
-    counted = split_hot(staged, "upload_id", _context_of_ordinary_uploads, _context_of_hot_uploads)
+    counted = split_hot(staged, ["upload_id"], _context_of_ordinary_uploads, _context_of_hot_uploads)
     return (
         counted.withColumn("error_codes", names_where({code: F.expr(faults[code]) for code in sorted(faults)}))
         .withColumn("rejected", F.col("error_codes") != "")

@@ -8,19 +8,17 @@ Operators work out what they need from the headers once per sheet, with ``per_sh
 ``headed_rows``, where each data row has its sheet's columns beside it.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import BLANK_TOKENS
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import Step, attach
 
 FIRST_DATA_ROW = 2
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class OpenedSheets:
