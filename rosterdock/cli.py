@@ -1,7 +1,7 @@
 """Load staff-list workbooks into typed, validated and audited tables."""
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -23,6 +23,7 @@ from rosterdock.sources.workbooks import read_workbooks, scan_sheet, scan_workbo
 from rosterdock.streaming.workbooks import import_new_files, ingest_new_files
 
 Results = dict[str, DataFrame]
+Command = Callable[[SparkSession, Namespace], Results]
 
 
 def _database(spark: SparkSession, options_file: Path) -> Database:
@@ -116,6 +117,14 @@ def _archive(spark: SparkSession, args: Namespace) -> Results:
     return {"archived": housekeeping.archive_staging(_store(spark, args), args.retention_days)}
 
 
+def _compact(spark: SparkSession, args: Namespace) -> Results:
+    """Merge the small files of a store's table, and print the files that it no longer uses."""
+    table = getattr(UploadStore.in_folder(spark, args.store), args.table)
+    table.compact()
+    print(*table.unused_files(), sep="\n")
+    return {}
+
+
 def _copy_out(spark: SparkSession, args: Namespace) -> Results:
     """Copy a table or a query's result out of a database, over several connections."""
     source = {"table": args.table, "query": args.query, "split_by": args.split_by, "upload_id": args.upload_id}
@@ -135,25 +144,25 @@ def _query(spark: SparkSession, args: Namespace) -> Results:
     return {args.name: all_queries()[args.name](spark, args.data_dir)}
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rosterdock", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[SparkSession, Namespace], Results], tables: bool = True) -> ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--output", help="new folder for the whole results; otherwise their first rows are shown")
-        if tables:
-            place = options.add_mutually_exclusive_group(required=True)
-            place.add_argument("--store", help="folder that holds the tables")
-            place.add_argument("--database", type=Path, help="JSON file with the url and properties of a database")
-            if run is _import:
-                place.add_argument("--namespace", help="namespace of the Spark catalog")
-        return options
-
-    check, upload = command("check", _check, tables=False), command("upload", _upload)
-    ingest, imports = command("ingest", _ingest), command("import", _import)
-    for options in (check, upload, ingest, imports):
+def _command(commands: Action, name: str, run: Command, tables: bool = True) -> ArgumentParser:
+    """Add a command with the options that all share; with ``tables``, it must be told where those are."""
+    options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    options.set_defaults(run=run)
+    options.add_argument("--output", help="new folder for the whole results; otherwise their first rows are shown")
+    if tables:
+        place = options.add_mutually_exclusive_group(required=True)
+        place.add_argument("--store", help="folder that holds the tables")
+        place.add_argument("--database", type=Path, help="JSON file with the url and properties of a database")
+        if run is _import:
+            place.add_argument("--namespace", help="namespace of the Spark catalog")
+    return options
+
+
+def _add_workbook_commands(commands: Action) -> None:
+    scan, check = _command(commands, "scan", _scan, tables=False), _command(commands, "check", _check, tables=False)
+    upload, ingest = _command(commands, "upload", _upload), _command(commands, "ingest", _ingest)
+    imports = _command(commands, "import", _import)
+    for options in (scan, check, upload, ingest, imports):
         options.add_argument("folder", help="folder of .xlsx files")
     for options in (check, upload, ingest):
         options.add_argument("--sheet", default=EMPLOYEE_SHEET, help="exact name of the sheet to load")
@@ -161,21 +170,26 @@ def _parser() -> ArgumentParser:
         options.add_argument("--run-id", help="name of the run; repeating it redoes that run instead of adding one")
     for options in (ingest, imports):
         options.add_argument("--checkpoint", required=options is ingest, help="folder that remembers the files seen")
+    scan.add_argument("--sheet", help="exact name of the one sheet to read")
     ingest.add_argument("--files-per-batch", type=int, help="most files to load in one batch")
     imports.add_argument("--base", default=BASE_TABLE, help="name of the table for first sheets")
 
-    command("resume", _resume)
-    command("show", _show).add_argument("upload_id", type=int)
-    command("merge-members", _merge_members)
-    command("export-rejected", _export_rejected).add_argument("folder", help="folder for the export")
-    command("withdraw", _withdraw)
-    command("archive", _archive).add_argument("--retention-days", type=int, default=housekeeping.RETENTION_DAYS)
 
-    scan = command("scan", _scan, tables=False)
-    scan.add_argument("folder", help="folder of .xlsx files")
-    scan.add_argument("--sheet", help="exact name of the one sheet to read")
+def _add_store_commands(commands: Action) -> None:
+    _command(commands, "resume", _resume)
+    _command(commands, "show", _show).add_argument("upload_id", type=int)
+    _command(commands, "merge-members", _merge_members)
+    _command(commands, "export-rejected", _export_rejected).add_argument("folder", help="folder for the export")
+    _command(commands, "withdraw", _withdraw)
+    archive = _command(commands, "archive", _archive)
+    archive.add_argument("--retention-days", type=int, default=housekeeping.RETENTION_DAYS)
+    compact = _command(commands, "compact", _compact, tables=False)
+    compact.add_argument("table", choices=["intake", "staging", "duplicates", "accepted", "errors", "audit"])
+    compact.add_argument("--store", required=True, help="folder that holds the tables")
+
 
-    copy_out = command("copy-out", _copy_out, tables=False)
+def _add_data_commands(commands: Action) -> None:
+    copy_out = _command(commands, "copy-out", _copy_out, tables=False)
     copy_out.add_argument("database", type=Path, help="JSON file with the url and properties of the database")
     copy_out.add_argument("folder", help="folder for the copy")
     source = copy_out.add_mutually_exclusive_group(required=True)
@@ -184,15 +198,23 @@ def _parser() -> ArgumentParser:
     copy_out.add_argument("--split-by", nargs="+", default=[], help="one or two whole-number columns")
     copy_out.add_argument("--upload-id", type=int, help="copy only this upload's rows")
 
-    generate = command("generate", _generate, tables=False)
+    generate = _command(commands, "generate", _generate, tables=False)
     generate.add_argument("--rows", type=int, default=synthetic.DEFAULT_EMPLOYEES)
     generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
     generate.add_argument("--client", default=synthetic.DEFAULT_CLIENT)
     generate.add_argument("--workbooks", help="folder to write the employees to as workbooks")
 
-    query = command("query", _query, tables=False)
+    query = _command(commands, "query", _query, tables=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rosterdock", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_workbook_commands(commands)
+    _add_store_commands(commands)
+    _add_data_commands(commands)
     return parser
 
 

@@ -10,7 +10,7 @@ from rosterdock.functions.text import blank_to_null
 from rosterdock.model import FIELDS
 from rosterdock.operators.groups import attach, fingerprints, with_group_values
 from rosterdock.operators.ordering import bucketed_if_hot, lowest_rows
-from rosterdock.session import materialize
+from rosterdock.session import materialize, shuffle_partitions
 
 # Where many files must meet, they do so in blocks of this many, each of which can be its own task.
 COPIES_PER_BLOCK = 256
@@ -53,6 +53,11 @@ def _share_of(size: Column, share: Fraction) -> Column:
     return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator))
 
 
+def _by_block(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that a join is about to multiply. Left alone, Spark would coalesce them for being few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key, "block")
+
+
 def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of sets that can reach ``threshold``, by the prefix filter of Xiao et al. (PPJoin, 2008).
 
@@ -81,7 +86,8 @@ def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = starts.where(short_start).select("cnic", every_block.alias("block"), F.col("file").alias("smaller"))
     larger = starts.select("cnic", own_block.alias("block"), F.col("file").alias("larger"))
     return (
-        larger.join(smaller.hint("merge"), ["cnic", "block"])
+        _by_block(larger, "cnic")
+        .join(smaller.hint("merge"), ["cnic", "block"])
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.size") >= _share_of(F.col("larger.size"), threshold))
         .select("smaller", "larger")
@@ -99,12 +105,31 @@ def _similar_sets(members: DataFrame, skipped: DataFrame, threshold: Fraction) -
         {"one": F.col("smaller.file_id"), "other": F.col("larger.file_id")}
     )
     for side in ("one", "other"):
-        pairs = attach(pairs, sketches.toDF(side, f"{side}_ids").hint("merge"), [side])
+        pairs = attach(pairs, sketches.toDF(side, f"{side}_ids"), [side])
     common = F.least(F.theta_sketch_estimate(F.theta_intersection("one_ids", "other_ids")), "smaller.size")
     similarity = common / (F.col("smaller.size") + F.col("larger.size") - common)
     return pairs.select("one", "other", similarity.alias("similarity")).where(F.col("similarity") >= float(threshold))
 
 
+def _file_pairs(set_pairs: DataFrame, files: DataFrame) -> DataFrame:
+    """Pair the copies of each set ``one`` with those of the set ``other``, one block of the latter at a time."""
+    left = files.select(F.col("first").alias("one"), F.col("file_id").alias("left"))
+    right = files.select(
+        F.col("first").alias("other"),
+        F.pmod(F.xxhash64("file_id"), F.col("blocks")).alias("block"),
+        F.col("file_id").alias("right"),
+    )
+    meetings = set_pairs.join(right.select("other", "block").distinct(), "other").join(left, "one")
+    return (
+        _by_block(meetings, "other")
+        .join(right.hint("shuffle_hash"), ["other", "block"])
+        .where((F.col("one") != F.col("other")) | (F.col("left") < F.col("right")))
+        .select(
+            F.least("left", "right").alias("file_id_a"), F.greatest("left", "right").alias("file_id_b"), "similarity"
+        )
+    )
+
+
 def similar_files(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The pairs of files whose sets of personal ids have a Jaccard similarity of ``threshold`` or more.
 
@@ -125,20 +150,4 @@ def similar_files(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
     different = _similar_sets(members, later_copies.select("file_id"), Fraction(threshold).limit_denominator(10_000))
     equal = later_copies.select(F.col("first").alias("one"), F.col("first").alias("other")).distinct()
     set_pairs = different.unionByName(equal.withColumn("similarity", F.lit(1.0)))
-
-    left = files.select(F.col("first").alias("one"), F.col("file_id").alias("left"))
-    right = files.select(
-        F.col("first").alias("other"),
-        F.pmod(F.xxhash64("file_id"), F.col("blocks")).alias("block"),
-        F.col("file_id").alias("right"),
-    )
-    return (
-        set_pairs.join(right.select("other", "block").distinct(), "other")
-        .join(left, "one")
-        .repartition("other", "block")
-        .join(right, ["other", "block"])
-        .where((F.col("one") != F.col("other")) | (F.col("left") < F.col("right")))
-        .select(
-            F.least("left", "right").alias("file_id_a"), F.greatest("left", "right").alias("file_id_b"), "similarity"
-        )
-    )
+    return _file_pairs(set_pairs, files)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import quoted
+from rosterdock.session import shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -78,7 +79,7 @@ def hot_groups(rows: DataFrame, group: Column | str) -> list:
 
     By the definition of a hot group there are fewer than four per shuffle partition, so none is missed.
     """
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_partitions(rows.sparkSession)
     largest = rows.groupBy(group).count().where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(most)
     total = rows.count() if largest else 0
     return [value for value, size in largest if size * most > total]

@@ -14,7 +14,14 @@ from rosterdock.model import LONG, TEXT, schema_of
 from rosterdock.operators.groups import attach
 from rosterdock.operators.headers import usable_sheets
 from rosterdock.operators.inference import filled_cells, sheet_columns
-from rosterdock.operators.routing import sheet_fields, sheet_group, stored_rows, with_lineage, with_positions
+from rosterdock.operators.routing import (
+    name_in_sheets,
+    sheet_fields,
+    sheet_group,
+    stored_rows,
+    with_lineage,
+    with_positions,
+)
 from rosterdock.session import materialize, run_together
 from rosterdock.sources.folders import FolderTable, FolderWarehouse
 from rosterdock.sources.scratch import split_by
@@ -37,10 +44,10 @@ class Combined:
         keys = ["sheet_group", "column_name"]
         parts = []
         for group, table in self.tables.items():
-            names = [column.name for column in sheet_fields(table.schema)]
-            filled = F.expr("array(" + ", ".join(f"count({quoted(name)})" for name in names) + ")")
+            columns = sheet_fields(table.schema)
+            filled = F.expr("array(" + ", ".join(f"count({quoted(column.name)})" for column in columns) + ")")
             counts = table.read().agg(F.count("*").alias("rows"), filled.alias("filled"))
-            by_name = F.map_from_arrays(constant(names, "array<string>"), "filled")
+            by_name = F.map_from_arrays(constant(list(map(name_in_sheets, columns)), "array<string>"), "filled")
             parts.append(counts.select(F.lit(group), "rows", F.explode(by_name)))
         stored = reduce(DataFrame.union, parts, no_rows(self.columns.sparkSession, _COUNTS))
         unfit = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("unfit_cells"))

@@ -12,14 +12,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HELPER_MODULES = {"sql_terms", "workspace"}
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of this package's modules that turn ``(spark, data_dir)`` into a DataFrame."""
+    """Every query by name: the public functions that this package's modules define."""
     found = {}
-    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_query = list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_query and not name.startswith("_"):
+    for area in {module.name for module in pkgutil.iter_modules(__path__)} - _HELPER_MODULES:
+        module = import_module(f"{__name__}.{area}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))

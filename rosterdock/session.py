@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
 SETTINGS = {
@@ -60,6 +61,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution coalesces them."""
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores. A larger scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -7,24 +7,22 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterdock.session import Result, scratch_folder
+from rosterdock.session import SHUFFLE_SETTING, Result, scratch_folder, shuffle_partitions
 from rosterdock.sources.workbooks import save_workbooks
 from rosterdock.streaming.base import read_stream
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 DELIVERIES = 3
 
 
 @contextmanager
 def _state_store_per_core(spark: SparkSession) -> Iterator[None]:
     """A stream commits one state store per shuffle partition in every batch, and never coalesces them."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(before), spark.sparkContext.defaultParallelism))
+    before = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_SETTING, min(before, spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.conf.set(SHUFFLE_SETTING, before)
 
 
 def replay_rows(rows: DataFrame, unit: Column, job: Callable[..., Result], deliveries: int = DELIVERIES) -> Result:

@@ -7,7 +7,8 @@ import pytest
 
 from rosterdock.cli import main
 from rosterdock.session import shared_folder
-from rosterdock.sources.database import embedded_database
+from rosterdock.sources.embedded import embedded_database
+from rosterdock.sources.files import input_paths
 from tests.handmade import staff_list
 from tests.helpers import values
 
@@ -26,6 +27,9 @@ def test_workbooks_are_generated_uploaded_twice_and_withdrawn_once(store, wareho
     for command in (["resume"], ["withdraw"], ["archive"], ["merge-members"], ["export-rejected", str(inbox / "out")]):
         main([*command, *place])
     assert "INSERTED|    5" in capsys.readouterr().out
+    before = input_paths(store.staging.read())
+    main(["compact", "staging", *place])
+    assert set(before) <= set(capsys.readouterr().out.splitlines())
     assert values(store.staging.read(), "upload_id") == [2] * 5
 
 

@@ -11,7 +11,7 @@ from rosterdock.operators.inference import cast_to_storage, infer_schema
 from rosterdock.operators.layout import Layout, conform_columns
 from rosterdock.plans.combine import combine_sheets_by_name
 from rosterdock.plans.importer import append_sheets, import_folder, import_frame
-from rosterdock.sources.database import embedded_database
+from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.sheets import OpenedSheets
 from rosterdock.sources.workbooks import open_workbooks, read_workbooks
 from tests.handmade import workbook
@@ -112,3 +112,17 @@ def test_like_named_sheets_are_combined_straight_from_workbooks(spark, warehouse
     assert values(combined.tables["RATES"].read(), "N", "ONLY A") == [(None, None), (Decimal("0.5"), None), (1, "x")]
     assert combined.tables["HEADS"].read().isEmpty()
     assert values(combined.quarantine.read(), "column_name", "row_no", "cell_text") == [("N", 3, str(10**14))]
+
+
+def test_names_that_only_spark_would_confuse_get_columns_of_their_own(spark, warehouse):
+    ohm, omega = "\N{OHM SIGN}", "\N{GREEK CAPITAL LETTER OMEGA}"
+    report = combine_sheets_by_name(opened(spark, [[ohm, "row_no"], [1, 2]], [[omega], ["x"]]), warehouse).report()
+    found = values(report, "column_name", "storage_type", "filled_rows")
+    assert found == [("ROW_NO", "bigint", 1), (omega, "string", 1), (ohm, "bigint", 1)]
+
+
+def test_a_sheet_with_hundreds_of_columns_is_imported(warehouse, inbox):
+    row = "<row>" + "".join(f"<c><v>{number}</v></c>" for number in range(400)) + "</row>"
+    (inbox / "wide.xlsx").write_bytes(workbook({"Wide": row * 2}))
+    [table] = import_folder(str(inbox), warehouse).tables.values()
+    assert table.read().first()[:400] == tuple(range(400))

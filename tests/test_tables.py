@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from rosterdock.plans.export import copy_from_database
 from rosterdock.sources.catalog import CatalogWarehouse
-from rosterdock.sources.database import Database, embedded_database
+from rosterdock.sources.database import Database
+from rosterdock.sources.embedded import embedded_database
 from tests.helpers import bag, frame, stopping_at, values
 
 PAIRS = "upload_id long, name string"

@@ -11,7 +11,7 @@ from rosterdock.operators.layout import EMPLOYEE_LAYOUT
 from rosterdock.operators.validation import ROW_FAULTS
 from rosterdock.plans.processing import process_uploads, resume_uploads
 from rosterdock.plans.upload import Conventions, stage_upload, upload_folder
-from rosterdock.sources.database import embedded_database
+from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.store import UploadStore
 from tests.handmade import HEADERS, staff_list, workbook
 from tests.helpers import bag, employee, frame, staged, stopping_at, values
