@@ -42,6 +42,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return joined.where(F.coalesce(F.col("_found") & same_key, F.lit(False))).drop("_found", *renamed.values())
 
 
+def _slice_of(position: str) -> Column:
+    return F.pmod(F.shiftright(position, _NEIGHBOUR_BITS), F.lit(SLICES)).cast("int")
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,7 +65,7 @@ def with_group_values(
     Groups that fail ``having`` get nulls, or are left out if ``how`` is ``inner``. ``among`` is a cheaper
     frame with the same rows to aggregate, for when ``rows`` already carries other joins.
     """
-    slice_no = F.pmod(F.shiftright(position, _NEIGHBOUR_BITS), F.lit(SLICES)).cast("int")
+    slice_no = _slice_of(position)
     occupied = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slice_no))
     groups = (rows if among is None else among).groupBy(*keys).agg(*values, occupied.alias("_occupied"))
     if having is not None:
@@ -85,20 +89,38 @@ def hot_groups(rows: DataFrame, group: Column | str) -> list:
     return [value for value, size in largest if size * most > total]
 
 
+def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition on ``keys`` that picks the ``hot_groups`` of ``rows``, or ``None`` if there are none."""
+    # A single key is compared as it is, so that a filter can reach the scan.
+    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    found = hot_groups(rows, group)
+    return group.isin(found) | (group.isNull() & F.lit(None in found)) if found else None
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
     """Apply one step to the rows of ordinary groups, and an equivalent one to the rows of ``hot_groups``.
 
     The ordinary step may use a window over ``keys``, which needs fewer shuffles than splitting a group does.
     """
-    # A single key is compared as it is, so that the filter can reach the scan.
-    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    found = hot_groups(rows, group)
-    if not found:
+    is_hot = _in_hot_group(rows, keys)
+    if is_hot is None:
         return ordinary(rows)
-    is_hot = group.isin(found) | (group.isNull() & F.lit(None in found))
     return ordinary(rows.where(~is_hot.eqNullSafe(True))).unionByName(hot(rows.where(is_hot)))
 
 
+def attach_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``attach`` for the rows of files, sheets or uploads, with ``hot_groups`` spread out by their ``row_no``.
+
+    Counting such groups is cheap, and only the facts of the hot ones are copied to every slice.
+    """
+    is_hot = _in_hot_group(rows, keys)
+    if is_hot is None:
+        return attach(rows, facts, keys, how)
+    salted = rows.withColumn("_slice", F.when(is_hot, _slice_of("row_no")).otherwise(0))
+    copies = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, SLICES - 1).otherwise(0))))
+    return attach(salted, copies, [*keys, "_slice"], how).drop("_slice")
+
+
 def fingerprints(rows: DataFrame, key: str, content: Column) -> DataFrame:
     """Per ``key``, a ``fingerprint`` of its rows' ``content`` in any order, and their number as ``size``.
 

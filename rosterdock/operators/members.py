@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.text import names_where, not_null
 from rosterdock.model import EMPLOYEE_KEY, FIELDS, MEMBERS, ROW_KEY
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import attach_salted
 from rosterdock.operators.ordering import bucketed_if_hot, with_neighbours
 from rosterdock.operators.staging import first_row_value
 from rosterdock.session import materialize
@@ -74,8 +74,10 @@ def compare_uploads(staged: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
 
     roles = F.array(role("upload_id", "previous", True), role("following", "upload_id", False))
     row_no, is_now = F.col("row_no"), F.col("is_now")
+    neighbours = sequence.select("upload_id", "previous", "following")
     return (
-        attach(staged.where(not_null("emp_code")), sequence.select("upload_id", "previous", "following"), ["upload_id"])
+        attach_salted(staged, neighbours, ["upload_id"])
+        .where(not_null("emp_code"))
         .select(F.inline(roles), "emp_code", "row_no", F.struct(*fields).alias("values"))
         .where(not_null("upload_id", "previous_upload_id"))
         .groupBy("upload_id", "previous_upload_id", "emp_code")

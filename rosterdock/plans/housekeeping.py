@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.operators.copies import reloaded_uploads
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import attach_salted
 from rosterdock.operators.logs import DONE
 from rosterdock.session import materialize, run_together
 from rosterdock.sources.store import UploadStore
@@ -62,7 +62,7 @@ def archive_staging(store: UploadStore, retention_days: int = RETENTION_DAYS) ->
     def copy(year: int, first_id: int, last_id: int) -> None:
         ids = moving.where(F.col("archive_year") == year).select("upload_id")
         nearby = staged.where(F.col("upload_id").between(first_id, last_id))
-        store.archive(year).replace(ids, attach(nearby, ids, ["upload_id"], "left_semi"))
+        store.archive(year).replace(ids, attach_salted(nearby, ids, ["upload_id"], "left_semi"))
 
     years = moving.groupBy("archive_year").agg(F.min("upload_id"), F.max("upload_id")).collect()
     if years:

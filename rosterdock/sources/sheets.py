@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import BLANK_TOKENS
-from rosterdock.operators.groups import Step, attach
+from rosterdock.operators.groups import Step, attach_salted
 
 FIRST_DATA_ROW = 2
 
@@ -34,8 +34,8 @@ class OpenedSheets:
 
     @property
     def headed_rows(self) -> DataFrame:
-        """The data rows, each with the columns of its sheet."""
-        return attach(self.rows, self.heads, ["sheet_id"])
+        """The data rows, each with the columns of its sheet. The rows are counted first, to find hot sheets."""
+        return attach_salted(self.rows, self.heads, ["sheet_id"])
 
 
 @dataclass(frozen=True)
