@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rosterdock.operators.groups import attach
 from rosterdock.sources import files
-from rosterdock.sources.tables import align_by_name, highest_in, no_rows
+from rosterdock.sources.tables import align_by_name, highest_in, near_keys, no_rows
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class FolderTable:
 
     @staticmethod
     def _files_holding(rows: DataFrame, keys: DataFrame) -> set[str]:
-        located = rows.select(*keys.columns, F.input_file_name().alias("_file")).distinct()
+        located = near_keys(rows, keys).select(*keys.columns, F.input_file_name().alias("_file")).distinct()
         holding = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
         return {files.path_of(uri) for (uri,) in holding.collect()}
 

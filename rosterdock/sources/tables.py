@@ -64,3 +64,14 @@ def highest_in(rows: DataFrame, column: str, at_least: int | None = None) -> int
     higher = rows if at_least is None else rows.where(F.col(column) > at_least)
     [(found,)] = higher.agg(F.max(column)).collect()
     return at_least if found is None else found
+
+
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that could match ``keys``, judged by the range of their first column.
+
+    A join reads the whole table, whereas this filter lets the scan skip files by their statistics.
+    """
+    first, data_type = F.col(keys.columns[0]), keys.schema[0].dataType
+    # The bounds travel as text, which no time zone can shift.
+    [bounds] = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).collect()
+    return rows.where(first.between(*(F.lit(bound).cast(data_type) for bound in bounds)) | first.isNull())

@@ -20,7 +20,7 @@ from rosterdock.operators.logs import audit_events, unanswered_starts
 from rosterdock.operators.staging import without_blanks
 from rosterdock.session import materialize, run_together
 from rosterdock.sources.folders import FolderWarehouse
-from rosterdock.sources.tables import Table, Warehouse
+from rosterdock.sources.tables import Table, Warehouse, near_keys
 from rosterdock.streaming.base import catch_up
 
 SHARED_IDS = schema_of(cnic=TEXT, employees=LONG, seen_rows=LONG, first_file_id=LONG, last_file_id=LONG)
@@ -123,7 +123,7 @@ def watch_stalled_uploads(
     def update_starts(batch: DataFrame) -> None:
         events.append(audit_events(batch))
         uploads = materialize(audit_events(batch).select("upload_id").distinct())
-        their_events = attach(events.read(), uploads, ["upload_id"], "left_semi")
+        their_events = attach(near_keys(events.read(), uploads), uploads, ["upload_id"], "left_semi")
         open_starts.replace(uploads, unanswered_starts(their_events, patience))
 
     def advance_clock(batch: DataFrame) -> None:

@@ -87,6 +87,12 @@ def test_replace_rewrites_only_the_files_with_a_match_and_deletes_none(spark, wa
     assert table.paths() == paths
 
 
+def test_rows_with_a_null_key_can_be_replaced(spark, warehouse):
+    table = pairs_table(warehouse, [(None, "a")], [(1, "b")])
+    table.replace(frame(spark, [(None,)], "upload_id long"))
+    assert values(table.read(), "name") == ["b"]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):
     table = pairs_table(warehouse, [(1, "a")])
     with stopping_at(monkeypatch, "pairs"), pytest.raises(RuntimeError, match="stopped"):
