@@ -21,16 +21,16 @@ STYLES = f"""<styleSheet xmlns="{MAIN}"><numFmts>
 HEADERS = ["CLIENT_CODE", "EMP_CODE", "EMP_NAME", "CNIC"]
 
 
-def _cell(reference, value):
+def _cell(address, value):
     if value is None:
         return ""
     if isinstance(value, str):
-        return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
     if isinstance(value, bool):
-        return f'<c r="{reference}" t="b"><v>{int(value)}</v></c>'
+        return f'<c r="{address}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, date):
-        return f'<c r="{reference}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
-    return f'<c r="{reference}"><v>{value}</v></c>'
+        return f'<c r="{address}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
+    return f'<c r="{address}"><v>{value}</v></c>'
 
 
 def _sheet_data(rows):
