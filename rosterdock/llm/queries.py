@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterdock.llm.bpe import Vocabulary, decode_ids, encode_texts
+from rosterdock.llm.embedding_dedup import find_near_vectors
 from rosterdock.llm.exact_dedup import find_exact_copies
 from rosterdock.llm.frames import text_of
+from rosterdock.llm.minhash import find_near_copies
 from rosterdock.llm.mixing import Mix
 from rosterdock.llm.sharding import assign_shards, shard_of
 from rosterdock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -62,6 +64,16 @@ WINDOW equal AS (PARTITION BY text_sha256)
 """
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, linked by sharing three quarters of their five-word shingles."""
+    return find_near_copies(use_all_cores(read_table(spark, data_dir).select("doc_id", "text")))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group, linked by a cosine of at least 0.98 within a label."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among 16 shards, decided by its id alone, and its shard among 17."""
     content = text_of("text").cast("binary")
