@@ -5,6 +5,7 @@ compare the two.
 """
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from rosterdock.llm.bpe import Vocabulary, decode_ids, encode_texts
 from rosterdock.llm.embedding_dedup import find_near_vectors
 from rosterdock.llm.exact_dedup import find_exact_copies
 from rosterdock.llm.frames import text_of
+from rosterdock.llm.language_model import LanguageModel
 from rosterdock.llm.minhash import find_near_copies
 from rosterdock.llm.mixing import Mix
+from rosterdock.llm.pseudonyms import pseudonymize
+from rosterdock.llm.quality import QualityClassifier
 from rosterdock.llm.sharding import assign_shards, shard_of
 from rosterdock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from rosterdock.session import use_all_cores
@@ -22,6 +26,8 @@ from rosterdock.sources.datasets import table_path
 
 SHARDS = 16
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SECRET_SETTING = "spark.rosterdock.pseudonyms.secret"
+EXAMPLE_SECRET = "an example that protects nothing"
 URL_RULES = (
     UrlRule(ALLOW, "org/"),
     UrlRule(BLOCK, "example.org/es/"),
@@ -74,6 +80,39 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of them, beside that by word counts alone."""
+    documents = use_all_cores(read_table(spark, data_dir).select("doc_id", "text"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = LanguageModel(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good prose, learnt from heuristics alone, and whether it is kept."""
+    documents = use_all_cores(read_table(spark, data_dir).select("doc_id", "text"))
+    return QualityClassifier(documents).score(documents).drop("text")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and where they are.
+
+    The secret is the session's ``SECRET_SETTING``. Without one a published example is used, with a warning.
+    """
+    secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    if secret == EXAMPLE_SECRET:
+        warnings.warn(f"anyone can undo these pseudonyms until {SECRET_SETTING} is set", stacklevel=2)
+    return pseudonymize(use_all_cores(read_table(spark, data_dir).select("doc_id", "text")), secret.encode())
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among 16 shards, decided by its id alone, and its shard among 17."""
     content = text_of("text").cast("binary")
