@@ -7,9 +7,10 @@ token that it swallowed and the live token before, and each change climbs the tr
 """
 
 import base64
+import sys
 from collections.abc import Mapping
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,15 @@ _LOCKSTEP_LEAVES = 1 << 16
 _NONE = (1 << 31) - 1
 
 
+def _newest_characters() -> str:
+    """A pattern for the letters and digits that ``regex`` knows but Arrow's older Unicode tables do not."""
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode].astype("<u4").tobytes().decode("utf-32-le")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    codes = [*map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()), sys.maxunicode]
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
+
+
 class Vocabulary:
     """Tokens by rank, which is also their id, and the pattern that splits texts for them."""
 
@@ -44,7 +54,7 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self.pattern = pattern
+        self.pattern, self._newest = pattern, _newest_characters()
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._pairs = pd.Index(list(merges), np.int64)
@@ -141,10 +151,19 @@ class Vocabulary:
                 encoded += [self._merge_in_lockstep(alike[at : at + step], depth) for at in range(0, len(alike), step)]
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(depths, kind="stable")))
 
+    def _split(self, texts: pa.Array) -> list[list[str]]:
+        """The pieces of each text. As in tiktoken, Unicode's very newest letters and digits count as symbols."""
+        split, originals = regex.compile(self.pattern).findall, texts.to_pylist()
+        masked = pc.replace_substring_regex(texts, self._newest, chr(sys.maxunicode))
+        pieces = [split(text, concurrent=False) for text in masked.to_pylist()]
+        for at in pc.indices_nonzero(pc.not_equal(masked, texts)).to_pylist():
+            cuts = pairwise(accumulate(map(len, pieces[at]), initial=0))
+            pieces[at] = [originals[at][start:end] for start, end in cuts]
+        return pieces
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct piece among them is merged once."""
-        split = regex.compile(self.pattern).findall
-        pieces = [split(text, concurrent=False) for text in texts.to_pylist()]
+        pieces = self._split(texts)
         distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return as_lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[offsets_of(list(map(len, pieces)))]))
