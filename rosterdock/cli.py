@@ -3,21 +3,23 @@
 import json
 from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterdock.functions.dates import DATE_SPELLINGS, FREE_FORM_SPELLINGS
 from rosterdock.model import EMPLOYEE_SHEET
 from rosterdock.operators import synthetic
 from rosterdock.operators.routing import BASE_TABLE
-from rosterdock.plans import export, housekeeping, importer, load_test, members, processing
-from rosterdock.plans.upload import check_workbooks, upload_folder
+from rosterdock.plans import erasure, export, housekeeping, importer, load_test, members, processing
+from rosterdock.plans.upload import Conventions, check_workbooks, upload_folder
 from rosterdock.queries import all_queries
 from rosterdock.session import build_session
 from rosterdock.sources.catalog import CatalogWarehouse
 from rosterdock.sources.database import Database
 from rosterdock.sources.folders import FolderWarehouse
-from rosterdock.sources.store import UploadStore
+from rosterdock.sources.store import ExistingStore, UploadStore
 from rosterdock.sources.tables import Warehouse
 from rosterdock.sources.workbooks import read_workbooks, scan_sheet, scan_workbooks
 from rosterdock.streaming.workbooks import import_new_files, ingest_new_files
@@ -39,9 +41,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _store(spark: SparkSession, args: Namespace) -> UploadStore:
+    if getattr(args, "existing_tables", None):
+        records = args.records and FolderWarehouse(spark, args.records)
+        return ExistingStore(_warehouse(spark, args), *args.existing_tables, records)
     return UploadStore(_warehouse(spark, args))
 
 
+def _conventions(args: Namespace) -> Conventions:
+    spellings = (*(FREE_FORM_SPELLINGS if args.free_form_dates else DATE_SPELLINGS), *args.date_spelling)
+    log_attempts = getattr(args, "log_attempts", False)
+    return Conventions(spellings=spellings, current_year=args.current_year, log_attempts=log_attempts)
+
+
 def _scan(spark: SparkSession, args: Namespace) -> Results:
     """Read a folder's workbooks without loading them: all cells, or with --sheet the rows of that sheet."""
     workbooks = read_workbooks(spark, args.folder)
@@ -51,13 +62,15 @@ def _scan(spark: SparkSession, args: Namespace) -> Results:
 
 def _check(spark: SparkSession, args: Namespace) -> Results:
     """Say whether each workbook of a folder would load, without writing anything."""
-    return {"files": check_workbooks(read_workbooks(spark, args.folder), args.sheet)}
+    return {"files": check_workbooks(read_workbooks(spark, args.folder), args.sheet, _conventions(args))}
 
 
 def _upload(spark: SparkSession, args: Namespace) -> Results:
     """Load every workbook of a folder as an upload."""
+    if args.run_id and args.existing_tables and not args.records:
+        raise SystemExit("a named run into existing tables needs --records, or repeating it would load the files twice")
     store = _store(spark, args)
-    uploads = upload_folder(args.folder, store, args.sheet, run_id=args.run_id)
+    uploads = upload_folder(args.folder, store, args.sheet, _conventions(args), args.run_id)
     return {
         "files": uploads.report().drop("path"),
         "duplicates": uploads.read(store.duplicates),
@@ -68,13 +81,15 @@ def _upload(spark: SparkSession, args: Namespace) -> Results:
 def _ingest(spark: SparkSession, args: Namespace) -> Results:
     """Load the workbooks that are new in a folder, and stop."""
     store = _store(spark, args)
-    ingest_new_files(args.folder, store, args.checkpoint, args.sheet, files_per_batch=args.files_per_batch)
+    ingest_new_files(
+        args.folder, store, args.checkpoint, args.sheet, _conventions(args), files_per_batch=args.files_per_batch
+    )
     return {"files so far": store.intake.read().groupBy("status").count()}
 
 
 def _resume(spark: SparkSession, args: Namespace) -> Results:
     """Finish the uploads that were staged but never completed."""
-    return {"uploads": processing.resume_uploads(_store(spark, args))}
+    return {"uploads": processing.resume_uploads(_store(spark, args), log_attempts=args.log_attempts)}
 
 
 def _show(spark: SparkSession, args: Namespace) -> Results:
@@ -107,6 +122,25 @@ def _export_rejected(spark: SparkSession, args: Namespace) -> Results:
     return {"senders": export.read_rejected_rows(spark, args.folder).groupBy("sender").count()}
 
 
+def _export_members(spark: SparkSession, args: Namespace) -> Results:
+    """Write each client's insured members as workbooks that it can update and send back."""
+    insured = members.MemberTables(_warehouse(spark, args)).members.read()
+    print("written to", export.export_member_workbooks(insured, args.folder, args.rows_per_workbook))
+    return {"clients": insured.groupBy("client_code").count()}
+
+
+def _erase(spark: SparkSession, args: Namespace) -> Results:
+    """Erase the people whose every cover ended before a day."""
+    erasure.erase_lapsed_people(_store(spark, args), args.cutoff)
+    if args.store:
+        store = UploadStore.in_folder(spark, args.store)
+        insured = members.MemberTables(store.warehouse).members
+        print("These superseded files may still hold erased rows; delete them to finish:")
+        for table in (store.staging, store.accepted, store.duplicates, store.errors, insured):
+            print(*table.unused_files(), sep="\n")
+    return {}
+
+
 def _withdraw(spark: SparkSession, args: Namespace) -> Results:
     """Withdraw the uploads that were loaded again under a later id."""
     return {"withdrawn": housekeeping.withdraw_reloaded_uploads(_store(spark, args))}
@@ -155,6 +189,12 @@ def _command(commands: Action, name: str, run: Command, tables: bool = True) ->
         place.add_argument("--database", type=Path, help="JSON file with the url and properties of a database")
         if run is _import:
             place.add_argument("--namespace", help="namespace of the Spark catalog")
+    if run in (_upload, _show):
+        own_tables = {"nargs": 3, "metavar": ("STAGING", "AUDIT", "ERRORS")}
+        options.add_argument("--existing-tables", **own_tables, help="your own tables, whose columns stay as they are")
+        options.add_argument("--records", help="with --existing-tables, a lasting folder for the other tables")
+    if run in (_upload, _ingest, _resume):
+        options.add_argument("--log-attempts", action="store_true", help="also log starts and failures of validation")
     return options
 
 
@@ -166,6 +206,9 @@ def _add_workbook_commands(commands: Action) -> None:
         options.add_argument("folder", help="folder of .xlsx files")
     for options in (check, upload, ingest):
         options.add_argument("--sheet", default=EMPLOYEE_SHEET, help="exact name of the sheet to load")
+        options.add_argument("--free-form-dates", action="store_true", help="read ISO times, AM/PM and short years")
+        options.add_argument("--date-spelling", action="append", default=[], help="a further one, such as d.M.yyyy")
+        options.add_argument("--current-year", type=int, help="the year around which two-digit years are placed")
     for options in (upload, imports):
         options.add_argument("--run-id", help="name of the run; repeating it redoes that run instead of adding one")
     for options in (ingest, imports):
@@ -180,6 +223,10 @@ def _add_store_commands(commands: Action) -> None:
     _command(commands, "show", _show).add_argument("upload_id", type=int)
     _command(commands, "merge-members", _merge_members)
     _command(commands, "export-rejected", _export_rejected).add_argument("folder", help="folder for the export")
+    renewal = _command(commands, "export-members", _export_members)
+    renewal.add_argument("folder", help="folder for the export")
+    renewal.add_argument("--rows-per-workbook", type=int, default=export.ROWS_PER_WORKBOOK)
+    _command(commands, "erase", _erase).add_argument("cutoff", type=date.fromisoformat, help="the day, as yyyy-MM-dd")
     _command(commands, "withdraw", _withdraw)
     archive = _command(commands, "archive", _archive)
     archive.add_argument("--retention-days", type=int, default=housekeeping.RETENTION_DAYS)

@@ -1,14 +1,15 @@
 """Reading dates that people typed, in whichever spelling each cell happens to use."""
 
 import re
-from collections.abc import Sequence
-from itertools import count, groupby
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from rosterdock.functions.text import as_column, matches, once
+from rosterdock.functions.text import as_column, constant, matches, once
 
 # The accepted spellings, in the order tried: an ambiguous 03/04/2020 is read month first.
 DATE_SPELLINGS = (
@@ -23,13 +24,25 @@ DATE_SPELLINGS = (
     "MMMM d, yyyy",
     "yyyyMMdd",
 )
+# The same, and then what other systems export: ISO times, fractions of seconds, AM and PM, and two-digit years.
+FREE_FORM_SPELLINGS = (
+    *DATE_SPELLINGS,
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss.SSS",
+    "M/d/yyyy h:mm a",
+    "dd-MMM-yy",
+    "M/d/yy",
+    "d/M/yy",
+)
 
+_YEARS_BACK = 50
 _DATE_CELL_TEXT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?"
 _MONTHS = "january february march april may june july august september october november december".split()
 
 # What each part of a spelling looks like in a cell. Years, months and days capture one group each.
 _PART_SHAPES = {
     "yyyy": "(?!0000)([0-9]{4})",
+    "yy": "([0-9]{2})",
     "MMMM": f"(?=([A-Za-z]{{3}}))(?i:{'|'.join(_MONTHS)})",
     "MMM": f"((?i:{'|'.join(month[:3] for month in _MONTHS)}))",
     "MM": "(0[1-9]|1[0-2])",
@@ -38,11 +51,18 @@ _PART_SHAPES = {
     "d": "([12][0-9]|3[01]|0?[1-9])",
     "HH": "(?:[01][0-9]|2[0-3])",
     "H": "(?:2[0-3]|[01]?[0-9])",
+    "hh": "(?:0[1-9]|1[0-2])",
+    "h": "(?:1[0-2]|0?[1-9])",
     "mm": "[0-5][0-9]",
     "m": "[0-5]?[0-9]",
     "ss": "[0-5][0-9]",
     "s": "[0-5]?[0-9]",
+    "SSS": "[0-9]{3}",
+    "S": "[0-9]{1,9}",
+    "a": "(?i:[ap]m)",
+    "X": "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)",
 }
+_PART = re.compile(r"'(?P<literal>[^']*)'|(?P<letters>([A-Za-z])\3*)|(?P<other>.)", re.DOTALL)
 
 
 def _rewrite_to_iso(spellings: Sequence[str]) -> tuple[str, str]:
@@ -53,38 +73,78 @@ def _rewrite_to_iso(spellings: Sequence[str]) -> tuple[str, str]:
     """
     shapes, groups, group_no = [], {"y": "", "M": "", "d": ""}, count(1)
     for spelling in spellings:
-        parts = ["".join(run) for _, run in groupby(spelling)]
-        unsupported = any(part.isascii() and part.isalpha() and part not in _PART_SHAPES for part in parts)
-        fields = [part[0] for part in parts if part[0] in groups]
-        if unsupported or sorted(fields) != sorted(groups):
+        parts = list(_PART.finditer(spelling))
+        letters = [part["letters"] for part in parts if part["letters"]]
+        fields = [run[0] for run in letters if run[0] in groups]
+        if not _PART_SHAPES.keys() >= set(letters) or sorted(fields) != sorted(groups):
             raise ValueError(f"{spelling!r} must have one year, month and day, out of {', '.join(_PART_SHAPES)}")
         for field in fields:
             groups[field] += f"${next(group_no)}"
-        shapes.append("".join(_PART_SHAPES.get(part, re.escape(part)) for part in parts))
+        shapes.append("".join(_PART_SHAPES.get(part["letters"]) or re.escape(part[part.lastgroup]) for part in parts))
     return rf"\A(?: *+(?:{'|'.join(shapes)}) *+\z|(?s:.*))", "-".join(groups.values())
 
 
+def _has_short_year(iso: Column) -> Column:
+    return F.substring(iso, 3, 1) == "-"
+
+
+def _with_century(iso: Column, current_year: int) -> Column:
+    first_year = current_year - _YEARS_BACK
+    century = F.when(F.substring(iso, 1, 2) >= f"{first_year % 100:02}", f"{first_year // 100:02}")
+    return F.when(_has_short_year(iso), F.concat(century.otherwise(f"{first_year // 100 + 1:02}"), iso)).otherwise(iso)
+
+
 def _iso_date(iso: Column) -> Column:
     month_in_words = F.substring(iso, 6, 1) >= "A"
     return F.when(month_in_words, F.try_to_date(iso, "yyyy-MMM-d")).when(iso != "--", iso.try_cast(DateType()))
 
 
-def parse_date(text: Column | str, spellings: Sequence[str] = DATE_SPELLINGS, strict: bool = False) -> Column:
-    """The date by the first spelling that fits, ignoring outer spaces and any time of day.
+def _first_reading(
+    text: Column, spellings: Sequence[str], current_year: int | None, result: Callable[[Column, Column], Column]
+) -> Column:
+    """``result(iso, date)`` for the first spelling that gives a real date; it must be null for a null date.
 
-    Text that fits no spelling, or names a day that does not exist, is junk: it gives null, or fails the job
-    if ``strict``. Trying ``try_to_date`` per spelling would cost an exception for every miss, and would
-    generate more code than the JVM is willing to compile.
+    One pattern finds the first spelling whose shape fits. Only if that names no real day are the spellings tried
+    one by one. Trying ``try_to_date`` per spelling would cost an exception for every miss, and would generate
+    more code than the JVM is willing to compile.
     """
-    text = as_column(text)
-    iso = F.regexp_replace(text, *_rewrite_to_iso(spellings))
+    short_years = any("yyyy" not in spelling for spelling in spellings)
+
+    def reading(iso: Column) -> Column:
+        return result(iso, _iso_date(_with_century(iso, current_year or date.today().year) if short_years else iso))
+
+    first_fit = F.regexp_replace(text, *_rewrite_to_iso(spellings))
     if tuple(spellings[:2]) == DATE_SPELLINGS[:2]:
         # Most cells are real date cells, whose text needs no rewriting.
-        iso = F.when(matches(text, _DATE_CELL_TEXT), F.substring(text, 1, 10)).otherwise(iso)
-    date = once(iso, _iso_date)
+        first_fit = F.when(matches(text, _DATE_CELL_TEXT), F.substring(text, 1, 10)).otherwise(first_fit)
+    rules = constant([_rewrite_to_iso([spelling]) for spelling in spellings[1:]], "array<array<string>>")
+    later = F.transform(F.transform(rules, lambda rule: F.regexp_replace(text, rule[0], rule[1])), reading)
+    return once(first_fit, lambda iso: F.coalesce(reading(iso), F.when(iso != "--", F.get(F.array_compact(later), 0))))
+
+
+def parse_date(
+    text: Column | str, spellings: Sequence[str] = DATE_SPELLINGS, strict: bool = False, current_year: int | None = None
+) -> Column:
+    """The date by the first spelling that gives a real one, ignoring outer spaces and any time of day or zone.
+
+    Any other text is junk: it gives null, or fails the job if ``strict``. A two-digit year lies from 50 years
+    before ``current_year``, by default this one, to 49 after it. Letters to be taken literally go in quotes.
+    """
+    text = as_column(text)
+    day = _first_reading(text, spellings, current_year, lambda _, day: day)
     if strict:
-        return F.coalesce(date, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a date: "), text))))
-    return date
+        return F.coalesce(day, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a date: "), text))))
+    return day
+
+
+def read_date(text: Column | str, spellings: Sequence[str], current_year: int | None = None) -> Column:
+    """Like ``parse_date``, as a struct of the ``date`` and whether a two-digit year had its ``century_guessed``."""
+
+    def described(iso: Column, day: Column) -> Column:
+        guessed = _has_short_year(iso).alias("century_guessed")
+        return once(day, lambda found: F.when(found.isNotNull(), F.struct(found.alias("date"), guessed)))
+
+    return _first_reading(as_column(text), spellings, current_year, described)
 
 
 def add_days(day: Column | str, days: Column | int) -> Column:

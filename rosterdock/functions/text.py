@@ -89,11 +89,16 @@ def matches(text: Column | str, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def upper_case(text: Column) -> Column:
+    """Upper case by the full Unicode rules. Plain ``upper`` follows the JVM's locale, such as the Turkish dotted I."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def column_name(header: Column, position: Column) -> Column:
     """A header stripped and upper-cased, or ``UNNAMED: <position>`` if nothing is left of it."""
     stripped = strip_white_space(header)
     unnamed = F.concat(F.lit(UNNAMED), position.cast("string"))
-    return F.when(stripped != "", F.upper(stripped)).otherwise(unnamed)
+    return F.when(stripped != "", upper_case(stripped)).otherwise(unnamed)
 
 
 def compact_id(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.draws import draw
-from rosterdock.functions.text import constant, not_null, real_id, strip_white_space
+from rosterdock.functions.text import constant, not_null, real_id, strip_white_space, upper_case
 from rosterdock.operators.groups import attach
 from rosterdock.operators.staging import project_staging
 from rosterdock.session import materialize, run_together
@@ -35,7 +35,7 @@ def _record() -> dict[str, Column]:
     """The compared values of a typed row, freed of case, padding, punctuation and placeholders."""
 
     def plain(field: str) -> Column:
-        return F.nullif(F.lower(strip_white_space(field)), F.lit(""))
+        return F.nullif(upper_case(strip_white_space(field)), F.lit(""))
 
     words = F.split(F.regexp_replace(plain("emp_name"), r"\p{M}", ""), r"(?U)[\s,]+")
     return {

@@ -16,6 +16,8 @@ from rosterdock.session import materialize, shuffle_partitions
 COPIES_PER_BLOCK = 256
 # A file's sketch holds all of its ids up to 2 ** 16, and beyond that estimates an overlap to about 0.4%.
 SKETCH_BITS = 16
+# An estimated similarity this far below the threshold is still reported, which is over five standard errors.
+ESTIMATE_MARGIN = 0.04
 
 
 def resent_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -108,7 +110,8 @@ def _similar_sets(members: DataFrame, skipped: DataFrame, threshold: Fraction) -
         pairs = attach(pairs, sketches.toDF(side, f"{side}_ids"), [side])
     common = F.least(F.theta_sketch_estimate(F.theta_intersection("one_ids", "other_ids")), "smaller.size")
     similarity = common / (F.col("smaller.size") + F.col("larger.size") - common)
-    return pairs.select("one", "other", similarity.alias("similarity")).where(F.col("similarity") >= float(threshold))
+    margin = F.when(F.col("larger.size") > 1 << SKETCH_BITS, ESTIMATE_MARGIN).otherwise(0)
+    return pairs.where(similarity >= float(threshold) - margin).select("one", "other", similarity.alias("similarity"))
 
 
 def _file_pairs(set_pairs: DataFrame, files: DataFrame) -> DataFrame:
@@ -133,7 +136,8 @@ def _file_pairs(set_pairs: DataFrame, files: DataFrame) -> DataFrame:
 def similar_files(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The pairs of files whose sets of personal ids have a Jaccard similarity of ``threshold`` or more.
 
-    The answer is exact for files of up to 65,536 ids; for larger ones the similarity is a close estimate.
+    The answer is exact for files of up to 65,536 ids; for larger ones the similarity is a close estimate, and
+    pairs down to ``ESTIMATE_MARGIN`` below the threshold are reported too, so that none at the threshold is lost.
     Files with equal sets are compared only once, through the first of them. The pairs among and between such
     copies are part of the answer; they are listed last, block by block, so that no task lists a large group.
     """

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.text import quoted
+from rosterdock.functions.text import not_null, quoted
 from rosterdock.session import shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
@@ -21,6 +21,15 @@ _NEIGHBOUR_BITS = 10
 # A group is hot if it has more rows than this, and would fill over a quarter of an average shuffle partition.
 HOT_ROWS = 4096
 
+BROADCAST_BYTES = 48 << 20
+_ROW_OVERHEAD = 64
+
+
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """Measure ``facts``, and mark them for broadcast if within ``BROADCAST_BYTES``. Larger ones are shuffled."""
+    size = facts.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()[0] or 0
+    return F.broadcast(facts) if size <= BROADCAST_BYTES else facts
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has one row per key, onto ``rows``. Null keys match each other.
@@ -42,6 +51,13 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return joined.where(F.coalesce(F.col("_found") & same_key, F.lit(False))).drop("_found", *renamed.values())
 
 
+def attach_unless_null(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left ``attach`` in which rows with a null key match nothing, and are dealt out by ``spread_by`` instead."""
+    known = F.when(not_null(*keys), F.lit(0).cast("long"))
+    spread = rows.withColumn("_spread", known.otherwise(F.xxhash64(*spread_by)))
+    return attach(spread, facts.withColumn("_spread", known), [*keys, "_spread"], "left").drop("_spread")
+
+
 def _slice_of(position: str) -> Column:
     return F.pmod(F.shiftright(position, _NEIGHBOUR_BITS), F.lit(SLICES)).cast("int")
 
@@ -78,42 +94,52 @@ def with_group_values(
     return attach(rows.withColumn("_slice", slice_no), copies, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_groups(rows: DataFrame, group: Column | str) -> list:
-    """The values of ``group`` that have too many rows for one task. This runs a counting job.
+def hot_by_size(sizes: DataFrame) -> list:
+    """Among rows of a group and its size, the groups that have too many rows for one task.
 
     By the definition of a hot group there are fewer than four per shuffle partition, so none is missed.
     """
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    largest = rows.groupBy(group).count().where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(most)
-    total = rows.count() if largest else 0
+    sizes, most = sizes.toDF("group", "size"), 4 * shuffle_partitions(sizes.sparkSession)
+    largest = sizes.where(F.col("size") > HOT_ROWS).orderBy(F.desc("size")).take(most)
+    total = sizes.agg(F.sum("size")).first()[0] if largest else 0
     return [value for value, size in largest if size * most > total]
 
 
-def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, group: Column | str) -> list:
+    """The values of ``group`` that have too many rows for one task. This runs a counting job."""
+    return hot_by_size(rows.groupBy(group).count())
+
+
+def _in_hot_group(rows: DataFrame, keys: Sequence[str], known_hot: list | None) -> Column | None:
     """The condition on ``keys`` that picks the ``hot_groups`` of ``rows``, or ``None`` if there are none."""
     # A single key is compared as it is, so that a filter can reach the scan.
     group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    found = hot_groups(rows, group)
+    found = hot_groups(rows, group) if known_hot is None else known_hot
     return group.isin(found) | (group.isNull() & F.lit(None in found)) if found else None
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step, known_hot: list | None = None
+) -> DataFrame:
     """Apply one step to the rows of ordinary groups, and an equivalent one to the rows of ``hot_groups``.
 
     The ordinary step may use a window over ``keys``, which needs fewer shuffles than splitting a group does.
+    ``known_hot``, the hot values of a single key, spares counting them.
     """
-    is_hot = _in_hot_group(rows, keys)
+    is_hot = _in_hot_group(rows, keys, known_hot)
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot.eqNullSafe(True))).unionByName(hot(rows.where(is_hot)))
 
 
-def attach_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", known_hot: list | None = None
+) -> DataFrame:
     """``attach`` for the rows of files, sheets or uploads, with ``hot_groups`` spread out by their ``row_no``.
 
     Counting such groups is cheap, and only the facts of the hot ones are copied to every slice.
     """
-    is_hot = _in_hot_group(rows, keys)
+    is_hot = _in_hot_group(rows, keys, known_hot)
     if is_hot is None:
         return attach(rows, facts, keys, how)
     salted = rows.withColumn("_slice", F.when(is_hot, _slice_of("row_no")).otherwise(0))

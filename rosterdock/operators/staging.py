@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.functions.dates import DATE_SPELLINGS, parse_date
+from rosterdock.functions.dates import DATE_SPELLINGS, FREE_FORM_SPELLINGS, parse_date, read_date
 from rosterdock.functions.text import BLANK_TOKENS, blank_to_null, matches, names_where
 from rosterdock.model import DATE_FIELDS, FIELDS, LONG_NAMES
 from rosterdock.operators.groups import attach_salted, with_group_values
@@ -27,6 +27,7 @@ def project_staging(
     *,
     date_fields: Sequence[str] = DATE_FIELDS,
     spellings: Sequence[str] = DATE_SPELLINGS,
+    current_year: int | None = None,
     blanks: Collection[str] = BLANK_TOKENS,
     keep: Sequence[str] = ("file_id", "row_no"),
     strict: bool = False,
@@ -40,7 +41,7 @@ def project_staging(
     texts = raw.select(*keep, *(blank_to_null(column, blanks).alias(field) for field, column in sources.items()))
 
     def date(field: str) -> Column:
-        parsed = parse_date(field, spellings)
+        parsed = parse_date(field, spellings, current_year=current_year)
         if not strict:
             return parsed
         message = F.format_string(f"file %s, row %s: {field} is not a date: %s", "file_id", "row_no", field)
@@ -60,6 +61,16 @@ def date_cells(raw: DataFrame, columns: Sequence[str] = RAW_DATE_COLUMNS) -> Dat
     return cells.where(blank_to_null("cell_text").isNotNull())
 
 
+def read_free_form_dates(cells: DataFrame, current_year: int | None = None) -> DataFrame:
+    """Add to ``date_cells`` the ``read_date`` by any known spelling, and whether its century was guessed."""
+    return (
+        cells.withColumn("reading", read_date("cell_text", FREE_FORM_SPELLINGS, current_year))
+        .withColumn("read_date", F.col("reading.date"))
+        .withColumn("century_guessed", F.col("reading.century_guessed").eqNullSafe(True))
+        .drop("reading")
+    )
+
+
 def repair_day_first_dates(raw: DataFrame, columns: Sequence[str] = RAW_DATE_COLUMNS) -> DataFrame:
     """The dates that loading reads month first although their file is evidently written day first.
 
@@ -153,7 +164,7 @@ def number_uploads(files: DataFrame, first_id: int) -> DataFrame:
     return number_rows(files, ["file_id"], "upload_id", first_id)
 
 
-def stamp_upload_id(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def stamp_upload_id(rows: DataFrame, uploads: DataFrame, hot_files: list[int] | None = None) -> DataFrame:
     """Give every row its file's ``upload_id`` and ``file_name``. Rows of files without an id are left out."""
     numbered = uploads.where(F.col("upload_id").isNotNull()).select("file_id", "file_name", "upload_id")
-    return attach_salted(rows.drop("file_name"), numbered, ["file_id"])
+    return attach_salted(rows.drop("file_name"), numbered, ["file_id"], known_hot=hot_files)

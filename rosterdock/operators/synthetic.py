@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterdock.functions.dates import add_days
 from rosterdock.functions.draws import draw, random_code, random_date, sequence_code, shuffled_digits
 from rosterdock.functions.text import not_null
-from rosterdock.model import COVER_DAYS, EMPLOYEE_KEY, JOINING_AGE_DAYS
-from rosterdock.operators.groups import attach
+from rosterdock.model import COVER_DAYS, EMPLOYEE_KEY, JOINING_AGE_DAYS, ROW_KEY
+from rosterdock.operators.groups import attach_unless_null
 from rosterdock.operators.ordering import number_rows
 
 DEFAULT_SEED = 42
@@ -80,7 +80,8 @@ def mask_staging(staged: DataFrame, seed: int) -> DataFrame:
 
     new_year = F.trunc("dob", "year")
     same_year = random_date(new_year, F.last_day(F.add_months(new_year, 11)), draw(seed, "dob", "cnic", "dob"))
-    return attach(attach(staged, employees, EMPLOYEE_KEY, "left"), stand_ins, ["cnic"], "left").select(
+    numbered = attach_unless_null(staged, employees, EMPLOYEE_KEY, ROW_KEY)
+    return attach_unless_null(numbered, stand_ins, ["cnic"], ROW_KEY).select(
         "upload_id",
         "row_no",
         "client_code",

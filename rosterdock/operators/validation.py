@@ -22,10 +22,13 @@ ROW_FAULTS: Faults = {
 }
 
 
+def _repeats() -> list[Column]:
+    return [F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no")]
+
+
 def duplicate_rows(rows: DataFrame, keys: Sequence[str] = ("cnic",), within: str = "file_id") -> DataFrame:
     """Every row whose ``keys`` occur again in its file, the first included. Nulls match each other."""
-    values = [F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no")]
-    return with_group_values(rows, [within, *keys], values, having=F.col("occurrences") > 1, how="inner")
+    return with_group_values(rows, [within, *keys], _repeats(), having=F.col("occurrences") > 1, how="inner")
 
 
 def _sender() -> Column:
@@ -38,40 +41,52 @@ def with_sender(staged: DataFrame) -> DataFrame:
 
 
 def _context_of_ordinary_uploads(staged: DataFrame) -> DataFrame:
-    """``sender`` and ``cnic_rows`` from one shuffle and one sort, for uploads that were counted and found small."""
+    """The context from one shuffle and one sort, for uploads that were counted and found small."""
     by_cnic = Window.partitionBy("upload_id").orderBy("cnic")
     whole_upload = by_cnic.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_cnic = F.count("cnic").over(by_cnic.rangeBetween(Window.currentRow, Window.currentRow))
-    return staged.withColumns({"sender": _sender().over(whole_upload), "cnic_rows": same_cnic})
+    same_cnic = by_cnic.rangeBetween(Window.currentRow, Window.currentRow)
+    return staged.withColumns(
+        {
+            "sender": _sender().over(whole_upload),
+            "occurrences": F.count("*").over(same_cnic),
+            "first_row_no": F.min("row_no").over(same_cnic),
+        }
+    )
 
 
 def _context_of_hot_uploads(staged: DataFrame) -> DataFrame:
-    """``sender`` and ``cnic_rows`` from salted joins, for uploads of any size."""
-    repeats = with_group_values(
-        with_sender(staged),
-        ["upload_id", "cnic"],
-        [F.count("cnic").alias("cnic_rows")],
-        having=F.col("cnic_rows") != 1,
-        among=staged,
-    )
-    return repeats.fillna(1, "cnic_rows")
+    """The context from salted joins, for uploads of any size."""
+    repeated = F.col("occurrences") > 1
+    repeats = with_group_values(with_sender(staged), ["upload_id", "cnic"], _repeats(), having=repeated, among=staged)
+    return repeats.fillna(1, "occurrences").withColumn("first_row_no", F.coalesce("first_row_no", "row_no"))
 
 
-def judge(staged: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
-    """Add ``sender``, ``error_codes`` (sorted and joined by commas) and ``rejected`` to whole uploads.
+def with_context(staged: DataFrame, hot_uploads: list[int] | None = None) -> DataFrame:
+    """Add what each row's upload says about it: the ``sender``, and the ``occurrences`` and ``first_row_no`` of
+    the row's personal id, where nulls match each other.
 
-    The uploads are counted first, so that only those too large for one task pay for being split.
+    Only uploads too large for one task pay for being split. They are counted first, unless they are given.
     """
+    return split_hot(staged, ["upload_id"], _context_of_ordinary_uploads, _context_of_hot_uploads, hot_uploads)
+
+
+def apply_faults(in_context: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
+    """``judge`` for rows that already are ``with_context``. Nothing is shuffled."""
     if any(not code or "," in code for code in faults):
         raise ValueError("an error code must not be empty or hold a comma")
-    counted = split_hot(staged, ["upload_id"], _context_of_ordinary_uploads, _context_of_hot_uploads)
     return (
-        counted.withColumn("error_codes", names_where({code: F.expr(faults[code]) for code in sorted(faults)}))
+        in_context.withColumn("cnic_rows", F.when(F.col("cnic").isNull(), 0).otherwise(F.col("occurrences")))
+        .withColumn("error_codes", names_where({code: F.expr(faults[code]) for code in sorted(faults)}))
         .withColumn("rejected", F.col("error_codes") != "")
-        .drop("cnic_rows")
+        .drop("cnic_rows", "occurrences", "first_row_no")
     )
 
 
+def judge(staged: DataFrame, faults: Faults = ROW_FAULTS) -> DataFrame:
+    """Add ``sender``, ``error_codes`` (sorted and joined by commas) and ``rejected`` to whole uploads."""
+    return apply_faults(with_context(staged), faults)
+
+
 def accepted_rows(judged: DataFrame) -> DataFrame:
     """The rows without a fault, in their staged columns."""
     return judged.where(~F.col("rejected")).drop("sender", "error_codes", "rejected")

@@ -1,17 +1,17 @@
 """Combining like-named sheets of all workbooks into one table each, with united columns and widened types."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from rosterdock.functions import cells
 from rosterdock.functions.text import constant, not_null, quoted, safe_name
 from rosterdock.model import LONG, TEXT, schema_of
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import attach, broadcast_if_small
 from rosterdock.operators.headers import usable_sheets
 from rosterdock.operators.inference import filled_cells, sheet_columns
 from rosterdock.operators.routing import (
@@ -24,11 +24,38 @@ from rosterdock.operators.routing import (
 )
 from rosterdock.session import materialize, run_together
 from rosterdock.sources.folders import FolderTable, FolderWarehouse
-from rosterdock.sources.scratch import split_by
+from rosterdock.sources.scratch import set_aside
 from rosterdock.sources.sheets import Sheets
 from rosterdock.sources.tables import no_rows
 
-_COUNTS = schema_of(sheet_group=TEXT, table_rows=LONG, column_name=TEXT, filled_rows=LONG)
+_COUNTS = schema_of(table_name=TEXT, table_rows=LONG, column_name=TEXT, filled_rows=LONG)
+
+
+@dataclass(frozen=True)
+class GroupTable:
+    """The table of one sheet group: a partition of the folder that holds all groups with the same columns."""
+
+    alike: FolderTable
+    name: str
+
+    def read(self) -> DataFrame:
+        """The group's rows."""
+        [partition] = self.alike.partition_by
+        return self.alike.read().where(F.col(partition) == self.name).drop(partition)
+
+
+@dataclass(frozen=True)
+class GroupTables:
+    """The tables by sheet group. ``directory`` has each ``sheet_group`` with its ``table_name`` and ``shape``."""
+
+    directory: DataFrame
+    by_shape: dict[str, FolderTable]
+
+    def __getitem__(self, group: str) -> GroupTable:
+        found = self.directory.where(F.col("sheet_group") == group).first()
+        if found is None:
+            raise KeyError(group)
+        return GroupTable(self.by_shape[found.shape], found.table_name)
 
 
 @dataclass(frozen=True)
@@ -36,22 +63,31 @@ class Combined:
     """The ``columns`` of each sheet group, its table, and the ``quarantine`` of cells that did not fit."""
 
     columns: DataFrame
-    tables: dict[str, FolderTable]
+    tables: GroupTables
     quarantine: FolderTable
 
     def report(self) -> DataFrame:
         """One row per group and column, with counts read back from the tables."""
-        keys = ["sheet_group", "column_name"]
         parts = []
-        for group, table in self.tables.items():
+        for table in self.tables.by_shape.values():
             columns = sheet_fields(table.schema)
             filled = F.expr("array(" + ", ".join(f"count({quoted(column.name)})" for column in columns) + ")")
-            counts = table.read().agg(F.count("*").alias("rows"), filled.alias("filled"))
+            counts = table.read().groupBy(*table.partition_by).agg(F.count("*").alias("rows"), filled.alias("filled"))
             by_name = F.map_from_arrays(constant(list(map(name_in_sheets, columns)), "array<string>"), "filled")
-            parts.append(counts.select(F.lit(group), "rows", F.explode(by_name)))
+            parts.append(counts.select(*table.partition_by, "rows", F.explode(by_name)))
         stored = reduce(DataFrame.union, parts, no_rows(self.columns.sparkSession, _COUNTS))
-        unfit = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("unfit_cells"))
-        return self.columns.join(stored, keys).join(unfit, keys, "left").fillna(0, "unfit_cells")
+        unfit = self.quarantine.read().groupBy("sheet_group", "column_name").agg(F.count("*").alias("unfit_cells"))
+        return (
+            self.columns.withColumn("table_name", _table_name())
+            .join(stored, ["table_name", "column_name"], "left")
+            .join(unfit, ["sheet_group", "column_name"], "left")
+            .drop("table_name")
+            .fillna(0, ["table_rows", "filled_rows", "unfit_cells"])
+        )
+
+
+def _table_name() -> Column:
+    return F.concat(F.lit("sheets_"), safe_name("sheet_group"))
 
 
 def _laid_out(heads: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -70,19 +106,22 @@ def _unfit_cells(rows: DataFrame, blanks: Collection[str]) -> DataFrame:
     )
 
 
-def _write_group(group: Row, rows: DataFrame, blanks: Collection[str], warehouse: FolderWarehouse) -> FolderTable:
-    fields = (StructField(name, cells.STORAGE_TYPE_NAMED[type_name]) for name, type_name in group.layout)
-    schema = with_lineage(fields, sheet_id=rows.schema["sheet_id"].dataType, row_no=LONG)
-    table = warehouse.table(group.table_name, schema)
-    table.overwrite(stored_rows(rows.where(F.col("table_name") == group.table_name), schema, blanks))
+def _write_alike(shape: Row, rows: DataFrame, blanks: Collection[str], warehouse: FolderWarehouse) -> FolderTable:
+    """Write all groups of one shape at once, each to its own partition."""
+    fields = (StructField(name, cells.STORAGE_TYPE_NAMED[type_name]) for name, type_name in shape.layout)
+    schema = with_lineage(fields, sheet_id=rows.schema["sheet_id"].dataType, row_no=LONG, sheet_table=TEXT)
+    table = replace(warehouse.table(shape.shape, schema), partition_by=schema.names[-1:])
+    own_rows = rows.where(F.col("shape") == shape.shape).withColumnRenamed("table_name", "sheet_table")
+    table.overwrite(stored_rows(own_rows, schema, blanks).hint("rebalance", *table.partition_by))
     return table
 
 
 def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combined:
     """Write one typed table per sheet name, ignoring outer spaces and case. A rerun replaces the tables.
 
-    Each table has its own schema and so needs its own write; one row per table is collected to plan them. The
-    rows are first split by table in one pass, so that every write reads only its own share.
+    A write has one schema, so there is one for each distinct shape, which is a list of columns and types, however
+    many names share it. The rows are first split by shape in one pass, so that every write reads only its own
+    share. The table ``sheet_groups`` says where each group is.
     """
     grouped = sheets.per_sheet(lambda heads: usable_sheets(heads).withColumn("sheet_group", sheet_group("sheet_name")))
     columns = materialize(
@@ -90,16 +129,22 @@ def combine_sheets_by_name(sheets: Sheets, warehouse: FolderWarehouse) -> Combin
         .groupBy("sheet_group", "column_name")
         .agg(cells.storage_type(F.bit_or("content.needed")).alias("storage_type"), F.count("*").alias("sheets"))
     )
-    layouts = columns.groupBy("sheet_group").agg(
-        F.concat(F.lit("sheets_"), safe_name("sheet_group")).alias("table_name"),
-        F.sort_array(F.collect_list(F.struct("column_name", "storage_type"))).alias("layout"),
+    layout = F.sort_array(F.collect_list(F.struct("column_name", "storage_type")))
+    shape = F.concat(F.lit("shape_"), F.substring(F.sha2(F.to_json(layout), 256), 1, 24))
+    layouts = materialize(
+        columns.groupBy("sheet_group").agg(
+            _table_name().alias("table_name"), shape.alias("shape"), layout.alias("layout")
+        )
     )
-    groups = layouts.collect()
-    headed = grouped.per_sheet(lambda heads: _laid_out(heads, layouts)).headed_rows
-    needed = headed.select("sheet_group", "sheet_id", "row_no", "names", "types", "positions", "cells", "table_name")
-    with split_by(needed, "table_name") as rows:
+    shapes, groups = layouts.select("shape", "layout").distinct().collect(), layouts.drop("layout")
+    headed = grouped.per_sheet(lambda heads: _laid_out(heads, broadcast_if_small(layouts))).headed_rows
+    needed = headed.select(*groups.columns, "sheet_id", "row_no", "names", "types", "positions", "cells")
+    with set_aside(needed, "shape") as rows:
         unfit = _unfit_cells(rows, sheets.blanks)
         quarantine = warehouse.table("unfit_cells", unfit.schema)
-        writes = [partial(_write_group, group, rows, sheets.blanks, warehouse) for group in groups]
-        _, *tables = run_together(warehouse.spark, [partial(quarantine.overwrite, unfit), *writes])
-    return Combined(columns, {group.sheet_group: table for group, table in zip(groups, tables)}, quarantine)
+        directory = warehouse.table("sheet_groups", groups.schema)
+        writes = [partial(quarantine.overwrite, unfit), partial(directory.overwrite, groups)]
+        writes += [partial(_write_alike, found, rows, sheets.blanks, warehouse) for found in shapes]
+        _, _, *tables = run_together(warehouse.spark, writes)
+    by_shape = {found.shape: table for found, table in zip(shapes, tables)}
+    return Combined(columns, GroupTables(directory.read(), by_shape), quarantine)

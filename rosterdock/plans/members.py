@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from rosterdock.model import DATE, EMPLOYEE_KEY, INT, LONG, MEMBERS, REJECTED, ROW_KEY, TEXT, schema_of
+from rosterdock.model import DATE, EMPLOYEE_KEY, INT, LONG, MEMBERS, REJECTED, TEXT, schema_of
 from rosterdock.operators.members import member_changes, member_history
 from rosterdock.operators.validation import ROW_FAULTS, Faults, accepted_rows, judge, rejected_rows
 from rosterdock.session import materialize
 from rosterdock.sources.folders import FolderWarehouse
 from rosterdock.sources.tables import Warehouse
+from rosterdock.sources.upserts import look_up, upsert, upsert_table
 
 HISTORY = schema_of(
     client_code=TEXT,
@@ -26,20 +27,22 @@ class MemberTables:
     """The insured ``members``, one row per employee, and the ``quarantine`` of rows that were kept out."""
 
     def __init__(self, warehouse: Warehouse):
-        self.members = warehouse.table("members", MEMBERS, EMPLOYEE_KEY)
-        self.quarantine = warehouse.table("rejected_members", REJECTED, ROW_KEY)
+        self.members = upsert_table(warehouse, "members", MEMBERS, EMPLOYEE_KEY)
+        self.quarantine = upsert_table(warehouse, "rejected_members", REJECTED, ["upload_id"])
 
 
 def merge_members(staged: DataFrame, tables: MemberTables, faults: Faults = ROW_FAULTS) -> DataFrame:
     """Upsert the accepted rows of whole uploads, the newest upload winning; returns the rows that changed.
 
-    Each table changes in one step, and merging the same uploads again changes nothing.
+    Each table changes in one step, and merging the same uploads again changes nothing. Only the members that the
+    uploads name are looked up, and only those that change are written.
     """
     judged = materialize(judge(staged, faults))
     tables.quarantine.replace(judged.select("upload_id").distinct(), rejected_rows(judged).select(*REJECTED.names))
-    changes = materialize(member_changes(tables.members.read(), accepted_rows(judged)))
+    accepted = accepted_rows(judged)
+    changes = materialize(member_changes(look_up(tables.members, accepted.select(*EMPLOYEE_KEY)), accepted))
     if not changes.isEmpty():
-        tables.members.replace(changes.select(*EMPLOYEE_KEY), changes.drop("merge_action"))
+        upsert(tables.members, changes.drop("merge_action"))
     return changes
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterdock.model import EMPLOYEE_KEY
+from rosterdock.model import DATE_FIELDS, EMPLOYEE_KEY, FIELD_TYPES
 from rosterdock.operators import cover, members
+from rosterdock.plans import export
 from rosterdock.plans import members as member_jobs
-from rosterdock.queries.sql_terms import FIELDS, JUDGED, PERSON_ID
+from rosterdock.queries.sql_terms import FIELDS, JUDGED, PERSON_ID, filled
 from rosterdock.queries.workspace import new_member_tables, new_warehouse
+from rosterdock.session import scratch_folder
 from rosterdock.sources.datasets import load
 
 _COVERS = """
@@ -36,6 +38,20 @@ QUALIFY row_number() OVER (
     PARTITION BY client_code, emp_code ORDER BY upload_id DESC NULLS LAST, is_member DESC, row_no DESC) = 1"""
 
 
+def export_member_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each client's insured members as workbooks in the upload layout, and read them back."""
+    folder = scratch_folder(spark, "member-workbooks")
+    export.export_member_workbooks(load(spark, data_dir, "insured_members"), folder)
+    return export.read_member_workbooks(spark, folder)
+
+
+EXPORT_MEMBER_WORKBOOKS_SQL = f"""
+SELECT client_code AS recipient, (place // {export.ROWS_PER_WORKBOOK} + 1)::INT AS workbook_no,
+    place % {export.ROWS_PER_WORKBOOK} + 2 AS row_no,
+    {", ".join(field if field in DATE_FIELDS else f"{filled(field)} AS {field}" for field in FIELD_TYPES)}
+FROM (SELECT *, row_number() OVER (PARTITION BY client_code ORDER BY emp_code) - 1 AS place FROM insured_members)"""
+
+
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of each employee's name, personal id and cover dates, and read them back."""
     return member_jobs.write_member_history(load(spark, data_dir, "staging_rows"), new_warehouse(spark))

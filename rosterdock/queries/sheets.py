@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.cells import FRACTION, HUGE_WHOLE, MOMENT, STRING, WHOLE
 from rosterdock.model import schema_of
-from rosterdock.operators import headers, inference, layout, routing
+from rosterdock.operators import headers, inference, layout, reconciliation, routing
 from rosterdock.plans import combine, importer
 from rosterdock.queries.sql_terms import FITS, SHEETS, STORAGE_TYPE, upper
 from rosterdock.queries.workspace import new_warehouse
@@ -233,3 +233,30 @@ sizes AS (
 SELECT sheet_group, column_name, storage_type, count(DISTINCT sheet_id) AS sheets, table_rows,
     count(text) FILTER ({FITS}) AS filled_rows, count(text) FILTER (NOT ({FITS})) AS unfit_cells
 FROM pooled JOIN united USING (sheet_group, column_name) JOIN sizes USING (sheet_group) GROUP BY ALL"""
+
+
+def reconcile_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workbook's employees with their dependants and premiums, and the rows that belong to nobody on staff."""
+    return reconciliation.reconcile_workbook_sheets(load_sheets(spark, data_dir))
+
+
+RECONCILE_WORKBOOK_SHEETS_SQL = f"""
+WITH {SHEETS},
+used AS (
+    SELECT sheet_id, file_id, CASE WHEN bool_or(column_name = 'DEP_NAME') THEN 'dependants'
+        WHEN bool_or(column_name = 'AMOUNT') THEN 'premiums'
+        WHEN bool_or(column_name = 'EMP_NAME') THEN 'staff' END AS kind
+    FROM usable_columns GROUP BY sheet_id, file_id HAVING bool_or(column_name = 'EMP_CODE') AND kind IS NOT NULL),
+counted AS (
+    SELECT file_id, code.text AS emp_code, count(*) FILTER (kind = 'staff') AS staff_rows,
+        count(*) FILTER (kind = 'dependants') AS dependant_rows, count(*) FILTER (kind = 'premiums') AS premium_rows,
+        sum(amount.as_fraction) FILTER (kind = 'premiums') AS premium_total,
+        count(amount.text) FILTER (kind = 'premiums' AND amount.as_fraction IS NULL) AS bad_amounts
+    FROM used JOIN sheet_rows USING (sheet_id)
+    LEFT JOIN (FROM sheet_cells WHERE column_name = 'EMP_CODE') code USING (sheet_id, row_no)
+    LEFT JOIN (FROM sheet_cells WHERE column_name = 'AMOUNT') amount USING (sheet_id, row_no)
+    GROUP BY ALL)
+SELECT *, CASE WHEN emp_code IS NULL THEN 'NO_CODE'
+    WHEN file_id NOT IN (SELECT file_id FROM used WHERE kind = 'staff') THEN 'NO_STAFF_SHEET'
+    WHEN staff_rows = 0 THEN 'NOT_ON_STAFF' WHEN staff_rows > 1 THEN 'REPEATED_STAFF' ELSE 'OK' END AS finding
+FROM counted"""

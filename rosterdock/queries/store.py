@@ -1,14 +1,20 @@
 """Queries that stage, process, look up and tidy the uploads of a store."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock import model
 from rosterdock.operators import staging
-from rosterdock.plans import housekeeping, processing, upload
-from rosterdock.queries.sql_terms import FIELDS, JUDGED, TYPED
+from rosterdock.plans import erasure, housekeeping, processing, upload
+from rosterdock.plans.members import MemberTables
+from rosterdock.queries.sql_terms import FIELDS, JUDGED, PERSON_ID, TYPED
 from rosterdock.queries.workspace import new_store, raw_rows
-from rosterdock.sources.datasets import load
+from rosterdock.sources.datasets import load, table_path
+
+ERASURE_CUTOFF = date(2024, 1, 1)
 
 
 def next_upload_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +158,37 @@ decided AS (
 SELECT upload_id, if(moved, 'ARCHIVE', 'STAGING') AS stored_in, done_date,
     if(moved, year(done_date), NULL)::INT AS archive_year, stored_rows
 FROM decided"""
+
+
+def erase_lapsed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the people whose cover ended before 2024; one row per table and upload with what went and is left."""
+    store = new_store(spark, data_dir, staging="staging_rows", errors="error_history")
+    members = MemberTables(store.warehouse).members.adopt(table_path(data_dir, "insured_members"))
+    erasure.erase_lapsed_people(store, ERASURE_CUTOFF)
+    tables = {"staging_rows": store.staging, "insured_members": members, "error_history": store.errors}
+    parts = [
+        rows.select(F.lit(name).alias("table_name"), "upload_id", F.lit(sign).alias("sign"))
+        for name, table in tables.items()
+        for rows, sign in ((load(spark, data_dir, name), 1), (table.read(), -1))
+    ]
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("table_name", "upload_id")
+        .agg(F.sum("sign").alias("rows_deleted"), F.count_if(F.col("sign") < 0).alias("rows_left"))
+    )
+
+
+ERASE_LAPSED_PEOPLE_SQL = f"""
+WITH covers AS (
+    SELECT *, {PERSON_ID} AS person FROM (
+        SELECT 'staging_rows' AS table_name, upload_id, row_no, cnic, ins_end_date FROM staging_rows
+        UNION ALL SELECT 'insured_members', upload_id, NULL, cnic, ins_end_date FROM insured_members)),
+decided AS (
+    SELECT table_name, upload_id, row_no, person IS NOT NULL
+        AND bool_and(coalesce(ins_end_date < DATE '{ERASURE_CUTOFF}', false)) OVER (PARTITION BY person) AS erased
+    FROM covers)
+SELECT table_name, upload_id, count(*) FILTER (erased) AS rows_deleted, count(*) FILTER (NOT erased) AS rows_left
+FROM (
+    FROM decided UNION ALL SELECT 'error_history', upload_id, row_no, coalesce(erased, false)
+    FROM error_history LEFT JOIN decided USING (upload_id, row_no))
+GROUP BY ALL"""

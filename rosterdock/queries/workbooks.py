@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterdock.model import FIELD_TYPES, LONG, schema_of
 from rosterdock.operators import copies
 from rosterdock.plans import importer, upload
 from rosterdock.queries.workspace import new_store, new_warehouse, workbooks
 from rosterdock.sources import workbooks as scans
-from rosterdock.sources.datasets import load
+from rosterdock.sources.datasets import SCHEMAS, load, table_path
+from rosterdock.sources.store import ExistingStore
 
 
 def scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,18 @@ def run_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.report().drop("path", "reason")
 
 
+def upload_into_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded workbooks into a 13-column staging table and logs with their own columns; all of staging."""
+    warehouse = new_warehouse(spark)
+    schemas = {**SCHEMAS, "staging_rows": schema_of(upload_id=LONG, **FIELD_TYPES)}
+    names = ("staging_rows", "audit_history", "error_history")
+    for name in names:
+        warehouse.table(name, schemas[name]).adopt(table_path(data_dir, name))
+    store = ExistingStore(warehouse, *names)
+    upload.upload_workbooks(workbooks(spark, data_dir, "upload_files"), store)
+    return store.staging.read()
+
+
 def import_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all sheets into typed tables; one row per table column with what it now holds."""
     return importer.import_workbooks(workbooks(spark, data_dir, "import_files"), new_warehouse(spark)).columns()

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.functions.text import quoted
@@ -56,6 +57,10 @@ class CatalogTable:
         spark = self.warehouse.spark
         return spark.table(self.name) if self.exists() else no_rows(spark, self.schema)
 
+    def read_range(self, column: str, low: int | None, high: int | None) -> DataFrame:
+        """The rows in which a whole-number column is from ``low`` to ``high``. The files' statistics skip the rest."""
+        return self.read().where(F.col(column).between(low, high))
+
     def highest(self, column: str, at_least: int | None = None) -> int | None:
         """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
         return highest_in(self.read(), column, at_least)

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on whichever file system Spark is set up for."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -20,10 +22,10 @@ def full_path(spark: SparkSession, location: str) -> str:
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder unless it exists, and return its URI."""
+    """Create a folder unless it exists, and return its ``full_path``."""
     file_system, path = locate(spark, location)
     file_system.mkdirs(path)
-    return path.toUri().toASCIIString()
+    return path.toString()
 
 
 def path_of(uri: str) -> str:
@@ -36,13 +38,23 @@ def input_paths(rows: DataFrame) -> list[str]:
     return [path_of(uri) for uri in rows.inputFiles()]
 
 
-def read_last(spark: SparkSession, pattern: str) -> bytes | None:
-    """The content of the small file that sorts last among those matching a glob, if any does."""
-    file_system, path = locate(spark, pattern)
-    found = file_system.globStatus(path)
-    if not found:
+def read_last(spark: SparkSession, folder: str, name_of: Callable[[int], str]) -> bytes | None:
+    """The content of the last of the small files that are numbered from 1 without gaps, if there is one.
+
+    It is found by doubling and halving, since listing the folder would take longer with every file.
+    """
+    file_system, path = locate(spark, folder)
+
+    def is_absent(number: int) -> bool:
+        return not file_system.exists(path.suffix(f"/{name_of(number)}"))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    if beyond == 1:
         return None
-    stream = file_system.open(found[len(found) - 1].getPath())
+    last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+    stream = file_system.open(path.suffix(f"/{name_of(last)}"))
     try:
         return bytes(stream.readAllBytes())
     finally:
@@ -60,3 +72,17 @@ def write_new(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"another job has written {location} meanwhile")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new place. An existing ``target`` is an error, and stays."""
+    file_system, path = locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(locate(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")

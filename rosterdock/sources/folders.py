@@ -1,4 +1,4 @@
-"""Tables kept as plain Parquet (or CSV) folders on any file system that Spark can write to.
+"""Tables kept as plain Parquet folders on any file system that Spark can write to.
 
 Overwriting a folder in place loses rows if the job stops midway, and breaks readers meanwhile. So every
 write goes to a new subfolder, and only then does a small listing in ``_listings`` name the paths that make
@@ -8,8 +8,8 @@ A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from rosterdock.operators.groups import attach
 from rosterdock.sources import files
 from rosterdock.sources.tables import align_by_name, highest_in, near_keys, no_rows
 
+_LISTING_NAME = "{:012d}.json"
+
 
 @dataclass(frozen=True)
 class FolderTable:
@@ -32,14 +34,15 @@ class FolderTable:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def paths(self) -> list[str]:
         """The folders and files that hold the table's rows now."""
         return self._latest()["paths"]
 
+    def version(self) -> int:
+        """How many times the table has changed."""
+        return self._latest()["number"]
+
     def stored_schema(self) -> StructType | None:
         """The schema that the table was last written with, if it exists."""
         stored = self._latest().get("schema")
@@ -49,6 +52,10 @@ class FolderTable:
         """The table's rows; none if it has not been written yet."""
         return self._read(self.paths())
 
+    def read_range(self, column: str, low: int | None, high: int | None) -> DataFrame:
+        """The rows in which a whole-number column is from ``low`` to ``high``. The files' statistics skip the rest."""
+        return self.read().where(F.col(column).between(low, high))
+
     def highest(self, column: str, at_least: int | None = None) -> int | None:
         """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
         paths = self.paths()
@@ -94,9 +101,13 @@ class FolderTable:
         elif rows is not None:
             self.append(rows)
 
-    def compact(self) -> None:
-        """Rewrite the many small files of frequent appends into few, each holding a range of ``key``."""
-        self.overwrite(self._in_ranges(self.read()))
+    def clear(self) -> None:
+        """Take out all rows."""
+        self._publish(self._latest(), [])
+
+    def compact(self, rows: DataFrame | None = None) -> None:
+        """Rewrite the table, or ``rows`` in its place, into few files that each hold a range of ``key``."""
+        self.overwrite(self._in_ranges(self.read() if rows is None else rows))
 
     def unused_files(self) -> list[str]:
         """Data files below ``root`` that a later write superseded, or that a stopped job left behind."""
@@ -107,7 +118,7 @@ class FolderTable:
 
     @staticmethod
     def _files_holding(rows: DataFrame, keys: DataFrame) -> set[str]:
-        located = near_keys(rows, keys).select(*keys.columns, F.input_file_name().alias("_file")).distinct()
+        located = rows.where(near_keys(keys)).select(*keys.columns, F.input_file_name().alias("_file")).distinct()
         holding = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
         return {files.path_of(uri) for (uri,) in holding.collect()}
 
@@ -117,25 +128,25 @@ class FolderTable:
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.load(paths, self.format, self.schema, **self.read_options)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.full_path(self.spark, f"{self.root}/rows-{uuid.uuid4().hex}")
         rows = align_by_name(rows, self.schema)
         if self.key:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
-        rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **self.write_options)
+        rows.write.parquet(folder, partitionBy=list(self.partition_by))
         return folder
 
     def _latest(self) -> dict:
-        listing = files.read_last(self.spark, f"{self.root}/_listings/*.json")
+        listing = files.read_last(self.spark, f"{self.root}/_listings", _LISTING_NAME.format)
         return {"number": 0, "paths": []} if listing is None else json.loads(listing)
 
     def _publish(self, based_on: dict, paths: list[str]) -> None:
         """Make ``paths`` the table. This fails if another job has published since ``based_on`` was read."""
         number = based_on["number"] + 1
         listing = json.dumps({"number": number, "schema": self.schema.jsonValue(), "paths": paths}, indent=1)
-        files.write_new(self.spark, f"{self.root}/_listings/{number:012d}.json", listing.encode())
+        files.write_new(self.spark, f"{self.root}/_listings/{_LISTING_NAME.format(number)}", listing.encode())
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The tables of the upload process, kept together in a folder or in an SQL database."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from rosterdock import model
 from rosterdock.model import INT, LONG, TEXT, schema_of
+from rosterdock.operators.groups import attach_unless_null
+from rosterdock.session import scratch_folder
 from rosterdock.sources.folders import FolderWarehouse
 from rosterdock.sources.tables import Table, Warehouse
 
@@ -67,15 +70,59 @@ class UploadStore:
 
     def audit_for_upload(self, upload_id: int) -> DataFrame:
         """Every audit row of one upload. The filter reaches the files' statistics, or the database."""
-        return self.audit.read().where(F.col("upload_id") == upload_id)
+        return self.audit.read_range("upload_id", upload_id, upload_id)
 
     def errors_for_upload(self, upload_id: int) -> DataFrame:
         """Every logged error of one upload, beside the name and personal id of its row if that is staged."""
-        wanted = F.col("upload_id") == upload_id
-        staged = self.staging.read().where(wanted).select("row_no", F.lit(True).alias("staged"), "emp_name", "cnic")
-        return (
-            self.errors.read()
-            .where(wanted)
-            .join(staged, "row_no", "left")
-            .select(*model.ERRORS.names, F.col("staged").isNotNull().alias("staged"), "emp_name", "cnic")
+        errors, staged = (table.read_range("upload_id", upload_id, upload_id) for table in (self.errors, self.staging))
+        if "row_no" not in errors.columns or "row_no" not in staged.columns:
+            return errors
+        people = staged.select("row_no", F.lit(True).alias("staged"), "emp_name", "cnic")
+        return attach_unless_null(errors, people, ["row_no"], errors.columns).fillna(False, "staged")
+
+
+@dataclass(frozen=True)
+class ExistingTable:
+    """Someone else's table, of which jobs fill the columns that it has. Reads give all of its columns."""
+
+    table: Table
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self.table, name)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by column name, leaving out the columns that the table lacks."""
+        self.table.append(self._fitted(rows))
+
+    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Take out the rows that match ``keys``, all of whose columns the table must have, and add ``rows``."""
+        self.table.replace(keys, None if rows is None else self._fitted(rows))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name in self.table.schema.names))
+
+
+class ExistingStore(UploadStore):
+    """A store whose staging, audit and error tables already exist in ``warehouse``, with columns of their own.
+
+    They are never altered, and each needs an ``upload_id``; columns are matched by name, in any case. The store's
+    other tables go to ``records``, by default a new place in the shared folder. To repeat a named run or to ingest
+    a stream, give a place that lasts.
+    """
+
+    def __init__(self, warehouse: Warehouse, staging: str, audit: str, errors: str, records: Warehouse | None = None):
+        super().__init__(records or FolderWarehouse(warehouse.spark, scratch_folder(warehouse.spark, "records")))
+        self.staging, self.audit, self.errors = (
+            self._existing(warehouse, name, usual)
+            for name, usual in ((staging, self.staging), (audit, self.audit), (errors, self.errors))
         )
+
+    @staticmethod
+    def _existing(warehouse: Warehouse, name: str, usual: Table) -> ExistingTable:
+        schema = StructType()
+        for column in warehouse.existing_schema(name) or ():
+            known = column.name.lower() in usual.schema.names
+            schema.add(column.name.lower() if known else column.name, column.dataType)
+        if "upload_id" not in schema.names:
+            raise ValueError(f"there is no table {name} with a column upload_id")
+        return ExistingTable(warehouse.table(name, schema, [key for key in usual.key if key in schema.names]))

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterdock.operators.groups import Step, attach, broadcast_if_small
+
+_LISTED_KEYS = 100
+
 
 class Table(Protocol):
     """A table with a declared schema. It is created by its first write and reads as empty until then."""
@@ -20,6 +24,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def read_range(self, column: str, low: int | None, high: int | None) -> DataFrame:
+        """The rows in which a whole-number column is from ``low`` to ``high``, without touching the others."""
+
     def highest(self, column: str, at_least: int | None = None) -> int | None:
         """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
 
@@ -66,12 +73,21 @@ def highest_in(rows: DataFrame, column: str, at_least: int | None = None) -> int
     return at_least if found is None else found
 
 
-def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that could match ``keys``, judged by the range of their first column.
+def near_keys(keys: DataFrame) -> Column:
+    """A condition that all rows matching ``keys`` meet: the values of their first column if few, else their range.
 
     A join reads the whole table, whereas this filter lets the scan skip files by their statistics.
     """
     first, data_type = F.col(keys.columns[0]), keys.schema[0].dataType
-    # The bounds travel as text, which no time zone can shift.
+    # The values travel as text, which no time zone can shift.
+    listed = [value for (value,) in keys.select(first.cast("string")).distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return first.isin([F.lit(value).cast(data_type) for value in listed if value is not None]) | first.isNull()
     [bounds] = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).collect()
-    return rows.where(first.between(*(F.lit(bound).cast(data_type) for bound in bounds)) | first.isNull())
+    return first.between(*(F.lit(bound).cast(data_type) for bound in bounds)) | first.isNull()
+
+
+def matching(keys: DataFrame) -> Step:
+    """A step that keeps the rows that match ``keys``. While the keys are few, it shuffles none of the rows."""
+    nearby, sent = near_keys(keys), broadcast_if_small(keys)
+    return lambda rows: attach(rows.where(nearby), sent, keys.columns, "left_semi")

@@ -6,20 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _QUERY_ID = "sql.streaming.queryId"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in or below ``folder``, as a stream with a declared schema."""
-    return spark.readStream.load(
-        folder, "parquet", schema, recursiveFileLookup=True, **batch_limit(files_per_batch)
-    )
+    """The Parquet files that land in or below ``folder``, as a stream with a declared schema.
+
+    Files beyond ``files_per_batch`` wait for the next batch of the same run.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **limit)
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The source option that bounds a batch. Files beyond it wait for the next batch of the same run."""
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the state store of the session's new streams, unless the session has chosen one."""
+    for setting, value in _STATE_ON_DISK.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def catch_up(

@@ -1,8 +1,8 @@
 """Monitors that keep a written list current while rows stream in.
 
 Repeats and late rows count correctly however far apart they arrive, so there is no watermark and state grows
-with the distinct keys; on a cluster use the RocksDB state store. Every write replaces rows by key with
-totals, never adds to them, so a replayed batch changes nothing.
+with the distinct keys, which is why it is kept in RocksDB. A batch writes only the keys that it changes. It
+replaces their rows with totals and never adds to them, so a replayed batch changes nothing.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,28 +15,25 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.text import not_null
 from rosterdock.model import DATE, EMPLOYEE_KEY, LONG, TEXT, TIME, schema_of
-from rosterdock.operators.groups import attach
-from rosterdock.operators.logs import audit_events, unanswered_starts
+from rosterdock.operators.logs import STARTED, audit_events, unanswered_starts
 from rosterdock.operators.staging import without_blanks
 from rosterdock.session import materialize, run_together
 from rosterdock.sources.folders import FolderWarehouse
-from rosterdock.sources.tables import Table, Warehouse, near_keys
-from rosterdock.streaming.base import catch_up
+from rosterdock.sources.tables import Table, Warehouse
+from rosterdock.sources.upserts import UpsertTable, look_up, upsert, upsert_table
+from rosterdock.streaming.base import catch_up, keep_state_on_disk
 
 SHARED_IDS = schema_of(cnic=TEXT, employees=LONG, seen_rows=LONG, first_file_id=LONG, last_file_id=LONG)
 DAILY_ERRORS = schema_of(log_date=DATE, error_code=TEXT, errors=LONG, file_errors=LONG, first_at=TIME, last_at=TIME)
 EVENTS = schema_of(upload_id=LONG, status=TEXT, logged_at=TIME)
 STARTS = schema_of(upload_id=LONG, started_at=TIME, deadline=TIME, ended_at=TIME)
+_START_KEY = ["upload_id", "started_at"]
 
 
-def _keep_current(updates: DataFrame, table: Table, checkpoint: str) -> None:
+def _keep_current(updates: DataFrame, table: UpsertTable | Table, checkpoint: str) -> None:
     """Write the totals that each batch changes over the table's rows with the same key."""
-
-    def upsert(batch: DataFrame, _: str) -> None:
-        changed = materialize(batch)
-        table.replace(changed.select(*table.key), changed)
-
-    catch_up(updates, checkpoint, upsert, output_mode="update")
+    keep_state_on_disk(updates.sparkSession)
+    catch_up(updates, checkpoint, lambda batch, _: upsert(table, materialize(batch)), output_mode="update")
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema.toNullable()).dropDuplicates()
 
 
-def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str) -> Table:
+def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str) -> UpsertTable | Table:
     """Keep the table ``duplicate_cnics``: the personal ids that different employees claim in any files.
 
     Each first sighting of an id with an employee counts one employee, so the state of an id is four numbers
@@ -72,12 +69,14 @@ def watch_duplicate_cnics(raw: DataFrame, warehouse: Warehouse, checkpoint: str)
             F.max("file_id").alias("last_file_id"),
         )
     )
-    table = warehouse.table("duplicate_cnics", SHARED_IDS, ["cnic"])
+    table = upsert_table(warehouse, "duplicate_cnics", SHARED_IDS, ["cnic"])
     _keep_current(totals.where("employees > 1"), table, checkpoint)
     return table
 
 
-def watch_error_counts(errors: DataFrame, warehouse: Warehouse, checkpoint: str, quarantine: str) -> Table:
+def watch_error_counts(
+    errors: DataFrame, warehouse: Warehouse, checkpoint: str, quarantine: str
+) -> UpsertTable | Table:
     """Keep the table ``daily_errors``: counts per day and code, in which identical rows count once.
 
     Rows without a time belong to no day, and go to the Parquet folder ``quarantine``. To recognise repeats,
@@ -101,7 +100,7 @@ def watch_error_counts(errors: DataFrame, warehouse: Warehouse, checkpoint: str,
         writer = errors.where(~timed).writeStream.trigger(availableNow=True)
         writer.start(str(quarantine), "parquet", checkpointLocation=f"{checkpoint}/untimed").awaitTermination()
 
-    table = warehouse.table("daily_errors", DAILY_ERRORS, ["log_date", "error_code"])
+    table = upsert_table(warehouse, "daily_errors", DAILY_ERRORS, ["log_date", "error_code"])
     count = partial(_keep_current, totals, table, f"{checkpoint}/counts")
     run_together(warehouse.spark, [count, set_aside])
     return table
@@ -109,30 +108,33 @@ def watch_error_counts(errors: DataFrame, warehouse: Warehouse, checkpoint: str,
 
 def watch_stalled_uploads(
     audit: DataFrame, warehouse: FolderWarehouse, checkpoint: str, patience: timedelta = timedelta(hours=1)
-) -> Table:
+) -> UpsertTable:
     """Keep the table ``stalled_uploads``: starts whose deadline has passed without an ending in time.
 
     The clock is the latest time logged so far. A late ending withdraws an alert, and a late start may need
-    any earlier ending, so events are kept in a table and only the uploads of a batch are looked at again.
+    any earlier ending, so events are kept in a table. A batch looks up only the events of its own uploads, and
+    writes only the alerts of those uploads and of the starts whose deadline it moves the clock past.
     """
-    events = warehouse.table("audit_events", EVENTS, ["upload_id"])
+    events = upsert_table(warehouse, "audit_events", EVENTS, EVENTS.names)
     clock = warehouse.table("audit_clock", schema_of(logged_at=TIME))
-    open_starts = warehouse.table("open_starts", STARTS, ["upload_id", "started_at"])
-    alerts = warehouse.table("stalled_uploads", STARTS)
-
-    def update_starts(batch: DataFrame) -> None:
-        events.append(audit_events(batch))
-        uploads = materialize(audit_events(batch).select("upload_id").distinct())
-        their_events = attach(near_keys(events.read(), uploads), uploads, ["upload_id"], "left_semi")
-        open_starts.replace(uploads, unanswered_starts(their_events, patience))
-
-    def advance_clock(batch: DataFrame) -> None:
-        times = clock.read().union(batch.select("logged_at"))
-        clock.overwrite(times.agg(F.max("logged_at").alias("logged_at")))
+    open_starts = upsert_table(warehouse, "open_starts", STARTS, _START_KEY)
+    alerts = upsert_table(warehouse, "stalled_uploads", STARTS, _START_KEY)
 
     def on_batch(batch: DataFrame, _: str) -> None:
-        run_together(warehouse.spark, [partial(update_starts, batch), partial(advance_clock, batch)])
-        alerts.overwrite(open_starts.read().where(F.col("deadline") < clock.read().scalar()))
+        arrived = materialize(audit_events(batch).distinct())
+        known = materialize(look_up(events, arrived.select("upload_id")).union(arrived).distinct())
+        starts = known.where(F.col("status") == STARTED).select("upload_id", F.col("logged_at").alias("started_at"))
+        unanswered = materialize(unanswered_starts(known, patience))
+        changes = [partial(events.append, arrived), partial(open_starts.replace, starts, unanswered)]
+        run_together(warehouse.spark, changes)
+
+        before = clock.read()
+        now = materialize(before.union(batch.select("logged_at")).agg(F.max("logged_at").alias("logged_at")))
+        waiting = open_starts.read().where(F.col("deadline") >= before.scalar())
+        due = waiting.union(unanswered).where(F.col("deadline") < now.scalar()).distinct()
+        alerts.replace(starts, materialize(due))
+        # The clock moves last, so that a repeated batch finds the same starts waiting.
+        clock.overwrite(now)
 
     catch_up(audit, checkpoint, on_batch)
     return alerts

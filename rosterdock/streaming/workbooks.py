@@ -1,27 +1,36 @@
 """Unattended loading of the workbooks that land in a folder, each exactly once across stops and restarts.
 
-The stream's checkpoint knows which paths were seen, and each batch is a named run, so a batch that was
-interrupted keeps its ids and replaces its own rows. Files must be moved into the folder whole; one that is
-overwritten under the same path is not loaded again.
+The executors list the folder, and the paths that are new join a table of arrivals beside the checkpoint. A stream
+over that table loads them. Each batch is a named run, so one that was interrupted keeps its ids and replaces its
+own rows. Files must be moved into the folder whole; one that is overwritten under the same path is not loaded again.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rosterdock.model import EMPLOYEE_SHEET
+from rosterdock.model import EMPLOYEE_SHEET, LONG, TEXT, schema_of
 from rosterdock.operators.routing import BASE_TABLE
 from rosterdock.plans.importer import import_ledger, import_workbooks
 from rosterdock.plans.runs import Run
 from rosterdock.plans.upload import STANDARD, Conventions, upload_workbooks
 from rosterdock.session import materialize
+from rosterdock.sources.files import make_folder
 from rosterdock.sources.store import UploadStore
 from rosterdock.sources.tables import Table, Warehouse
-from rosterdock.sources.workbooks import FOLDER_OPTIONS, zero_byte_files
-from rosterdock.streaming.base import batch_limit, catch_up
+from rosterdock.sources.workbooks import list_files
+from rosterdock.streaming.base import catch_up, read_stream
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_ARRIVALS = schema_of(path=TEXT, length=LONG)
+
+
+def _note_arrivals(spark: SparkSession, folder: str, arrivals: str, files_per_batch: int | None) -> None:
+    """Add the folder's files that are not among the ``arrivals`` yet, in Parquet files of ``files_per_batch``."""
+    seen = spark.read.schema(_ARRIVALS).parquet(arrivals)
+    new = materialize(list_files(spark, folder).join(seen, "path", "left_anti").hint("rebalance"))
+    if not new.isEmpty():
+        writer = new.sortWithinPartitions("path").write.option("maxRecordsPerFile", files_per_batch or 0)
+        writer.parquet(arrivals, mode="append")
 
 
 def _load_new_files(
@@ -35,17 +44,11 @@ def _load_new_files(
 ) -> None:
     def on_batch(files: DataFrame, name: str) -> None:
         run = Run.start(ledger, name)
-        load(run.identify(files, id_pattern), run)
-
-    options = {**FOLDER_OPTIONS, **batch_limit(files_per_batch)}
-    stream = spark.readStream.load(str(folder), "binaryFile", _BINARY_FILE, **options)
-    catch_up(stream.select("path", "content"), checkpoint, on_batch)
+        load(run.workbooks(files, id_pattern), run)
 
-    unrecorded = materialize(zero_byte_files(spark, folder).join(ledger.read(), "path", "left_anti"))
-    if not unrecorded.isEmpty():
-        run = Run.start(ledger)
-        refusal = {"status": F.lit("UNREADABLE"), "reason": F.lit("the file is empty")}
-        run.record(run.identify(unrecorded, id_pattern).drop("content").withColumns(refusal))
+    arrivals = make_folder(spark, f"{checkpoint}/arrivals")
+    _note_arrivals(spark, folder, arrivals, files_per_batch)
+    catch_up(read_stream(spark, arrivals, _ARRIVALS, 1 if files_per_batch else None), f"{checkpoint}/stream", on_batch)
 
 
 def ingest_new_files(

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results. Every person and id in the tests is made up."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,6 +54,22 @@ def records(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def rows_on_disk(folder):
+    """The rows in all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key) for key in changes}

@@ -32,6 +32,12 @@ def test_workbooks_are_generated_uploaded_twice_and_withdrawn_once(store, wareho
     assert set(before) <= set(capsys.readouterr().out.splitlines())
     assert values(store.staging.read(), "upload_id") == [2] * 5
 
+    main(["export-members", str(inbox / "renewal"), "--rows-per-workbook", "3", *place])
+    assert len(list(inbox.glob("renewal/current/to=ACME_*/*.xlsx"))) == 2
+    before = input_paths(store.staging.read())
+    main(["erase", "2100-01-01", *place])
+    assert store.staging.read().isEmpty() and set(before) <= set(capsys.readouterr().out.splitlines())
+
 
 def test_workbooks_are_imported_into_the_database_that_a_file_names(spark, inbox, tmp_path):
     (inbox / "a.xlsx").write_bytes(staff_list("007"))

@@ -80,3 +80,13 @@ def test_similar_files_are_exactly_those_that_comparing_all_pairs_finds(spark, m
     pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(200), 2))
     found = copies.similar_files(frame(spark, rows, RAW_ROWS), threshold)
     assert bag(found) == bag(pair for pair in pairs if pair[2] >= threshold)
+
+
+def test_large_pairs_right_at_the_threshold_are_reported(spark):
+    def file_of(first, end, side):
+        rows = spark.range(first, end).selectExpr("id", "explode(sequence(0, 4)) AS pair")
+        return rows.selectExpr(f"bigint(2 * pair + {side}) AS file_id", "concat(pair, '-', id) AS cnic")
+
+    found = copies.similar_files(file_of(0, 180_000, 0).union(file_of(20_000, 200_000, 1))).collect()
+    assert sorted(row[:2] for row in found) == [(2 * pair, 2 * pair + 1) for pair in range(5)]
+    assert all(row.similarity == pytest.approx(0.8, abs=0.02) for row in found)

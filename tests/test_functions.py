@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterdock.functions import cells, draws, text
-from rosterdock.functions.dates import add_days, parse_date
+from rosterdock.functions.dates import FREE_FORM_SPELLINGS, add_days, parse_date, read_date
 from rosterdock.operators.headers import normalize_columns
 from tests import brute_force, helpers
 from tests.helpers import frame
@@ -37,6 +37,18 @@ def test_column_names_lose_padding_and_case_and_then_stay_as_they_are(spark):
     assert apply(spark, name, names) == names
 
 
+@pytest.mark.parametrize("language", ["tr", "lt", "el"])
+def test_column_names_do_not_depend_on_the_locale(spark, language):
+    headers, locales = ["prämie id", "i\u0307é", "όνομα"], spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        names = apply(spark, text.column_name(F.col("value"), F.col("place")), headers)
+    finally:
+        locales.setDefault(before)
+    assert names == [header.upper() for header in headers]
+
+
 def test_a_frames_own_columns_are_normalized_and_must_not_clash(spark):
     table = spark.sql("SELECT 1, 2, 3")
     assert normalize_columns(table.toDF(" cnic\xa0", "Größe", "")).columns == ["CNIC", "GRÖSSE", "UNNAMED: 2"]
@@ -60,6 +72,23 @@ def test_ambiguous_dates_are_month_first_and_the_rest_day_first(spark):
     assert apply(spark, parse_date("value"), inputs) == [date(2020, 3, 4), date(2020, 4, 13)] * 2
 
 
+def test_a_later_spelling_reads_what_an_earlier_one_only_seems_to(spark):
+    found = apply(spark, parse_date("value", ["yyyyMMdd", "ddMMyyyy"]), ["01020230", "01020228", "31020230"])
+    assert found == [date(230, 2, 1), date(102, 2, 28), None]
+
+
+def test_free_form_dates_are_an_option_and_mark_guessed_centuries(spark):
+    day = date(2021, 3, 4)
+    expected = dict.fromkeys(["2021-03-04T15:04:05", "2021-03-04 15:04:05.678", " 3/4/2021 3:04 pm"], (day, False))
+    expected |= dict.fromkeys(["04-MAR-21", "3/4/21"], (day, True))
+    expected |= {"13/4/74": (date(2074, 4, 13), True), "1/1/75": (date(1975, 1, 1), True)}
+    expected |= {"2/29/00": (date(2000, 2, 29), True), "2/29/01": None, "3/4/2021 13:04 PM": None, None: None}
+    assert apply(spark, read_date("value", FREE_FORM_SPELLINGS, current_year=2025), expected) == [*expected.values()]
+    assert apply(spark, parse_date("value"), expected) == [None] * len(expected)
+    zoned = parse_date("value", ["yyyy-MM-dd'T'HH:mm:ss.SX"])
+    assert apply(spark, zoned, ["2021-03-04T23:59:59.1Z", "2021-03-04T00:00:00.123456+05:00"]) == [day, day]
+
+
 def test_awkward_dates_are_read_like_the_standard_library_reads_them(spark):
     inputs = [value for value in GOOD_DATES + JUNK_DATES if value] + ["31-Feb-2020", "Mar 5, 2020", "--", "$1"]
     assert apply(spark, parse_date("value"), inputs) == [brute_force.read_date(value) for value in inputs]

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.model import SHEET_HEADS, SHEET_ROWS
@@ -15,7 +16,7 @@ from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.sheets import OpenedSheets
 from rosterdock.sources.workbooks import open_workbooks, read_workbooks
 from tests.handmade import workbook
-from tests.helpers import frame, values
+from tests.helpers import frame, jobs_of, values
 
 
 def opened(spark, *sheets):
@@ -114,6 +115,17 @@ def test_like_named_sheets_are_combined_straight_from_workbooks(spark, warehouse
     assert values(combined.quarantine.read(), "column_name", "row_no", "cell_text") == [("N", 3, str(10**14))]
 
 
+def test_many_sheet_names_with_the_same_columns_need_no_more_jobs_than_few(spark, warehouse):
+    sheets = opened(spark, *([["n", "text"], [number, "x"], [None, "y"]] for number in range(120)))
+
+    def combine(names):
+        named = sheets.per_sheet(lambda heads: heads.withColumn("sheet_name", F.hex(F.col("sheet_id") % names)))
+        found = values(combine_sheets_by_name(named, warehouse).report(), "column_name", "table_rows", "filled_rows")
+        assert found == [("N", 240 // names, 120 // names)] * names + [("TEXT", 240 // names, 240 // names)] * names
+
+    assert jobs_of(spark, lambda: combine(120)) <= jobs_of(spark, lambda: combine(4)) + 3
+
+
 def test_names_that_only_spark_would_confuse_get_columns_of_their_own(spark, warehouse):
     ohm, omega = "\N{OHM SIGN}", "\N{GREEK CAPITAL LETTER OMEGA}"
     report = combine_sheets_by_name(opened(spark, [[ohm, "row_no"], [1, 2]], [[omega], ["x"]]), warehouse).report()

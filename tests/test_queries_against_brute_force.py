@@ -5,7 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rosterdock.model import FIELDS
+from rosterdock.plans.upload import upload_workbooks
 from rosterdock.queries import database, identity, streams, workbooks
+from rosterdock.queries.workspace import new_store
+from rosterdock.sources.datasets import load
 from tests import brute_force
 from tests.helpers import bag, records
 
@@ -55,6 +59,14 @@ def test_run_upload(spark, tables):
     assert bag(workbooks.run_upload(spark, tables)) == bag(report)
 
 
+def test_upload_into_existing_tables_stages_what_an_ordinary_upload_does(spark, odd_dir):
+    store = new_store(spark, odd_dir, staging="staging_rows")
+    upload_workbooks(load(spark, odd_dir, "upload_files"), store)
+    expected = bag(store.staging.read().select("upload_id", *FIELDS))
+    assert expected.total() > len(records(odd_dir, "staging_rows"))
+    assert bag(workbooks.upload_into_existing_tables(spark, odd_dir)) == expected
+
+
 def test_run_upload_to_database(spark, odd_dir):
     _, errors = brute_force.upload(records(odd_dir, "upload_files"), first_id=1)
     assert bag(database.run_upload_to_database(spark, odd_dir)) == bag(errors)

@@ -1,6 +1,7 @@
 """Streaming jobs across stops, restarts, replays and late rows."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from rosterdock.streaming.members import merge_new_uploads
 from rosterdock.streaming.monitors import watch_duplicate_cnics, watch_error_counts, watch_stalled_uploads
 from rosterdock.streaming.workbooks import import_new_files, ingest_new_files
 from tests.handmade import staff_list, workbook
-from tests.helpers import employee, frame, stopping_at, values
+from tests.helpers import employee, frame, rows_on_disk, stopping_at, values
 
 
 @pytest.fixture
@@ -55,6 +56,16 @@ def test_each_workbook_is_uploaded_exactly_once(store, inbox, checkpoint, monkey
     assert sorted((tmp_path / "tables").rglob("*")) == files
 
 
+def test_names_that_spark_would_hide_are_ingested_in_batches_of_the_given_size(store, inbox, checkpoint):
+    (inbox / "_march").mkdir()
+    for name in ("a.xlsx", "_b.xlsx", "_march/c.xlsx"):
+        (inbox / name).write_bytes(staff_list("1"))
+    ingest_new_files(str(inbox), store, checkpoint, files_per_batch=2)
+    loaded = store.intake.read().where("status = 'LOADED'")
+    assert values(loaded, "file_name") == ["_b.xlsx", "a.xlsx", "c.xlsx"]
+    assert values(loaded.groupBy("run_id").count(), "count") == [1, 2]
+
+
 def test_an_import_stopped_between_two_tables_adds_no_rows_twice(warehouse, inbox, checkpoint, monkeypatch):
     (inbox / "a.xlsx").write_bytes(workbook({"First": [["n"], [1]], "Second": [["m"], [2]]}))
     with stopping_at(monkeypatch, "T_1"), pytest.raises(StreamingQueryException, match="stopped"):
@@ -75,6 +86,27 @@ def test_a_late_upload_does_not_overwrite_a_newer_one(warehouse, arrive, checkpo
     assert values(tables.quarantine.read(), "emp_code") == ["E4"]
 
 
+def test_a_small_scattered_batch_writes_about_as_many_rows_as_it_changes(spark, warehouse, arrive, checkpoint):
+    tables = MemberTables(warehouse)
+    tables.members.append(spark.range(80_000).selectExpr("'A' AS client_code", "concat('E', id) AS emp_code"))
+    tables.members.compact()
+    before = rows_on_disk(warehouse.root)
+    merge_new_uploads(arrive(STAGING, *(employee(1, no) for no in range(0, 80_000, 5000))), tables, checkpoint)
+    assert rows_on_disk(warehouse.root) - before == 16 + 1
+    assert values(tables.members.read().groupBy("upload_id").count(), "upload_id", "count") == [(None, 79_984), (1, 16)]
+
+
+def test_a_batch_leaves_the_alerts_of_other_uploads_alone(warehouse, arrive, checkpoint):
+    def start(upload_id, day):
+        return upload_id, None, None, "STARTED", datetime(2024, 1, day)
+
+    overdue = [start(upload_id, 1) for upload_id in range(500)]
+    watch_stalled_uploads(arrive(AUDIT_EVENTS, *overdue, start(500, 2)), warehouse, checkpoint)
+    before = rows_on_disk(warehouse.root)
+    alerts = watch_stalled_uploads(arrive(AUDIT_EVENTS, start(501, 3)), warehouse, checkpoint)
+    assert values(alerts.read(), "upload_id") == list(range(501)) and rows_on_disk(warehouse.root) - before < 10
+
+
 def test_a_replayed_batch_counts_no_claim_twice(warehouse, arrive, checkpoint, monkeypatch):
     def claim(file_id, emp_code):
         return {"file_id": file_id, "cnic": "1", "client_code": "A", "emp_code": emp_code}
@@ -86,6 +118,7 @@ def test_a_replayed_batch_counts_no_claim_twice(warehouse, arrive, checkpoint, m
         watch_duplicate_cnics(stream, warehouse, checkpoint)
     watch_duplicate_cnics(stream, warehouse, checkpoint)
     assert [tuple(row) for row in table.read().collect()] == [("1", 2, 3, 2, 9)]
+    assert "RocksDBStateStoreProvider" in Path(checkpoint, "offsets", "0").read_text()
 
 
 def test_late_errors_correct_their_day_and_repeats_count_once(spark, warehouse, arrive, checkpoint, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.plans.export import copy_from_database
+from rosterdock.sources import upserts
 from rosterdock.sources.catalog import CatalogWarehouse
 from rosterdock.sources.database import Database
 from rosterdock.sources.embedded import embedded_database
@@ -87,8 +88,52 @@ def test_replace_rewrites_only_the_files_with_a_match_and_deletes_none(spark, wa
     assert table.paths() == paths
 
 
-def test_rows_with_a_null_key_can_be_replaced(spark, warehouse):
-    table = pairs_table(warehouse, [(None, "a")], [(1, "b")])
+@pytest.mark.parametrize("kind", ["warehouse", "database"])
+def test_text_keys_are_compared_whole(spark, request, kind):
+    names = [None, "", " ", "x" * 5000, "x" * 5000 + "a", "x" * 5000 + "b"]
+    table = pairs_table(request.getfixturevalue(kind), list(enumerate(names)))
+    table.replace(frame(spark, [(None,), ("",), (names[4],)], "name string"))
+    assert values(table.read(), "upload_id") == [2, 3, 5]
+
+
+def test_upserts_replace_whole_keys_before_and_after_being_tidied(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "CHANGES_BEFORE_TIDYING", 3)
+    table, expected = upserts.upsert_table(warehouse, "pairs", StructType.fromDDL(PAIRS), ["upload_id"]), []
+    batches = [(range(30), range(30)), ([1, 2], [1, 1]), ([None], [None]), ([1, 3], [3]), ([None, 2], [2]), ([3], [])]
+    for name, (keys, kept) in zip("abcdef", batches):
+        rows = [(key, name) for key in kept]
+        table.replace(frame(spark, [(key,) for key in keys], "upload_id long"), frame(spark, rows, PAIRS))
+        expected = [row for row in expected if row[0] not in keys] + rows
+        assert bag(table.read()) == bag(expected)
+    assert table.base.version() == 1 and len(table.changes.paths()) == 1
+    assert bag(table.read(frame(spark, [(1,), (2,), (4,)], "upload_id long"))) == bag([(2, "e"), (4, "a")])
+
+
+def test_fetching_one_upload_sends_no_aggregate_over_the_whole_table(spark, database, monkeypatch, tmp_path):
+    table, asked, ask = database.table("pairs", StructType.fromDDL(PAIRS), ["upload_id"]), [], Database.ask
+    table.append(frame(spark, [(1, "a"), (2, "b")], PAIRS))
+    assert database.ask("SELECT COUNT(*) FROM sys.sysconglomerates WHERE conglomeratename LIKE 'KEY%'") == [[1]]
+    monkeypatch.setattr(Database, "ask", lambda self, query: asked.append(query) or ask(self, query))
+    copy = copy_from_database(database, str(tmp_path), table="pairs", split_by=["upload_id"], upload_id=2)
+    assert values(table.read_range("upload_id", 2, 2), "name") == values(copy, "name") == ["b"]
+    assert asked and all("BETWEEN 2 AND 2" in query for query in asked)
+
+
+def test_an_append_to_a_database_computes_its_input_once(spark, database):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    pairs_table(database).append(frame(spark, [(1, "a"), (2, "b")], PAIRS).mapInArrow(counted, PAIRS))
+    assert computed.value == 2
+
+
+@pytest.mark.parametrize("kind", ["warehouse", "database"])
+def test_rows_with_a_null_key_can_be_replaced(spark, request, kind):
+    table = pairs_table(request.getfixturevalue(kind), [(None, "a")], [(1, "b")])
     table.replace(frame(spark, [(None,)], "upload_id long"))
     assert values(table.read(), "name") == ["b"]
 

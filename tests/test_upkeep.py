@@ -1,17 +1,25 @@
 """Jobs that change what is already stored: merging members, withdrawing, archiving and exporting."""
 
 import csv
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from rosterdock.model import AUDIT_EVENTS, ERRORS, MEMBERS
-from rosterdock.plans.export import export_rejected_rows, read_rejected_rows
+from rosterdock.model import AUDIT_EVENTS, ERRORS, FIELDS, MEMBERS
+from rosterdock.plans.erasure import erase_lapsed_people
+from rosterdock.plans.export import (
+    export_member_workbooks,
+    export_rejected_rows,
+    read_member_workbooks,
+    read_rejected_rows,
+)
 from rosterdock.plans.housekeeping import archive_staging, stored_uploads, withdraw_reloaded_uploads
 from rosterdock.plans.members import MemberTables, merge_members
-from tests.helpers import employee, frame, staged, stopping_at, values
+from rosterdock.plans.upload import upload_folder
+from rosterdock.sources.workbooks import read_workbooks, scan_workbooks
+from tests.helpers import bag, employee, frame, staged, stopping_at, values
 
 
 def test_a_merge_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch):
@@ -70,6 +78,8 @@ def test_each_sender_gets_a_folder_of_plain_csv_and_a_rerun_replaces_it(spark, t
             [row] = csv.DictReader(lines)
         assert row["emp_name"] == 'é,"x"\n' and "MISSING_CNIC" in row["error_codes"]
 
+    assert export_rejected_rows(staged(spark, *rows[:2]), str(tmp_path)) == str(written)
+    assert len(list(written.rglob("to=*"))) == len(list(written.rglob("*.csv"))) == 2
     export_rejected_rows(staged(spark, employee(1, 2)), str(tmp_path))
     assert read_rejected_rows(spark, str(tmp_path)).isEmpty()
 
@@ -81,3 +91,39 @@ def test_any_text_survives_the_export(spark, tmp_path):
     export_rejected_rows(staged(spark, *rows), str(tmp_path))
     found = values(read_rejected_rows(spark, str(tmp_path)), "row_no", "client_code", "email")
     assert found == [(row_no, text, text) for row_no, text in enumerate(texts)]
+
+
+def test_exported_members_load_as_they_are_and_a_rerun_replaces_them(spark, store, tmp_path):
+    awkward = {"emp_name": " =A1\né ", "passport_no": "007", "dob": date(1900, 2, 28), "join_date": date(1900, 3, 1)}
+    members = staged(spark, *(employee(1, no, **awkward) for no in range(5)), employee(1, 9, client_code="../a"))
+    folder = str(tmp_path / "renewal")
+    export_member_workbooks(staged(spark, employee(1, 2, client_code="Gone")), folder)
+    written = export_member_workbooks(members, folder, rows_per_workbook=2)
+
+    assert sorted(len(list(client.iterdir())) for client in Path(written).iterdir()) == [1, 3]
+    places = values(read_member_workbooks(spark, folder), "emp_code", "recipient", "workbook_no", "row_no")
+    assert places == [*((f"E{no}", "A", no // 2 + 1, no % 2 + 2) for no in range(5)), ("E9", "../a", 1, 2)]
+    cells, _ = scan_workbooks(read_workbooks(spark, written))
+    early = values(cells.where("cell_text LIKE '1900%'").select("kind", "cell_text").distinct(), "kind", "cell_text")
+    assert early == [("date", "1900-03-01 00:00:00"), ("text", "1900-02-28")]
+    upload_folder(written, store)
+    assert bag(store.accepted.read().select(*FIELDS)) == bag(members.select(*FIELDS))
+
+
+@pytest.mark.parametrize("table", ["error_log", "members", "staging"])
+def test_a_stopped_erasure_is_completed_by_the_next_run(spark, store, monkeypatch, table):
+    lapsed, renewed, old = "12345-6789012-3", "3210987654321", date(2020, 1, 1)
+    rows = [employee(1, no, cnic=cnic, ins_end_date=old) for no, cnic in enumerate([lapsed, renewed, "1" * 13])]
+    members = MemberTables(store.warehouse).members
+    members.append(staged(spark, rows[0], employee(1, 1, cnic=renewed)).select(*MEMBERS.names))
+    store.errors.append(frame(spark, [(1, 0, "E0"), (1, 0, "E0"), (1, None, "E1")], ERRORS))
+    for copy in (store.staging, store.accepted):
+        copy.append(staged(spark, *rows))
+    with stopping_at(monkeypatch, table), pytest.raises(RuntimeError, match="stopped"):
+        erase_lapsed_people(store, date(2020, 1, 2))
+
+    erase_lapsed_people(store, date(2020, 1, 2))
+    in_use = [table.read().inputFiles() for table in (store.staging, store.accepted, store.errors, members)]
+    assert [values(spark.read.parquet(*files), "emp_code") for files in in_use] == [["E1", "E2"]] * 2 + [["E1"]] * 2
+    erase_lapsed_people(store, date(2020, 1, 2))
+    assert [table.read().inputFiles() for table in (store.staging, store.accepted, store.errors, members)] == in_use

@@ -1,20 +1,25 @@
 """The upload job and its parts: staging, processing, resuming and looking uploads up."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from rosterdock.model import AUDIT_EVENTS, RAW_FILES, RAW_ROWS
-from rosterdock.operators import staging
+from rosterdock.functions.dates import FREE_FORM_SPELLINGS
+from rosterdock.model import AUDIT_EVENTS, DATE_FIELDS, FIELDS, RAW_FILES, RAW_ROWS
+from rosterdock.operators import groups, staging
 from rosterdock.operators.layout import EMPLOYEE_LAYOUT
+from rosterdock.operators.logs import processing_attempts
 from rosterdock.operators.validation import ROW_FAULTS
 from rosterdock.plans.processing import process_uploads, resume_uploads
-from rosterdock.plans.upload import Conventions, stage_upload, upload_folder
+from rosterdock.plans.runs import Run
+from rosterdock.plans.upload import Conventions, stage_upload, upload_folder, upload_into_existing_tables
 from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.store import UploadStore
+from rosterdock.sources.workbooks import list_files
 from tests.handmade import HEADERS, staff_list, workbook
-from tests.helpers import bag, employee, frame, staged, stopping_at, values
+from tests.helpers import bag, employee, frame, settings, staged, stopping_at, values
 
 ROW = ["A", "E1", "Name", "1"]
 
@@ -105,6 +110,71 @@ def test_a_database_store_continues_its_ids_and_redoes_a_named_run(spark, inbox)
         assert values(store.errors_for_upload(5), "row_no", "staged") == [(2, True), (3, True)]
 
 
+def test_names_that_spark_would_hide_are_loaded_in_path_order(store, inbox):
+    (inbox / "_march").mkdir()
+    names = [".d.xlsx", "_b.xlsx", "_march/c.xlsx", "a.xlsx"]
+    for name in names:
+        (inbox / name).write_bytes(staff_list(name))
+    upload_folder(str(inbox), store)
+    assert values(store.accepted.read(), "upload_id", "cnic") == list(enumerate(names, 1))
+
+
+def test_no_run_shuffles_the_bytes_of_workbooks(spark, store, inbox, capsys):
+    (inbox / "a.xlsx").write_bytes(staff_list("1"))
+    upload_folder(str(inbox), store, run_id="repeated")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for run_id in ("new", "repeated"):
+            Run.start(store.intake, run_id).workbooks(list_files(spark, str(inbox))).explain("formatted")
+            shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+            assert shuffled and not any("content" in columns for columns in shuffled)
+
+
+def test_a_hot_file_is_known_from_its_size_without_being_counted_again(store, inbox, monkeypatch):
+    monkeypatch.setattr(groups, "hot_groups", None)
+    (inbox / "a.xlsx").write_bytes(staff_list(*map(str, range(5000)), "7", None, None))
+    (inbox / "b.xlsx").write_bytes(staff_list("7", None, None))
+    report = upload_folder(str(inbox), store).report()
+    assert values(report, "total_rows", "duplicate_rows", "rejected_rows") == [(3, 2, 2), (5003, 4, 4)]
+    assert values(store.duplicates.read().where("upload_id = 1"), "first_row_no") == [9, 9, 5003, 5003]
+
+
+def test_free_form_dates_are_read_only_on_request(store, inbox):
+    (inbox / "a.xlsx").write_bytes(workbook({"EMPLOYEES": [[*HEADERS, "DOB"], [*ROW, "04-Mar-75"]]}))
+    assert values(upload_folder(str(inbox), store).files, "status") == ["BAD_DATE"]
+    upload_folder(str(inbox), store, conventions=Conventions(spellings=FREE_FORM_SPELLINGS, current_year=2025))
+    assert values(store.accepted.read(), "dob") == [date(1975, 3, 4)]
+
+
+def test_attempts_are_logged_on_request(store, inbox):
+    (inbox / "a.xlsx").write_bytes(staff_list("1"))
+    broken = Conventions(faults={"BROKEN": "boolean(raise_error(concat('broken rule', cnic)))"}, log_attempts=True)
+    with pytest.raises(SparkRuntimeException, match="broken rule"):
+        upload_folder(str(inbox), store, conventions=broken)
+    assert values(resume_uploads(store, log_attempts=True), "earlier_attempts") == [1]
+    assert values(processing_attempts(store.audit.read()), "attempt_no", "outcome") == [(1, "FAILED"), (2, "DONE")]
+
+
+def test_tables_made_by_hand_are_filled_and_read_in_their_own_columns(spark, inbox):
+    (inbox / "a.xlsx").write_bytes(staff_list("007", None))
+    (inbox / "b.xlsx").write_bytes(b"")
+    fields = ", ".join(f"{field} {'DATE' if field in DATE_FIELDS else 'VARCHAR(50)'}" for field in reversed(FIELDS))
+    with embedded_database(spark) as database:
+        database.execute(
+            f"CREATE TABLE stage ({fields}, upload_id NUMERIC(10))",
+            "CREATE TABLE calls (upload_id INT, status VARCHAR(9), logged_at TIMESTAMP, site CHAR(2) DEFAULT 'HQ')",
+            "CREATE TABLE faults (id INT GENERATED ALWAYS AS IDENTITY, upload_id INT, error_code VARCHAR(30))",
+            "INSERT INTO stage (upload_id) VALUES 41",
+        )
+        uploads = upload_into_existing_tables(str(inbox), database, "stage", "calls", "faults")
+        assert values(database.scan("stage"), "UPLOAD_ID", "CNIC") == [(41, None), (42, None), (42, "007")]
+        assert values(uploads.report(), "status", "upload_id") == [("LOADED", 42), ("UNREADABLE", None)]
+        assert values(uploads.store.audit_for_upload(42), "status", "SITE") == [("DONE", "HQ")]
+        assert bag(uploads.store.errors_for_upload(42)) == bag([(1, 42, "MISSING_CNIC")])
+        assert database.ask("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == [[3]]
+        with pytest.raises(ValueError, match="no table absent"):
+            upload_into_existing_tables(str(inbox), database, "stage", "absent", "faults")
+
+
 def test_tables_that_were_never_written_read_as_empty(store):
     assert store.audit_for_upload(1).isEmpty() and store.errors_for_upload(1).isEmpty()
     assert staging.next_upload_id(store.staging.read()).first()[0] == 1
