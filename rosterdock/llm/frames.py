@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from rosterdock.functions.text import quoted
 from rosterdock.llm.arrays import chunks
-from rosterdock.operators.groups import attach, with_group_values
+from rosterdock.operators.groups import attach, broadcast_if_small, with_group_values
 from rosterdock.session import materialize, shuffle_partitions
 
-BROADCAST_BYTES = 48 << 20
-_ROW_OVERHEAD = 64
-
 
 def named(name: str) -> Column:
     """The column of exactly this name, dots and all."""
@@ -102,12 +99,6 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(named(id_column).alias("id"), *hashes)
 
 
-def broadcast_if_small(facts: DataFrame) -> DataFrame:
-    """Measure ``facts``, and mark them for broadcast if within ``BROADCAST_BYTES``. Larger ones are shuffled."""
-    size = facts.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()[0] or 0
-    return F.broadcast(facts) if size <= BROADCAST_BYTES else facts
-
-
 def kept_rows(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """One row of ``documents`` for each ``key`` that any row of ``decisions`` marks as ``kept``.
 

@@ -33,16 +33,9 @@ from rosterdock.llm.arrays import (
     sorted_sets,
     split_words,
 )
-from rosterdock.llm.frames import (
-    broadcast_if_small,
-    chunk_function,
-    kept_rows,
-    numbered,
-    row_key,
-    text_of,
-    with_totals,
-)
+from rosterdock.llm.frames import chunk_function, kept_rows, numbered, row_key, text_of, with_totals
 from rosterdock.llm.tiles import compare_tiles, with_components, with_tiles
+from rosterdock.operators.groups import broadcast_if_small
 from rosterdock.session import materialize
 
 _SHINGLES_AT_ONCE = 1024

@@ -159,7 +159,7 @@ _MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})"
 # Each kind's pattern, and what gives the pseudonym of a valid value. Earlier kinds are tried first.
 KINDS: dict[str, tuple[str, Callable[[Permutation, str], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "credential": (r"AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[\w+/-]{8,512}", _credential),
+    "credential": (r"AKIA[0-9A-Z]{16}|(?i:password|secret|token|api_key) ?[=:] ?[\"']?[\w+/-]{8,512}", _credential),
     "iban": (r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)", _iban),
     "cnic": (r"[1-8]\d{4}-\d{7}-\d", _cnic),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),

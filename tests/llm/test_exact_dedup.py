@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rosterdock.llm import frames
 from rosterdock.llm.exact_dedup import drop_exact_copies, find_exact_copies, frequent_digests
+from rosterdock.operators import groups
 from tests.helpers import bag
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -40,9 +40,9 @@ def test_odd_rows(odd_documents):
     assert bag(find_exact_copies(odd_documents)) == bag(by_brute_force(ODD_ROWS))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, groups.BROADCAST_BYTES])
 def test_dropping_leaves_one_unchanged_row_per_text(odd_documents, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", broadcast_bytes)
     kept = drop_exact_copies(odd_documents)
     rows = bag(kept)
     assert kept.columns == odd_documents.columns and rows <= bag(odd_documents)

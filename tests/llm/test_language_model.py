@@ -69,10 +69,8 @@ def test_the_model_learns_word_order(spark):
 
 def test_joined_counts_give_the_same_scores_as_listed_ones(spark):
     rows = documents(spark, [(no, prose(no)) for no in range(200)]).coalesce(1)
-    few, all_of_them = (
-        np.array(LanguageModel(rows.limit(150), vector_words=10, listed_words=listed).score(rows).sort("doc_id").collect())
-        for listed in (40, 1_000_000)
-    )
+    models = (LanguageModel(rows.limit(150), vector_words=10, listed_words=listed) for listed in (40, 1_000_000))
+    few, all_of_them = (np.array(model.score(rows).sort("doc_id").collect()) for model in models)
     assert few == pytest.approx(all_of_them, rel=1e-9)
 
 

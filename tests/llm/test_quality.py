@@ -49,9 +49,8 @@ def test_it_agrees_with_the_given_labels_which_it_never_sees(spark, data_dir):
 def test_a_small_sample_judges_unseen_texts_under_any_partitioning(spark):
     training = documents(spark, [(no, prose(no, 5 + no % 200) if no % 5 else junk(no)) for no in range(1200)])
     unseen = documents(spark, [(no, prose(no, 3 + no % 90) if no % 3 else junk(no)) for no in range(2000, 2200)])
-    scores, again = (
-        QualityClassifier(rows, sample_texts=300).score(unseen).collect() for rows in (training, training.repartition(5))
-    )
+    classifiers = (QualityClassifier(rows, sample_texts=300) for rows in (training, training.repartition(5)))
+    scores, again = (classifier.score(unseen).collect() for classifier in classifiers)
     assert all(row.kept == bool(row.doc_id % 3) for row in scores)
     assert bag(scores) == bag(again)
 
