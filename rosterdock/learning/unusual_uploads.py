@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import compact_id, not_null
-from rosterdock.model import FIELDS
+from rosterdock.model import FIELDS, REQUIRED_FIELDS
 from rosterdock.operators.groups import attach
 from rosterdock.operators.members import compare_uploads
 from rosterdock.session import materialize
@@ -31,8 +31,8 @@ class Measure:
 
     ``value`` and ``least_spread`` are SQL over ``upload_measures``. The least spread keeps a very regular
     client from being flagged for trifles, and grows for small uploads, whose shares vary by chance.
-    ``forgivable`` departures are let pass once they are common among all clients, as leaving out an optional
-    column may be.
+    ``forgivable`` departures are let pass once they are, taken together, common among all clients, as leaving
+    out some optional column may be.
     """
 
     value: str
@@ -43,20 +43,39 @@ class Measure:
 
 
 MEASURES = (
-    Measure("ln(total_rows)", "0.08 + 0.15 / sqrt(total_rows)", "MORE_ROWS", "FEWER_ROWS"),
+    # Of two middle values the lower is the usual one, and of two sizes that should be the full list's.
+    Measure("-ln(total_rows)", "0.08 + 0.15 / sqrt(total_rows)", "FEWER_ROWS", "MORE_ROWS"),
     Measure("turnover", "0.06 + 0.2 / sqrt(total_rows)", "HIGH_TURNOVER"),
     Measure("changed_id_share", "0.02 + 0.25 / sqrt(greatest(stayers, 1))", "IDS_CHANGED"),
     Measure("log1p(date_spread_days)", "0.1 + 0.7 / sqrt(total_rows)", "DATES_SCATTERED", "DATES_BUNCHED"),
-    *(Measure(f"blank_shares.{f}", "0.05 + 0.5 / sqrt(total_rows)", "MORE_BLANKS", forgivable=True) for f in FIELDS),
+    *(
+        Measure(f"blank_shares.{f}", "0.05 + 0.5 / sqrt(total_rows)", "MORE_BLANKS", "", f not in REQUIRED_FIELDS)
+        for f in FIELDS
+    ),
 )
 
 
+def _own_id_changes(pairs: DataFrame) -> DataFrame:
+    """Per upload, the share of ``changed`` ids that its neighbours cannot be blamed for.
+
+    A slid upload differs from the uploads on both of its sides. So what a neighbour also changes on its far side
+    is taken off, and the neighbour that then agrees better counts.
+    """
+    ends = ["upload_id", "previous_upload_id"]
+    sides = pairs.select(*ends, "changed", "stayers").union(pairs.select(*ends[::-1], "changed", "stayers"))
+    sides = sides.withColumnRenamed("previous_upload_id", "neighbour")
+    both_sides = sides.groupBy("neighbour").agg(F.sum("changed").alias("both"))
+    unexplained = F.greatest(2 * F.col("changed") - F.col("both"), F.lit(0.0)).alias("changed_id_share")
+    least = sides.join(both_sides, "neighbour").groupBy("upload_id").agg(F.min(F.struct(unexplained, "stayers")))
+    return least.toDF("upload_id", "least").select("upload_id", "least.*")
+
+
 def upload_measures(staged: DataFrame) -> DataFrame:
     """One row per upload with its client and what it looks like.
 
     ``blank_shares`` has each field's share of nulls. ``turnover`` compares the upload with the client's previous
     one: it is the share of the shorter list that the other lacks. ``changed_id_share`` is the share of the
-    ``stayers`` whose personal id or passport is different.
+    ``stayers``' personal ids, or passports, that differ from the neighbouring uploads' by this one's fault.
     ``date_spread_days`` is the standard deviation of the birth dates.
     """
     blank_shares = ", ".join(f"1 - count({field}) / count(*) AS {field}" for field in FIELDS)
@@ -68,17 +87,19 @@ def upload_measures(staged: DataFrame) -> DataFrame:
     )
     now, before = F.col("now"), F.col("before")
     stayers = F.count_if(now.isNotNull() & before.isNotNull())
-    other_id = F.greatest(*(compact_id(now[field]) != compact_id(before[field]) for field in _ID_FIELDS))
-    since_previous = (
+    differences = [compact_id(now[field]) != compact_id(before[field]) for field in _ID_FIELDS]
+    changed = F.greatest(*(F.try_divide(F.count_if(differs), F.count(differs)) for differs in differences))
+    pairs = materialize(
         compare_uploads(staged, _ID_FIELDS)
-        .groupBy("upload_id")
+        .groupBy("upload_id", "previous_upload_id")
         .agg(
             stayers.alias("stayers"),
             (1 - F.try_divide(stayers, F.least(F.count(now), F.count(before)))).alias("turnover"),
-            F.try_divide(F.count_if(other_id), stayers).alias("changed_id_share"),
+            changed.alias("changed"),
         )
     )
-    return own.join(since_previous, "upload_id", "left")
+    with_turnover = own.join(pairs.select("upload_id", "turnover"), "upload_id", "left")
+    return with_turnover.join(_own_id_changes(pairs.where(not_null("changed"))), "upload_id", "left")
 
 
 def _with_client_median(readings: DataFrame, value: Column, name: str) -> DataFrame:
@@ -102,12 +123,12 @@ def unusual_uploads(staged: DataFrame, threshold: float = THRESHOLD) -> DataFram
     readings = uploads.selectExpr("upload_id", "client_code", f"inline(array({measures}))")
     readings = _with_client_median(readings.where(not_null("client_code", "value")), F.col("value"), "usual")
     departure = F.col("value") - F.col("usual")
-    common = F.percentile_approx(F.abs(departure), 1 - COMMON_SHARE).alias("common")
-    common_departures = readings.where("forgivable").groupBy("measure").agg(common)
-    readings = attach(_with_client_median(readings, F.abs(departure), "spread"), common_departures, ["measure"], "left")
+    furthest = readings.where("forgivable").groupBy("upload_id").agg(F.max(departure).alias("departure"))
+    common = F.when(F.col("forgivable"), furthest.agg(F.percentile_approx("departure", 1 - COMMON_SHARE)).scalar())
+    readings = _with_client_median(readings, F.abs(departure), "spread")
 
     reason = F.when(departure > 0, F.col("too_high")).otherwise(F.col("too_low"))
-    spread = F.greatest(F.col("spread") * _TO_DEVIATION, "least_spread", "common")
+    spread = F.greatest(F.col("spread") * _TO_DEVIATION, "least_spread", common)
     steps = F.when(reason != "", F.abs(departure) / spread)
     verdicts = readings.groupBy("upload_id").agg(
         F.round(F.max(steps), 3).alias("score"),

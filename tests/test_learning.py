@@ -1,6 +1,9 @@
 """The learned models, judged on data that they were not trained on."""
 
+import random
+from collections import defaultdict
 from datetime import date, timedelta
+from statistics import mean, median
 
 from pyspark.sql import functions as F
 
@@ -82,3 +85,33 @@ def test_partial_lists_slid_columns_blanks_and_stand_in_dates_are_flagged(spark)
     expected = [(client * 10 + 9, reasons) for client, reasons in enumerate(faults) if reasons]
     assert values(found.where("unusual"), "upload_id", "reasons") == expected
     assert values(found.where("score IS NULL"), "upload_id") == [1000]
+
+
+def test_faults_planted_in_the_given_uploads_are_found_with_few_false_alarms(spark, large_dir):
+    uploads, clients, draw = defaultdict(list), defaultdict(list), random.Random(0)
+    for row in sorted(records(large_dir, "staging_rows"), key=lambda row: (row["upload_id"], row["row_no"])):
+        uploads[row["upload_id"]].append(row)
+    for upload_id, rows in uploads.items():
+        clients[rows[0]["client_code"]].append(upload_id)
+    clients.pop(None, None)
+
+    # The given uploads have partial lists of their own, so only those of their client's usual size count as sound.
+    planted = {}
+    for number, own in enumerate(own for own in clients.values() if len(own) >= 4):
+        usual = median(len(uploads[upload_id]) for upload_id in own)
+        sound = [upload_id for upload_id in own if abs(len(uploads[upload_id]) / usual - 1) < 0.2]
+        planted |= dict.fromkeys(sound, "nothing")
+        fault = ("partial", "cnic", "passport_no")[number % 3]
+        if eligible := [u for u in sound if fault == "partial" or any(row[fault] for row in uploads[u])]:
+            planted[draw.choice(eligible)] = fault
+    for upload_id, fault in planted.items():
+        rows = uploads[upload_id]
+        if fault == "partial":
+            del rows[len(rows) // 2 :]
+        elif fault != "nothing":
+            rows[1:] = [{**row, fault: above[fault]} for above, row in zip(rows, rows[1:])]
+
+    found = unusual_uploads(staged(spark, *(row for rows in uploads.values() for row in rows)))
+    flagged = set(values(found.where("unusual"), "upload_id"))
+    rates = {fault: mean(u in flagged for u in planted if planted[u] == fault) for fault in set(planted.values())}
+    assert rates.pop("nothing") <= 0.04 and len(rates) == 3 and min(rates.values()) >= 0.8, rates
