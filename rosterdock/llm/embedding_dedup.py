@@ -9,6 +9,8 @@ return only counts and spanning forests.
 
 Rotated coordinates are rounded to integers, and the budget is widened by the rounding, so that all tasks agree
 on where a pair counts. Equal vectors are joined once, and a crowded cell is cut into strips that meet in tiles.
+A tile is swept along one coordinate. Among evenly spread vectors, grid and sweep rule out only a fixed share of a
+label's pairs, so the cheap test on one block grows with the square of the label's size: keep labels to millions.
 """
 
 import math
@@ -31,6 +33,9 @@ from rosterdock.session import materialize
 _SCALE = 1 << 14
 _CELL_RADII = 4
 _VECTORS_AT_ONCE = 512
+_STRIP_COMPONENTS = 1 << 20
+_SWEEP_ROWS, _SWEEP_COLUMNS = 128, 1024
+_PLACES = "node long, space long, per_strip long, block long, cell long"
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -42,17 +47,31 @@ def _tamed(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _sweep(
+    values: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded groups of left and right rows, in which every pair with values within ``radius`` meets once."""
+    order = np.argsort(values)
+    lefts, rights = order[is_left[order]], order[is_right[order]]
+    right_values = values[rights]
+    for start in range(0, len(lefts), _SWEEP_ROWS):
+        left = lefts[start : start + _SWEEP_ROWS]
+        near = rights[slice(*np.searchsorted(right_values, [values[left[0]] - radius, values[left[-1]] + radius + 1]))]
+        yield from ((left, near[at : at + _SWEEP_COLUMNS]) for at in range(0, len(near), _SWEEP_COLUMNS))
+
+
 @dataclass(frozen=True)
 class PigeonholeJoin:
     """What counts as a near copy, and how the work is cut up. Only ``threshold`` affects the result.
 
     A block has ``block_size`` coordinates; raise it for vectors of many hundreds. Its grid uses one more of them
-    each time that a label's vectors double beyond ``strip_vectors``, which is also the size of a strip.
+    each time that a label's vectors double, until all are used. A strip has about ``strip_vectors`` vectors at
+    most, and about a million components.
     """
 
     threshold: float = 0.98
     block_size: int = 8
-    strip_vectors: int = 512
+    strip_vectors: int = 1 << 14
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -110,7 +129,7 @@ class PigeonholeJoin:
             beyond[:, axis] += np.where(below < above, -1, 1)[crosses]
             corners, point = np.vstack([corners, beyond]), np.append(point, point[crosses])
             reach = np.append(reach, reach_beyond[crosses])
-        placed = {name: nodes[name].take(owner[point]) for name in ("node", "space")}
+        placed = {name: nodes[name].take(owner[point]) for name in ("node", "space", "per_strip")}
         return pa.record_batch({**placed, "block": places_in_runs(blocks)[point], "cell": self._cell(corners)})
 
     def cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,57 +138,62 @@ class PigeonholeJoin:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 yield self._cells_near(batch[start : start + _VECTORS_AT_ONCE])
 
-    def _candidates(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows that count in this tile and are within the budget of its block."""
+    def _candidates(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bounded parts of a tile's range join: left rows, right rows, and a mask of the pairs that count here."""
         block, cell, depth, low, high = (tile[name][0].as_py() for name in ("block", "cell", "depth", "low", "high"))
         points, strips = _matrix(tile["rotated"]).reshape(len(tile), -1, self.block_size), tile["strip"].to_numpy()
         radius = self._radius(points.shape[1])
-        left, right = np.flatnonzero(strips == low), np.flatnonzero(strips == high)
 
-        def within_budget(block_no: int) -> np.ndarray:
+        def within_budget(left: np.ndarray, right: np.ndarray, block_no: int) -> np.ndarray:
             a, b = points[left, block_no], points[right, block_no]
             return 2 * a @ b.T - (b * b).sum(axis=1) >= (a * a).sum(axis=1, keepdims=True) - radius**2
 
-        close = np.triu(within_budget(block), 1) if low == high else within_budget(block)
-        for earlier in range(block):
-            rows, columns = close.any(axis=1), close.any(axis=0)
-            left, right, close = left[rows], right[columns], close[rows][:, columns]
-            close &= ~within_budget(earlier)
-        rows, columns = np.nonzero(close)
-        left, right = left[rows], right[columns]
-        midpoints = (points[left, block, :depth] + points[right, block, :depth]) / 2
-        here = self._cell(midpoints // (_CELL_RADII * radius)) == cell
-        return left[here], right[here]
+        for left, right in _sweep(points[:, block, -1], strips == low, strips == high, radius):
+            close = within_budget(left, right, block)
+            if low == high:
+                close &= left[:, None] < right
+            for earlier in range(block + 1):
+                rows, columns = close.any(axis=1), close.any(axis=0)
+                left, right, close = left[rows], right[columns], close[rows][:, columns]
+                if earlier == block or not close.size:
+                    break
+                close &= ~within_budget(left, right, earlier)
+            if close.size:
+                rows, columns = np.nonzero(close)
+                midpoints = (points[left[rows], block, :depth] + points[right[columns], block, :depth]) / 2
+                close[rows, columns] = self._cell(midpoints // (_CELL_RADII * radius)) == cell
+                yield left, right, close
 
     def links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Each linked ``node`` of a tile, with the ``root`` of its group there and its number of linked vectors."""
-        left, right = self._candidates(tile)
-        vectors, copies = _tamed(_matrix(tile["vector"])), tile["copies"].to_numpy()
-        involved = np.bincount(np.append(left, right), minlength=len(tile)) > 0
-        place, products = np.cumsum(involved) - 1, vectors[involved] @ vectors[involved].T
-        a, b = place[left], place[right]
-        confirmed = products[a, b] / np.sqrt(products[a, a] * products[b, b]) >= self.threshold
-        left, right = left[confirmed], right[confirmed]
-        counts = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile)).astype(np.int64)
-        roots = tile["node"].take(lowest_linked(len(tile), left, right))
-        return pa.record_batch({"node": tile["node"], "root": roots, "links": counts}).filter(counts > 0)
+        copies, counts, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right, candidates in self._candidates(tile):
+            a, b = (_tamed(_matrix(tile["vector"].take(side))) for side in (left, right))
+            cosines = a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
+            linked = candidates & (cosines >= self.threshold)
+            counts[left] += linked @ copies[right]
+            counts[right] += copies[left] @ linked
+            rows, columns = np.nonzero(linked)
+            roots = lowest_linked(len(tile), roots[left[rows]], roots[right[columns]])[roots]
+        found = pa.record_batch({"node": tile["node"], "root": tile["node"].take(roots), "links": counts})
+        return found.filter(counts > 0)
 
 
 def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     """The results of all tiles for distinct vectors. Those of one label and length form a ``space``."""
-    doublings = F.ceil(F.log2(F.count("*") / method.strip_vectors))
-    depth = F.least(F.greatest(doublings, F.lit(1)), F.lit(method.block_size))
-    spaces = [F.min("node").alias("space"), depth.alias("depth")]
+    per_strip = F.least(F.lit(method.strip_vectors), F.ceil(_STRIP_COMPONENTS / F.col("length")))
+    depth = F.least(F.greatest(F.ceil(F.log2(2 * F.count("*") / per_strip)), F.lit(1)), F.lit(method.block_size))
+    spaces = [F.min("node").alias("space"), depth.alias("depth"), per_strip.alias("per_strip")]
     nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node")
     rotated = chunk_function(method.rotate, "array<short>")(F.col("vector"))
-    nodes = materialize(nodes.select("node", "space", "depth", "copies", "vector", rotated.alias("rotated")))
+    nodes = materialize(nodes.drop("label", "length").withColumn("rotated", rotated))
 
     cell = ["space", "block", "cell"]
-    placed = nodes.drop("vector").mapInArrow(method.cells, "node long, space long, block long, cell long")
-    strips = F.ceil(F.count("*") / method.strip_vectors).alias("strips")
+    placed = nodes.drop("vector").mapInArrow(method.cells, _PLACES)
+    strips = F.ceil(F.count("*") / F.min("per_strip")).alias("strips")
     shared = with_totals(materialize(placed), cell, [strips], "node", having=F.count("*") > 1, how="inner")
     filled = shared.withColumn("strip", F.pmod(F.xxhash64("node"), "strips")).join(nodes.drop("space"), "node")
-    tiles = with_tiles(filled, F.col("strips")).drop("strips", "partner")
+    tiles = with_tiles(filled, F.col("strips")).drop("strips", "per_strip", "partner")
     return materialize(compare_tiles(tiles, [*cell, "low", "high"], method.links, "node long, root long, links long"))
 
 
