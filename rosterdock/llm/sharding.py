@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterdock.functions.text import constant, once
 from rosterdock.llm.frames import hash_range, named, spare_name, with_offset
+from rosterdock.operators.groups import split_hot
+from rosterdock.session import materialize
 
 _FRACTION_BITS = 52
 
@@ -26,14 +29,16 @@ def shard_of(key: Column, shards: int | Sequence[float], seed: int = 0) -> Colum
     weights = [1.0] * shards if isinstance(shards, int) else list(shards)
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("shard weights must be finite and not negative, and one must be positive")
-    hashed = _key_hash(key, seed)
+    rates = constant([float(weight) for weight in weights], "array<double>")
 
-    def bid(shard: int, weight: float) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64(hashed, F.lit(shard)), 64 - _FRACTION_BITS)
-        wait = -F.log((draw + 0.5) / 2.0**_FRACTION_BITS) / weight
-        return F.struct(wait.alias("wait"), F.lit(shard).alias("shard"))
+    def winner(hashed: Column) -> Column:
+        def wait(rate: Column, shard: Column) -> Column:
+            draw = F.shiftrightunsigned(F.xxhash64(hashed, shard), 64 - _FRACTION_BITS)
+            return F.try_divide(-F.log((draw + 0.5) / 2.0**_FRACTION_BITS), rate)
 
-    return F.array_min(F.array(*(bid(shard, weight) for shard, weight in enumerate(weights) if weight)))["shard"]
+        return once(F.transform(rates, wait), lambda waits: F.array_position(waits, F.array_min(waits)) - 1)
+
+    return once(_key_hash(key, seed), winner).cast("int")
 
 
 def assign_shards(
@@ -42,13 +47,20 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a repeatable shuffled order.
 
     Only the key decides. Rows with equal keys, null keys among them, share a shard and take neighbouring slots
-    in no set order; to keep equal texts together, use their digest as the key. Other columns pass through
-    whatever they hold, except that the two new ones replace any of their names. An empty table stays empty.
+    in no set order; those of a key too frequent for one task are scattered over its shard instead. To keep equal
+    texts together, use their digest as the key. Other columns pass through whatever they hold, except that the two
+    new ones replace any of their names. An empty table stays empty.
     """
-    key = spare_name()
-    placed = records.withColumn(key, named(key_column)).withColumn("shard", shard_of(F.col(key), shards, seed))
-    hashed = _key_hash(F.col(key), seed)
-    return with_offset(placed, "slot", F.lit(1), ["shard"], hash_range(placed, hashed), [hashed, F.col(key)]).drop(key)
+    key, draw = spare_name(), spare_name()
+
+    def scattered(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
+
+    drawn = records.withColumn(key, named(key_column)).withColumn(draw, _key_hash(F.col(key), seed))
+    placed = split_hot(drawn, [draw], lambda rows: rows, scattered)
+    placed = placed.withColumn("shard", shard_of(F.col(key), shards, seed))
+    order = [F.col(draw), F.col(key)]
+    return with_offset(placed, "slot", F.lit(1), ["shard"], hash_range(placed, order[0]), order).drop(key, draw)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

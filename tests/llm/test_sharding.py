@@ -48,6 +48,15 @@ def test_places_depend_neither_on_partitioning_nor_on_the_width_of_the_key(spark
         assert bag(assign_shards(narrow, 5, key_column="id")) == expected
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(rows, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.shard for row in placed if row.doc_id is None}) == 1
+    assert max(Counter(row.task for row in placed).values()) < 15_000
+    assert_gapless(placed)
+
+
 def test_the_given_documents(spark, data_dir):
     rows = document_shards(spark, data_dir).collect()
     contents = {row["doc_id"]: (row["text"] or "").encode() for row in records(data_dir, "documents")}
