@@ -16,7 +16,7 @@ label's pairs, so the cheap test on one block grows with the square of the label
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,7 @@ from pyspark.sql.types import FloatType
 
 from rosterdock.llm.arrays import as_lists, lengths_of, lowest_linked, offsets_of, places_in_runs
 from rosterdock.llm.frames import chunk_function, named, numbered, with_totals
-from rosterdock.llm.tiles import compare_tiles, with_components, with_tiles
-from rosterdock.operators.groups import attach
+from rosterdock.llm.tiles import compare_tiles, components_of, with_components, with_tiles
 from rosterdock.session import materialize
 
 _SCALE = 1 << 14
@@ -186,7 +185,7 @@ def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     spaces = [F.min("node").alias("space"), depth.alias("depth"), per_strip.alias("per_strip")]
     nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node")
     rotated = chunk_function(method.rotate, "array<short>")(F.col("vector"))
-    nodes = materialize(nodes.drop("label", "length").withColumn("rotated", rotated))
+    nodes = materialize(nodes.drop("digest", "label", "length").withColumn("rotated", rotated))
 
     cell = ["space", "block", "cell"]
     placed = nodes.drop("vector").mapInArrow(method.cells, _PLACES)
@@ -194,7 +193,8 @@ def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     shared = with_totals(materialize(placed), cell, [strips], "node", having=F.count("*") > 1, how="inner")
     filled = shared.withColumn("strip", F.pmod(F.xxhash64("node"), "strips")).join(nodes.drop("space"), "node")
     tiles = with_tiles(filled, F.col("strips")).drop("strips", "per_strip", "partner")
-    return materialize(compare_tiles(tiles, [*cell, "low", "high"], method.links, "node long, root long, links long"))
+    compare = partial(map, method.links)
+    return materialize(compare_tiles(tiles, [*cell, "low", "high"], compare, "node long, root long, links long"))
 
 
 def find_near_vectors(
@@ -218,16 +218,15 @@ def find_near_vectors(
     label = named(label_column) if label_column else F.lit(0)
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0) & label.isNotNull()
     rows = embeddings.select(named(id_column).alias("id"), label.alias("label"), F.when(usable, vector).alias("vector"))
-    rows = numbered(rows)
-
-    equal = [F.min("row_no").alias("node"), F.count("*").alias("copies")]
-    placed = materialize(with_totals(rows.where("vector IS NOT NULL"), ["label", "vector"], equal, "row_no"))
-    found = _join(placed.where("node = row_no").select("node", "copies", "label", "vector"), method)
-
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = attach(placed, counts, ["node"], "left").select("id", "row_no", "node", n_links)
-    alone = rows.where("vector IS NULL").select("id", "row_no", F.col("row_no").alias("node"), F.lit(0))
-    forests = found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    decisions = with_components(linked.union(alone), forests)
+    halves = (F.xxhash64(F.lit(seed), "label", "vector").alias(f"half_{seed}") for seed in range(2))
+    rows = numbered(rows.withColumn("digest", F.when(F.isnotnull("vector"), F.struct(*halves))))
+
+    first = (F.first(name).alias(name) for name in ("label", "vector"))
+    equal = rows.where("digest IS NOT NULL").groupBy("digest")
+    found = _join(materialize(equal.agg(F.min("row_no").alias("node"), F.count("*").alias("copies"), *first)), method)
+
+    counts = found.groupBy(F.col("node").alias("row_no")).agg(F.sum("links").alias("links"))
+    n_links = (F.coalesce(F.max("links"), F.lit(0)) + F.count("*") - 1).alias("n_links")
+    counted = rows.select("id", "row_no", "digest").join(counts, "row_no", "left")
+    decisions = with_components(counted, components_of(found), n_links)
     return decisions.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")

@@ -6,15 +6,15 @@
    candidate pair lies in some neighbourhood, while a text travels to only a few, however many bands match.
 3. A neighbourhood is cut into strips of bounded size. A task compares a strip and the pivot exactly, and returns
    a spanning forest instead of pairs. That settles small neighbourhoods, and all that is close to a pivot.
-4. In a large neighbourhood, the strays that did not reach the pivot are compared with all other strips, unless a
-   count of the shingles that no other text has proves that they cannot link. No candidate pair is ever skipped
-   without such a proof, yet a crowd of near copies, or of texts with one common passage, costs linear work.
+4. In a large neighbourhood, the strays that no links join to the pivot are compared with all other strips,
+   unless a count of the shingles that no other text has proves that they cannot link. No candidate pair is ever
+   skipped without such a proof, yet copies of an original, or texts with a common passage, cost linear work.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +34,14 @@ from rosterdock.llm.arrays import (
     split_words,
 )
 from rosterdock.llm.frames import chunk_function, kept_rows, numbered, row_key, text_of, with_totals
-from rosterdock.llm.tiles import compare_tiles, with_components, with_tiles
+from rosterdock.llm.tiles import compare_tiles, components_of, with_components, with_tiles
 from rosterdock.operators.groups import broadcast_if_small
-from rosterdock.session import materialize
+from rosterdock.session import materialize, shuffle_partitions
 
 _SHINGLES_AT_ONCE = 1024
 _SHARED = -1
+_PIVOT_STRIP = -1
+_FOREST = "node long, root long"
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -122,15 +124,22 @@ class MinHash:
         )
 
     def forest(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        """Each linked ``node`` of a tile with the ``root`` of its group there. The pivot is always a root."""
-        tile = tile.take(np.argsort(tile["node"].to_numpy() != tile["pivot"].to_numpy(), kind="stable"))
+        """Each linked ``node`` of a tile with the ``root`` of its group there."""
         sets, (numerator, denominator) = self.shingle_sets(tile["text"]), self.ratio
         sizes, overlaps = np.array(list(map(len, sets))), _overlaps(sets)
         linked = denominator * overlaps >= numerator * (sizes[:, None] + sizes - overlaps)
         roots = lowest_linked(len(sets), *np.nonzero(linked))
-        forest = pa.record_batch({"pivot": tile["pivot"], "node": tile["node"], "root": tile["node"].take(roots)})
+        forest = pa.record_batch({"node": tile["node"], "root": tile["node"].take(roots)})
         return forest.filter(roots != np.arange(len(sets)))
 
+    def forests_with_pivots(self, strips: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``forest`` of each strip together with its pivot, which comes ahead of its strips."""
+        for strip in strips:
+            if strip["strip"][0].as_py() == _PIVOT_STRIP:
+                pivot = strip
+            else:
+                yield self.forest(pa.concat_batches([pivot, strip]))
+
     def holders(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per chunk of texts, each ``shingle`` with its only ``holder`` among them, or a mark that it has several."""
         for batch in batches:
@@ -161,26 +170,29 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
     return materialize(with_totals(described, ["pivot"], [method.strips_for(F.lit(True)).alias("strips")], "node"))
 
 
-def _confirm(texts: DataFrame, placed: DataFrame, tile: list[str], method: MinHash) -> DataFrame:
-    """Send the texts of ``placed`` to their tiles; the spanning forests of the links there."""
-    tiles = texts.join(broadcast_if_small(placed.select("key", "node", *tile)), "key").drop("key")
-    return materialize(compare_tiles(tiles, tile, method.forest, "pivot long, node long, root long"))
+def _with_texts(placed: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    return texts.join(broadcast_if_small(placed.select("node", *columns)), "node")
 
 
-def _around_pivots(neighbourhoods: DataFrame) -> DataFrame:
-    """Each node in one ``strip`` of its neighbourhood, and the pivot in all."""
-    own, every = F.array(F.pmod(F.xxhash64("key"), "strips")), F.sequence(F.lit(0).cast("long"), F.col("strips") - 1)
-    return neighbourhoods.withColumn("strip", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(own)))
+def _links_around_pivots(texts: DataFrame, neighbourhoods: DataFrame, method: MinHash) -> DataFrame:
+    """Compare each strip with its pivot. Strips are dealt to lanes, so a pivot is copied at most once per task."""
+    is_pivot = F.col("node") == F.col("pivot")
+    lanes = F.least("strips", F.lit(shuffle_partitions(texts.sparkSession)))
+    own_lanes = F.when(is_pivot, F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(F.col("strip") % lanes))
+    strip = F.when(is_pivot, _PIVOT_STRIP).otherwise(F.pmod(F.xxhash64("key"), "strips"))
+    placed = neighbourhoods.withColumn("strip", strip).withColumn("lane", F.explode(own_lanes))
+    strips = _with_texts(placed, texts, "pivot", "lane", "strip")
+    return materialize(compare_tiles(strips, ["pivot", "lane"], method.forests_with_pivots, _FOREST, ["strip"]))
 
 
 def _linkable(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """``members`` without those that provably link with no other member of their neighbourhood.
+    """``members`` without those that provably link with no other, marked ``stray`` outside their pivot's component.
 
     Sets of sizes m <= n link if they share (m + n) * t / (1 + t) shingles, none of which is private to either.
     The smaller one therefore shares enough to link with its own size, and m >= t * n.
     """
-    wanted = broadcast_if_small(materialize(members.select("key", "node").distinct()))
-    holders = texts.join(wanted, "key").select("node", "text").mapInArrow(method.holders, "shingle long, holder long")
+    their_texts = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    holders = their_texts.mapInArrow(method.holders, "shingle long, holder long")
     private = (
         holders.groupBy("shingle")
         .agg(F.min("holder").alias("node"), F.max("holder").alias("last"))
@@ -194,20 +206,21 @@ def _linkable(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFram
         return (numerator + denominator) * (size - F.coalesce("private", F.lit(0))) >= numerator * (size + other_size)
 
     counted = materialize(members.join(private, "node", "left"))
-    counted = with_totals(counted, ["pivot"], [F.min(F.when(could_link(size), size)).alias("smallest")], "node")
+    smallest = F.min(F.when(could_link(size), size)).alias("smallest")
+    home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
+    counted = with_totals(counted, ["pivot"], [smallest, home], "node").withColumn("stray", F.expr("component <> home"))
     least_partner = F.greatest("smallest", F.floor(size * numerator / denominator))
-    return counted.where(F.isnotnull("smallest") & could_link(least_partner)).select(*members.columns)
+    return counted.where(F.isnotnull("smallest") & could_link(least_partner))
 
 
-def _around_strays(members: DataFrame, forests: DataFrame, method: MinHash) -> DataFrame:
-    """Tiles in which every strip of nodes that ``forests`` do not join to their pivot meets every other strip."""
-    stray = (F.col("node") != F.col("pivot")) & ~F.col("root").eqNullSafe(F.col("pivot"))
-    marked = materialize(members.join(forests, ["pivot", "node"], "left").withColumn("stray", stray))
+def _links_of_strays(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
+    """Compare every strip of strays with every other strip of its neighbourhood."""
     counts = [method.strips_for(F.col("stray")).alias("open"), method.strips_for(~F.col("stray")).alias("settled")]
-    counted = with_totals(marked, ["pivot"], counts, "node", having=F.col("open") > 0, how="inner")
+    counted = with_totals(materialize(members), ["pivot"], counts, "node", having=F.col("open") > 0, how="inner")
     draw = F.xxhash64("key")
     strip = F.when(F.col("stray"), F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "settled"))
-    return with_tiles(materialize(counted.withColumn("strip", strip)), F.col("open"))
+    placed, tile = with_tiles(materialize(counted.withColumn("strip", strip)), F.col("open")), ["pivot", "low", "high"]
+    return materialize(compare_tiles(_with_texts(placed, texts, *tile), tile, partial(map, method.forest), _FOREST))
 
 
 def _decide(documents: DataFrame, method: MinHash, id_column: str, text_column: str) -> DataFrame:
@@ -216,17 +229,18 @@ def _decide(documents: DataFrame, method: MinHash, id_column: str, text_column:
     sketches = numbered(texts.select("key", sketch(F.col("text")).alias("sketch")).select("key", "sketch.*"))
 
     neighbourhoods = _neighbourhoods(sketches.where("n_shingles > 0"), method)
-    forests = _confirm(texts, _around_pivots(neighbourhoods), ["pivot", "strip"], method)
+    wanted = broadcast_if_small(materialize(neighbourhoods.select("key", "node").distinct()))
+    candidates = materialize(texts.join(wanted, "key").select("node", "text"))
+    forests = _links_around_pivots(candidates, neighbourhoods, method)
     large = neighbourhoods.where("strips > 1")
     if large.count():
-        tiles = _around_strays(_linkable(texts, large, method), forests, method)
-        forests = forests.union(_confirm(texts, tiles, ["pivot", "low", "high"], method))
-
-    rows = sketches.select("key", F.col("key.id").alias("id"), "row_no", "n_shingles", "digest")
-    copies = (F.count("*") > 1) & (F.min("n_shingles") > 0)
-    rows = with_totals(rows, ["digest"], [F.min("row_no").alias("node")], "row_no", having=copies)
-    rows = rows.withColumn("node", F.coalesce("node", "row_no")).drop("digest")
-    return with_components(rows, forests.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        members = large.join(components_of(forests), "node", "left")
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        forests = forests.union(_links_of_strays(candidates, _linkable(candidates, members, method), method))
+
+    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")
+    rows = sketches.select("key", F.col("key.id").alias("id"), "row_no", "n_shingles", digest)
+    return with_components(rows, components_of(forests))
 
 
 def find_near_copies(

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from rosterdock.llm.frames import seniority, with_totals
 from rosterdock.operators.components import EDGES_AT_ONCE, connected_components
-from rosterdock.operators.groups import attach
 from rosterdock.session import materialize, shuffle_partitions
 
-Compare = Callable[[pa.RecordBatch], pa.RecordBatch]
+Compare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _TILES_PER_BATCH = 256
 
@@ -39,17 +38,19 @@ def _tiles(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _compare_all(keys: Sequence[str], compare: Compare, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for results in batched(map(compare, _tiles(keys, batches)), _TILES_PER_BATCH):
-        yield pa.concat_batches(results)
+    return map(pa.concat_batches, batched(compare(_tiles(keys, batches)), _TILES_PER_BATCH))
 
 
-def compare_tiles(rows: DataFrame, keys: Sequence[str], compare: Compare, result_schema: str) -> DataFrame:
-    """Apply ``compare`` to the rows of each tile, which the integer columns ``keys`` name, in order of ``node``.
+def compare_tiles(
+    rows: DataFrame, keys: Sequence[str], compare: Compare, result_schema: str, in_turn: Sequence[str] = ()
+) -> DataFrame:
+    """Give ``compare`` a stream of tiles: the rows that agree in the integer columns ``keys`` and ``in_turn``.
 
-    Tiles are many and small, so a task streams through its sorted share instead of being called once for each.
+    Tiles with equal ``keys`` come one after the other, in order of ``in_turn``. They are many and small, so a task
+    streams through its sorted share instead of being called once for each.
     """
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, "node")
-    return dealt.mapInArrow(partial(_compare_all, keys, compare), result_schema)
+    dealt, tile = rows.repartition(shuffle_partitions(rows.sparkSession), *keys), [*keys, *in_turn]
+    return dealt.sortWithinPartitions(*tile, "node").mapInArrow(partial(_compare_all, tile, compare), result_schema)
 
 
 def with_tiles(rows: DataFrame, partners: Column) -> DataFrame:
@@ -58,10 +59,21 @@ def with_tiles(rows: DataFrame, partners: Column) -> DataFrame:
     return paired.withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
 
 
-def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to numbered rows, each standing on a ``node`` of the links ``a``-``b``."""
+def components_of(forests: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node`` that the links ``node``-``root`` touch."""
+    links = forests.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
     # The more links a task holds, the more it contracts on its own, so each gets as many as it takes at once.
-    components = connected_components(links.coalesce(links.count() // EDGES_AT_ONCE + 1))
-    placed = attach(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    named = with_totals(materialize(placed), ["component"], [F.min(seniority()).alias("first")], "row_no")
+    return connected_components(links.coalesce(links.count() // EDGES_AT_ONCE + 1))
+
+
+def with_components(rows: DataFrame, components: DataFrame, *of_copies: Column) -> DataFrame:
+    """Add ``component_id`` and ``kept`` to numbered rows, and the aggregates ``of_copies``.
+
+    Rows with the same ``digest`` are copies, of which only the first is a node. Those without one stand alone.
+    """
+    nodes = rows.join(components.withColumnRenamed("node", "row_no"), "row_no", "left")
+    nodes = materialize(nodes.withColumn("alone", F.when(F.isnull("digest"), F.col("row_no"))))
+    group = F.coalesce(F.max("component"), F.min("row_no")).alias("group")
+    placed = materialize(with_totals(nodes, ["digest", "alone"], [group, *of_copies], "row_no").drop("digest"))
+    named = with_totals(placed, ["group"], [F.min(seniority()).alias("first")], "row_no")
     return named.withColumns({"component_id": F.col("first.id"), "kept": F.col("row_no") == F.col("first.row_no")})

@@ -75,13 +75,13 @@ def test_no_link_is_lost_between_the_strips_of_a_crowd(spark):
 
 
 def test_a_common_passage_does_not_make_all_strips_meet(spark, monkeypatch):
-    placements, confirm = [], minhash._confirm
+    placements, with_texts = [], minhash._with_texts
 
-    def counting(texts, placed, *arguments):
+    def counting(placed, *arguments):
         placements.append(placed.count())
-        return confirm(texts, placed, *arguments)
+        return with_texts(placed, *arguments)
 
-    monkeypatch.setattr(minhash, "_confirm", counting)
+    monkeypatch.setattr(minhash, "_with_texts", counting)
     rows = [(no, f"{prose(-1, 150)} {prose(no + 2, 50)}") for no in range(400)]
     assert find_near_copies(documents(spark, rows), MinHash(strip_texts=16)).where("kept").count() == 400
     assert placements[0] > 400 and placements[1] == 0
