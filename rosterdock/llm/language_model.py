@@ -84,8 +84,9 @@ class _Scorer:
     rare_word: int
     network: LogBilinear
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, self.words.cast(words.type)).fill_null(len(self.words)).to_numpy()
+    def _look_up(self, words: pa.Array, first: int) -> np.ndarray:
+        """Each word's place among the ``first`` listed ones, or else ``first``."""
+        return pc.index_in(words, self.words[:first].cast(words.type)).fill_null(first).to_numpy()
 
     def train(self, seed: tuple[int, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = copy.deepcopy(self.network), 0
@@ -94,7 +95,7 @@ class _Scorer:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 words, counts = split_words(batch["text"][chunk])
-                examples = network.examples(np.minimum(self._look_up(words), self.rare_word), counts)
+                examples = network.examples(self._look_up(words, self.rare_word), counts)
                 network.train(examples, squares, random)
                 tokens += examples.shape[1]
         if tokens:
@@ -106,7 +107,7 @@ class _Scorer:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Per text, the network's score and the sums over its listed tokens, and its ``unlisted`` words."""
         words, counts = split_words(texts)
-        places = self._look_up(words)
+        places = self._look_up(words, len(self.words))
         is_unlisted = places == len(self.words)
         unlisted = np.diff(offsets_of(is_unlisted)[offsets_of(counts)])
         log_counts = np.append(np.log10(self.counts + 1), 0)[places]
@@ -152,8 +153,8 @@ class LanguageModel:
         context_words: int = 3,
         seed: int = 0,
     ) -> None:
-        if min(vector_words, listed_words, dimensions, context_words) < 1:
-            raise ValueError("the model's sizes must be positive")
+        if min(vector_words, listed_words, dimensions, context_words) < 1 or dimensions % 2:
+            raise ValueError("the model's sizes must be positive, and its dimensions even")
         texts = documents.select(text_of(text_column).alias("text"))
         partial_counts = texts.mapInArrow(_count_words, "word string, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))

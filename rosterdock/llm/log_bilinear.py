@@ -1,6 +1,6 @@
 """The task-side arithmetic of a log-bilinear language model (Mnih and Teh, 2012), over numbered words.
 
-The vectors of the preceding words, weighted per position and coordinate, add up to a predicted vector. Its dot
+The vectors of the preceding words, each times the matrix of its position, add up to a predicted vector. Its dot
 product with an outcome's vector, plus the outcome's log frequency, is that outcome's score. A word is predicted
 as its frequency class and then as a member of the class, so exact normalisation takes two small matrix products.
 Training never normalises: noise-contrastive estimation teaches the scores to tell the true word from noise words.
@@ -18,7 +18,8 @@ END = 0
 _CLASSES = 128
 _NOISE_WORDS = 16
 _TOKENS_PER_NOISE = 32
-_TOKENS_AT_ONCE = 2048
+_TOKENS_PER_STEP = 2048
+_TOKENS_PER_PRODUCT = 1000
 _LEARNING_RATE = 0.25
 
 
@@ -30,11 +31,25 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _scaled(vectors: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each vector times its factor. Numpy broadcasts slowly along rows as short as these."""
+    return vectors * factors.repeat(vectors.shape[1]).reshape(vectors.shape)
+
+
+def _sums_by_row(vectors: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the vectors of each of ``size`` rows. As complex numbers, two coordinates are added at a time."""
+    pairs = vectors.view(np.complex64)
+    sums = np.zeros((pairs.shape[1], size), np.complex64)
+    for column, values in zip(sums, pairs.T):
+        np.add.at(column, rows, values)
+    return sums.T.copy().view(np.float32)
+
+
 class LogBilinear:
     """A model over words numbered from ``END`` on, with the given ``frequencies``; untrained, it returns those.
 
-    All ``weights`` are rows of one matrix: context words, predicted words, classes, then context positions. The
-    predicted vector's last coordinate is always 1, which makes an outcome's last coordinate its bias.
+    All ``weights`` are rows of one matrix: context words, predicted words, classes, then the positions' matrices.
+    The predicted vector's last coordinate is always 1, which makes an outcome's last coordinate its bias.
     """
 
     def __init__(self, frequencies: np.ndarray, dimensions: int, context_words: int, seed: int) -> None:
@@ -49,9 +64,9 @@ class LogBilinear:
         self._word_rows, self._class_rows, self._position_rows = words, 2 * words, 2 * words + classes
         priors = np.concatenate([np.ones(words), self._prior, np.bincount(self._class_of, self._prior)])
         self._log_prior = np.log(priors).astype(np.float32)
-        self.weights = np.zeros((self._position_rows + context_words, dimensions), np.float32)
+        self.weights = np.zeros((self._position_rows + context_words * dimensions, dimensions), np.float32)
         self.weights[:words] = np.random.default_rng(seed).normal(0, 0.05, (words, dimensions))
-        self.weights[self._position_rows :] = 1 / math.sqrt(context_words)
+        self.weights[self._position_rows :] = np.tile(np.eye(dimensions), (context_words, 1)) / context_words**0.5
 
     def examples(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A column per token of texts with ``counts`` words, each closed by an end: the token, then its context."""
@@ -61,57 +76,60 @@ class LogBilinear:
         places = np.arange(len(words) + len(counts)) + np.repeat(gaps - np.arange(len(counts)), counts + 1)
         return np.stack([stream[places - back] for back in range(self.context_words + 1)])
 
+    def _context_vectors(self, examples: np.ndarray) -> np.ndarray:
+        return self.weights.take(examples[1:].T, axis=0).reshape(examples.shape[1], -1)
+
     def _predict(self, context_vectors: np.ndarray) -> np.ndarray:
-        predicted = np.einsum("pti,pi->ti", context_vectors, self.weights[self._position_rows :])
+        predicted = context_vectors @ self.weights[self._position_rows :]
         predicted[:, -1] = 1
         return predicted
 
     def _learn(self, examples: np.ndarray, noise: np.ndarray, squares: np.ndarray) -> None:
         """One Adagrad step. Each row of ``noise`` serves a run of examples, which makes its scores a matrix product."""
-        weights, dimensions = self.weights, self.weights.shape[1]
-        context_vectors = weights.take(examples[1:], axis=0)
+        weights, dimensions, positions = self.weights, self.weights.shape[1], self.weights[self._position_rows :]
+        context_vectors = self._context_vectors(examples)
         predicted = self._predict(context_vectors)
         in_runs = predicted.reshape(len(noise), -1, dimensions)
         pull, rows, gradients = np.zeros_like(predicted), [], []
         for true_rows, noise_rows in (
-            (examples[0] + self._word_rows, noise + self._word_rows),
+            (words + self._word_rows for words in (examples[0], noise)),
             (self._class_of[words].astype(int) + self._class_rows for words in (examples[0], noise)),
         ):
             true_vectors, noise_vectors = weights.take(true_rows, axis=0), weights.take(noise_rows, axis=0)
-            missed = _sigmoid(math.log(_NOISE_WORDS) - _dot(predicted, true_vectors))[:, None]
-            believed = _sigmoid(in_runs @ noise_vectors.mT - math.log(_NOISE_WORDS))
-            pull += missed * true_vectors - (believed @ noise_vectors).reshape(pull.shape)
+            missed = _sigmoid(math.log(_NOISE_WORDS) - _dot(predicted, true_vectors))
+            believed = _sigmoid(in_runs @ noise_vectors.mT.copy() - math.log(_NOISE_WORDS))
+            pull += _scaled(true_vectors, missed) - (believed @ noise_vectors).reshape(pull.shape)
             rows += [true_rows, noise_rows]
-            gradients += [missed * predicted, -(believed.mT @ in_runs)]
+            gradients += [_scaled(predicted, missed), -(believed.mT @ in_runs)]
         pull[:, -1] = 0
-        rows += [examples[1:], np.arange(self._position_rows, len(weights))]
-        gradients += [pull * weights[self._position_rows :, None], np.einsum("pti,ti->pi", context_vectors, pull)]
-        gradients[-1] /= len(pull)
+        rows = np.concatenate([*rows, examples[1:].T], axis=None)
+        gradients = np.concatenate([*gradients, pull @ positions.T], axis=None).reshape(-1, dimensions)
+        positions += _LEARNING_RATE / len(pull) * (context_vectors.T @ pull)
 
-        rows = np.concatenate(rows, axis=None)
-        is_touched = np.bincount(rows, minlength=len(weights)) > 0
+        is_touched, place = np.zeros(len(weights), bool), np.empty(len(weights), int)
+        is_touched[rows] = True
         touched = np.flatnonzero(is_touched)
-        cells = (np.cumsum(is_touched) - 1)[rows, None] * dimensions + np.arange(dimensions)
-        summed = np.zeros((len(touched), dimensions), np.float32)
-        np.add.at(summed.ravel(), cells.ravel(), np.concatenate(gradients, axis=None))
-        squares[touched] += _dot(summed, summed) / dimensions
-        weights[touched] += summed * (_LEARNING_RATE / np.sqrt(squares[touched, None]))
+        place[touched] = np.arange(len(touched))
+        sums = _sums_by_row(gradients, place[rows], len(touched))
+        squares[touched] += _dot(sums, sums) / dimensions
+        weights[touched] = weights.take(touched, axis=0) + _scaled(sums, _LEARNING_RATE / np.sqrt(squares[touched]))
 
     def train(self, examples: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """Learn from all ``examples`` in random order. ``squares`` sums each row's squared gradients so far."""
         runs = -(-examples.shape[1] // _TOKENS_PER_NOISE)
         shuffled = examples.take(np.resize(random.permutation(examples.shape[1]), runs * _TOKENS_PER_NOISE), axis=1)
         noise = random.choice(len(self._prior), (runs, _NOISE_WORDS), p=self._prior)
-        for start in range(0, shuffled.shape[1], _TOKENS_AT_ONCE):
-            end = start + _TOKENS_AT_ONCE
+        for start in range(0, shuffled.shape[1], _TOKENS_PER_STEP):
+            end = start + _TOKENS_PER_STEP
             self._learn(shuffled[:, start:end], noise[start // _TOKENS_PER_NOISE : end // _TOKENS_PER_NOISE], squares)
 
     def _log_softmax(self, predicted: np.ndarray, first_row: int, end_row: int, chosen: np.ndarray | int) -> np.ndarray:
         outcomes = self.weights[first_row:end_row].copy()
         outcomes[:, -1] += self._log_prior[first_row:end_row]
+        # Training draws the scores towards log probabilities, so their exponentials cannot overflow.
         scores = outcomes @ predicted.T
-        scores -= scores.max(axis=0)
-        return scores[chosen, np.arange(len(predicted))] - np.log(np.exp(scores, out=scores).sum(axis=0))
+        picked = scores[chosen, np.arange(len(predicted))]
+        return picked - np.log(np.ones(len(scores), np.float32) @ np.exp(scores, out=scores))
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural log of each token's probability; for any context, the probabilities of all words sum to 1."""
@@ -119,10 +137,10 @@ class LogBilinear:
         order, found = np.argsort(classes, kind="stable"), np.empty(len(classes))
         for class_no, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)))):
             first, last = self._class_starts[class_no : class_no + 2]
-            for at in range(start, end, _TOKENS_AT_ONCE):
-                batch = order[at : min(at + _TOKENS_AT_ONCE, end)]
+            for at in range(start, end, _TOKENS_PER_PRODUCT):
+                batch = order[at : min(at + _TOKENS_PER_PRODUCT, end)]
                 tokens = examples.take(batch, axis=1)
-                predicted = self._predict(self.weights.take(tokens[1:], axis=0))
+                predicted = self._predict(self._context_vectors(tokens))
                 of_class = self._log_softmax(predicted, self._class_rows, self._position_rows, class_no)
                 members = (self._word_rows + first, self._word_rows + last)
                 found[batch] = of_class + self._log_softmax(predicted, *members, tokens[0] - first)
