@@ -33,6 +33,7 @@ _SCALE = 1 << 14
 _CELL_RADII = 4
 _VECTORS_AT_ONCE = 512
 _STRIP_COMPONENTS = 1 << 20
+_FEWEST_STRIPS = 24
 _SWEEP_ROWS, _SWEEP_COLUMNS = 128, 1024
 _PLACES = "node long, space long, per_strip long, block long, cell long"
 
@@ -180,8 +181,10 @@ class PigeonholeJoin:
 
 def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     """The results of all tiles for distinct vectors. Those of one label and length form a ``space``."""
-    per_strip = F.least(F.lit(method.strip_vectors), F.ceil(_STRIP_COMPONENTS / F.col("length")))
-    depth = F.least(F.greatest(F.ceil(F.log2(2 * F.count("*") / per_strip)), F.lit(1)), F.lit(method.block_size))
+    # Even a small table is cut finely enough that a crowd in it is shared between many tasks.
+    most = min(method.strip_vectors, max(nodes.count() // _FEWEST_STRIPS, _SWEEP_ROWS))
+    per_strip = F.least(F.lit(most), F.ceil(_STRIP_COMPONENTS / F.col("length")))
+    depth = F.least(F.greatest(F.ceil(F.log2(1.5 * F.count("*") / per_strip)), F.lit(1)), F.lit(method.block_size))
     spaces = [F.min("node").alias("space"), depth.alias("depth"), per_strip.alias("per_strip")]
     nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node")
     rotated = chunk_function(method.rotate, "array<short>")(F.col("vector"))
