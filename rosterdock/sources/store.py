@@ -1,7 +1,6 @@
 """The tables of the upload process, kept together in a folder or in an SQL database."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,25 +80,48 @@ class UploadStore:
         return attach_unless_null(errors, people, ["row_no"], errors.columns).fillna(False, "staged")
 
 
-@dataclass(frozen=True)
 class ExistingTable:
-    """Someone else's table, of which jobs fill the columns that it has. Reads give all of its columns."""
+    """Someone else's table in the role of a ``usual`` one. Jobs fill the columns that it has, and read all of them.
 
-    table: Table
+    A column that differs from a usual one only in case is known to jobs by the usual name.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, usual: Table):
+        stored = warehouse.existing_schema(name) or StructType()
+        self._stored = {(n.lower() if n.lower() in usual.schema.names else n): n for n in stored.names}
+        if "upload_id" not in self._stored:
+            raise ValueError(f"there is no table {name} with a column upload_id")
+        self.schema = schema_of(**{known: stored[own].dataType for known, own in self._stored.items()})
+        self.key = [key for key in usual.key if key in self._stored]
+        self._table = warehouse.table(name, stored, [self._stored[key] for key in self.key])
+
+    def create(self) -> bool:
+        """Do nothing, since the table exists."""
+        return False
 
-    def __getattr__(self, name: str) -> object:
-        return getattr(self.table, name)
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._table.read().toDF(*self._stored)
+
+    def read_range(self, column: str, low: int | None, high: int | None) -> DataFrame:
+        """The rows in which a whole-number column is from ``low`` to ``high``."""
+        return self._table.read_range(self._stored[column], low, high).toDF(*self._stored)
+
+    def highest(self, column: str, at_least: int | None = None) -> int | None:
+        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
+        found = self._table.highest(self._stored[column], at_least)
+        return None if found is None else int(found)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, leaving out the columns that the table lacks."""
-        self.table.append(self._fitted(rows))
+        self._table.append(self._fitted(rows))
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Take out the rows that match ``keys``, all of whose columns the table must have, and add ``rows``."""
-        self.table.replace(keys, None if rows is None else self._fitted(rows))
+        self._table.replace(keys.withColumnsRenamed(self._stored), None if rows is None else self._fitted(rows))
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(name for name in rows.columns if name in self.table.schema.names))
+        return rows.select(*(F.col(name).alias(self._stored[name]) for name in rows.columns if name in self._stored))
 
 
 class ExistingStore(UploadStore):
@@ -112,17 +134,6 @@ class ExistingStore(UploadStore):
 
     def __init__(self, warehouse: Warehouse, staging: str, audit: str, errors: str, records: Warehouse | None = None):
         super().__init__(records or FolderWarehouse(warehouse.spark, scratch_folder(warehouse.spark, "records")))
-        self.staging, self.audit, self.errors = (
-            self._existing(warehouse, name, usual)
-            for name, usual in ((staging, self.staging), (audit, self.audit), (errors, self.errors))
-        )
-
-    @staticmethod
-    def _existing(warehouse: Warehouse, name: str, usual: Table) -> ExistingTable:
-        schema = StructType()
-        for column in warehouse.existing_schema(name) or ():
-            known = column.name.lower() in usual.schema.names
-            schema.add(column.name.lower() if known else column.name, column.dataType)
-        if "upload_id" not in schema.names:
-            raise ValueError(f"there is no table {name} with a column upload_id")
-        return ExistingTable(warehouse.table(name, schema, [key for key in usual.key if key in schema.names]))
+        self.staging = ExistingTable(warehouse, staging, self.staging)
+        self.audit = ExistingTable(warehouse, audit, self.audit)
+        self.errors = ExistingTable(warehouse, errors, self.errors)

@@ -1,16 +1,18 @@
 """The command line, from generated workbooks to a tidied store."""
 
 import json
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from rosterdock.cli import main
 from rosterdock.session import shared_folder
 from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.files import input_paths
-from tests.handmade import staff_list
-from tests.helpers import values
+from tests.handmade import HEADERS, staff_list, workbook
+from tests.helpers import employee, staged, values
 
 
 def test_workbooks_are_generated_uploaded_twice_and_withdrawn_once(store, warehouse, inbox, capsys):
@@ -34,9 +36,26 @@ def test_workbooks_are_generated_uploaded_twice_and_withdrawn_once(store, wareho
 
     main(["export-members", str(inbox / "renewal"), "--rows-per-workbook", "3", *place])
     assert len(list(inbox.glob("renewal/current/to=ACME_*/*.xlsx"))) == 2
+
+
+def test_erasing_names_the_files_that_are_left_to_delete(spark, store, warehouse, capsys):
+    store.staging.append(staged(spark, employee(1, 2, cnic="1234567890123", ins_end_date=date(2020, 1, 1))))
     before = input_paths(store.staging.read())
-    main(["erase", "2100-01-01", *place])
-    assert store.staging.read().isEmpty() and set(before) <= set(capsys.readouterr().out.splitlines())
+    main(["erase", "2021-01-01", "--store", warehouse.root])
+    left_over = set(before) - set(input_paths(store.staging.read()))
+    assert store.staging.read().isEmpty() and left_over and left_over <= set(capsys.readouterr().out.splitlines())
+
+
+def test_free_form_dates_are_uploaded_into_existing_tables(warehouse, inbox):
+    sheet = [[*HEADERS, "DOB"], ["A", "E1", "Name", "1", "3/4/99"], ["A", "E2", "Name", "2", "4.3.1999"]]
+    (inbox / "a.xlsx").write_bytes(workbook({"EMPLOYEES": sheet}))
+    tables = {name: warehouse.table(name, StructType.fromDDL("UPLOAD_ID int, dob date")) for name in "sae"}
+    for table in tables.values():
+        table.create()
+    dates = ["--free-form-dates", "--current-year", "2025", "--date-spelling", "d.M.yyyy"]
+    main(["upload", str(inbox), "--store", warehouse.root, "--existing-tables", *tables, *dates])
+    assert values(tables["s"].read(), "UPLOAD_ID", "dob") == [(1, date(1999, 3, 4))] * 2
+    assert all(warehouse.existing_schema(name) == table.schema for name, table in tables.items())
 
 
 def test_workbooks_are_imported_into_the_database_that_a_file_names(spark, inbox, tmp_path):

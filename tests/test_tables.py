@@ -119,6 +119,15 @@ def test_fetching_one_upload_sends_no_aggregate_over_the_whole_table(spark, data
     assert asked and all("BETWEEN 2 AND 2" in query for query in asked)
 
 
+def test_many_uploads_are_committed_in_ranges(spark, monkeypatch):
+    rows, sent, execute = [(upload_id, "a") for upload_id in [None, *range(29)]] * 2, [], Database.execute
+    monkeypatch.setattr(Database, "execute", lambda self, *sql: sent.extend(sql) or execute(self, *sql))
+    with embedded_database(spark, rows_per_commit=20) as database:
+        table = database.table("pairs", StructType.fromDDL(PAIRS), ["upload_id"])
+        table.append(frame(spark, rows, PAIRS))
+        assert bag(table.read()) == bag(rows) and sum(sql.startswith("INSERT") for sql in sent) == 3
+
+
 def test_an_append_to_a_database_computes_its_input_once(spark, database):
     computed = spark.sparkContext.accumulator(0)
 
