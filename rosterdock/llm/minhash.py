@@ -219,7 +219,8 @@ def _links_of_strays(texts: DataFrame, members: DataFrame, method: MinHash) -> D
     counted = with_totals(materialize(members), ["pivot"], counts, "node", having=F.col("open") > 0, how="inner")
     draw = F.xxhash64("key")
     strip = F.when(F.col("stray"), F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "settled"))
-    placed, tile = with_tiles(materialize(counted.withColumn("strip", strip)), F.col("open")), ["pivot", "low", "high"]
+    partners = F.col("open") + F.when(F.col("stray"), F.col("settled")).otherwise(0)
+    placed, tile = with_tiles(materialize(counted.withColumn("strip", strip)), partners), ["pivot", "low", "high"]
     return materialize(compare_tiles(_with_texts(placed, texts, *tile), tile, partial(map, method.forest), _FOREST))
 
 

@@ -74,6 +74,17 @@ def test_no_link_is_lost_between_the_strips_of_a_crowd(spark):
     assert bag(found) == bag(by_brute_force(rows))
 
 
+def test_a_stray_finds_its_only_partner_among_the_texts_that_reach_the_pivot(spark):
+    original = prose(1, 200)
+    children = [edited(original, seed, 4) for seed in range(40)]
+    grandchildren = [edited(child, 100 + seed, 4) for seed, child in enumerate(children)]
+    rows = list(enumerate([original, *children, *grandchildren]))
+    # With a universe of one position all texts share one bucket, so only the tiles can bring a pair together.
+    one_bucket = MinHash(bands=1, band_size=1, universe=1, strip_texts=8)
+    for order in (rows, rows[::-1]):
+        assert bag(find_near_copies(documents(spark, order), one_bucket)) == bag(by_brute_force(rows))
+
+
 def test_a_common_passage_does_not_make_all_strips_meet(spark, monkeypatch):
     placements, with_texts = [], minhash._with_texts
 
