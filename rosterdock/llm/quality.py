@@ -9,13 +9,14 @@ votes and also judges texts on which most labellers abstain.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.llm.arrays import as_lists, as_struct, lengths_of
+from rosterdock.llm.arrays import as_lists, as_struct, lengths_of, offsets_of
 from rosterdock.llm.frames import chunk_function, text_of
 from rosterdock.llm.heuristics import PROSE_LABELLERS, Labeller, TextProfile
 
@@ -25,8 +26,9 @@ MAX_LABELLERS = 12
 _FEATURE_BITS = 18
 _DRAWS = 1 << 48
 _EM_STEPS = 100
-_TRAINING_STEPS = 150
-_LEARNING_RATE = 4.0
+_TRAINING_STEPS = 300
+_TEXTS_PER_STEP = 512
+_LEARNING_RATE = 2.0
 _MOMENTUM = 0.9
 _SHRINKAGE = 1e-5
 
@@ -83,18 +85,22 @@ def _examples(labellers: Sequence[Labeller], model: LabelModel, texts: pa.Array)
 
 
 def _fit_scorer(bias: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Logistic regression on soft labels, by gradient descent with momentum; the ``weight`` of each used ``index``."""
-    for sample in [pa.concat_batches(held)] if (held := list(filter(len, batches))) else []:
-        labels, values = sample["label"].to_numpy(), sample["values"].flatten().to_numpy()
-        owners = np.repeat(np.arange(len(sample)), lengths_of(sample["indices"]))
-        used, indices = np.unique(sample["indices"].flatten().to_numpy(), return_inverse=True)
-        weights, velocity = np.zeros((2, len(used)))
-        for _ in range(_TRAINING_STEPS):
-            errors = labels - _sigmoid(bias + np.bincount(owners, weights[indices] * values, len(sample)))
-            gradient = np.bincount(indices, errors[owners] * values, len(used)) / len(sample) - _SHRINKAGE * weights
-            velocity = _MOMENTUM * velocity + _LEARNING_RATE * gradient
+    """Logistic regression on shuffled soft labels, by minibatches with momentum; the ``weight`` of each feature."""
+    sample = list(filter(len, batches))
+    weights, velocity = np.zeros((2, 1 << _FEATURE_BITS), np.float32)
+    if sample:
+        sample = pa.concat_batches(sample)
+        cuts = np.linspace(0, len(sample), len(sample) // _TEXTS_PER_STEP + 2).astype(int)
+        for start, end in islice(cycle(pairwise(cuts)), _TRAINING_STEPS):
+            part = sample[start:end]
+            sizes, values = lengths_of(part["indices"]), part["values"].flatten().to_numpy()
+            indices = part["indices"].flatten().to_numpy().astype(np.intp)
+            scores = np.add.reduceat(weights[indices] * values, offsets_of(sizes)[:-1])
+            errors = (part["label"].to_numpy() - _sigmoid(bias + scores)) * (_LEARNING_RATE / len(part))
+            velocity = _MOMENTUM * velocity - _LEARNING_RATE * _SHRINKAGE * weights
+            np.add.at(velocity, indices, errors.astype(np.float32).repeat(sizes) * values)
             weights += velocity
-        yield pa.record_batch({"index": used, "weight": weights})
+    yield pa.record_batch({"weight": weights})
 
 
 def _score(weights: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
@@ -125,28 +131,23 @@ class QualityClassifier:
         if not 1 <= len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")
         texts = documents.select(text_of(text_column).alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        texts = texts.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)))
         ballot = chunk_function(partial(_ballots, labellers), "pattern long, words long")(F.col("text"))
-        tally = (
-            texts.select(ballot.alias("ballot"))
-            .groupBy("ballot.pattern")
-            .agg(F.count("*").alias("texts"), F.sum("ballot.words").alias("words"))
-        )
-        patterns, counts, words = (column.to_numpy() for column in tally.toArrow().sort_by("pattern").columns)
+        ballots = texts.select(ballot.alias("ballot"), "draw").select("ballot.*", "draw")
+        tally = ballots.groupBy("pattern").agg(F.count("*"), F.approx_count_distinct("draw"), F.avg("words"))
+        patterns, counts, distinct, words = (column.to_numpy() for column in tally.toArrow().sort_by("pattern").columns)
         self.label_model = LabelModel.estimate(patterns[:, None] // 3 ** np.arange(len(labellers)) % 3 - 1, counts)
         self._bias = float(np.log(self.label_model.good_share / (1 - self.label_model.good_share)))
 
         # Equal texts draw the same number, and only one of them is sampled.
-        share = min(1, sample_texts / max(counts.sum(), 1), sample_words / max(words.sum(), 1))
-        drawn = texts.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)))
-        sample = drawn.where(F.col("draw") < int(share * _DRAWS)).distinct()
+        share = min(1, sample_texts / max(distinct.sum(), 1), sample_words / max(distinct @ words, 1))
+        sample = texts.where(F.col("draw") < int(share * _DRAWS)).distinct()
         example = chunk_function(
             partial(_examples, labellers, self.label_model), "label double, indices array<int>, values array<float>"
         )
-        examples = sample.orderBy("draw").limit(sample_texts).select(example(F.col("text")).alias("example"))
-        fitted = examples.select("example.*").mapInArrow(partial(_fit_scorer, self._bias), "index int, weight double")
-        indices, weights = (column.to_numpy() for column in fitted.toArrow().columns)
-        self._weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-        self._weights[indices] = weights
+        examples = sample.select("draw", example(F.col("text")).alias("example")).orderBy("draw").limit(sample_texts)
+        fitted = examples.select("example.*").mapInArrow(partial(_fit_scorer, self._bias), "weight float").toArrow()
+        self._weights = fitted["weight"].to_numpy() if len(fitted) else np.zeros(1 << _FEATURE_BITS, np.float32)
 
     def score(self, documents: DataFrame, *, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
         """Add each row's ``quality_score``, the chance that its text is good, and whether it is ``kept``.
