@@ -6,12 +6,12 @@
    candidate pair lies in some neighbourhood, while a text travels to only a few, however many bands match.
 3. A neighbourhood is cut into strips of bounded size. A task compares a strip and the pivot exactly, and returns
    a spanning forest instead of pairs. That settles small neighbourhoods, and all that is close to a pivot.
-4. In a large neighbourhood, the strays that no links join to the pivot are compared with all other strips,
-   unless a count of the shingles that no other text has proves that they cannot link. No candidate pair is ever
-   skipped without such a proof, yet copies of an original, or texts with a common passage, cost linear work.
+4. Links between the strips of large neighbourhoods are found without meeting all strips, by the exact prefix
+   filter of Xiao et al. (PPJoin, 2008): linked sets share one of their rarest shingles. Only texts that do, that
+   are of fitting sizes and that are not yet connected are compared, again in bounded tiles.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -39,7 +39,7 @@ from rosterdock.operators.groups import broadcast_if_small
 from rosterdock.session import materialize, shuffle_partitions
 
 _SHINGLES_AT_ONCE = 1024
-_SHARED = -1
+_FREQUENT_SHINGLES = 1 << 20
 _PIVOT_STRIP = -1
 _FOREST = "node long, root long"
 
@@ -140,15 +140,27 @@ class MinHash:
             else:
                 yield self.forest(pa.concat_batches([pivot, strip]))
 
-    def holders(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk of texts, each ``shingle`` with its only ``holder`` among them, or a mark that it has several."""
+    def shingle_counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per chunk of texts, each ``shingle`` with the ``count`` of texts that have it."""
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                sets = self.shingle_sets(batch["text"][chunk])
-                nodes = np.repeat(batch["node"][chunk].to_numpy(), list(map(len, sets)))
-                shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-                holders = np.where(counts == 1, nodes[first], _SHARED)
-                yield pa.record_batch({"shingle": shingles.view(np.int64), "holder": holders})
+                found, counts = np.unique(np.concatenate(self.shingle_sets(batch["text"][chunk])), return_counts=True)
+                yield pa.record_batch({"shingle": found.view(np.int64), "count": counts})
+
+    def prefixes(self, frequent: np.ndarray, counts: np.ndarray, texts: pa.Array) -> pa.ListArray:
+        """Each text's shingles from the rarest on, as far as the first that it shares with a partner can be.
+
+        ``frequent`` are sorted shingles with their ``counts``. Others count as rarest, and ties go by hash.
+        """
+        numerator, denominator = self.ratio
+        prefixes = []
+        for shingles in (unsigned.view(np.int64) for unsigned in self.shingle_sets(texts)):
+            before, after = (np.searchsorted(frequent, shingles, side) for side in ("left", "right"))
+            frequency = np.zeros(len(shingles), np.int64)
+            frequency[after > before] = counts[before[after > before]]
+            spare = len(shingles) * (denominator - numerator) // denominator
+            prefixes.append(shingles[np.argsort(frequency, kind="stable")[: spare + 1]])
+        return as_lists(np.concatenate(prefixes), list(map(len, prefixes)))
 
     def strips_for(self, member: Column) -> Column:
         """The aggregate number of strips that the rows which are a ``member`` need."""
@@ -165,7 +177,7 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
     centrality = F.sum("company").over(Window.partitionBy("node"))
     rated = materialize(shared.select("bucket", "node", centrality.alias("centrality")))
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
-    placed = with_totals(rated, ["bucket"], [pivot], "node").select("pivot", "node").distinct()
+    placed = with_totals(rated, ["bucket"], [pivot], "node").select("pivot", "node", "centrality").distinct()
     described = materialize(placed.join(sketches.select(F.col("row_no").alias("node"), "key", "n_shingles"), "node"))
     return materialize(with_totals(described, ["pivot"], [method.strips_for(F.lit(True)).alias("strips")], "node"))
 
@@ -185,39 +197,52 @@ def _links_around_pivots(texts: DataFrame, neighbourhoods: DataFrame, method: Mi
     return materialize(compare_tiles(strips, ["pivot", "lane"], method.forests_with_pivots, _FOREST, ["strip"]))
 
 
-def _linkable(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """``members`` without those that provably link with no other, marked ``stray`` outside their pivot's component.
+def _prefix_entries(texts: DataFrame, nodes: DataFrame, shingles: int, method: MinHash) -> DataFrame:
+    """``nodes`` once per ``shingle`` of their prefix, with the largest partner in ``reach`` if it is the first shared.
 
-    Sets of sizes m <= n link if they share (m + n) * t / (1 + t) shingles, none of which is private to either.
-    The smaller one therefore shares enough to link with its own size, and m >= t * n.
+    Sets of sizes m and n link if they share (m + n) * t / (1 + t) shingles, all of them from that one on.
     """
-    their_texts = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
-    holders = their_texts.mapInArrow(method.holders, "shingle long, holder long")
-    private = (
-        holders.groupBy("shingle")
-        .agg(F.min("holder").alias("node"), F.max("holder").alias("last"))
-        .where((F.col("node") == F.col("last")) & (F.col("node") != _SHARED))
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
+    texts = texts.join(broadcast_if_small(nodes), "node")
+    counted = texts.select("text").mapInArrow(method.shingle_counts, "shingle long, count long")
+    counted = counted.groupBy("shingle").agg(F.sum("count").alias("count"))
+    # The bound on this list affects only speed, since any order that all texts agree on is correct.
+    frequent = counted.where(F.col("count") > 1 + shingles // _FREQUENT_SHINGLES).toArrow().sort_by("shingle")
+    prefix = chunk_function(partial(method.prefixes, *(c.to_numpy() for c in frequent.columns)), "array<long>")
+    numerator, denominator = method.ratio
+    reach = F.expr(f"(n_shingles - place) * {numerator + denominator} DIV {numerator} - n_shingles")
+    prefixed = texts.withColumn("prefix", prefix(F.col("text")))
+    return prefixed.select(*nodes.columns, F.posexplode("prefix").alias("place", "shingle")).withColumn("reach", reach)
+
+
+def _stray_neighbourhoods(entries: DataFrame) -> DataFrame:
+    """Neighbourhoods that hold every pair of ``entries`` that may link two components, one of the two as ``stray``.
+
+    A shingle's home is the component of its most central holder, and the holders outside it are the strays.
+    """
+    size, reach, stray = F.col("n_shingles"), F.col("reach"), F.col("component") != F.col("home")
+    home = F.max(F.struct("centrality", "component"))["component"].alias("home")
+    bounds = [home, F.min(size).alias("smallest"), F.max(reach).alias("widest")]
+    is_mixed = F.min("component") != F.max("component")
+    mixed = with_totals(materialize(entries), ["shingle"], bounds, "node", having=is_mixed, how="inner")
+    mixed = materialize(mixed.where((reach >= F.col("smallest")) & (size <= F.col("widest"))))
+
+    def of_strays(aggregate: Callable[[Column], Column], value: Column, name: str) -> Column:
+        return aggregate(F.when(stray, value)).alias(name)
+
+    bounds = [of_strays(F.min, F.col("node"), "pivot"), of_strays(F.min, size, "low"), of_strays(F.max, reach, "high")]
+    return (
+        with_totals(mixed, ["shingle"], bounds, "node", having=is_mixed, how="inner")
+        .where(stray | (reach >= F.col("low")) & (size <= F.col("high")))
+        .groupBy("pivot", "node", "n_shingles")
+        .agg(F.bool_or(stray).alias("stray"))
     )
-    size, (numerator, denominator) = F.col("n_shingles"), method.ratio
-
-    def could_link(other_size: Column) -> Column:
-        return (numerator + denominator) * (size - F.coalesce("private", F.lit(0))) >= numerator * (size + other_size)
-
-    counted = materialize(members.join(private, "node", "left"))
-    smallest = F.min(F.when(could_link(size), size)).alias("smallest")
-    home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
-    counted = with_totals(counted, ["pivot"], [smallest, home], "node").withColumn("stray", F.expr("component <> home"))
-    least_partner = F.greatest("smallest", F.floor(size * numerator / denominator))
-    return counted.where(F.isnotnull("smallest") & could_link(least_partner))
 
 
 def _links_of_strays(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
     """Compare every strip of strays with every other strip of its neighbourhood."""
     counts = [method.strips_for(F.col("stray")).alias("open"), method.strips_for(~F.col("stray")).alias("settled")]
     counted = with_totals(materialize(members), ["pivot"], counts, "node", having=F.col("open") > 0, how="inner")
-    draw = F.xxhash64("key")
+    draw = F.xxhash64("node")
     strip = F.when(F.col("stray"), F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "settled"))
     partners = F.col("open") + F.when(F.col("stray"), F.col("settled")).otherwise(0)
     placed, tile = with_tiles(materialize(counted.withColumn("strip", strip)), partners), ["pivot", "low", "high"]
@@ -233,11 +258,12 @@ def _decide(documents: DataFrame, method: MinHash, id_column: str, text_column:
     wanted = broadcast_if_small(materialize(neighbourhoods.select("key", "node").distinct()))
     candidates = materialize(texts.join(wanted, "key").select("node", "text"))
     forests = _links_around_pivots(candidates, neighbourhoods, method)
-    large = neighbourhoods.where("strips > 1")
-    if large.count():
-        members = large.join(components_of(forests), "node", "left")
-        members = members.withColumn("component", F.coalesce("component", "node"))
-        forests = forests.union(_links_of_strays(candidates, _linkable(candidates, members, method), method))
+    crowded = neighbourhoods.where("strips > 1").select("node", "n_shingles", "centrality").distinct()
+    if shingles := crowded.agg(F.sum("n_shingles")).first()[0]:
+        crowded = crowded.join(components_of(forests), "node", "left")
+        crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
+        members = _stray_neighbourhoods(_prefix_entries(candidates, crowded, shingles, method))
+        forests = forests.union(_links_of_strays(candidates, members, method))
 
     digest = F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")
     rows = sketches.select("key", F.col("key.id").alias("id"), "row_no", "n_shingles", digest)

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -85,14 +86,44 @@ def test_a_stray_finds_its_only_partner_among_the_texts_that_reach_the_pivot(spa
         assert bag(find_near_copies(documents(spark, order), one_bucket)) == bag(by_brute_force(rows))
 
 
-def test_a_common_passage_does_not_make_all_strips_meet(spark, monkeypatch):
-    placements, with_texts = [], minhash._with_texts
+@pytest.fixture
+def placements(monkeypatch):
+    """How many texts are sent to the strips around pivots, and then to the tiles of strays."""
+    counts, with_texts = [], minhash._with_texts
 
     def counting(placed, *arguments):
-        placements.append(placed.count())
+        counts.append(placed.count())
         return with_texts(placed, *arguments)
 
     monkeypatch.setattr(minhash, "_with_texts", counting)
+    return counts
+
+
+def crowd(size, lengths):
+    """Copies of two similar originals, in which words are replaced by a few common ones of the given numbers."""
+    draw, originals = random.Random(0), (prose(1, 150), edited(prose(1, 150), 0, 7))
+    for no in range(size):
+        words = originals[no % 2].split()
+        for place in draw.sample(range(140), no % 7):
+            words[place : place + 1] = draw.choices("abcdefgh", k=draw.choice(lengths))
+        yield no, " ".join(words)
+
+
+@pytest.mark.parametrize("listed", [1, 1 << 20])
+def test_the_prefix_filter_loses_no_link_however_few_shingles_it_ranks(spark, monkeypatch, listed):
+    monkeypatch.setattr(minhash, "_FREQUENT_SHINGLES", listed)
+    rows = list(crowd(300, lengths=[0, 1, 1, 9]))
+    one_bucket = MinHash(bands=1, band_size=1, universe=1, strip_texts=20)
+    assert bag(find_near_copies(documents(spark, rows), one_bucket)) == bag(by_brute_force(rows))
+
+
+def test_the_strays_of_a_crowd_meet_few_texts(spark, placements):
+    find_near_copies(documents(spark, crowd(6000, lengths=[1])))
+    around_pivots, of_strays = placements
+    assert of_strays < around_pivots < 15 * 6000
+
+
+def test_a_common_passage_does_not_make_all_strips_meet(spark, placements):
     rows = [(no, f"{prose(-1, 150)} {prose(no + 2, 50)}") for no in range(400)]
     assert find_near_copies(documents(spark, rows), MinHash(strip_texts=16)).where("kept").count() == 400
     assert placements[0] > 400 and placements[1] == 0
