@@ -52,8 +52,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def attach_unless_null(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """A left ``attach`` in which rows with a null key match nothing, and are dealt out by ``spread_by`` instead."""
-    known = F.when(not_null(*keys), F.lit(0).cast("long"))
+    """A left ``attach`` in which rows whose last key is null match nothing, and are dealt out by ``spread_by``."""
+    known = F.when(not_null(keys[-1]), F.lit(0).cast("long"))
     spread = rows.withColumn("_spread", known.otherwise(F.xxhash64(*spread_by)))
     return attach(spread, facts.withColumn("_spread", known), [*keys, "_spread"], "left").drop("_spread")
 
