@@ -9,8 +9,8 @@ return only counts and spanning forests.
 
 Rotated coordinates are rounded to integers, and the budget is widened by the rounding, so that all tasks agree
 on where a pair counts. Equal vectors are joined once, and a crowded cell is cut into strips that meet in tiles.
-A tile is swept along one coordinate. Among evenly spread vectors, grid and sweep rule out only a fixed share of a
-label's pairs, so the cheap test on one block grows with the square of the label's size: keep labels to millions.
+A tile is swept along one coordinate. The grid gets finer as a label grows, which keeps its cells small but copies
+each vector to more of them: per block, under two for thousands of vectors, and about five for millions.
 """
 
 import math
@@ -30,7 +30,8 @@ from rosterdock.llm.tiles import compare_tiles, components_of, with_components,
 from rosterdock.session import materialize
 
 _SCALE = 1 << 14
-_CELL_RADII = 4
+# Cells are four radii wide. Once the grid uses all of a block's coordinates, they narrow to one radius in steps.
+_CELL_RADII, _NARROWING_STEPS = 4, 8
 _VECTORS_AT_ONCE = 512
 _STRIP_COMPONENTS = 1 << 20
 _FEWEST_STRIPS = 24
@@ -65,7 +66,7 @@ class PigeonholeJoin:
     """What counts as a near copy, and how the work is cut up. Only ``threshold`` affects the result.
 
     A block has ``block_size`` coordinates; raise it for vectors of many hundreds. Its grid uses one more of them
-    each time that a label's vectors double, until all are used. A strip has about ``strip_vectors`` vectors at
+    each time that a label's vectors double, and then narrower cells. A strip has about ``strip_vectors`` vectors at
     most, and about a million components.
     """
 
@@ -96,6 +97,10 @@ class PigeonholeJoin:
         """The root of one block's share of the squared distance, in rounded coordinates."""
         return np.ceil(_SCALE * np.sqrt((2 - 2 * self.threshold) / blocks) + math.sqrt(self.block_size) + 1)
 
+    def _width(self, radius: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        steps = np.maximum(depth - self.block_size, 0)
+        return radius * (_CELL_RADII * _NARROWING_STEPS - (_CELL_RADII - 1) * steps) // _NARROWING_STEPS + 1
+
     def _cell(self, corners: np.ndarray) -> np.ndarray:
         """One number for each row of grid indices."""
         factors = np.random.default_rng(self.seed).integers(1 << 63, size=self.block_size) | 1
@@ -117,12 +122,13 @@ class PigeonholeJoin:
         owner = np.repeat(np.arange(len(nodes)), blocks)
         points = nodes["rotated"].flatten().to_numpy().reshape(-1, self.block_size)
         radius, depth = self._radius(blocks)[owner], nodes["depth"].to_numpy()[owner]
-        corners, inside = np.divmod(points, _CELL_RADII * radius[:, None])
+        width = self._width(radius, depth)
+        corners, inside = np.divmod(points, width[:, None])
         corners[np.arange(self.block_size) >= depth[:, None]] = 0
 
         point, reach = np.arange(len(points)), (radius / 2) ** 2
-        for axis in range(depth.max()):
-            below, above = inside[point, axis], _CELL_RADII * radius[point] - inside[point, axis]
+        for axis in range(min(depth.max(), self.block_size)):
+            below, above = inside[point, axis], width[point] - inside[point, axis]
             reach_beyond = reach - np.minimum(below, above) ** 2
             crosses = (reach_beyond >= 0) & (axis < depth[point])
             beyond = corners[crosses]
@@ -161,7 +167,7 @@ class PigeonholeJoin:
             if close.size:
                 rows, columns = np.nonzero(close)
                 midpoints = (points[left[rows], block, :depth] + points[right[columns], block, :depth]) / 2
-                close[rows, columns] = self._cell(midpoints // (_CELL_RADII * radius)) == cell
+                close[rows, columns] = self._cell(midpoints // self._width(radius, depth)) == cell
                 yield left, right, close
 
     def links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -184,7 +190,8 @@ def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     # Even a small table is cut finely enough that a crowd in it is shared between many tasks.
     most = min(method.strip_vectors, max(nodes.count() // _FEWEST_STRIPS, _SWEEP_ROWS))
     per_strip = F.least(F.lit(most), F.ceil(_STRIP_COMPONENTS / F.col("length")))
-    depth = F.least(F.greatest(F.ceil(F.log2(1.5 * F.count("*") / per_strip)), F.lit(1)), F.lit(method.block_size))
+    doublings = F.ceil(F.log2(1.5 * F.count("*") / per_strip))
+    depth = F.least(F.greatest(doublings, F.lit(1)), F.lit(method.block_size + _NARROWING_STEPS))
     spaces = [F.min("node").alias("space"), depth.alias("depth"), per_strip.alias("per_strip")]
     nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node")
     rotated = chunk_function(method.rotate, "array<short>")(F.col("vector"))

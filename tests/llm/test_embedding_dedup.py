@@ -36,6 +36,7 @@ def clustered(length, spread):
         (64, 0.14, PigeonholeJoin()),
         (64, 0.14, PigeonholeJoin(strip_vectors=48)),
         (10, 0.3, PigeonholeJoin(threshold=0.9, block_size=4, strip_vectors=40)),
+        (4, 0.1, PigeonholeJoin(threshold=0.999, block_size=2, strip_vectors=2)),
         (3, 0.1, PigeonholeJoin(strip_vectors=30)),
     ],
 )
