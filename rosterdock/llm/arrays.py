@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_SIZE = 1 << 21
+CHUNK_SIZE = 1 << 19
+# For steps that build a large lookup table for every chunk.
+LARGE_CHUNK_SIZE = 1 << 21
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -46,11 +48,13 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Slices of about ``CHUNK_SIZE`` bytes or elements, which never cut a value."""
-    chunk_no = offsets_of(lengths_of(values))[:-1] // CHUNK_SIZE
+def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
+    """Slices of about ``size`` bytes or elements, which never cut a value."""
+    chunk_no = offsets_of(lengths_of(values))[:-1] // size
     starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    yield from (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

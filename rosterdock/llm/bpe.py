@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces of up to this many bytes are merged many at a time. Longer ones are too rare for that to pay.
 _LOCKSTEP_BYTES = 64
 _LOCKSTEP_LEAVES = 1 << 16
+_BYTES_AT_ONCE = 1 << 20
 _NONE = (1 << 31) - 1
 
 
@@ -184,7 +185,7 @@ def encode_texts(
     that are not UTF-8 count as U+FFFD. Of pairs with equal rank the leftmost merges first, and a piece of n bytes
     takes n log n steps. Every row is encoded alone, repeated ones too, and an empty table stays empty.
     """
-    encode = chunk_function(vocabulary.encode, "array<int>")
+    encode = chunk_function(vocabulary.encode, "array<int>", _BYTES_AT_ONCE)
     return documents.withColumn(ids_column, encode(F.make_valid_utf8(text_of(text_column))))
 
 

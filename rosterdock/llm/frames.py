@@ -4,14 +4,16 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import quoted
-from rosterdock.llm.arrays import chunks
+from rosterdock.llm.arrays import CHUNK_SIZE, chunks
 from rosterdock.operators.groups import attach, broadcast_if_small, with_group_values
 from rosterdock.session import materialize, shuffle_partitions
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, dots and all."""
@@ -28,12 +30,24 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def chunk_function(step: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of 4 MB to Python, unless it has chosen a size.
+
+    By default a batch of texts is tens of MB, and every task holds several copies of it outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def chunk_function(
+    step: Callable[[pa.Array], pa.Array], result_type: str, chunk_size: int = CHUNK_SIZE
+) -> Callable[[Column], Column]:
     """A column function that applies ``step`` to chunks of bounded size. Other columns stay in the JVM."""
+    prefer_small_batches(SparkSession.active())
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield from (step(values[chunk]) for chunk in chunks(values))
+            yield from (step(values[chunk]) for chunk in chunks(values, chunk_size))
 
     # The mark stops the optimizer from repeating the call for every filter and field that uses its result.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()

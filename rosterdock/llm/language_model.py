@@ -26,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.llm.arrays import as_lists, as_struct, chunks, offsets_of, split_words
-from rosterdock.llm.frames import chunk_function, named, numbered, text_of
+from rosterdock.llm.arrays import LARGE_CHUNK_SIZE, as_lists, as_struct, chunks, offsets_of, split_words
+from rosterdock.llm.frames import chunk_function, named, numbered, prefer_small_batches, text_of
 from rosterdock.llm.log_bilinear import END, LogBilinear
 from rosterdock.operators.groups import attach
 from rosterdock.session import materialize
@@ -49,7 +49,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], LARGE_CHUNK_SIZE):
             words, counts = split_words(batch["text"][chunk])
             held.append(pa.record_batch(words.value_counts().flatten(), ["word", "count"]))
             held.append(pa.record_batch([[_END_WORD], [len(counts)]], schema=held[-1].schema))
@@ -93,7 +93,7 @@ class _Scorer:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         squares = np.ones(len(network.weights), np.float32)
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], LARGE_CHUNK_SIZE):
                 words, counts = split_words(batch["text"][chunk])
                 examples = network.examples(self._look_up(words, self.rare_word), counts)
                 network.train(examples, squares, random)
@@ -155,6 +155,7 @@ class LanguageModel:
     ) -> None:
         if min(vector_words, listed_words, dimensions, context_words) < 1 or dimensions % 2:
             raise ValueError("the model's sizes must be positive, and its dimensions even")
+        prefer_small_batches(documents.sparkSession)
         texts = documents.select(text_of(text_column).alias("text"))
         partial_counts = texts.mapInArrow(_count_words, "word string, count long")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -196,7 +197,7 @@ class LanguageModel:
         each plus one, and ``score`` by the model. A null or empty text is just an end. Every row is scored alone,
         repeated rows and null ids too. Other columns are ignored, and an empty table gives an empty result.
         """
-        sums = chunk_function(self._scorer.score, _SUMS)(text_of(text_column))
+        sums = chunk_function(self._scorer.score, _SUMS, LARGE_CHUNK_SIZE)(text_of(text_column))
         rows = numbered(documents.select(named(id_column).alias("id"), sums.alias("sums")).select("id", "sums.*"))
         found = (
             attach(rows.select("row_no", F.explode("unlisted").alias("word")), self._unlisted, ["word"])

@@ -93,8 +93,11 @@ class MinHash:
     def permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The initial permutation, and a view whose row i is the second one at i under every circular shift."""
         random, shifts = np.random.default_rng(self.seed), self.bands * self.band_size
-        initial, circulant = (random.permutation(np.arange(self.universe, dtype=np.int32)) for _ in range(2))
-        return initial, sliding_window_view(np.concatenate([circulant, circulant[: shifts - 1]]), shifts)
+        initial, circulant = (np.arange(self.universe + overhang, dtype=np.int32) for overhang in (0, shifts - 1))
+        random.shuffle(initial)
+        random.shuffle(circulant[: self.universe])
+        circulant[self.universe :] = circulant[: shifts - 1]
+        return initial, sliding_window_view(circulant, shifts)
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
