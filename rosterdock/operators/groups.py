@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import not_null, quoted
-from rosterdock.session import shuffle_partitions
+from rosterdock.session import materialize, shuffle_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +58,7 @@ def attach_unless_null(rows: DataFrame, facts: DataFrame, keys: Sequence[str], s
     return attach(spread, facts.withColumn("_spread", known), [*keys, "_spread"], "left").drop("_spread")
 
 
-def _slice_of(position: str) -> Column:
+def _slice_of(position: Column | str) -> Column:
     return F.pmod(F.shiftright(position, _NEIGHBOUR_BITS), F.lit(SLICES)).cast("int")
 
 
@@ -67,19 +67,21 @@ def with_group_values(
     keys: Sequence[str],
     values: Sequence[Column],
     *,
-    position: str = "row_no",
+    position: Column | str = "row_no",
     having: Column | None = None,
     how: str = "left",
     among: DataFrame | None = None,
+    few: bool = False,
 ) -> DataFrame:
     """Add the aggregates ``values`` of each group to its rows, salting large groups by ``position``.
 
     Runs of 1,024 neighbouring positions are dealt out to ``SLICES`` slices. A group's values are copied
     only to the slices that it occupies, so a small group costs one row and a hot one is joined by up to
-    64 tasks, each of which ``attach`` can split further.
+    64 tasks, each of which ``attach`` can split further. Rows without a position can give a hash instead.
 
     Groups that fail ``having`` get nulls, or are left out if ``how`` is ``inner``. ``among`` is a cheaper
-    frame with the same rows to aggregate, for when ``rows`` already carries other joins.
+    frame with the same rows to aggregate, for when ``rows`` already carries other joins. ``few`` expects few groups
+    to get values: these are computed first, and if they prove small enough to broadcast, no row is shuffled.
     """
     slice_no = _slice_of(position)
     occupied = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slice_no))
@@ -91,6 +93,8 @@ def with_group_values(
         .where(F.getbit("_occupied", F.col("_slice")) == 1)
         .drop("_occupied")
     )
+    if few:
+        copies = broadcast_if_small(materialize(copies))
     return attach(rows.withColumn("_slice", slice_no), copies, [*keys, "_slice"], how).drop("_slice")
 
 

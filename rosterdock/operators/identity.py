@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterdock.functions.text import compact_id, matches, not_null, person_id, real_id
 from rosterdock.model import EMPLOYEE_KEY, ROW_KEY
 from rosterdock.operators.components import connected_components
-from rosterdock.operators.groups import attach
+from rosterdock.operators.groups import attach, with_group_values
 from rosterdock.session import materialize
 
 
@@ -125,19 +125,21 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
         .where(not_null("identifier"))
         .distinct()
     )
-    shared = holdings.groupBy("identifier").agg(F.min("node").alias("a"), F.count("*").alias("holders"))
-    links = attach(holdings, shared.where("holders > 1"), ["identifier"]).where("a <> node")
-    components = connected_components(links.select("a", F.col("node").alias("b")))
+    first, is_shared = F.min("node").alias("a"), F.count("*") > 1
+    links = with_group_values(
+        holdings, ["identifier"], [first], position=F.xxhash64("node"), having=is_shared, how="inner"
+    )
+    components = connected_components(links.where("a <> node").select("a", F.col("node").alias("b")))
 
     employees = materialize(
         rows.select(*EMPLOYEE_KEY).distinct().select("*", node).join(components, "node", "left").drop("node")
     )
     linked = employees.where(not_null("component"))
     itself = F.struct(*EMPLOYEE_KEY)
-    clusters = linked.groupBy("component").agg(F.min(itself).alias("root"), F.count("*").alias("cluster_size"))
+    cluster = [F.min(itself).alias("root"), F.count("*").alias("cluster_size")]
     alone = employees.where(F.col("component").isNull()).withColumns({"root": itself, "cluster_size": F.lit(1)})
     return (
-        attach(linked, clusters, ["component"])
+        with_group_values(linked, ["component"], cluster, position=F.xxhash64(itself))
         .unionByName(alone)
         .select(*EMPLOYEE_KEY, *(F.col("root")[key].alias(f"root_{key}") for key in EMPLOYEE_KEY), "cluster_size")
     )

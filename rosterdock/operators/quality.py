@@ -4,29 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import not_null
-from rosterdock.model import EMPLOYEE_KEY
-from rosterdock.operators.groups import attach, with_group_values
+from rosterdock.model import EMPLOYEE_KEY, ROW_KEY
+from rosterdock.operators.groups import with_group_values
 from rosterdock.operators.ordering import number_rows
 from rosterdock.session import materialize
 
 
 def open_rejections(judged: DataFrame) -> DataFrame:
     """One row per employee who was ever rejected: ``FIXED`` by a later upload, ``NEVER_ACCEPTED`` or ``OPEN``."""
-    verdicts = materialize(judged.where(not_null(*EMPLOYEE_KEY)).select(*EMPLOYEE_KEY, "upload_id", "rejected"))
-    rejections = (
-        verdicts.where("rejected")
-        .groupBy(*EMPLOYEE_KEY)
-        .agg(
-            F.count_distinct("upload_id").alias("rejected_uploads"),
-            F.max("upload_id").alias("last_rejected_upload_id"),
-        )
-    )
+    verdicts = materialize(judged.where(not_null(*EMPLOYEE_KEY)).select(*EMPLOYEE_KEY, *ROW_KEY, "rejected"))
+    rejected_in, ever = F.when(F.col("rejected"), F.col("upload_id")), F.bool_or("rejected")
+    rejections = [
+        F.count_distinct(rejected_in).alias("rejected_uploads"),
+        F.max(rejected_in).alias("last_rejected_upload_id"),
+    ]
     # Every row after the last rejection is an accepted one.
     fixed_in = F.min(F.when(F.col("upload_id") > F.col("last_rejected_upload_id"), F.col("upload_id")))
     outcome = F.when(fixed_in.isNotNull(), "FIXED").when(F.bool_and("rejected"), "NEVER_ACCEPTED").otherwise("OPEN")
     return (
-        attach(verdicts, rejections, EMPLOYEE_KEY)
-        .groupBy(*rejections.columns)
+        with_group_values(verdicts, EMPLOYEE_KEY, rejections, position=F.xxhash64(*ROW_KEY), having=ever, how="inner")
+        .groupBy(*EMPLOYEE_KEY, "rejected_uploads", "last_rejected_upload_id")
         .agg(fixed_in.alias("fixed_upload_id"), outcome.alias("outcome"))
     )
 
