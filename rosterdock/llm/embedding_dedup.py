@@ -7,10 +7,13 @@ radius, so a close pair meets in the cell of its midpoint. A pair counts in that
 admits it, and is confirmed there by its exact cosine. Tasks so count every link once without listing any, and
 return only counts and spanning forests.
 
-Rotated coordinates are rounded to integers, and the budget is widened by the rounding, so that all tasks agree
-on where a pair counts. Equal vectors are joined once, and a crowded cell is cut into strips that meet in tiles.
-A tile is swept along one coordinate. The grid gets finer as a label grows, which keeps its cells small but copies
-each vector to more of them: per block, under two for thousands of vectors, and about five for millions.
+The range joins run on codes of one byte per rotated coordinate. Clipping to that range only shortens distances and
+the budget is widened by the rounding, so no pair is lost and all tasks agree on where a pair counts. A full vector
+follows only to where its code has found a candidate that is also close as a whole.
+
+Equal vectors are joined once, and a crowded cell is cut into strips that meet in tiles. A tile is swept along one
+coordinate. The grid gets finer as a label grows, which keeps its cells small but copies each code to more of them:
+per block, about two for thousands of vectors, and several for millions.
 """
 
 import math
@@ -24,25 +27,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from rosterdock.llm.arrays import as_lists, lengths_of, lowest_linked, offsets_of, places_in_runs
+from rosterdock.llm.arrays import bytes_of, lengths_of, lowest_linked, offsets_of, places_in_runs
 from rosterdock.llm.frames import chunk_function, named, numbered, with_totals
 from rosterdock.llm.tiles import compare_tiles, components_of, with_components, with_tiles
-from rosterdock.session import materialize
+from rosterdock.operators.groups import broadcast_if_small
+from rosterdock.session import materialize, use_all_cores
 
-_SCALE = 1 << 14
+# A coordinate gets the largest code at three times its usual size.
+_LARGEST_CODE, _CODED_DEVIATIONS = 127, 3
+_ARITHMETIC_ERROR = 0.01
 # Cells are four radii wide. Once the grid uses all of a block's coordinates, they narrow to one radius in steps.
 _CELL_RADII, _NARROWING_STEPS = 4, 8
 _VECTORS_AT_ONCE = 512
 _STRIP_COMPONENTS = 1 << 20
 _FEWEST_STRIPS = 24
 _SWEEP_ROWS, _SWEEP_COLUMNS = 128, 1024
-_PLACES = "node long, space long, per_strip long, block long, cell long"
+_CELL = ["space", "block", "cell"]
+_TILE = [*_CELL, "low", "high"]
+_SEAT = ["node", "strip", *_TILE]
+_PLACES = "node long, space long, depth long, per_strip long, code binary, block long, cell long"
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
 
 
+def _codes(rows: pa.RecordBatch, *shape: int) -> np.ndarray:
+    return bytes_of(rows["code"]).view(np.int8).reshape(shape).astype(np.float64)
+
+
+def _scale(length: np.ndarray | int) -> np.ndarray:
+    """What the coordinates of a rotated unit vector are multiplied by, before they are rounded to codes."""
+    return _LARGEST_CODE * np.maximum(np.sqrt(length) / _CODED_DEVIATIONS, 1)
+
+
+def _within(a: np.ndarray, b: np.ndarray, budget: float) -> np.ndarray:
+    """Which rows of ``a`` and of ``b`` are at most the squared distance ``budget`` apart."""
+    return 2 * a @ b.T - (b * b).sum(axis=1) >= (a * a).sum(axis=1, keepdims=True) - budget
+
+
 def _tamed(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled by powers of two, which is exact, so that their squares neither overflow nor vanish."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -95,7 +118,8 @@ class PigeonholeJoin:
 
     def _radius(self, blocks: np.ndarray | int) -> np.ndarray:
         """The root of one block's share of the squared distance, in rounded coordinates."""
-        return np.ceil(_SCALE * np.sqrt((2 - 2 * self.threshold) / blocks) + math.sqrt(self.block_size) + 1)
+        unrounded = _scale(blocks * self.block_size) * np.sqrt((2 - 2 * self.threshold) / blocks)
+        return np.ceil(unrounded + math.sqrt(self.block_size) + _ARITHMETIC_ERROR)
 
     def _width(self, radius: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
         steps = np.maximum(depth - self.block_size, 0)
@@ -106,21 +130,22 @@ class PigeonholeJoin:
         factors = np.random.default_rng(self.seed).integers(1 << 63, size=self.block_size) | 1
         return corners.astype(np.int64) @ factors[: corners.shape[1]]
 
-    def rotate(self, vectors: pa.Array) -> pa.ListArray:
-        """Each vector at unit length, rotated into a whole number of blocks and rounded."""
+    def encode(self, vectors: pa.Array) -> pa.BinaryArray:
+        """Each vector at unit length, rotated into a whole number of blocks and rounded to signed bytes."""
         lengths = lengths_of(vectors)
-        offsets = offsets_of(self._padded(lengths))
-        rotated = np.empty(offsets[-1], np.int16)
+        offsets = offsets_of(self._padded(lengths)).astype(np.int32)
+        codes = np.empty(offsets[-1], np.int8)
         for length in np.unique(lengths).tolist():
             alike = _tamed(_matrix(vectors.filter(lengths == length)))
             turned = alike / np.linalg.norm(alike, axis=1, keepdims=True) @ self._rotation(length)
-            rotated[offsets[:-1][lengths == length, None] + np.arange(turned.shape[1])] = np.rint(_SCALE * turned)
-        return as_lists(rotated, self._padded(lengths))
+            rounded = np.rint(_scale(turned.shape[1]) * turned).clip(-_LARGEST_CODE, _LARGEST_CODE)
+            codes[offsets[:-1][lengths == length, None] + np.arange(turned.shape[1])] = rounded
+        return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
 
     def _cells_near(self, nodes: pa.RecordBatch) -> pa.RecordBatch:
-        blocks = lengths_of(nodes["rotated"]) // self.block_size
+        blocks = lengths_of(nodes["code"]) // self.block_size
         owner = np.repeat(np.arange(len(nodes)), blocks)
-        points = nodes["rotated"].flatten().to_numpy().reshape(-1, self.block_size)
+        points = _codes(nodes, -1, self.block_size)
         radius, depth = self._radius(blocks)[owner], nodes["depth"].to_numpy()[owner]
         width = self._width(radius, depth)
         corners, inside = np.divmod(points, width[:, None])
@@ -135,7 +160,7 @@ class PigeonholeJoin:
             beyond[:, axis] += np.where(below < above, -1, 1)[crosses]
             corners, point = np.vstack([corners, beyond]), np.append(point, point[crosses])
             reach = np.append(reach, reach_beyond[crosses])
-        placed = {name: nodes[name].take(owner[point]) for name in ("node", "space", "per_strip")}
+        placed = {name: nodes[name].take(owner[point]) for name in ("node", "space", "depth", "per_strip", "code")}
         return pa.record_batch({**placed, "block": places_in_runs(blocks)[point], "cell": self._cell(corners)})
 
     def cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +172,11 @@ class PigeonholeJoin:
     def _candidates(self, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Bounded parts of a tile's range join: left rows, right rows, and a mask of the pairs that count here."""
         block, cell, depth, low, high = (tile[name][0].as_py() for name in ("block", "cell", "depth", "low", "high"))
-        points, strips = _matrix(tile["rotated"]).reshape(len(tile), -1, self.block_size), tile["strip"].to_numpy()
+        points, strips = _codes(tile, len(tile), -1, self.block_size), tile["strip"].to_numpy()
         radius = self._radius(points.shape[1])
 
         def within_budget(left: np.ndarray, right: np.ndarray, block_no: int) -> np.ndarray:
-            a, b = points[left, block_no], points[right, block_no]
-            return 2 * a @ b.T - (b * b).sum(axis=1) >= (a * a).sum(axis=1, keepdims=True) - radius**2
+            return _within(points[left, block_no], points[right, block_no], radius**2)
 
         for left, right in _sweep(points[:, block, -1], strips == low, strips == high, radius):
             close = within_budget(left, right, block)
@@ -170,6 +194,16 @@ class PigeonholeJoin:
                 close[rows, columns] = self._cell(midpoints // self._width(radius, depth)) == cell
                 yield left, right, close
 
+    def suspects(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows of a tile with a candidate whose whole code is within the budgets of all blocks together."""
+        codes, is_suspect = _codes(tile, len(tile), -1), np.zeros(len(tile), bool)
+        blocks = codes.shape[1] // self.block_size
+        for left, right, candidates in self._candidates(tile):
+            close = candidates & _within(codes[left], codes[right], blocks * self._radius(blocks) ** 2)
+            is_suspect[left] |= close.any(axis=1)
+            is_suspect[right] |= close.any(axis=0)
+        return tile.select(_SEAT).filter(is_suspect)
+
     def links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Each linked ``node`` of a tile, with the ``root`` of its group there and its number of linked vectors."""
         copies, counts, roots = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -193,18 +227,27 @@ def _join(nodes: DataFrame, method: PigeonholeJoin) -> DataFrame:
     doublings = F.ceil(F.log2(1.5 * F.count("*") / per_strip))
     depth = F.least(F.greatest(doublings, F.lit(1)), F.lit(method.block_size + _NARROWING_STEPS))
     spaces = [F.min("node").alias("space"), depth.alias("depth"), per_strip.alias("per_strip")]
-    nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node")
-    rotated = chunk_function(method.rotate, "array<short>")(F.col("vector"))
-    nodes = materialize(nodes.drop("digest", "label", "length").withColumn("rotated", rotated))
+    nodes = with_totals(nodes.withColumn("length", F.size("vector")), ["label", "length"], spaces, "node", few=True)
+    code = chunk_function(method.encode, "binary")(F.col("vector"))
+    nodes = materialize(nodes.drop("label", "length").withColumn("code", code))
 
-    cell = ["space", "block", "cell"]
-    placed = nodes.drop("vector").mapInArrow(method.cells, _PLACES)
+    placed = use_all_cores(nodes.drop("vector", "copies")).mapInArrow(method.cells, _PLACES)
     strips = F.ceil(F.count("*") / F.min("per_strip")).alias("strips")
-    shared = with_totals(materialize(placed), cell, [strips], "node", having=F.count("*") > 1, how="inner")
-    filled = shared.withColumn("strip", F.pmod(F.xxhash64("node"), "strips")).join(nodes.drop("space"), "node")
-    tiles = with_tiles(filled, F.col("strips")).drop("strips", "per_strip", "partner")
-    compare = partial(map, method.links)
-    return materialize(compare_tiles(tiles, [*cell, "low", "high"], compare, "node long, root long, links long"))
+    counted = with_totals(placed, _CELL, [strips], "node", having=F.col("strips") > 1, few=True).fillna(1, "strips")
+    tiles = with_tiles(counted.withColumn("strip", F.pmod(F.xxhash64("node"), "strips")), F.col("strips"))
+    seats = ", ".join(f"{name} long" for name in _SEAT)
+    suspects = compare_tiles(tiles.select(*_SEAT, "depth", "code"), _TILE, partial(map, method.suspects), seats)
+
+    filled = nodes.drop("space", "per_strip").join(broadcast_if_small(materialize(suspects)), "node")
+    return materialize(compare_tiles(filled, _TILE, partial(map, method.links), "node long, root long, links long"))
+
+
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Of the rows with one ``digest``, the first as a ``node``, with their number as ``copies``."""
+    repeats = [F.min("row_no").alias("first"), F.count("*").alias("copies")]
+    counted = with_totals(rows, ["digest"], repeats, "row_no", having=F.col("copies") > 1, few=True)
+    firsts = counted.where(F.coalesce("first", "row_no") == F.col("row_no")).fillna(1, "copies")
+    return firsts.select(F.col("row_no").alias("node"), "copies", "label", "vector")
 
 
 def find_near_vectors(
@@ -230,10 +273,7 @@ def find_near_vectors(
     rows = embeddings.select(named(id_column).alias("id"), label.alias("label"), F.when(usable, vector).alias("vector"))
     halves = (F.xxhash64(F.lit(seed), "label", "vector").alias(f"half_{seed}") for seed in range(2))
     rows = numbered(rows.withColumn("digest", F.when(F.isnotnull("vector"), F.struct(*halves))))
-
-    first = (F.first(name).alias(name) for name in ("label", "vector"))
-    equal = rows.where("digest IS NOT NULL").groupBy("digest")
-    found = _join(materialize(equal.agg(F.min("row_no").alias("node"), F.count("*").alias("copies"), *first)), method)
+    found = _join(materialize(_distinct_vectors(rows.where("digest IS NOT NULL"))), method)
 
     counts = found.groupBy(F.col("node").alias("row_no")).agg(F.sum("links").alias("links"))
     n_links = (F.coalesce(F.max("links"), F.lit(0)) + F.count("*") - 1).alias("n_links")

@@ -5,7 +5,8 @@ import pytest
 
 from rosterdock.llm.embedding_dedup import PigeonholeJoin, find_near_vectors
 from rosterdock.llm.queries import near_vectors
-from tests.helpers import bag, frame, records
+from rosterdock.operators import groups
+from tests.helpers import bag, frame, records, settings
 from tests.llm.corpora import with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -46,6 +47,32 @@ def test_every_link_is_counted_once(spark, length, spread, method):
     assert bag(found) == bag(by_brute_force(rows, method.threshold))
 
 
+def pairs_at_the_threshold(starts):
+    """Each vector of ``starts`` with a partner whose cosine is a hair above 0.98, or in turn a hair below."""
+    unit = starts / np.linalg.norm(starts, axis=1, keepdims=True)
+    across = np.random.default_rng(1).normal(size=unit.shape)
+    across -= (across * unit).sum(axis=1, keepdims=True) * unit
+    cosines = 0.98 + 1e-10 * (-1) ** np.arange(len(unit))[:, None]
+    partners = cosines * unit + np.sqrt(1 - cosines**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    return [(no, vector.tolist(), 0) for no, vector in enumerate(np.vstack([unit, partners]))]
+
+
+def test_neither_rounding_nor_clipping_loses_a_pair_at_the_threshold(spark):
+    method = PigeonholeJoin(strip_vectors=64)
+    along_rotated_axes = method._rotation(64).T
+    rows = pairs_at_the_threshold(np.vstack([np.random.default_rng(2).normal(size=(1000, 64)), along_rotated_axes]))
+    expected = list(by_brute_force(rows))
+    assert sum(n_links for _, n_links, _, _ in expected) == len(rows) // 2
+    assert bag(find_near_vectors(frame(spark, rows, EMBEDDINGS), method)) == bag(expected)
+
+
+def test_the_links_are_the_same_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", -1)
+    rows = clustered(64, 0.14)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(find_near_vectors(frame(spark, rows, EMBEDDINGS))) == bag(by_brute_force(rows))
+
+
 def test_the_given_embeddings_match_brute_force(spark, data_dir):
     rows = [tuple(row.values()) for row in records(data_dir, "embeddings")]
     assert bag(near_vectors(spark, data_dir)) == bag(by_brute_force(rows))
