@@ -9,55 +9,44 @@ holds the sources in proportion, and what an exhausted source cannot give falls
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterdock.llm.frames import (
-    hash_range,
-    kept_rows,
-    named,
-    numbered,
-    range_count,
-    row_key,
-    spare_name,
-    text_of,
-    with_offset,
-)
+from rosterdock.llm.frames import hash_range, kept_rows, named, numbered, row_key, spare_name, text_of, with_offset
 from rosterdock.operators.groups import attach, broadcast_if_small
 from rosterdock.session import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORDS_PER_TASK = 1 << 23
 
 
-def _source_targets(sizes: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int) -> DataFrame:
-    """Per source: ``source_size``, ``weight``, ``target``, the ``budget`` and the virtual time ``horizon``.
-
-    Each target is its weight times a common level, but at most what the source can give. The windows run over
-    one row per source.
-    """
+def _weighed_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per source, its ``source_size`` and its ``weight``, which is 0 if it is given none."""
     weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
     refusal = F.raise_error("source weights must be finite and not negative")
     checked = F.when((weight >= 0) & (weight < math.inf), weight).otherwise(refusal)
     weights = weights.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(checked).alias("weight"))
     sources = attach(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ["source"], "left")
+    return sources.withColumn("weight", weight)
 
-    everything = Window.partitionBy()
-    supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    runs_dry = F.try_divide(supply, weight)
-    in_turn = everything.orderBy(runs_dry, "source")
-    given = F.sum(supply).over(in_turn) - supply
-    weight_left = F.sum(weight).over(everything.orderBy(runs_dry.desc(), F.desc("source")))
-    return (
-        sources.withColumn("budget", F.sum("source_size").over(everything) if budget is None else F.lit(budget))
-        .withColumn("level", F.try_divide(F.col("budget") - given, weight_left))
-        .withColumn("level", F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-        .withColumn("target", F.least(supply.cast("double"), weight * F.col("level")))
-        .withColumn("horizon", F.least("level", F.max(runs_dry).over(everything)))
-        .drop("level")
-    )
+
+def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
+    """Add each source's ``target``: its weight times a common level, but at most what the source can give.
+
+    The level shares out what the exhausted sources leave of the budget, and is raised until it exhausts no other.
+    A step is one aggregate, so the sources may be as many as the documents.
+    """
+    weight, supply = F.col("weight"), F.col("source_size") * max_epochs
+    level, next_dry = 0.0, -math.inf
+    while level > next_dry:
+        lasts = supply / weight > level
+        totals = F.sum(F.when(~lasts, supply)), F.sum(F.when(lasts, weight)), F.min(F.when(lasts, supply / weight))
+        given, weight_left, next_dry = sources.where(weight > 0).agg(*totals).first()
+        level, next_dry = ((budget - (given or 0)) / weight_left, next_dry) if weight_left else (math.inf, math.inf)
+    return sources.withColumn("target", F.when(weight > 0, F.least(supply, weight * level)).otherwise(0.0))
 
 
-def _schedule(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+def _schedule(sizes: DataFrame, sources: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
     """The queue entries within the budget: ``row_no``, ``key``, ``epoch`` and the ``word_offset`` in the mix."""
     size, draw = F.col("size"), F.xxhash64(F.lit(seed), "key")
     ties = [F.col("key"), F.col("row_no")]
@@ -68,11 +57,21 @@ def _schedule(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("finish", (F.col("epoch") * F.col("source_size") + F.col("served") + size) / F.col("weight"))
     )
-    # Ranges are about equally long up to the horizon, where the budget runs out, and grow longer beyond it.
-    range_no = F.floor(F.log1p(F.col("finish") / F.col("horizon")) * range_count(sizes))
-    ordered = with_offset(entries, "word_offset", size, [], range_no, [F.col("finish"), *ties, F.col("epoch")])
-    within = ordered.where(F.col("word_offset") + size <= F.col("budget"))
-    return within.select("row_no", "key", "epoch", "word_offset")
+    # Spark draws the bounds of the ranges from the entries, so they are even however uneven the weights are.
+    order = [F.col("finish"), *ties, F.col("epoch")]
+    ranged = entries.select(*order, size).repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ordered = with_offset(materialize(ranged), "word_offset", size, [], F.col("range_no"), order)
+    return ordered.where(F.col("word_offset") + size <= budget).select("row_no", "key", "epoch", "word_offset")
+
+
+def _in_order(rows: DataFrame, offset: Column, last_offset: int) -> DataFrame:
+    """Sort rows by their word ``offset`` into ranges of equally many words.
+
+    The offsets give the bounds of the ranges, for which ``orderBy`` would read all the texts once more.
+    """
+    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, last_offset // _WORDS_PER_TASK + 1)
+    range_no = F.floor(offset / (last_offset // ranges + 1)).cast("int")
+    return rows.repartitionById(ranges, range_no).sortWithinPartitions(offset)
 
 
 class Mix:
@@ -111,8 +110,11 @@ class Mix:
                 F.regexp_count(text_of(text_column), F.lit(_WORD)).cast("long").alias("size"),
             )
         )
-        self._sources = broadcast_if_small(materialize(_source_targets(self._sizes, weights, budget, max_epochs)))
-        self._entries = materialize(_schedule(self._sizes, self._sources, max_epochs, seed))
+        sources = materialize(_weighed_sources(self._sizes, weights))
+        if budget is None:
+            budget = sources.agg(F.sum("source_size")).first()[0] or 0
+        self._sources = broadcast_if_small(_with_targets(sources, budget, max_epochs))
+        self._entries = materialize(_schedule(self._sizes, self._sources, budget, max_epochs, seed))
 
     def report(self) -> DataFrame:
         """Per input row: its id, ``size``, its source's ``source_size`` and ``target``, the words ``taken`` from it,
@@ -137,6 +139,7 @@ class Mix:
         entry = spare_name()
         entries = broadcast_if_small(self._entries.select(F.struct("key", "epoch", "word_offset").alias(entry)))
         distinct = kept_rows(self._documents, self._key, self._sizes.withColumn("kept", F.lit(True)))
-        mixed = distinct.join(entries, self._key == F.col(entry)["key"]).orderBy(F.col(entry)["word_offset"])
+        taken = distinct.join(entries, self._key == F.col(entry)["key"])
+        mixed = _in_order(taken, F.col(entry)["word_offset"], self._entries.agg(F.max("word_offset")).first()[0] or 0)
         places = {name: F.col(entry)[name] for name in ("epoch", "word_offset")}
         return (mixed.withColumns(places) if with_places else mixed).drop(entry)

@@ -7,7 +7,7 @@ compare the two.
 import os
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterdock.llm.bpe import Vocabulary, decode_ids, encode_texts
@@ -21,6 +21,7 @@ from rosterdock.llm.pseudonyms import pseudonymize
 from rosterdock.llm.quality import QualityClassifier
 from rosterdock.llm.sharding import assign_shards, shard_of
 from rosterdock.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from rosterdock.operators.ordering import number_rows
 from rosterdock.session import use_all_cores
 from rosterdock.sources.datasets import table_path
 
@@ -49,9 +50,9 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def standard_mix(documents: DataFrame) -> Mix:
     """As many words as the documents have, with the sources weighing 1, 2, 3, 1, ... by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = documents.select(F.col("source").cast("string")).distinct()
-    return Mix(documents, sources.withColumn("weight", place % 3 + 1), max_epochs=3)
+    in_order = number_rows(sources, [F.asc_nulls_last("source")], "place", first=0)
+    return Mix(documents, in_order.withColumn("weight", F.col("place") % 3 + 1), max_epochs=3)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
