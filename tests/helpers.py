@@ -65,6 +65,11 @@ def jobs_of(spark, action):
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def plan_of(rows):
+    """The physical plan of a frame, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_on_disk(folder):
     """The rows in all Parquet files below a folder, superseded ones included."""
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))

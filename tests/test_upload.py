@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from rosterdock.functions.dates import FREE_FORM_SPELLINGS
 from rosterdock.model import AUDIT_EVENTS, DATE_FIELDS, FIELDS, RAW_FILES, RAW_ROWS
@@ -19,7 +20,7 @@ from rosterdock.sources.embedded import embedded_database
 from rosterdock.sources.store import UploadStore
 from rosterdock.sources.workbooks import list_files
 from tests.handmade import HEADERS, staff_list, workbook
-from tests.helpers import bag, employee, frame, settings, staged, stopping_at, values
+from tests.helpers import bag, employee, frame, plan_of, settings, staged, stopping_at, values
 
 ROW = ["A", "E1", "Name", "1"]
 
@@ -189,6 +190,40 @@ def test_staging_an_upload_again_replaces_only_that_upload(spark, store):
     assert values(store.staging.read(), "upload_id", "cnic") == [(1, "a"), (2, "c"), (3, None)]
 
 
+def test_staging_sets_rows_aside_once_and_neither_windows_nor_merge_joins_whole_rows(spark, store, monkeypatch):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explained(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage_upload(*opened(spark, {1: [{"cnic": "a"}, {"cnic": "a"}]}), store)
+    [to_staging] = (plan for path, plan in plans.items() if store.staging.root in path)
+    [to_duplicates] = (plan for path, plan in plans.items() if store.duplicates.root in path)
+    assert sum("/aside-" in path for path in plans) == 1
+    assert to_staging.count("Sort [") == 1 and "Window" not in to_staging
+    assert "Window" in to_duplicates and "email" not in to_duplicates
+
+
+@pytest.mark.parametrize(("hot_rows", "broadcast_limit"), [(100, "10m"), (2, "-1")])
+def test_staging_reports_duplicates_among_null_and_repeated_ids(spark, store, monkeypatch, hot_rows, broadcast_limit):
+    monkeypatch.setattr(groups, "HOT_ROWS", hot_rows)
+    files = frame(spark, [(5, "a"), (6, None), (6, None), (7, "junk"), (8, "empty"), (None, "no id")], RAW_FILES)
+    ids = [(5, 2, "x"), (5, 2, "x"), (5, 3, None), (5, None, "N/A"), (5, 4, "y")]
+    ids += [(file_id, row_no, "y") for file_id in (6, 7, 9, None) for row_no in (2, 3)]
+    rows = [{"file_id": f, "row_no": n, "cnic": cnic, "join_date": "soon" if f == 7 else None} for f, n, cnic in ids]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        uploads = stage_upload(files, frame(spark, rows, RAW_ROWS), store)
+        assert stage_upload(files, frame(spark, [], RAW_ROWS), store).rows_staged().isEmpty()
+    assert values(uploads.rows_staged(), "upload_id", "rows_loaded") == [(1, 5), (2, 2), (3, 2)]
+    assert values(uploads.refused(), "file_id", "status") == [(None, "EMPTY"), (7, "BAD_DATE"), (8, "EMPTY")]
+    reported = values(store.duplicates.read(), "upload_id", "row_no", "cnic", "occurrences", "first_row_no")
+    assert reported[:4] == [(1, None, None, 2, 3), (1, 2, "x", 2, 2), (1, 2, "x", 2, 2), (1, 3, None, 2, 3)]
+    assert reported[4:] == [(upload_id, row_no, "y", 2, 2) for upload_id in (2, 3) for row_no in (2, 3)]
+
+
 def test_processing_again_replaces_the_outputs_and_keeps_the_history(spark, store):
     store.staging.append(staged(spark, employee(1, 2), employee(1, 3, cnic=None), employee(2, 2)))
     store.audit.append(frame(spark, [{"upload_id": 1, "status": "FAILED"}], AUDIT_EVENTS))
