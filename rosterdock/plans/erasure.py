erase_lapsed_people: shuffle each rewritten table once

Symptom: Erasing people shuffled many times the size of the tables it read.
Evidence: On 499,938 staged rows, whole rows were shuffled for an anti join (59 MB, read twice because range bounds are sampled) and again into key ranges (53 MB); finding the rows and their files shuffled every key three times.
Fix: Keys to delete now travel in the range shuffle and drop their rows there, so files stay sorted by range and nothing is broadcast; only covers that ended are matched to lapsed people, and whole keys skip a distinct.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 581 -> 552 s, shuffle 1.64 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.61 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 187 -> 151 MB; at 6 GB of input CPU 1651 -> 1460 s, shuffle 10.01 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 378 MB; with hot keys, at 1 GB of input CPU 572 -> 595 s, shuffle 1.65 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 187 -> 151 MB.

@@ -39,7 +39,8 @@ def erase_lapsed_people(store: UploadStore, cutoff: date) -> None:
     lapsed = materialize(lapsed_people(staged, members.read(), cutoff))
 
     def keys_of(rows: DataFrame, key: list[str]) -> DataFrame:
-        return materialize(attach(_people(rows, *key), lapsed, ["person"], "left_semi").select(*key))
+        ended = rows.where(F.col("ins_end_date") < cutoff)
+        return materialize(attach(_people(ended, *key), lapsed, ["person"], "left_semi").select(*key))
 
     def erase_members() -> None:
         if not (keys := keys_of(members.read(), EMPLOYEE_KEY)).isEmpty():

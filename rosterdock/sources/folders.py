@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,12 +92,11 @@ class FolderTable:
         current = self._read(latest["paths"])
         touched = self._files_holding(current, keys) if latest["paths"] else set()
         if touched:
-            kept = attach(self._read(sorted(touched)), keys, keys.columns, "left_anti")
-            rewritten = kept if rows is None else kept.unionByName(align_by_name(rows, self.schema))
+            rewritten = self._replaced_in_ranges(self._read(sorted(touched)), keys, rows)
             listed = set(files.input_paths(current))
             if not touched <= listed:
                 raise RuntimeError(f"cannot tell which file of {self.root} is meant by {min(touched - listed)}")
-            self._publish(latest, [*sorted(listed - touched), self._write(self._in_ranges(rewritten))])
+            self._publish(latest, [*sorted(listed - touched), self._write(rewritten)])
         elif rows is not None:
             self.append(rows)
 
@@ -105,9 +104,13 @@ class FolderTable:
         """Take out all rows."""
         self._publish(self._latest(), [])
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite the table, or ``rows`` in its place, into few files that each hold a range of ``key``."""
-        self.overwrite(self._in_ranges(self.read() if rows is None else rows))
+    def compact(self, rows: DataFrame | None = None, without: DataFrame | None = None) -> None:
+        """Rewrite the table, or ``rows`` in its place, into few files that each hold a range of ``key``.
+
+        Rows that match the keys in ``without`` are left out.
+        """
+        rows = self.read() if rows is None else rows
+        self.overwrite(self._in_ranges(rows) if without is None else self._replaced_in_ranges(rows, without))
 
     def unused_files(self) -> list[str]:
         """Data files below ``root`` that a later write superseded, or that a stopped job left behind."""
@@ -116,12 +119,30 @@ class FolderTable:
         everything = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
         return sorted(set(files.input_paths(everything)) - set(files.input_paths(self.read())))
 
-    @staticmethod
-    def _files_holding(rows: DataFrame, keys: DataFrame) -> set[str]:
-        located = rows.where(near_keys(keys)).select(*keys.columns, F.input_file_name().alias("_file")).distinct()
+    def _is_whole_key(self, keys: DataFrame) -> bool:
+        return dict(keys.dtypes) == {name: self.schema[name].dataType.simpleString() for name in self.key}
+
+    def _files_holding(self, rows: DataFrame, keys: DataFrame) -> set[str]:
+        located = rows.where(near_keys(keys)).select(*keys.columns, F.input_file_name().alias("_file"))
+        # Too few rows share a whole key to pay for the shuffle that merges them.
+        if not self._is_whole_key(keys):
+            located = located.distinct()
         holding = attach(located, keys, keys.columns, "left_semi").select("_file").distinct()
         return {files.path_of(uri) for (uri,) in holding.collect()}
 
+    def _replaced_in_ranges(self, stored: DataFrame, keys: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """The ``stored`` rows that match none of ``keys``, and the new ``rows``, partitioned into ranges of ``key``.
+
+        Whole keys that are only taken out go into the ranges along with the rows and meet them there, which spares
+        the rows a second shuffle for a join.
+        """
+        if rows is None and self._is_whole_key(keys):
+            both = stored.unionByName(keys.withColumn("_unwanted", F.lit(True)), allowMissingColumns=True)
+            unwanted = F.max("_unwanted").over(Window.partitionBy(*self.key))
+            return self._in_ranges(both).withColumn("_unwanted", unwanted).where("_unwanted IS NULL").drop("_unwanted")
+        kept = attach(stored, keys, keys.columns, "left_anti")
+        return self._in_ranges(kept if rows is None else kept.unionByName(align_by_name(rows, self.schema)))
+
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
 

@@ -68,7 +68,11 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Fold the changes into the base. After a stop between the two steps they apply again, to no effect."""
-        self.base.compact(self.read())
+        changes = self.changes.read()
+        if self.changes.paths() and changes.where("NOT _gone").isEmpty():
+            self.base.compact(without=changes.select(*self.key))
+        else:
+            self.base.compact(self.read())
         self.changes.clear()
 
     def unused_files(self) -> list[str]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,20 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(monkeypatch):
+    """The physical plans of the Parquet writes within the block, by path."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def explained(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explained)
+        yield plans
+
+
 def rows_on_disk(folder):
     """The rows in all Parquet files below a folder, superseded ones included."""
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))

@@ -15,7 +15,7 @@ from rosterdock.sources import upserts
 from rosterdock.sources.catalog import CatalogWarehouse
 from rosterdock.sources.database import Database
 from rosterdock.sources.embedded import embedded_database
-from tests.helpers import bag, frame, stopping_at, values
+from tests.helpers import bag, frame, settings, stopping_at, values
 
 PAIRS = "upload_id long, name string"
 
@@ -88,6 +88,18 @@ def test_replace_rewrites_only_the_files_with_a_match_and_deletes_none(spark, wa
     assert table.paths() == paths
 
 
+def test_taking_out_whole_keys_leaves_files_that_each_hold_a_range(spark, warehouse):
+    table = warehouse.table("pairs", StructType.fromDDL(PAIRS), ["upload_id"])
+    ids = spark.range(300).toDF("upload_id")
+    table.append(ids.repartition(3))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(ids.where("upload_id % 3 = 0"))
+    held = sorted(values(spark.read.parquet(file), "upload_id") for file in table.read().inputFiles())
+    assert len(held) > 1 and [key for file in held for key in file] == [key for key in range(300) if key % 3]
+    table.replace(ids)
+    assert table.read().isEmpty()
+
+
 @pytest.mark.parametrize("kind", ["warehouse", "database"])
 def test_text_keys_are_compared_whole(spark, request, kind):
     names = [None, "", " ", "x" * 5000, "x" * 5000 + "a", "x" * 5000 + "b"]

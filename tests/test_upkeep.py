@@ -19,7 +19,9 @@ from rosterdock.plans.housekeeping import archive_staging, stored_uploads, withd
 from rosterdock.plans.members import MemberTables, merge_members
 from rosterdock.plans.upload import upload_folder
 from rosterdock.sources.workbooks import read_workbooks, scan_workbooks
-from tests.helpers import bag, employee, frame, staged, stopping_at, values
+from tests.helpers import bag, employee, frame, settings, staged, stopping_at, values, written_plans
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_merge_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch):
@@ -127,3 +129,24 @@ def test_a_stopped_erasure_is_completed_by_the_next_run(spark, store, monkeypatc
     assert [values(spark.read.parquet(*files), "emp_code") for files in in_use] == [["E1", "E2"]] * 2 + [["E1"]] * 2
     erase_lapsed_people(store, date(2020, 1, 2))
     assert [table.read().inputFiles() for table in (store.staging, store.accepted, store.errors, members)] == in_use
+
+
+def test_erasure_shuffles_each_table_once_and_minds_null_and_repeated_keys(spark, store, monkeypatch):
+    # The personal ids are made up for this test.
+    lapsed, open_ended, old = "12345-6789012-3", "3210987654321", date(2020, 1, 1)
+    covers = [(1, lapsed, old), (1, lapsed, old), (None, lapsed.replace("-", " "), old)]
+    covers += [(2, open_ended, old), (3, open_ended, None), (4, None, old), (4, None, old)]
+    rows = staged(spark, *(employee(1, no, cnic=cnic, ins_end_date=end) for no, cnic, end in covers))
+    members = MemberTables(store.warehouse).members
+    members.base.append(rows.select(*MEMBERS.names).replace("ENone", None))
+    store.staging.append(rows)
+    store.errors.append(frame(spark, [(1, 1), (1, 1), (1, None), (1, 2), (1, 2), (2, None), (2, 1)], ERRORS))
+    with settings(spark, NO_BROADCASTS), written_plans(monkeypatch) as plans:
+        erase_lapsed_people(store, date(2020, 1, 2))
+
+    assert values(store.staging.read(), "row_no") == [2, 3, 4, 4]
+    assert values(members.read(), "emp_code") == ["E2", "E3", "E4", "E4"]
+    assert values(store.errors.read(), "upload_id", "row_no") == [(1, 2), (1, 2), (2, None), (2, 1)]
+    for table in (store.staging, store.errors, members.base):
+        [rewrite] = (plan for path, plan in plans.items() if table.root in path)
+        assert rewrite.count("Exchange") == rewrite.count("Exchange rangepartitioning") == 1
