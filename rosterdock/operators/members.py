@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterdock.functions.text import names_where, not_null
@@ -21,9 +21,13 @@ def _upload_bucket() -> Column:
 
 
 def latest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per ``keys``, the ``columns`` of the row with the highest upload id, then the highest row number."""
-    latest = F.max_by(F.struct(*(name for name in columns if name not in keys)), F.struct(*ROW_KEY))
-    return staged.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    """Per ``keys``, the ``columns`` of the row with the highest upload id, then the highest row number.
+
+    Spark keeps each task's first row per key before the shuffle, so a hot key is never gathered.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, ROW_KEY)))
+    others = (name for name in columns if name not in keys)
+    return staged.withColumn("_place", place).where("_place = 1").select(*keys, *others)
 
 
 def member_changes(members: DataFrame, accepted: DataFrame) -> DataFrame:

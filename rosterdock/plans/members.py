@@ -34,13 +34,14 @@ class MemberTables:
 def merge_members(staged: DataFrame, tables: MemberTables, faults: Faults = ROW_FAULTS) -> DataFrame:
     """Upsert the accepted rows of whole uploads, the newest upload winning; returns the rows that changed.
 
-    Each table changes in one step, and merging the same uploads again changes nothing. Only the members that the
-    uploads name are looked up, and only those that change are written.
+    Each table changes in one step, and merging the same uploads again changes nothing. Uploads that are smaller
+    than the table look up only the members that they name, and only members that change are written.
     """
-    judged = materialize(judge(staged, faults))
+    judged = materialize(judge(staged, faults).drop("file_name"))
     tables.quarantine.replace(judged.select("upload_id").distinct(), rejected_rows(judged).select(*REJECTED.names))
     accepted = accepted_rows(judged)
-    changes = materialize(member_changes(look_up(tables.members, accepted.select(*EMPLOYEE_KEY)), accepted))
+    members = look_up(tables.members, accepted.select(*EMPLOYEE_KEY), others_allowed=True)
+    changes = materialize(member_changes(members, accepted))
     if not changes.isEmpty():
         upsert(tables.members, changes.drop("merge_action"))
     return changes

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterdock.model import DATE_FIELDS, EMPLOYEE_KEY, FIELD_TYPES
 from rosterdock.operators import cover, members
+from rosterdock.operators.groups import attach
 from rosterdock.plans import export
 from rosterdock.plans import members as member_jobs
 from rosterdock.queries.sql_terms import FIELDS, JUDGED, PERSON_ID, filled
@@ -22,7 +23,7 @@ def merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = new_member_tables(spark, data_dir)
     changes = member_jobs.merge_members(load(spark, data_dir, "staging_rows"), tables)
     actions = changes.select(*EMPLOYEE_KEY, "merge_action")
-    return tables.members.read().join(actions, EMPLOYEE_KEY, "left").fillna("KEPT", "merge_action")
+    return attach(tables.members.read(), actions, EMPLOYEE_KEY, "left").fillna("KEPT", "merge_action")
 
 
 MERGE_MEMBERS_SQL = f"""

@@ -49,8 +49,13 @@ class UpsertTable:
             return wanted(self.base.read())
         changes = wanted(self.changes.read())
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        current = attach(changes.where("NOT _gone"), newest, self.key).where("_version = _newest")
-        return attach(wanted(self.base.read()), newest, self.key, "left_anti").union(current.select(*self.schema.names))
+        # Base rows have no version, so they are current where their key has none either.
+        stored = wanted(self.base.read()).unionByName(changes.where("NOT _gone"), allowMissingColumns=True)
+        return attach(stored, newest, self.key, "left").where("_version <=> _newest").select(*self.schema.names)
+
+    def stored_rows(self) -> int:
+        """How many rows the base and the changes hold, superseded ones included."""
+        return sum(table.read().count() for table in (self.base, self.changes) if table.paths())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in place of any that have their keys."""
@@ -101,6 +106,12 @@ def upsert(table: UpsertTable | Table, rows: DataFrame) -> None:
     table.replace(None if isinstance(table, UpsertTable) else rows.select(*table.key), rows)
 
 
-def look_up(table: UpsertTable | Table, keys: DataFrame) -> DataFrame:
-    """The table's rows that match ``keys``."""
-    return table.read(keys) if isinstance(table, UpsertTable) else matching(keys)(table.read())
+def look_up(table: UpsertTable | Table, keys: DataFrame, others_allowed: bool = False) -> DataFrame:
+    """The table's rows that match ``keys``.
+
+    ``others_allowed`` is for a caller that joins on the keys anyway. It gets the whole of a folder table that has
+    fewer rows than there are keys, since sending the keys would cost more than the rows that they could rule out.
+    """
+    if not isinstance(table, UpsertTable):
+        return matching(keys)(table.read())
+    return table.read() if others_allowed and table.stored_rows() < keys.count() else table.read(keys)

@@ -121,6 +121,16 @@ def test_upserts_replace_whole_keys_before_and_after_being_tidied(spark, warehou
     assert bag(table.read(frame(spark, [(1,), (2,), (4,)], "upload_id long"))) == bag([(2, "e"), (4, "a")])
 
 
+def test_a_look_up_may_skip_keys_that_outnumber_the_rows(spark, warehouse):
+    table = upserts.upsert_table(warehouse, "pairs", StructType.fromDDL(PAIRS), ["upload_id"])
+    few, many = (frame(spark, [(None,), (1,)] * times, "upload_id long") for times in (1, 2))
+    assert upserts.look_up(table, many, others_allowed=True).isEmpty()
+    table.append(frame(spark, [(None, "a"), (1, "b"), (2, "c")], PAIRS))
+    assert values(upserts.look_up(table, many, others_allowed=True), "name") == ["a", "b", "c"]
+    assert values(upserts.look_up(table, few, others_allowed=True), "name") == ["a", "b"]
+    assert values(upserts.look_up(table, many), "name") == ["a", "b"]
+
+
 def test_fetching_one_upload_sends_no_aggregate_over_the_whole_table(spark, database, monkeypatch, tmp_path):
     table, asked, ask = database.table("pairs", StructType.fromDDL(PAIRS), ["upload_id"]), [], Database.ask
     table.append(frame(spark, [(1, "a"), (2, "b")], PAIRS))

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from rosterdock.model import AUDIT_EVENTS, ERRORS, FIELDS, MEMBERS
+from rosterdock.operators.members import latest_rows
 from rosterdock.plans.erasure import erase_lapsed_people
 from rosterdock.plans.export import (
     export_member_workbooks,
@@ -18,8 +19,10 @@ from rosterdock.plans.export import (
 from rosterdock.plans.housekeeping import archive_staging, stored_uploads, withdraw_reloaded_uploads
 from rosterdock.plans.members import MemberTables, merge_members
 from rosterdock.plans.upload import upload_folder
+from rosterdock.queries import members as member_queries
+from rosterdock.sources.datasets import table_path
 from rosterdock.sources.workbooks import read_workbooks, scan_workbooks
-from tests.helpers import bag, employee, frame, settings, staged, stopping_at, values, written_plans
+from tests.helpers import bag, employee, frame, plan_of, settings, staged, stopping_at, values, written_plans
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -38,6 +41,35 @@ def test_a_merge_can_stop_midway_and_be_repeated(spark, warehouse, monkeypatch):
     assert values(tables.quarantine.read(), "row_no", "error_codes") == [(3, "MISSING_CNIC")]
 
 
+def test_merged_members_are_read_back_in_one_shuffle_with_null_and_repeated_keys(spark, tmp_path):
+    known = [("A", "E1", 1), ("A", "E2", None), ("A", "E3", 9), ("A", "E3", 9), ("A", None, 1), (None, None, None)]
+    members = [dict(zip(["client_code", "emp_code", "upload_id"], member)) for member in known]
+    rows = [*(employee(2, no) for no in range(1, 5)), employee(2, 5, emp_code=None), *[employee(3, 4)] * 2]
+    frame(spark, members, MEMBERS).write.parquet(table_path(tmp_path, "insured_members"))
+    staged(spark, *rows).write.parquet(table_path(tmp_path, "staging_rows"))
+    with settings(spark, NO_BROADCASTS):
+        merged = member_queries.merge_members(spark, str(tmp_path))
+        plan = plan_of(merged)
+    assert values(merged, "emp_code", "upload_id", "merge_action") == [
+        (None, None, "KEPT"),
+        (None, 1, "KEPT"),
+        ("E1", 2, "UPDATED"),
+        ("E2", 2, "UPDATED"),
+        *[("E3", 9, "KEPT")] * 2,
+        ("E4", 2, "INSERTED"),
+    ]
+    # Whole rows take one exchange. The keys' newest versions take two, and the actions one.
+    assert plan.count("Exchange") == 4
+
+
+def test_the_latest_row_is_picked_before_the_shuffle_and_nulls_rank_lowest(spark):
+    places = [("E", None, 9), ("E", 2, None), ("E", 2, 3), ("E", 2, 3), ("E", 1, 7), (None, None, None)]
+    rows = staged(spark, *(employee(upload_id, no, emp_code=code) for code, upload_id, no in places))
+    latest = latest_rows(rows, ["emp_code"], ["upload_id", "row_no"])
+    assert "WindowGroupLimit" in plan_of(latest).partition("Exchange")[2]
+    assert values(latest, *latest.columns) == [(None, None, None), ("E", 2, 3)]
+
+
 def test_a_stopped_withdrawal_is_completed_by_the_next_run(spark, store, monkeypatch):
     same = {"emp_code": "E", "cnic": "1"}
     store.staging.append(staged(spark, employee(1, 2, **same), employee(2, 9, **same), employee(3, 2)))
