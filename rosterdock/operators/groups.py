stage_upload: find the new upload ids with less reading

Symptom: Staging read all earlier staged rows, and the records it had just written, only to learn the first and last new upload id.
Evidence: Of 5,521,732 rows read for 999,604 sheet rows, 499,938 were the staging history and 14,000 the new intake records; the id range and the total size took a job each.
Fix: The highest id in the table's last file bounds the search, so Parquet statistics skip files that cannot beat it; the id range and total size come from one aggregate over the file summary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 984 -> 618 s, shuffle 1.22 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.23 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 235 -> 310 MB; at 6 GB of input CPU 3121 -> 2353 s, shuffle 6.43 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 14.15 -> 10.87 GB, longest task 64 -> 41 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 860 -> 893 s, shuffle 1.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.18 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 185 -> 310 MB.

@@ -107,14 +107,16 @@ def with_group_values(
     return attach(rows.withColumn("_slice", slice_no), copies, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_by_size(sizes: DataFrame) -> list:
+def hot_by_size(sizes: DataFrame, total: int | None = None) -> list:
     """Among rows of a group and its size, the groups that have too many rows for one task.
 
     By the definition of a hot group there are fewer than four per shuffle partition, so none is missed.
+    A known ``total`` of the sizes spares adding them up.
     """
     sizes, most = sizes.toDF("group", "size"), 4 * shuffle_partitions(sizes.sparkSession)
     largest = sizes.where(F.col("size") > HOT_ROWS).orderBy(F.desc("size")).take(most)
-    total = sizes.agg(F.sum("size")).first()[0] if largest else 0
+    if largest and total is None:
+        total = sizes.agg(F.sum("size")).first()[0]
     return [value for value, size in largest if size * most > total]
 
 

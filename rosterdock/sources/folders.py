@@ -57,9 +57,22 @@ class FolderTable:
         return self.read().where(F.col(column).between(low, high))
 
     def highest(self, column: str, at_least: int | None = None) -> int | None:
-        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one."""
+        """The highest value of a whole-number column, or ``at_least`` if no row has a higher one.
+
+        Ids rise as a table grows. Without ``at_least``, the last file therefore gives a value to beat, by which the
+        statistics rule out the other files.
+        """
         paths = self.paths()
-        return highest_in(self._read(paths), column, at_least) if paths else at_least
+        if not paths:
+            return at_least
+        rows = self._read(paths)
+        if at_least is None:
+            listed = files.input_paths(rows)
+            newest = [path for path in listed if path.startswith(paths[-1])]
+            if newest and len(listed) > 1:
+                top = self._read([max(newest)]).select(column).orderBy(F.desc(column)).first()
+                at_least = top[0] if top else None
+        return highest_in(rows, column, at_least)
 
     def create(self) -> bool:
         """Create the table without rows, and say whether it was absent."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterdock.plans.export import copy_from_database
-from rosterdock.sources import upserts
+from rosterdock.sources import folders, upserts
 from rosterdock.sources.catalog import CatalogWarehouse
 from rosterdock.sources.database import Database
 from rosterdock.sources.embedded import embedded_database
@@ -88,6 +88,19 @@ def test_replace_rewrites_only_the_files_with_a_match_and_deletes_none(spark, wa
     assert table.paths() == paths
 
 
+@pytest.mark.parametrize(
+    ("appends", "bound", "highest"),
+    [([[1, 2], [3, 3, None]], 3, 3), ([[9], [2]], 2, 9), ([[-4], [None]], None, -4), ([[5], []], None, 5)],
+)
+def test_the_last_file_bounds_the_search_for_the_highest_id(spark, warehouse, monkeypatch, appends, bound, highest):
+    table, bounds, search = pairs_table(warehouse), [], folders.highest_in
+    for ids in appends:
+        table.append(frame(spark, [(upload_id,) for upload_id in ids], PAIRS).coalesce(1))
+    monkeypatch.setattr(folders, "highest_in", lambda *given: bounds.append(given[-1]) or search(*given))
+    assert (table.highest("upload_id"), table.highest("upload_id", at_least=20)) == (highest, 20)
+    assert bounds == [bound, 20]
+
+
 def test_taking_out_whole_keys_leaves_files_that_each_hold_a_range(spark, warehouse):
     table = warehouse.table("pairs", StructType.fromDDL(PAIRS), ["upload_id"])
     ids = spark.range(300).toDF("upload_id")

@@ -190,6 +190,16 @@ def test_staging_an_upload_again_replaces_only_that_upload(spark, store):
     assert values(store.staging.read(), "upload_id", "cnic") == [(1, "a"), (2, "c"), (3, None)]
 
 
+@pytest.mark.parametrize(("file_ids", "id_range"), [([1, 1, 2, 3, 4, None], (8, 10)), ([2, 3, None], (None, None))])
+def test_the_range_of_new_upload_ids_is_that_of_the_intake_records(spark, store, file_ids, id_range):
+    store.staging.append(staged(spark, employee(7, 2), employee(3, 2), employee(None, 2)))
+    rows = [{"file_id": 1}, {"file_id": 3, "row_no": 2, "join_date": "soon"}, {"file_id": 4}, {"file_id": None}]
+    files = frame(spark, [(file_id,) for file_id in file_ids], RAW_FILES)
+    uploads = stage_upload(files, frame(spark, rows, RAW_ROWS), store)
+    recorded = store.intake.read().selectExpr("min(upload_id)", "max(upload_id)").first()
+    assert (uploads.first_id, uploads.last_id) == tuple(recorded) == id_range
+
+
 def test_staging_sets_rows_aside_once_and_neither_windows_nor_merge_joins_whole_rows(spark, store, monkeypatch):
     write, plans = DataFrameWriter.parquet, {}
 
