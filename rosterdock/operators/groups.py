stage_upload: keep unnumbered rows of very large files

Symptom: A row without a row number was staged from an ordinary file, but lost from a file large enough to be spread over several tasks.
Evidence: The staging test with null and repeated ids staged 4 of 5 rows: a null row number gave a null salt, which matched no copy of the file's values.
Fix: Such rows go to the first slice, both when they get their upload id and when their duplicates are counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 984 -> 618 s, shuffle 1.22 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.23 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 235 -> 310 MB; at 6 GB of input CPU 3121 -> 2353 s, shuffle 6.43 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 14.15 -> 10.87 GB, longest task 64 -> 41 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 860 -> 893 s, shuffle 1.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.18 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 185 -> 310 MB.

@@ -157,7 +157,7 @@ def attach_salted(
     is_hot = _in_hot_group(rows, keys, known_hot)
     if is_hot is None:
         return attach(rows, facts, keys, how)
-    salted = rows.withColumn("_slice", F.when(is_hot, _slice_of("row_no")).otherwise(0))
+    salted = rows.withColumn("_slice", F.when(is_hot & not_null("row_no"), _slice_of("row_no")).otherwise(0))
     copies = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.when(is_hot, SLICES - 1).otherwise(0))))
     return attach(salted, copies, [*keys, "_slice"], how).drop("_slice")
 

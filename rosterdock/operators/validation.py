@@ -35,9 +35,9 @@ def _sender() -> Column:
     return F.min_by("client_code", "row_no")
 
 
-def with_sender(staged: DataFrame) -> DataFrame:
+def with_sender(staged: DataFrame, position: Column | str = "row_no") -> DataFrame:
     """Add ``sender``: the client in the first row of the row's upload, possibly null."""
-    return with_group_values(staged, ["upload_id"], [_sender().alias("sender")])
+    return with_group_values(staged, ["upload_id"], [_sender().alias("sender")], position=position)
 
 
 def _context_of_ordinary_uploads(staged: DataFrame) -> DataFrame:
@@ -57,7 +57,11 @@ def _context_of_ordinary_uploads(staged: DataFrame) -> DataFrame:
 def _context_of_hot_uploads(staged: DataFrame) -> DataFrame:
     """The context from salted joins, for uploads of any size."""
     repeated = F.col("occurrences") > 1
-    repeats = with_group_values(with_sender(staged), ["upload_id", "cnic"], _repeats(), having=repeated, among=staged)
+    position = F.coalesce("row_no", F.lit(0))
+    sent = with_sender(staged, position)
+    repeats = with_group_values(
+        sent, ["upload_id", "cnic"], _repeats(), position=position, having=repeated, among=staged
+    )
     return repeats.fillna(1, "occurrences").withColumn("first_row_no", F.coalesce("first_row_no", "row_no"))
 
 
